@@ -51,6 +51,15 @@ def reporting_window(run_date: Column | date, kind: str) -> Period:
     raise ValueError(f"unknown window kind {kind!r}; choose from {WINDOW_KINDS}")
 
 
+def reporting_windows(run_date: Column) -> Column:
+    """An array with the ``kind``, ``begin_day`` and ``end_day`` of every kind of reporting window."""
+    windows = []
+    for kind in WINDOW_KINDS:
+        begin, end = reporting_window(run_date, kind)
+        windows.append(F.struct(F.lit(kind).alias("kind"), begin.alias("begin_day"), end.alias("end_day")))
+    return F.array(*windows)
+
+
 def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotloom.functions.numbers import TOTAL_QUANTITY, total_count, total_quantity
 from lotloom.functions.text import equals, non_empty
-from lotloom.functions.times import WINDOW_KINDS, Period, days_from_to, reporting_window
+from lotloom.functions.times import Period, days_from_to, reporting_window, reporting_windows
 from lotloom.operators.bags import union_aligned
 from lotloom.plans.closing.selection import COMPLETED, completed_orders, received_lots
 from lotloom.plans.confirmations.ledger import pending_rows
@@ -108,8 +108,4 @@ def _windows(spark: SparkSession, first_run: date, last_run: date) -> DataFrame:
     run_dates = spark.range((last_run - first_run).days + 1, numPartitions=1).select(
         F.date_add(F.lit(first_run), F.col("id").cast("int")).alias("run_date")
     )
-    windows = []
-    for kind in WINDOW_KINDS:
-        begin, end = reporting_window(F.col("run_date"), kind)
-        windows.append(F.struct(F.lit(kind).alias("kind"), begin.alias("begin_day"), end.alias("end_day")))
-    return run_dates.select("run_date", F.inline(F.array(*windows)))
+    return run_dates.select("run_date", F.inline(reporting_windows(F.col("run_date"))))

@@ -60,13 +60,16 @@ class ConfirmationJob:
 
     def settle(self, results: DataFrame, client: str, plant: str, run_ts: datetime) -> None:
         """Give the client's pending ledger rows the status that the plant's result lines call for."""
-        require("client", client)
+        run = run_name(f"settle-{require('client', client)}", run_ts)
         self._finish_interrupted_runs()
-        run = run_name(f"settle-{client}", run_ts)
+        self.stage_settlements(results, client, plant, run)
+        self.ledger.amend(self.staging.read(), run)
+
+    def stage_settlements(self, results: DataFrame, client: str, plant: str, run: str) -> None:
+        """Replace the staging table with the settled pending rows, and set unreadable result lines aside."""
         own = results.where((F.col("client") == client) & (F.col("plant") == plant))
         self.unreadable_results.replace(rules.unreadable_results(own), run)
         self.staging.replace(rules.settle(rules.pending_rows(self.ledger.read(), client), own), run)
-        self.ledger.amend(self.staging.read(), run)
 
     def post(self, ops: DataFrame, client: str, run_ts: datetime, initial_day: date | None = None) -> str:
         """Post every complete day after the last posted one, and return the run's name.

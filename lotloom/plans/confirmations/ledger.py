@@ -50,34 +50,43 @@ def latest_states(ledger: DataFrame, client: str) -> DataFrame:
     return keep_last(own, ORDER_DAY, ["batch_id", "exec_type", "counter"])
 
 
-def gate(order_days: DataFrame, ledger: DataFrame, client: str) -> DataFrame:
-    """Add each order-day's latest state, whether it is ``admitted`` for posting, and its ``counter_offset``.
-
-    An order-day may be posted unless the ERP has it or may still take it. The offset is the greatest counter
-    that the order has used on any day; a failed write used none.
-    """
-    states = latest_states(ledger, client).drop("counter").withColumnRenamed("batch_id", "last_batch_id")
+def with_counter_offset(rows: DataFrame, ledger: DataFrame, client: str) -> DataFrame:
+    """Add ``counter_offset``: the greatest counter that the row's order has used. A failed write used none."""
     offsets = (
         ledger.where((F.col("client") == client) & (F.col("status") != WRITE_FAILED))
         .groupBy("order_no")
         .agg(F.max("counter").alias("counter_offset"))
     )
+    return lookup_with_default(rows, offsets, ["order_no"], {"counter_offset": 0})
+
+
+def gate(order_days: DataFrame, ledger: DataFrame, client: str) -> DataFrame:
+    """Add each order-day's latest state, whether it is ``admitted`` for posting, and its ``counter_offset``.
+
+    An order-day may be posted unless the ERP has it or may still take it.
+    """
+    states = latest_states(ledger, client).drop("counter").withColumnRenamed("batch_id", "last_batch_id")
     admitted = F.col("status").isNull() | in_state(CANCEL, ACCEPTED) | in_state(ADD, REJECTED, WRITE_FAILED)
     gated = order_days.join(states, ORDER_DAY, "left").withColumn("admitted", admitted)
-    return lookup_with_default(gated, offsets, ["order_no"], {"counter_offset": 0})
+    return with_counter_offset(gated, ledger, client)
+
+
+def with_numeric_counter(results: DataFrame) -> DataFrame:
+    """The result lines with their zero-padded counter as a number, null if it is none."""
+    return results.withColumn("counter", _result_counter())
 
 
 def unreadable_results(results: DataFrame) -> DataFrame:
     """The result lines whose counter is not a number, so that they match no ledger row."""
-    return results.where(whole_number("counter", _RESULT_COUNTER_DIGITS).isNull())
+    return results.where(_result_counter().isNull())
 
 
 def roll_up_results(results: DataFrame) -> DataFrame:
     """Per ledger key, the ERP's ``line_count`` and ``erp_result``, which is fine only if every line is."""
-    lines = results.withColumn("counter", whole_number("counter", _RESULT_COUNTER_DIGITS))
     verdict = F.when(F.bool_and(equals("status", RESULT_FINE)), RESULT_FINE).otherwise(RESULT_ERROR)
     return (
-        lines.dropna(subset=["counter", "posting_date"])
+        with_numeric_counter(results)
+        .dropna(subset=["counter", "posting_date"])
         .groupBy(*LEDGER_KEY)
         .agg(verdict.alias("erp_result"), F.count("*").alias("line_count"))
     )
@@ -94,3 +103,7 @@ def settle(pending: DataFrame, results: DataFrame) -> DataFrame:
     recent = results.where(F.col("posting_date") >= pending.agg(F.min("posting_date")).scalar())
     matched = pending.join(roll_up_results(recent), LEDGER_KEY, "left")
     return matched.withColumn("status", settled_status()).select(*pending.columns)
+
+
+def _result_counter() -> Column:
+    return whole_number("counter", _RESULT_COUNTER_DIGITS)

@@ -129,8 +129,8 @@ def replica_drift(export: DataFrame, layout: ReplicaLayout) -> DataFrame:
     return counted.where(F.col("phased_count") != F.col("ordered_count"))
 
 
-def lot_timeline(wip_lots: DataFrame, label_log: DataFrame, hold_log: DataFrame) -> DataFrame:
-    """Each lot's receipts, label changes and hold changes as one numbered history."""
+def lot_events(wip_lots: DataFrame, label_log: DataFrame, hold_log: DataFrame) -> DataFrame:
+    """Receipts, label changes and hold changes in one table. A column that an origin lacks is null."""
 
     def events(rows: DataFrame, origin: str, time: str, code: str, *details: str) -> DataFrame:
         named = F.lit(origin).alias("origin"), F.col(time).alias("event_ts"), F.col(code).alias("event_code")
@@ -141,6 +141,11 @@ def lot_timeline(wip_lots: DataFrame, label_log: DataFrame, hold_log: DataFrame)
         events(label_log.where(~has_op(BASE)), "LABEL", "modify_ts", "op", "seq", "qty"),
         events(hold_log.where(~has_op(BASE)), "HOLD", "modify_ts", "op", "seq", "hold_no"),
     )
+    return history.select("lot_no", "origin", "event_ts", "event_code", "seq", "qty", "hold_no")
+
+
+def lot_timeline(events: DataFrame) -> DataFrame:
+    """Number each lot's ``lot_events`` in time order."""
     order = nulls_last("event_ts", "origin", "seq", "event_code", "qty")
-    numbered = scan_ordered(history, ["lot_no"], order, step_no=row_number())
-    return numbered.select("lot_no", "step_no", "origin", "event_ts", "event_code", "seq", "qty", "hold_no")
+    numbered = scan_ordered(events, ["lot_no"], order, step_no=row_number())
+    return numbered.select("lot_no", "step_no", *events.columns[1:])

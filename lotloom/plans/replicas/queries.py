@@ -76,4 +76,4 @@ def hold_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that happened to each lot, in order."""
-    return history.lot_timeline(*read_tables(spark, data_dir, "wip_lots", "label_log", "hold_log"))
+    return history.lot_timeline(history.lot_events(*read_tables(spark, data_dir, "wip_lots", "label_log", "hold_log")))

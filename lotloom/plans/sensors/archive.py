@@ -77,10 +77,8 @@ class SensorArchive:
         self.quarantine.append(readings.where(~is_fileable()), run)
         target = f"{self.root}/drained/run={run}"
         if not storage.exists(self.spark, target):
-            fileable = readings.where(is_fileable()).withColumn("day_key", day_key())
-            # Rebalancing gives a quiet device one file a day and spreads a busy one over several tasks.
             with storage.publishing(self.spark, target) as draft:
-                _write_csv(_as_records(fileable.hint("rebalance", "feed", "device_no", "day_key")), draft)
+                _write_sorted_parts(readings.where(is_fileable()).withColumn("day_key", day_key()), draft)
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""
@@ -93,9 +91,8 @@ class SensorArchive:
         stale = [folder for folders in days if folders[-1].startswith("drained/") for folder in folders]
         if not stale:
             return
-        # Sorting by range spreads a busy device's day over many tasks, whose parts then only need joining up.
         parts = storage.scratch_folder(self.spark, "sorted_readings")
-        _write_csv(_as_records(self._read(stale)).orderBy(*_FOLDER_LEVELS, "time"), parts)
+        _write_sorted_parts(storage.materialize(self._read(stale)), parts)
         files = list_files(self.spark, parts).select(
             F.regexp_extract("relative_path", "(.*)/", 1).alias("folder"),
             F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path").alias("part"),
@@ -137,8 +134,15 @@ class SensorArchive:
         )
 
 
-def _as_records(readings: DataFrame) -> DataFrame:
-    return readings.select(
+def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
+    """Write CSV parts that, taken by their numbers, hold each device's day in time order.
+
+    Ranges of equal size give a quiet device one file a day and spread a busy one over many tasks. Their number is
+    fixed because creating files, not their size, is what takes the time in a small batch.
+    """
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = readings.repartitionByRange(tasks, "day_key", "feed", "device_no", "read_time", F.spark_partition_id())
+    records = spread.select(
         F.substring("day_key", 1, 6).alias("month"),
         F.col("day_key").alias("day"),
         to_folder_name("feed").alias("feed"),
@@ -147,7 +151,5 @@ def _as_records(readings: DataFrame) -> DataFrame:
         F.col("reading").alias("value"),
         F.col("read_time").alias("time"),
     )
-
-
-def _write_csv(records: DataFrame, folder: str) -> None:
-    records.write.options(**CSV_OPTIONS).partitionBy(*_FOLDER_LEVELS).csv(folder)
+    ordered = records.sortWithinPartitions(*_FOLDER_LEVELS, "time")
+    ordered.write.options(**CSV_OPTIONS).partitionBy(*_FOLDER_LEVELS).csv(folder)

@@ -131,8 +131,9 @@ def flatlines(usable: DataFrame, min_points: int) -> DataFrame:
     )
     # A piece inside a day is complete and gets a window of its own. A series has two edge pieces a day at most.
     edges = Window.partitionBy(*SERIES, F.when(~F.col("at_edge"), F.col("first"))).orderBy("first")
+    continues = (F.lag("day").over(edges) < F.col("day")) & (F.lag("reading").over(edges) == F.col("reading"))
     runs = (
-        pieces.withColumn("starts", ~F.lag("reading").over(edges).eqNullSafe(F.col("reading")))
+        pieces.withColumn("starts", ~continues.eqNullSafe(True))
         .withColumn("run_start", from_seconds(F.max(F.when(F.col("starts"), F.col("first"))).over(edges)))
         .groupBy(*SERIES, "run_start")
         .agg(

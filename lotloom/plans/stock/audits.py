@@ -90,11 +90,7 @@ def receipt_pack_findings(docs: DataFrame, pack_lines: DataFrame) -> DataFrame:
 def returns_to_receipts(docs: DataFrame, scope: Scope) -> DataFrame:
     """Each return with its order's latest receipt at or before it, and the whole seconds in between."""
     docs = docs.dropna(subset=["order_no", "event_ts"])
-    returns = (
-        docs.where(movements.is_return_line(scope))
-        .groupBy("batch_id", "order_no")
-        .agg(F.max("event_ts").alias("return_ts"))
-    )
+    returns = movements.dated_returns(docs, scope).withColumnRenamed("event_ts", "return_ts")
     receipts = docs.where(movements.is_finished_receipt(scope)).select(
         "order_no", F.col("batch_id").alias("receipt_batch_id"), F.col("event_ts").alias("receipt_ts")
     )

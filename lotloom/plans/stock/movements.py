@@ -99,10 +99,14 @@ def received_boxes(tables: StockTables, scope: Scope, orders: DataFrame, when: C
     )
 
 
+def dated_returns(docs: DataFrame, scope: Scope) -> DataFrame:
+    """One row per return document and order. Its last line dates it."""
+    return docs.where(is_return_line(scope)).groupBy("batch_id", "order_no").agg(F.max("event_ts").alias("event_ts"))
+
+
 def returned_orders(tables: StockTables, scope: Scope, cursor: datetime | None) -> DataFrame:
-    """One ``OUT`` row per planned order and time of a return after ``cursor``. A return's last line dates it."""
-    lines = tables.docs.where(is_return_line(scope) & is_after(cursor))
-    returns = lines.groupBy("batch_id", "order_no").agg(F.max("event_ts").alias("event_ts"))
+    """One ``OUT`` row per planned order and time of a return after ``cursor``."""
+    returns = dated_returns(tables.docs.where(is_after(cursor)), scope)
     planned = keep_keys(returns, planned_orders(tables.work_orders, scope), ["order_no"])
     return planned.select("order_no", "event_ts", F.lit(OUT).alias("direction")).distinct()
 
