@@ -174,7 +174,7 @@ def _sync_replica(run, options):
     sync = ReplicaSync(run.spark, options.store, layout, *layout.split(run.table(layout.log_table)))
     if options.changes:
         arrived = run.spark.read.schema(SCHEMAS[layout.log_table]).parquet(options.changes)
-        sync.log.amend(arrived, run_name("arrived", options.at))
+        sync.log.extend(arrived, run_name("arrived", options.at))
     sync.run()
 
 

@@ -47,7 +47,8 @@ def assign_transaction_ids(
     """Give each row its own millisecond from ``run_ts`` on, as ``send_ts`` and as a 17-digit ``transaction_id``.
 
     A key's ids rise with ``order_by``, and a key may have any number of rows. Milliseconds are scarce, so none
-    is skipped: each lane starts where the one before it ends. ``rows`` is read more than once.
+    is skipped: keys are dealt into lanes, rows get a ``place_in_lane``, and each lane starts where the one before
+    it ends. ``rows`` is read more than once.
     """
     start = run_ts + timedelta(microseconds=-run_ts.microsecond % 1000)
     if last_issued:
@@ -57,10 +58,10 @@ def assign_transaction_ids(
     sizes = dict(laned.groupBy("_lane").count().collect())
     offsets = accumulate((sizes.get(lane, 0) for lane in range(_TRANSACTION_LANES)), initial=0)
     lane_start = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[F.col("_lane")]
-    send_ts = moment(start) + F.lit(_MILLISECOND) * (lane_start + F.col("_turn") - 1)
+    send_ts = moment(start) + F.lit(_MILLISECOND) * (lane_start + F.col("place_in_lane") - 1)
     return (
-        scan_ordered(laned, ["_lane"], [key, *order_by], _turn=row_number())
+        scan_ordered(laned, ["_lane"], [key, *order_by], place_in_lane=row_number())
         .withColumn("send_ts", send_ts)
         .withColumn("transaction_id", time_digits("send_ts", TRANSACTION_ID_DIGITS))
-        .drop("_lane", "_turn")
+        .drop("_lane")
     )

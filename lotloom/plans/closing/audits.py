@@ -25,13 +25,17 @@ def quantity_mismatches(wip_lots: DataFrame, work_orders: DataFrame) -> DataFram
     return differing.select("mo_no", "order_no", "mo_state", "received_qty", F.col("order_qty").alias("ordered_qty"))
 
 
+def mismatch_report(spark: SparkSession, store: str) -> DatedReport:
+    return DatedReport(spark, f"{store}/reports/quantity_mismatches", MISMATCH_SCHEMA)
+
+
 def check_quantities(wip_lots: DataFrame, work_orders: DataFrame, store: str, run_date: date) -> DataFrame:
     """Save the mismatches as the report of ``run_date``, raise that day's one alert, and return them.
 
     A day without mismatches gets neither. If an earlier run that day found some, its report is emptied.
     """
     spark = wip_lots.sparkSession
-    report = DatedReport(spark, f"{store}/reports/quantity_mismatches", MISMATCH_SCHEMA)
+    report = mismatch_report(spark, store)
     mismatches = materialize(quantity_mismatches(wip_lots, work_orders))
     if report.has(run_date) or not mismatches.isEmpty():
         report.save(mismatches, run_date)

@@ -112,7 +112,7 @@ class ConfirmationJob:
     def _finish(self, run: str) -> None:
         postings = self.postings.read(run)
         self.outputs.write(postings, run)
-        self.ledger.amend(new_ledger_rows(postings), run)
+        self.ledger.extend(new_ledger_rows(postings), run)
 
 
 def _day_text(day: date | None) -> Column:

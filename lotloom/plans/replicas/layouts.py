@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from lotloom.operators.changes import BASE, apply_in_phases, has_op
 from lotloom.operators.cleaning import names_a_date, names_a_time, normalize_nulls, type_timestamps
+from lotloom.sources.tables import column_names
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class ReplicaLayout:
 
     def convert(self, log_rows: DataFrame) -> DataFrame:
         """Log rows as typed replica rows."""
-        rows = log_rows.withColumnsRenamed(dict(self.renamed)).select(*StructType.fromDDL(self.schema).names)
+        rows = log_rows.withColumnsRenamed(dict(self.renamed)).select(*column_names(self.schema))
         return type_timestamps(normalize_nulls(rows, self.free_text), self.is_timestamp)
 
     def split(self, export: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -64,6 +64,11 @@ class SensorArchive:
     spark: SparkSession
     root: str
 
+    @property
+    def drained_folder(self) -> str:
+        """Every archived row appears here exactly once, which makes it the folder for a loader to follow."""
+        return f"{self.root}/drained"
+
     @property
     def quarantine(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/quarantine", SCHEMAS["sensor_readings"])
@@ -75,7 +80,7 @@ class SensorArchive:
     def append(self, readings: DataFrame, run: str) -> None:
         """Archive one batch, unless ``run`` has been archived. Run names must rise from batch to batch."""
         self.quarantine.append(readings.where(~is_fileable()), run)
-        target = f"{self.root}/drained/run={run}"
+        target = f"{self.drained_folder}/run={run}"
         if not storage.exists(self.spark, target):
             with storage.publishing(self.spark, target) as draft:
                 _write_sorted_parts(readings.where(is_fileable()).withColumn("day_key", day_key()), draft)
@@ -86,7 +91,7 @@ class SensorArchive:
 
     def compact(self) -> None:
         """Rewrite each day that has new drains as one file per feed and device, sorted by time."""
-        drains = storage.child_names(self.spark, f"{self.root}/drained")
+        drains = storage.child_names(self.spark, self.drained_folder)
         days = self._live_folders(drains).values()
         stale = [folder for folders in days if folders[-1].startswith("drained/") for folder in folders]
         if not stale:
@@ -108,7 +113,7 @@ class SensorArchive:
         for run in storage.child_names(self.spark, f"{self.root}/compacted"):
             for day in self._days(f"compacted/{run}"):
                 compacted_through[day], folders[day] = run, [f"compacted/{run}/{day}"]
-        for run in storage.child_names(self.spark, f"{self.root}/drained") if drains is None else drains:
+        for run in storage.child_names(self.spark, self.drained_folder) if drains is None else drains:
             for day in self._days(f"drained/{run}"):
                 if run > compacted_through.get(day, ""):
                     folders.setdefault(day, []).append(f"drained/{run}/{day}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotloom.plans.stock import audits, calls, outcomes
 from lotloom.plans.stock.messages import expand_commands, judge_answers
 from lotloom.plans.stock.movements import FEED_COLUMNS, Cursors, StockTables, net_movements
-from lotloom.plans.stock.sync import request_table, save_requests
+from lotloom.plans.stock.sync import save_requests, stock_outbox
 from lotloom.sinks.tables import run_name
 from lotloom.sources.parameters import LIVE_SCOPE, Scope
 from lotloom.sources.tables import read_table, read_tables
@@ -42,8 +42,9 @@ def render_requests(
 ) -> DataFrame:
     """The feed's commands as stored XML requests, each with its own transaction id."""
     commands = expand_commands(net_movements(StockTables.read(spark, data_dir), scope, cursors))
-    table = request_table(spark, scratch_folder(spark, "stock"))
-    requests = save_requests(commands, table, run_name(outcomes.SYNC_JOB, run_ts), run_ts)
+    outbox = stock_outbox(spark, scratch_folder(spark, "stock"))
+    save_requests(commands, outbox, run_name(outcomes.SYNC_JOB, run_ts), run_ts)
+    requests = outbox.requests.read()
     return requests.select("transaction_id", "order_no", "box_no", "event_ts", "function_id", "request_xml")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotloom.plans.stock.messages import Sender, expand_commands, render_requests
 from lotloom.plans.stock.movements import Cursors, StockTables, net_movements, received_boxes
 from lotloom.plans.stock.outcomes import SYNC_JOB, call_outcomes, outcome_log, read_cursors, rows_to_log
-from lotloom.sinks.dispatch import ANSWER_COLUMNS, Transport, dispatch
+from lotloom.sinks.dispatch import Outbox, Transport
 from lotloom.sinks.tables import AppendTable, run_name
 from lotloom.sources.parameters import Scope
 from lotloom.storage import materialize
@@ -20,22 +20,18 @@ REPLAY_JOB = "stock_replay"
 _CALL_COLUMNS = """
     transaction_id string, run_ts timestamp_ntz, direction string, order_no string, box_no string,
     event_ts timestamp_ntz"""
-REQUEST_SCHEMA = f"{_CALL_COLUMNS}, customer_lot string, movement string, function_id string, request_xml string"
-ANSWER_SCHEMA = f"{_CALL_COLUMNS}, {ANSWER_COLUMNS}"
+_PAYLOAD_COLUMNS = "customer_lot string, movement string, function_id string, request_xml string"
 
 
-def request_table(spark: SparkSession, store: str) -> AppendTable:
-    return AppendTable(spark, f"{store}/stock_requests", REQUEST_SCHEMA)
+def stock_outbox(spark: SparkSession, store: str) -> Outbox:
+    return Outbox(spark, f"{store}/stock_outbox", "order_no", ["transaction_id"], _CALL_COLUMNS, _PAYLOAD_COLUMNS)
 
 
-def save_requests(
-    commands: DataFrame, requests: AppendTable, run: str, run_ts: datetime, sender: Sender = Sender()
-) -> DataFrame:
-    """Render the commands with ids beyond all that ``requests`` holds, store them as ``run`` and return them."""
-    overlapping = requests.read().where(F.col("transaction_id") >= f"{run_ts:%Y%m%d%H%M%S}")
+def save_requests(commands: DataFrame, outbox: Outbox, run: str, run_ts: datetime, sender: Sender = Sender()) -> None:
+    """Render the commands with ids beyond all that ``outbox`` holds, and store them there as ``run``."""
+    overlapping = outbox.requests.read().where(F.col("transaction_id") >= f"{run_ts:%Y%m%d%H%M%S}")
     last_issued = overlapping.agg(F.max("transaction_id")).first()[0]
-    requests.append(render_requests(materialize(commands), run_ts, sender, last_issued), run)
-    return requests.read(run)
+    outbox.enqueue(render_requests(materialize(commands), run_ts, sender, last_issued), run, place="place_in_lane")
 
 
 @dataclass(frozen=True)
@@ -53,16 +49,13 @@ class StockSync:
     senders: int | None = None
 
     @property
-    def requests(self) -> AppendTable:
-        return request_table(self.spark, self.store)
+    def outbox(self) -> Outbox:
+        return stock_outbox(self.spark, self.store)
 
     @property
     def log(self) -> AppendTable:
         return outcome_log(self.spark, self.store)
 
-    def answers(self, run: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/stock_answers/{run}", ANSWER_SCHEMA)
-
     def cursors(self, initial: Cursors = Cursors()) -> Cursors:
         """Where the next run starts. Replays do not count: they would skip the unsent receipts of other orders."""
         return read_cursors(self.log.read().where(F.col("job") == SYNC_JOB), initial)
@@ -85,25 +78,19 @@ class StockSync:
 
     def send(self, run: str, run_ts: datetime, commands: Callable[[], DataFrame]) -> DataFrame:
         """Carry out ``run``. Its ``commands`` are worked out only once, after all earlier runs are logged."""
-        for interrupted in sorted(set(self.requests.runs()) - set(self.log.runs())):
+        for interrupted in sorted(set(self.outbox.requests.runs()) - set(self.log.runs())):
             self._finish(interrupted)
-        if not self.requests.has(run):
-            save_requests(commands(), self.requests, run, run_ts, self.sender)
+        if not self.outbox.requests.has(run):
+            save_requests(commands(), self.outbox, run, run_ts, self.sender)
             self._finish(run)
         return self.log.read(run)
 
     def _finish(self, run: str) -> None:
-        calls = dispatch(
-            self.requests.read(run),
-            self.transport,
-            self.answers(run),
-            request_id="transaction_id",
-            key="order_no",
-            order_by=["transaction_id"],
-            senders=self.senders,
-        )
+        calls = self.outbox.dispatch(run, self.transport, self.senders)
         if run.startswith(REPLAY_JOB):
-            job, rows = REPLAY_JOB, rows_to_log(call_outcomes(calls, "ok_replay"), ["order_no", "direction"])
+            # A replay expects refusals, so it does not read what the MES says.
+            outcomes = call_outcomes(calls.withColumn("body", F.lit("")), "ok_replay")
+            job, rows = REPLAY_JOB, rows_to_log(outcomes, ["order_no", "direction"])
         else:
-            job, rows = SYNC_JOB, rows_to_log(call_outcomes(calls, "ok_strict"), ["direction"])
+            job, rows = SYNC_JOB, rows_to_log(call_outcomes(calls), ["direction"])
         self.log.append(rows.withColumn("job", F.lit(job)), run)

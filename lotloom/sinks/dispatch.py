@@ -7,15 +7,13 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.functions.times import slot_number
 from lotloom.operators.ordered import row_number, scan_ordered
 from lotloom.sinks.tables import AppendTable
-from lotloom.storage import scratch_folder
-
-ANSWER_COLUMNS = "http_code int, body string, error string"
+from lotloom.sources.tables import column_names
 
 DEFAULT_WAVE_SIZE = 200_000
 
@@ -47,49 +45,62 @@ class HttpTransport:
             return Answer(response.status, response.read().decode(errors="replace"))
 
 
-def dispatch(
-    requests: DataFrame,
-    transport: Transport,
-    answers: AppendTable,
-    request_id: str,
-    key: str,
-    order_by: Sequence[str],
-    senders: int | None = None,
-    wave_size: int = DEFAULT_WAVE_SIZE,
-) -> DataFrame:
-    """Send the requests that have no row in ``answers`` yet, and return all of ``answers``.
-
-    ``answers`` declares the request columns to keep, ``request_id`` among them, followed by ``ANSWER_COLUMNS``.
-    An exception from the transport is stored in ``error`` and later requests still go out. ``senders`` tasks
-    send at once. A key's requests cannot overtake each other, so a key with very many is sent in successive
-    waves of ``wave_size``, each stored before the next begins.
-
-    A task that is lost sends its requests again. Delivery is therefore at least once, and the receiver should
-    recognise a repeated ``request_id``.
+@dataclass(frozen=True)
+class Outbox:
+    """Stored requests and their stored answers. Requests with one ``key`` are sent in ``order_by`` order.
+
+    ``columns`` declares what describes a request and is kept with its answer; ``payload`` what only the transport
+    needs. A key's requests cannot overtake each other, so a key with very many is sent in successive waves. No
+    task gets more than ``wave_size`` of them, and each wave's answers are stored before the next wave begins.
+
+    A task that is lost sends its requests again. Delivery is therefore at least once, and a request should carry
+    an id by which the receiver recognises a repeat.
     """
-    saved = answers.read()
-    pending = requests.join(saved.select(request_id), request_id, "left_anti")
-    send = _sender(transport, kept=[name for name in saved.columns if name in requests.columns])
-    tasks = senders or requests.sparkSession.sparkContext.defaultParallelism
-    for number, wave in enumerate(_waves(pending, key, order_by, wave_size), start=len(answers.runs())):
-        queues = wave.repartition(tasks, key).sortWithinPartitions(key, *order_by)
-        answers.append(queues.mapInArrow(send, answers.schema), f"wave-{number:06d}")
-    return answers.read()
-
-
-def _waves(pending: DataFrame, key: str, order_by: Sequence[str], wave_size: int) -> Iterator[DataFrame]:
-    """Cut the requests into frames that hold at most ``wave_size`` of any key, earlier requests first."""
-    spark = pending.sparkSession
-    longest = pending.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if 0 < longest <= wave_size:
-        yield pending
-    elif longest:
-        folder = scratch_folder(spark, "waves")
-        queued = scan_ordered(pending, [key], order_by, place=row_number())
-        wave = slot_number(F.col("place") - 1, wave_size).alias("wave")
-        queued.select(*pending.columns, wave).write.partitionBy("wave").parquet(folder)
-        for start in range(0, longest, wave_size):
-            yield spark.read.schema(pending.schema).parquet(f"{folder}/wave={start // wave_size}")
+
+    spark: SparkSession
+    root: str
+    key: str
+    order_by: Sequence[str]
+    columns: str
+    payload: str = ""
+    wave_size: int = DEFAULT_WAVE_SIZE
+
+    @property
+    def requests(self) -> AppendTable:
+        schema = ", ".join(filter(None, [self.columns, self.payload, "wave int"]))
+        return AppendTable(self.spark, f"{self.root}/requests", schema, partition_by=["wave"])
+
+    @property
+    def answers(self) -> AppendTable:
+        schema = f"{self.columns}, http_code int, body string, error string"
+        return AppendTable(self.spark, f"{self.root}/answers", schema)
+
+    def enqueue(self, requests: DataFrame, run: str, place: str | None = None) -> None:
+        """Store the requests of ``run``.
+
+        If a column already numbers them from 1 in send order, per key or per group of keys, naming it as ``place``
+        saves a sort.
+        """
+        if place is None:
+            requests, place = scan_ordered(requests, [self.key], self.order_by, _place=row_number()), "_place"
+        self.requests.append(requests.withColumn("wave", slot_number(F.col(place) - 1, self.wave_size)), run)
+
+    def dispatch(self, run: str, transport: Transport, senders: int | None = None) -> DataFrame:
+        """Send those requests of ``run`` that have no stored answer, and return all of the run's answers.
+
+        ``senders`` tasks send at once. An exception from the transport is stored in ``error``, and later requests
+        still go out.
+        """
+        requests = self.requests.read(run)
+        last_wave = requests.agg(F.max("wave")).first()[0]
+        waves = [] if last_wave is None else [f"{run}-wave-{number}" for number in range(last_wave + 1)]
+        send = _sender(transport, kept=column_names(self.columns))
+        tasks = senders or self.spark.sparkContext.defaultParallelism
+        for number, wave in enumerate(waves):
+            queues = requests.where(F.col("wave") == number).repartition(tasks, self.key)
+            answers = queues.sortWithinPartitions(self.key, *self.order_by).mapInArrow(send, self.answers.schema)
+            self.answers.append(answers, wave)
+        return self.answers.read_runs(waves)
 
 
 def _sender(transport: Transport, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -101,7 +112,7 @@ def _sender(transport: Transport, kept: list[str]) -> Callable[[Iterator[pa.Reco
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, bodies, errors = zip(*map(attempt, batch.to_pylist()))
+            codes, bodies, errors = zip(*map(attempt, _as_mappings(batch)))
             yield (
                 batch.select(kept)
                 .append_column("http_code", pa.array(codes, pa.int32()))
@@ -110,3 +121,13 @@ def _sender(transport: Transport, kept: list[str]) -> Callable[[Iterator[pa.Reco
             )
 
     return send
+
+
+def _as_mappings(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    """The rows of ``batch.to_pylist()``. Text and times go through NumPy, which is several times faster."""
+    names, fast_types = batch.schema.names, (pa.string(), pa.timestamp("us"))
+    columns = (
+        column.to_numpy(zero_copy_only=False).tolist() if column.type in fast_types else column.to_pylist()
+        for column in batch.columns
+    )
+    return (dict(zip(names, values)) for values in zip(*columns))

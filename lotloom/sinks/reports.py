@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotloom import storage
 from lotloom.sinks.tables import AppendTable
 from lotloom.sources.files import CSV_OPTIONS
-from lotloom.sources.tables import empty_table
+from lotloom.sources.tables import column_names, empty_table
 
 ALERT_SCHEMA = "job string, detail string, row_count bigint"
 
@@ -27,9 +27,8 @@ class DatedReport:
 
     def save(self, rows: DataFrame, run_date: date) -> None:
         edition = max(self._editions(run_date), default=0) + 1
-        columns = empty_table(self.spark, self.schema).columns
         with storage.publishing(self.spark, self._folder(run_date, edition)) as draft:
-            rows.select(*columns).write.options(**CSV_OPTIONS).csv(draft)
+            rows.select(*column_names(self.schema)).write.options(**CSV_OPTIONS).csv(draft)
 
     def read(self, run_date: date) -> DataFrame:
         """The date's latest edition; no rows if it has none."""

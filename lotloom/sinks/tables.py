@@ -6,27 +6,28 @@ A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotloom import storage
 from lotloom.operators.bags import union_all
 from lotloom.operators.changes import upsert_by_key
 from lotloom.operators.picking import keep_last, keep_max_ties
-from lotloom.sources.tables import empty_table
+from lotloom.sources.tables import column_types, empty_table
 
-VERSION = "_version"
+Merge = Callable[[DataFrame, Sequence[DataFrame]], DataFrame]
+"""Turns a table's rows and its later amendments, oldest first, into its current rows."""
 
 _RUN_TIME_PATTERN = "%Y%m%dT%H%M%S%f"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-"""Turns a table's last full version and its later amendments, which carry ``VERSION``, into its current rows."""
+_FULL = "full"
+_ADDITION = "addition"
+_AMENDMENT = "amendment"
 
 
 def run_name(job: str, run_ts: datetime) -> str:
@@ -47,8 +48,7 @@ def _checked(run: str) -> str:
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns in their declared types. A missing column is an error, not a column of nulls."""
-    fields = StructType.fromDDL(schema).fields
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(schema).items()))
 
 
 @dataclass(frozen=True)
@@ -74,41 +74,28 @@ class AppendTable:
 
     def read(self, run: str | None = None) -> DataFrame:
         """The rows of one run, or all rows stored so far."""
-        if run is None:
-            return self._read_runs().drop("run")
-        return self.spark.read.schema(self.schema).parquet(self._folder(run))
+        if run is not None:
+            return self.read_runs([run])
+        return self._read([self.root] if storage.exists(self.spark, self.root) else [])
 
-    def read_before(self, run: str) -> DataFrame:
-        """The rows of the runs whose names sort before ``run``."""
-        return self._read_runs().where(F.col("run") < run).drop("run")
+    def read_runs(self, runs: Iterable[str]) -> DataFrame:
+        return self._read([self._folder(run) for run in runs])
 
-    def _read_runs(self) -> DataFrame:
-        schema = f"{self.schema}, run string"
-        if not storage.exists(self.spark, self.root):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.root)
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, run string").option("basePath", self.root)
+        return reader.parquet(*folders).drop("run")
 
     def _folder(self, run: str) -> str:
         return f"{self.root}/run={_checked(run)}"
 
 
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
-    run: str
-    folder: str
-
-
-def add_rows(full: DataFrame, amendments: DataFrame) -> DataFrame:
-    """The merge rule under which amendments are further rows."""
-    return full.unionByName(amendments.drop(VERSION))
-
-
 def replace_rows(keys: Sequence[str]) -> Merge:
     """The merge rule under which an amendment's row replaces the row with its key, or is added."""
 
-    def merge(full: DataFrame, amendments: DataFrame) -> DataFrame:
-        return upsert_by_key(full, keep_last(amendments, keys, [VERSION]).drop(VERSION), keys)
+    def merge(rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
+        return upsert_by_key(rows, _newest(amendments, lambda stacked: keep_last(stacked, keys, ["_turn"])), keys)
 
     return merge
 
@@ -119,27 +106,41 @@ def replace_groups(keys: Sequence[str]) -> Merge:
     A row that is null outside ``keys`` only names its key, which is how an amendment empties a group.
     """
 
-    def merge(full: DataFrame, amendments: DataFrame) -> DataFrame:
-        merged = upsert_by_key(full, keep_max_ties(amendments, keys, VERSION).drop(VERSION), keys)
-        return merged.dropna(how="all", subset=[name for name in full.columns if name not in keys])
+    def merge(rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
+        merged = upsert_by_key(rows, _newest(amendments, lambda stacked: keep_max_ties(stacked, keys, "_turn")), keys)
+        return merged.dropna(how="all", subset=[name for name in rows.columns if name not in keys])
 
     return merge
 
 
+def _newest(amendments: Sequence[DataFrame], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Several amendments as one. ``pick`` keeps each key's rows with the greatest ``_turn``."""
+    if len(amendments) == 1:
+        return amendments[0]
+    return pick(union_all(*(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(amendments)))).drop("_turn")
+
+
+class _Version(NamedTuple):
+    number: int
+    kind: str
+    run: str
+    folder: str
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose rows change. It holds ``initial`` until its first write.
 
-    A version is the full table or an amendment with only the changed rows, so a small change to a large table
-    is a small write. After ``max_amendments`` the next change is written in full to keep reading cheap.
+    A version is the full table, or only added or amended rows, so a small change to a large table is a small
+    write. After ``max_changes`` such versions the next is written in full to keep reading cheap.
     """
 
     spark: SparkSession
     root: str
     schema: str
     initial: DataFrame | None = None
-    merge: Merge = add_rows
-    max_amendments: int = 16
+    merge: Merge | None = None
+    max_changes: int = 16
 
     def runs(self) -> list[str]:
         return [version.run for version in self._versions()]
@@ -152,28 +153,39 @@ class VersionedTable:
         live = self._live_versions()
         if not live:
             return empty_table(self.spark, self.schema) if self.initial is None else _conform(self.initial, self.schema)
-        full, *amendments = (self.spark.read.schema(self.schema).parquet(version.folder) for version in live)
-        if not amendments:
-            return full
-        numbered = (rows.withColumn(VERSION, F.lit(number)) for number, rows in enumerate(amendments))
-        return self.merge(full, union_all(*numbered))
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*(version.folder for version in live if version.kind != _AMENDMENT))
+        amendments = [reader.parquet(version.folder) for version in live if version.kind == _AMENDMENT]
+        return self.merge(rows, amendments) if amendments else rows
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the whole table, unless ``run`` has written before."""
-        self._write(rows, "full", run)
+        self._write(rows, _FULL, run)
 
-    def amend(self, rows: DataFrame, run: str) -> None:
-        """Merge ``rows`` into the table, unless ``run`` has written before."""
-        if 0 < len(self._live_versions()) <= self.max_amendments:
-            self._write(rows, "amendment", run)
+    def extend(self, rows: DataFrame, run: str) -> None:
+        """Add rows whose keys the table has never had, unless ``run`` has written before."""
+        if self._is_due_in_full():
+            self.replace(self.read().unionByName(_conform(rows, self.schema)), run)
         else:
-            self.replace(self.merge(self.read(), _conform(rows, self.schema).withColumn(VERSION, F.lit(0))), run)
+            self._write(rows, _ADDITION, run)
+
+    def amend(self, rows: DataFrame, run: str) -> None:
+        """Bring in ``rows`` by the table's ``merge`` rule, unless ``run`` has written before."""
+        if self.merge is None:
+            raise ValueError(f"{self.root} has no rule for merging amendments")
+        if not self._is_due_in_full():
+            self._write(rows, _AMENDMENT, run)
+        elif not self.has(run):
+            self.replace(self.merge(self.read(), [storage.materialize(_conform(rows, self.schema))]), run)
 
     def superseded_folders(self) -> list[str]:
         """Versions that new readers no longer need. They are left for the site's retention policy to expire."""
         live = self._live_versions()
         return [version.folder for version in self._versions() if version not in live]
 
+    def _is_due_in_full(self) -> bool:
+        return not 0 < len(self._live_versions()) <= self.max_changes
+
     def _write(self, rows: DataFrame, kind: str, run: str) -> None:
         versions = self._versions()
         if all(version.run != run for version in versions):
@@ -185,9 +197,10 @@ class VersionedTable:
         versions = []
         for name in storage.child_names(self.spark, self.root):
             number, kind, run = name.split("-", 2)
-            versions.append(_Version(int(number), kind == "full", run, f"{self.root}/{name}"))
+            versions.append(_Version(int(number), kind, run, f"{self.root}/{name}"))
         return versions
 
     def _live_versions(self) -> list[_Version]:
         versions = self._versions()
-        return versions[max((index for index, version in enumerate(versions) if version.is_full), default=0) :]
+        last_full = max((index for index, version in enumerate(versions) if version.kind == _FULL), default=0)
+        return versions[last_full:]

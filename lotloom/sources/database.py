@@ -44,5 +44,8 @@ def time_slices(column: str, begin: datetime, end: datetime, count: int) -> list
 
 
 def equals_exactly(column: str, value: str) -> Column:
-    """A filter for the database to apply, and a second look because many databases ignore trailing spaces."""
-    return (F.col(column) == value) & (F.length(column) == len(value))
+    """A filter for the database to apply, and a second look because many databases ignore trailing spaces.
+
+    It is written as a range: from an equality, Spark would conclude that the second look is not needed.
+    """
+    return F.col(column).between(value, value) & (F.length(column) == len(value))

@@ -1,7 +1,10 @@
 """The factory's tables and their declared schemas."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "work_orders": """
@@ -45,6 +48,16 @@ SCHEMAS = {
 }
 
 
+@cache
+def column_types(schema: str) -> Mapping[str, str]:
+    """The type of each column of a schema given as text."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def column_names(schema: str) -> list[str]:
+    return list(column_types(schema))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -66,4 +79,5 @@ def query_tables(spark: SparkSession, data_dir: str, sql: str, **parameters: obj
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop any join or union with it."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")

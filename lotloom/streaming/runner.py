@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
-from lotloom.storage import materialize
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
@@ -44,6 +43,6 @@ def start_upserts(aggregate: DataFrame, checkpoint: str, table: VersionedTable,
             # Spark saves a batch's state only if the batch is computed, even when its rows are stored already.
             changed.write.format("noop").mode("append").save()
         else:
-            table.amend(materialize(changed), run)
+            table.amend(changed, run)
 
     return start(aggregate, checkpoint, upsert, every, output_mode="update")

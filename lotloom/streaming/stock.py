@@ -111,7 +111,7 @@ class StockSyncStream:
 
     def _unsent_commands(self, run: str) -> DataFrame:
         docs = self.documents.read(run).unionByName(self.documents.read().where(is_return_header(self.scope)))
-        sent = self.sync.requests.read()
+        sent = self.sync.outbox.requests.read()
         take_backs = sent.where(F.col("movement") == IN_OUT).select("order_no", "event_ts")
         feed = net_movements(StockTables(docs, self.pack_lines, self.work_orders), self.scope, self.initial, take_backs)
         command_key = ["event_ts", "order_no", "box_no", "customer_lot", "direction"]
@@ -143,7 +143,7 @@ class ReceiptBoxStream:
         return runner.start(halves, f"{self.store}/checkpoints/received_boxes", self.apply, every)
 
     def apply(self, halves: DataFrame, run: str) -> None:
-        earlier = self.halves.read_before(run)
+        earlier = self.halves.read_runs(name for name in self.halves.runs() if name < run)
         self.halves.append(halves.subtract(earlier), run)
         new, is_line = self.halves.read(run), F.col("box_no").isNotNull()
 

@@ -1,10 +1,14 @@
 """Comparing a query's rows with those of its DuckDB SQL."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from lotloom.sources.tables import SCHEMAS, table_path
@@ -41,3 +45,18 @@ def _is_same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return (math.isnan(got) and math.isnan(wanted)) or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-6)
     return got == wanted
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Run ``check`` with the parameters of each selected test that uses the calling fixture, several at a time.
+
+    Small Spark jobs mostly wait, so this is several times faster than running them in turn. The outcomes are
+    yielded by test id.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
