@@ -1,8 +1,8 @@
 """The command line that a scheduler calls: ``python -m lotloom JOB --tables DIR --store DIR``."""
 
-import argparse
 import importlib
 import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -65,7 +65,7 @@ _SCOPE = "--client --parameters --plant --planner"
 @dataclass(frozen=True)
 class _Run:
     spark: SparkSession
-    options: argparse.Namespace
+    options: Namespace
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.options.tables, name)
@@ -93,13 +93,14 @@ class _Run:
         return ConfirmationJob(self.spark, self.options.store, self.table("posting_ledger"))
 
     def closing(self) -> ClosingJob:
-        return ClosingJob(self.spark, self.options.store, self.table("wip_lots"), self.table("work_orders"), self.scope())
+        wip_lots, work_orders = self.table("wip_lots"), self.table("work_orders")
+        return ClosingJob(self.spark, self.options.store, wip_lots, work_orders, self.scope())
 
     def archive(self) -> SensorArchive:
         return SensorArchive(self.spark, f"{self.options.store}/sensor_archive")
 
 
-_Job = Callable[[_Run, argparse.Namespace], StreamingQuery | None]
+_Job = Callable[[_Run, Namespace], StreamingQuery | None]
 _JOBS: dict[str, tuple[_Job, list[str]]] = {}
 
 
@@ -112,19 +113,19 @@ def _job(name: str, options: str) -> Callable[[_Job], _Job]:
 
 
 @_job("stock-sync", f"--tables --store --at --url --sender --since {_SCOPE}")
-def _stock_sync(run, options):
+def _stock_sync(run: _Run, options: Namespace):
     """Send new stock movements to the MES."""
     run.stock_sync().run(StockTables.read(run.spark, options.tables), run.scope(), options.at, run.cursors())
 
 
 @_job("stock-replay", f"--tables --store --at --url --sender --orders {_SCOPE}")
-def _stock_replay(run, options):
+def _stock_replay(run: _Run, options: Namespace):
     """Send all receipts of the listed orders again."""
     run.stock_sync().replay(StockTables.read(run.spark, options.tables), run.scope(), run.orders(), options.at)
 
 
 @_job("confirm", f"--tables --store --at --last-day {_SCOPE}")
-def _confirm(run, options):
+def _confirm(run: _Run, options: Namespace):
     """Settle the posting ledger and post the outstanding days."""
     job, scope = run.confirmations(), run.scope()
     job.settle(run.table("erp_results"), scope.client, scope.plant, options.at)
@@ -132,43 +133,43 @@ def _confirm(run, options):
 
 
 @_job("repost", f"--tables --store --at --orders {_SCOPE}")
-def _repost(run, options):
+def _repost(run: _Run, options: Namespace):
     """Post the listed orders' late, rejected, failed or cancelled days."""
     run.confirmations().repost(run.table("production_ops"), run.scope().client, run.orders(), options.at)
 
 
 @_job("close-day", f"--tables --store --at {_SCOPE}")
-def _close_day(run, options):
+def _close_day(run: _Run, options: Namespace):
     """Close the completed orders with stock received yesterday."""
     run.closing().close_daily(options.at.date())
 
 
 @_job("close-month", f"--tables --store --at {_SCOPE}")
-def _close_month(run, options):
+def _close_month(run: _Run, options: Namespace):
     """Close the completed orders with stock received this month."""
     run.closing().close_month_to_date(options.at.date())
 
 
 @_job("close-catch-up", f"--tables --store --at {_SCOPE}")
-def _close_catch_up(run, options):
+def _close_catch_up(run: _Run, options: Namespace):
     """Close the orders of all days since the last closing."""
     run.closing().catch_up(options.at.date())
 
 
 @_job("close-listed", f"--tables --store --at --orders {_SCOPE}")
-def _close_listed(run, options):
+def _close_listed(run: _Run, options: Namespace):
     """Close the listed orders."""
     run.closing().close_listed(run.orders(), options.at)
 
 
 @_job("check-quantities", "--tables --store --at")
-def _check_quantities(run, options):
+def _check_quantities(run: _Run, options: Namespace):
     """Report the work orders whose received quantity differs from the ordered one."""
     check_quantities(run.table("wip_lots"), run.table("work_orders"), options.store, options.at.date())
 
 
 @_job("sync-replica", "replica --tables --store --at --changes")
-def _sync_replica(run, options):
+def _sync_replica(run: _Run, options: Namespace):
     """Apply the waiting changes to a replica. An empty store starts from the log in the tables."""
     layout = _LAYOUTS[options.replica]
     sync = ReplicaSync(run.spark, options.store, layout, *layout.split(run.table(layout.log_table)))
@@ -179,50 +180,50 @@ def _sync_replica(run, options):
 
 
 @_job("standard-times", "--tables --store --at")
-def _standard_times(run, options):
+def _standard_times(run: _Run, options: Namespace):
     """Compute and publish the standard times."""
     publish_standard_times(run.table("time_settings"), options.store, options.at)
 
 
 @_job("export-yield", "--tables --outbox --at")
-def _export_yield(run, options):
+def _export_yield(run: _Run, options: Namespace):
     """Write yesterday's yield file."""
     export_day(run.table("wip_lots"), options.outbox, options.at.date())
 
 
 @_job("deliver-yield", "--store --outbox --to")
-def _deliver_yield(run, options):
+def _deliver_yield(run: _Run, options: Namespace):
     """Deliver the yield files that are not yet delivered."""
     deliver_files(run.spark, options.outbox, options.to, options.store)
 
 
 @_job("archive-sensors", "--tables --store --every")
-def _archive_sensors(run, options):
+def _archive_sensors(run: _Run, options: Namespace):
     """Drain the sensor buffers into the CSV archive."""
     return run.archive().drain(run.stream("sensor_readings"), options.every)
 
 
 @_job("compact-sensors", "--store")
-def _compact_sensors(run, _):
+def _compact_sensors(run: _Run, _: Namespace):
     """Merge the archive's files into one per device and day."""
     run.archive().compact()
 
 
 @_job("load-sensors", "--store --every")
-def _load_sensors(run, options):
+def _load_sensors(run: _Run, options: Namespace):
     """Load newly archived readings into a typed table."""
     return SensorLoader(run.spark, options.store).load(run.archive().drained_folder, options.every)
 
 
 @_job("stream-replica", "replica --tables --store --every")
-def _stream_replica(run, options):
+def _stream_replica(run: _Run, options: Namespace):
     """Keep a replica current in log order."""
     layout = _LAYOUTS[options.replica]
     return ReplicaStream(run.spark, options.store, layout).start(run.stream(layout.log_table), options.every)
 
 
 @_job("stream-stock-feed", f"--tables --store --every --since {_SCOPE}")
-def _stream_stock_feed(run, options):
+def _stream_stock_feed(run: _Run, options: Namespace):
     """Keep the netted stock feed current."""
     fixed = run.table("pack_lines"), run.table("work_orders")
     job = MovementStream(run.spark, options.store, *fixed, run.scope(), run.cursors())
@@ -230,47 +231,48 @@ def _stream_stock_feed(run, options):
 
 
 @_job("stream-stock-sync", f"--tables --store --every --url --sender --since {_SCOPE}")
-def _stream_stock_sync(run, options):
+def _stream_stock_sync(run: _Run, options: Namespace):
     """Send stock movements to the MES as their documents arrive."""
-    job = StockSyncStream(run.stock_sync(), run.table("pack_lines"), run.table("work_orders"), run.scope(), run.cursors())
+    fixed = run.table("pack_lines"), run.table("work_orders")
+    job = StockSyncStream(run.stock_sync(), *fixed, run.scope(), run.cursors())
     return job.start(run.stream("stock_docs"), options.every)
 
 
 @_job("stream-boxes", f"--tables --store --every {_SCOPE}")
-def _stream_boxes(run, options):
+def _stream_boxes(run: _Run, options: Namespace):
     """Match receipts with pack lines as both arrive."""
     job = ReceiptBoxStream(run.spark, options.store, run.scope())
     return job.start(run.stream("stock_docs"), run.stream("pack_lines"), options.every)
 
 
 @_job("stream-settlement", f"--tables --store --every {_SCOPE}")
-def _stream_settlement(run, options):
+def _stream_settlement(run: _Run, options: Namespace):
     """Settle pending postings as result lines arrive."""
     job = SettlementStream(run.spark, options.store, run.table("posting_ledger"), run.scope())
     return job.start(run.stream("erp_results"), options.every)
 
 
 @_job("stream-completion", "--tables --store --every")
-def _stream_completion(run, options):
+def _stream_completion(run: _Run, options: Namespace):
     """Track how far each work order is filled."""
     job = CompletionStream(run.spark, options.store, run.table("work_orders"))
     return job.start(run.stream("wip_lots"), options.every)
 
 
 @_job("stream-call-health", "--tables --store --every")
-def _stream_call_health(run, options):
+def _stream_call_health(run: _Run, options: Namespace):
     """Watch the MES interface for outages."""
     return CallHealthMonitor(run.spark, options.store).start(run.stream("mes_calls"), options.every)
 
 
 @_job("stream-sensor-hours", "--tables --store --every")
-def _stream_sensor_hours(run, options):
+def _stream_sensor_hours(run: _Run, options: Namespace):
     """Keep hourly sensor statistics current."""
     return SensorHourMonitor(run.spark, options.store).start(run.stream("sensor_readings"), options.every)
 
 
 @_job("report", "query --tables --out")
-def _report(run, options):
+def _report(run: _Run, options: Namespace):
     """Run a report or extract with its default parameters."""
     module, _, name = options.query.rpartition(".")
     rows = getattr(importlib.import_module(f"lotloom.plans.{module}"), name)(run.spark, options.tables)
@@ -280,8 +282,8 @@ def _report(run, options):
         rows.show(truncate=60)
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="lotloom", description="Run one of the factory's data jobs on Spark.")
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    parser = ArgumentParser(prog="lotloom", description="Run one of the factory's data jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (function, options) in _JOBS.items():
         job_parser = jobs.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -291,7 +293,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     return parser.parse_args(arguments)
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+def run_job(spark: SparkSession, options: Namespace) -> None:
     """Run the chosen job to its end."""
     function, _ = _JOBS[options.job]
     if stream := function(_Run(spark, options), options):

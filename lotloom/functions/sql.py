@@ -3,7 +3,8 @@
 
 def timestamp_sql(text: str) -> str:
     shape = r"'\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'"
-    return f"if(regexp_full_match({text}, {shape}) AND {text} >= '0001', try_strptime({text}, '%Y-%m-%d %H:%M:%S'), NULL)"
+    is_well_formed = f"regexp_full_match({text}, {shape}) AND {text} >= '0001'"
+    return f"if({is_well_formed}, try_strptime({text}, '%Y-%m-%d %H:%M:%S'), NULL)"
 
 
 def day_sql(text: str) -> str:

@@ -18,7 +18,7 @@ WINDOW_KINDS = ("previous_day", "closing", "month_to_date")
 _TIMESTAMP_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DAY_SHAPE = r"\A(?!0000)\d{8}\z"
 
-# Counting from the first day of the calendar keeps second counts positive, so integer division rounds down.
+# Counting from the first day of the calendar keeps second counts positive, so integer division is a floor.
 _ORIGIN = datetime(1, 1, 1)
 
 

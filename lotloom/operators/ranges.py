@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotloom.operators.bags import union_all
+from lotloom.functions.numbers import total_count
 
-# Points are summarised in cells of 1, 256, 256**2 and 256**3 positions.
-_BITS_PER_LEVEL = 8
-_LEVELS = 4
+# Points are summarised in cells of 1, 512 and 512**2 positions.
+_BITS_PER_LEVEL = 9
+_TOP_LEVEL = 2
 
 
 def summarise_ranges(
@@ -19,63 +19,61 @@ def summarise_ranges(
 
     ``ranges`` has no repeated rows, and positions are non-negative integers. Pairing ranges with points would
     grow with the product of the two on a busy key. Instead each range is tiled with the largest cells that fit,
-    so it meets a few hundred summaries at most, however many points it covers.
+    so it meets about two thousand summaries at most, however many points it covers.
     """
-    tiles = ranges.withColumns({"_begin": begin, "_end": end}).select(*ranges.columns, F.inline(_tiling()))
-    # Every range keeps its first tile, even an empty one, so that a range without points still gets a row.
-    tiles = tiles.where((F.col("_from") < F.col("_to")) | F.col("_is_first")).alias("tile")
+    tiles = _tiles(ranges, begin, end).alias("tile")
     cells = _cells(points, keys, position, value).alias("cell")
     same_parent = [F.col(f"tile.{name}") == F.col(f"cell.{name}") for name in ("_parent", "_level", *keys)]
     is_inside = (F.col("_cell") >= F.col("_from")) & (F.col("_cell") < F.col("_to"))
-    matched = tiles.join(cells, [*same_parent, is_inside], "left")
-    return matched.groupBy(*(f"tile.{name}" for name in ranges.columns)).agg(*_merged()).fillna({"count": 0})
+    return (
+        tiles.join(cells, [*same_parent, is_inside], "left")
+        .groupBy(*(f"tile.{name}" for name in ranges.columns))
+        .agg(
+            total_count("count").alias("count"),
+            F.sum("total").alias("total"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+        )
+    )
 
 
 def _cells(points: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
-    cells = points.groupBy(F.col(position).alias("_cell"), *keys).agg(
+    """The summary of every cell that holds points, on every level."""
+    cells = _on_every_level(points).groupBy(_cell(F.col(position)).alias("_cell"), "_level", *keys)
+    return cells.agg(
         F.count(value).alias("count"),
         F.sum(value).alias("total"),
         F.min(value).alias("least"),
         F.max(value).alias("greatest"),
-    )
-    levels = []
-    for level in range(_LEVELS):
-        levels.append(cells.withColumns({"_level": F.lit(level), "_parent": _parent(F.col("_cell"), level)}))
-        cells = cells.groupBy(F.shiftright("_cell", _BITS_PER_LEVEL).alias("_cell"), *keys).agg(*_merged())
-    return union_all(*levels)
-
-
-def _tiling() -> Column:
-    """Per level, the cells ``[_from, _to)`` before and after the part of a range that larger cells cover."""
-    tiles = []
-    for level in range(_LEVELS):
-        first, last = _whole_cells(level)
-        if level == _LEVELS - 1:
-            spans = [(first, last)]
-        else:
-            inner_first, inner_last = (F.shiftleft(cell, _BITS_PER_LEVEL) for cell in _whole_cells(level + 1))
-            spans = [(first, F.least(inner_first, last)), (F.greatest(inner_first, inner_last), last)]
-        for start, stop in spans:
-            fields = {"_level": F.lit(level), "_parent": _parent(start, level), "_from": start, "_to": stop}
-            fields["_is_first"] = F.lit(not tiles)
-            tiles.append(F.struct(*(column.alias(name) for name, column in fields.items())))
-    return F.array(*tiles)
-
-
-def _whole_cells(level: int) -> tuple[Column, Column]:
-    """The cells ``[first, last)`` of a level that lie wholly inside the range."""
-    bits = level * _BITS_PER_LEVEL
-    return F.shiftright(F.col("_begin") + (2**bits - 1), bits), F.shiftright("_end", bits)
-
-
-def _parent(cell: Column, level: int) -> Column:
-    return F.lit(0).cast("bigint") if level == _LEVELS - 1 else F.shiftright(cell, _BITS_PER_LEVEL)
-
-
-def _merged() -> list[Column]:
-    return [
-        F.sum("count").alias("count"),
-        F.sum("total").alias("total"),
-        F.min("least").alias("least"),
-        F.max("greatest").alias("greatest"),
-    ]
+    ).withColumn("_parent", _parent("_cell"))
+
+
+def _tiles(ranges: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """Per range and level, the cells ``[_from, _to)`` before and after the part that larger cells cover."""
+    first, last = _cell(F.col("_begin") - 1) + 1, _cell(F.col("_end"))
+    inner_first = F.shiftleft(F.shiftright(first - 1, _BITS_PER_LEVEL) + 1, _BITS_PER_LEVEL)
+    inner_last = F.shiftleft(F.shiftright(last, _BITS_PER_LEVEL), _BITS_PER_LEVEL)
+
+    def span(start: Column, stop: Column) -> Column:
+        return F.struct(start.alias("_from"), stop.alias("_to"))
+
+    margins = F.array(span(first, F.least(inner_first, last)), span(F.greatest(inner_first, inner_last), last))
+    spans = F.when(F.col("_level") == _TOP_LEVEL, F.array(span(first, last))).otherwise(margins)
+    tiles = _on_every_level(ranges.withColumns({"_begin": begin, "_end": end})).select("*", F.inline(spans))
+    # Every range keeps its top tile, even an empty one, so that a range without points still gets a row.
+    is_needed = (F.col("_from") < F.col("_to")) | (F.col("_level") == _TOP_LEVEL)
+    return tiles.where(is_needed).withColumn("_parent", _parent("_from"))
+
+
+def _on_every_level(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_level", F.explode(F.lit(list(range(_TOP_LEVEL + 1)))))
+
+
+def _cell(position: Column) -> Column:
+    """The cell of the row's level that a position lies in."""
+    return F.call_function("shiftright", position, F.col("_level") * _BITS_PER_LEVEL)
+
+
+def _parent(cell: str) -> Column:
+    """The larger cell that a cell lies in. A tile never leaves its parent, so the join can match on that."""
+    return F.when(F.col("_level") < _TOP_LEVEL, F.shiftright(cell, _BITS_PER_LEVEL)).otherwise(0)

@@ -46,10 +46,10 @@ def check_quantities(wip_lots: DataFrame, work_orders: DataFrame, store: str, ru
 
 def window_plan(wip_lots: DataFrame, work_orders: DataFrame, first_run: date, last_run: date) -> DataFrame:
     """For each run date and kind of window, the receipts and completed orders that a closing run would pick up."""
-    horizon = Period(reporting_window(first_run, "month_to_date").begin, reporting_window(last_run, "month_to_date").end)
+    earliest, latest = (reporting_window(run_date, "month_to_date") for run_date in (first_run, last_run))
     receipts = (
         received_lots(wip_lots)
-        .where(horizon.contains("received_ts"))
+        .where(Period(earliest.begin, latest.end).contains("received_ts"))
         .groupBy("mo_no", F.to_date("received_ts").alias("day"))
         .agg(F.count("*").alias("receipts"))
         .join(completed_orders(work_orders).select("mo_no", "order_no"), "mo_no", "left")

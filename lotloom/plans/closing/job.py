@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from lotloom.functions.times import Period, midnight, moment, reporting_window
 from lotloom.operators.bags import union_aligned
 from lotloom.operators.identifiers import assign_batch_ids
-from lotloom.operators.joins import join_lookup
+from lotloom.operators.joins import drop_keys, join_lookup
 from lotloom.plans.closing import selection
 from lotloom.plans.stock.outcomes import FAIL, outcome_log
-from lotloom.sinks.tables import AppendTable, run_name, run_time
+from lotloom.sinks.tables import AppendTable, run_name, run_time, unfinished_runs
 from lotloom.sources.parameters import Scope
 
 # How the outcome log marks a closing, and its two stages.
@@ -33,6 +33,9 @@ class ClosingJob:
 
     A run first stores the work orders and lots that it picked, and every later write derives from those. After
     a crash the next run finishes these writes, so no order is written twice or by half.
+
+    Windows overlap, and the ERP takes a second closing as an update. With ``skip_closed``, a run instead leaves
+    out the orders that an earlier run has closed in both stages.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class ClosingJob:
     wip_lots: DataFrame
     work_orders: DataFrame
     scope: Scope
+    skip_closed: bool = False
 
     @property
     def lines(self) -> AppendTable:
@@ -83,16 +87,22 @@ class ClosingJob:
 
     def _close(self, job: str, picked: DataFrame, run_ts: datetime) -> DataFrame:
         run = run_name(job, run_ts)
+        self._finish_started_runs()
+        if self.skip_closed:
+            picked = drop_keys(picked, self.closings.read().where("header_ok AND items_ok"), ["order_no"])
         lots = selection.received_lots(self.wip_lots).select("mo_no", "lot_no", "qty", "received_ts")
         lines = union_aligned(
             picked.select("order_no", "mo_no", "order_qty", "first_day"),
             join_lookup(lots, picked.select("mo_no", "order_no"), ["mo_no"], "inner"),
         )
         self.lines.append(lines.withColumns({"run_ts": moment(run_ts), "client": F.lit(self.scope.client)}), run)
-        for unfinished in sorted(set(self.lines.runs()) - set(self.log.runs())):
-            self._finish(unfinished)
+        self._finish_started_runs()
         return self.closings.read(run)
 
+    def _finish_started_runs(self) -> None:
+        for run in unfinished_runs(self.lines, self.log):
+            self._finish(run)
+
     def _finish(self, run: str) -> None:
         lines = self.lines.read(run)
         last_issued = self.closings.read().agg(F.max("batch_id")).first()[0]
@@ -119,5 +129,13 @@ def _check_stages(lines: DataFrame) -> DataFrame:
 def _failure_rows(closings: DataFrame) -> DataFrame:
     verdicts = [F.col("header_ok").alias(HEADER_STAGE), F.col("items_ok").alias(ITEM_STAGE)]
     failed = closings.unpivot(["order_no", "run_ts"], verdicts, "message", "ok").where(~F.col("ok"))
-    constants = {"job": "closing", "status": FAIL, "direction": CLOSING_DIRECTION, "transaction_id": None, "box_no": None}
-    return failed.withColumns({"event_ts": F.col("run_ts")} | {name: F.lit(value) for name, value in constants.items()})
+    return failed.withColumns(
+        {
+            "job": F.lit("closing"),
+            "status": F.lit(FAIL),
+            "direction": F.lit(CLOSING_DIRECTION),
+            "event_ts": F.col("run_ts"),
+            "transaction_id": F.lit(None),
+            "box_no": F.lit(None),
+        }
+    )

@@ -35,7 +35,8 @@ WHERE order_no IN (SELECT order_no FROM work_orders WHERE mo_state = '99' AND cl
 CHECK_QUANTITIES = f"""
 WITH {_RECEIVED}
 SELECT mo_no, order_no, mo_state, received_qty, order_qty AS ordered_qty
-FROM (SELECT mo_no, sum(qty)::DECIMAL(28,3) AS received_qty FROM received GROUP BY ALL) FULL JOIN work_orders USING (mo_no)
+FROM (SELECT mo_no, sum(qty)::DECIMAL(28,3) AS received_qty FROM received GROUP BY ALL)
+FULL JOIN work_orders USING (mo_no)
 WHERE received_qty IS DISTINCT FROM order_qty"""
 
 WINDOWS = """
@@ -50,7 +51,8 @@ run_dates AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-03-02'
 {WINDOWS}
 SELECT run_date, kind, begin_day, end_day, count(lot_no) AS receipt_rows,
     count(DISTINCT order_no) FILTER (mo_state = '99') AS order_count
-FROM windows LEFT JOIN (received LEFT JOIN work_orders USING (mo_no)) ON received_ts >= begin_day AND received_ts < end_day
+FROM windows LEFT JOIN (received LEFT JOIN work_orders USING (mo_no))
+    ON received_ts >= begin_day AND received_ts < end_day
 GROUP BY ALL"""
 
 ORDER_LIFECYCLE = f"""
@@ -62,7 +64,8 @@ orders AS (
 SELECT order_no, completed, coalesce(ordered, 0)::DECIMAL(28,3) AS ordered_qty,
     (SELECT min(event_ts) FROM production_ops p WHERE p.order_no = o.order_no) AS first_op_ts,
     (SELECT max(event_ts) FROM production_ops p WHERE p.order_no = o.order_no) AS last_op_ts,
-    (SELECT coalesce(sum(p.scrap_qty), 0)::DECIMAL(28,3) FROM production_ops p WHERE p.order_no = o.order_no) AS scrap_qty,
+    (SELECT coalesce(sum(p.scrap_qty), 0)::DECIMAL(28,3) FROM production_ops p
+     WHERE p.order_no = o.order_no) AS scrap_qty,
     (SELECT count(*) FROM posting_ledger l
      WHERE l.order_no = o.order_no AND client = '500' AND status = '001') AS pending_postings,
     (SELECT coalesce(sum(qty), 0)::DECIMAL(28,3) FROM received JOIN work_orders w USING (mo_no)

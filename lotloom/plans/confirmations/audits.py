@@ -35,7 +35,8 @@ def outstanding_days(ledger: DataFrame, ops: DataFrame, run_date: date) -> DataF
     work = ops.groupBy("posting_date").agg(
         F.count("*").alias("op_rows"), F.count_distinct("order_no").alias("order_count")
     )
-    return days.join(work, time_digits("posting_day", 8) == F.col("posting_date"), "left").drop("posting_date").fillna(0)
+    is_that_day = time_digits("posting_day", 8) == F.col("posting_date")
+    return days.join(work, is_that_day, "left").drop("posting_date").fillna(0)
 
 
 def counter_findings(ledger: DataFrame) -> DataFrame:

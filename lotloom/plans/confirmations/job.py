@@ -13,7 +13,7 @@ from lotloom.operators.identifiers import BATCH_ID_DIGITS
 from lotloom.operators.joins import keep_keys
 from lotloom.plans.confirmations import ledger as rules
 from lotloom.plans.confirmations.postings import POSTING_SCHEMA, ConfirmationTables, new_ledger_rows, number_postings
-from lotloom.sinks.tables import AppendTable, VersionedTable, run_name
+from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, unfinished_runs
 from lotloom.sources.parameters import CLIENT_PARAMETER, lookup_parameter, require
 from lotloom.sources.tables import SCHEMAS
 
@@ -106,7 +106,7 @@ class ConfirmationJob:
         return run
 
     def _finish_interrupted_runs(self) -> None:
-        for run in sorted(set(self.postings.runs()) - set(self.ledger.runs())):
+        for run in unfinished_runs(self.postings, self.ledger):
             self._finish(run)
 
     def _finish(self, run: str) -> None:

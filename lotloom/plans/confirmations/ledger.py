@@ -28,7 +28,8 @@ _RESULT_COUNTER_DIGITS = 18
 
 
 def ledger_table(spark: SparkSession, store: str, initial: DataFrame | None = None) -> VersionedTable:
-    return VersionedTable(spark, f"{store}/posting_ledger", SCHEMAS["posting_ledger"], initial, replace_rows(LEDGER_KEY))
+    merge = replace_rows(LEDGER_KEY)
+    return VersionedTable(spark, f"{store}/posting_ledger", SCHEMAS["posting_ledger"], initial, merge)
 
 
 def in_state(exec_type: str, *statuses: str) -> Column:

@@ -33,8 +33,9 @@ def first_verdicts(ledger: DataFrame, client: str) -> DataFrame:
     """Per order-day, whether the ERP ``rejected`` its first posting; null if it gave no answer."""
     additions = ledger.where((F.col("client") == client) & (F.col("exec_type") == ADD))
     rejected = map_codes("status", {REJECTED: True, ACCEPTED: False}).alias("rejected")
-    first = keep_first(additions.select(*ORDER_DAY, "batch_id", "counter", rejected), ORDER_DAY, ["batch_id", "counter"])
-    return first.select(*ORDER_DAY, "rejected")
+    posting_order = ["batch_id", "counter"]
+    verdicts = additions.select(*ORDER_DAY, *posting_order, rejected)
+    return keep_first(verdicts, ORDER_DAY, posting_order).drop(*posting_order)
 
 
 def score_rejection_risk(ops: DataFrame, ledger: DataFrame, client: str, learn_before: date) -> DataFrame:
@@ -48,7 +49,8 @@ def score_rejection_risk(ops: DataFrame, ledger: DataFrame, client: str, learn_b
         .dropna(subset="is_earlier")
         .join(first_verdicts(ledger, client), ORDER_DAY, "left")
     )
-    outcomes = (F.count_if(F.col("is_earlier") & (F.col("rejected") == label)) + _PRIOR_WEIGHT for label in (False, True))
+    lesson = F.when(F.col("is_earlier"), F.col("rejected"))
+    outcomes = (F.count_if(lesson == label) + _PRIOR_WEIGHT for label in (False, True))
     patterns = order_days.groupBy("signs").agg(F.array(*outcomes).alias("weights"))
     features = array_to_vector(F.col("signs")).alias("features")
     later = order_days.where(~F.col("is_earlier")).select(*ORDER_DAY, "rejected", features)

@@ -176,4 +176,5 @@ def planned_counter_offsets(spark: SparkSession, data_dir: str, scope: Scope = L
 
 
 PLANNED_COUNTER_OFFSETS_SQL = f"""
-WITH {postings_sql("posting_ledger", "day IS NOT NULL")} SELECT * RENAME first_offset AS counter_offset FROM numbered_days"""
+WITH {postings_sql("posting_ledger", "day IS NOT NULL")}
+SELECT * RENAME first_offset AS counter_offset FROM numbered_days"""

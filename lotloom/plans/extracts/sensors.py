@@ -13,8 +13,8 @@ from lotloom.streaming import runner
 
 def buffered_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buffered rows carry each day key, malformed ones included."""
-    days = read_table(spark, data_dir, "sensor_readings").groupBy("feed", day_key().alias("day_key")).count()
-    return days.select("feed", F.substring("day_key", 1, 6).alias("month_key"), "day_key", F.col("count").alias("readings"))
+    keys = day_key().substr(1, 6).alias("month_key"), day_key().alias("day_key")
+    return read_table(spark, data_dir, "sensor_readings").groupBy("feed", *keys).agg(F.count("*").alias("readings"))
 
 
 BUFFERED_DAYS_SQL = """

@@ -6,8 +6,8 @@ from lotloom.plans.production.sql import COMPONENT_USES
 _LINKS = f"""
 {COMPONENT_USES},
 links AS MATERIALIZED (
-    SELECT DISTINCT w.order_no AS feeder, u.order_no AS fed FROM uses u JOIN work_orders w ON mo_no = left(material_lot, 12)
-    WHERE w.order_no <> u.order_no)"""
+    SELECT DISTINCT w.order_no AS feeder, u.order_no AS fed
+    FROM uses u JOIN work_orders w ON mo_no = left(material_lot, 12) WHERE w.order_no <> u.order_no)"""
 
 TRACE_HELD_MATERIAL = f"""
 WITH RECURSIVE {_LINKS}, {HOLD_PERIODS},

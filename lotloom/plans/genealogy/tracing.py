@@ -12,7 +12,7 @@ from lotloom.storage import materialize
 
 def feeding_links(ops: DataFrame, work_orders: DataFrame) -> DataFrame:
     """The distinct links from a feeding order (``source``) to another that it feeds (``target``), stored."""
-    consumed = component_uses(ops).select(work_order_of("material_lot").alias("mo_no"), F.col("order_no").alias("target"))
+    consumed = component_uses(ops).select(work_order_of("material_lot"), "order_no").toDF("mo_no", "target")
     links = consumed.distinct().join(work_orders.select("mo_no", F.col("order_no").alias("source")), "mo_no")
     return materialize(links.where(F.col("source") != F.col("target")).select("source", "target").distinct())
 
@@ -33,7 +33,9 @@ def families(ops: DataFrame, work_orders: DataFrame) -> DataFrame:
     members = materialize(
         orders.join(linked, "order_no", "left").withColumn("component", F.coalesce("component", "order_no"))
     )
-    summaries = members.groupBy("component").agg(F.min("order_no").alias("family_id"), F.count("*").alias("family_size"))
+    summaries = members.groupBy("component").agg(
+        F.min("order_no").alias("family_id"), F.count("*").alias("family_size")
+    )
     return join_lookup(members, summaries, ["component"]).drop("component")
 
 

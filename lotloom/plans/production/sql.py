@@ -19,6 +19,8 @@ FROM uses u LEFT JOIN work_orders w ON mo_no = left(material_lot, 12) WHERE mate
 
 FREQUENT_COMPONENTS = f"""
 WITH {COMPONENT_USES},
-named AS (SELECT 'MATERIAL' AS kind, material AS component_value FROM uses UNION ALL SELECT 'LOT', material_lot FROM uses)
+named AS (
+    SELECT 'MATERIAL' AS kind, material AS component_value FROM uses
+    UNION ALL SELECT 'LOT', material_lot FROM uses)
 SELECT kind, component_value, count(*) AS use_estimate, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS total_uses
 FROM named WHERE component_value IS NOT NULL GROUP BY kind, component_value QUALIFY 500 * use_estimate >= total_uses"""

@@ -106,7 +106,8 @@ def replay_daily_syncs(label_log: DataFrame) -> DataFrame:
     An update removes what was added before its day, and a delete also what was added on its day. So a row
     survives exactly if it was added on or after the latest such cut-off of its lot.
     """
-    log = label_log.select("seq", "op", "lot_no", "qty", F.when(~has_op(BASE), F.to_date("modify_ts")).alias("added_day"))
+    added_day = F.when(~has_op(BASE), F.to_date("modify_ts")).alias("added_day")
+    log = label_log.select("seq", "op", "lot_no", "qty", added_day)
     cut_offs = (
         log.where(has_op(*REMOVAL_OPS))
         .groupBy("lot_no")

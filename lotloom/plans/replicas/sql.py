@@ -99,7 +99,8 @@ FROM added a WHERE NOT EXISTS (
         AND (added_day IS NULL OR modify_ts::DATE > added_day OR (modify_ts::DATE = added_day AND op = 'DELETE')))"""
 
 HOLD_REPLICA_DRIFT = f"""
-SELECT * EXCLUDE is_phased, count(*) FILTER (is_phased) AS phased_count, count(*) FILTER (NOT is_phased) AS ordered_count
+SELECT * EXCLUDE is_phased, count(*) FILTER (is_phased) AS phased_count,
+    count(*) FILTER (NOT is_phased) AS ordered_count
 FROM (SELECT *, true AS is_phased FROM ({SYNC_HOLD_LOTS}) UNION ALL SELECT *, false FROM ({CURRENT_HOLDS}))
 GROUP BY ALL HAVING phased_count <> ordered_count"""
 

@@ -1,7 +1,7 @@
 """The sensor archive: CSV files with header ``no,value,time``, kept apart by month, day, feed and device."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from lotloom.functions.text import from_folder_name, is_digits, map_codes, non_e
 from lotloom.operators.bags import union_all
 from lotloom.sinks.files import assemble_files_or_fail
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.files import CSV_OPTIONS, list_files
+from lotloom.sources.files import CSV_OPTIONS, batched_listing, list_files
 from lotloom.sources.tables import SCHEMAS, empty_table
 from lotloom.streaming import runner
 
@@ -23,6 +23,8 @@ FILE_HEADER = b"no,value,time\n"
 # Where each feed's files belong on the plant's file share.
 SHARE_PREFIXES = {"dscw": "DS-CLEAN/", "liq": "ADS10/"}
 
+_DRAINED = "drained"
+_COMPACTED = "compacted"
 _FOLDER_LEVELS = ["month", "day", "feed", "device"]
 
 
@@ -52,6 +54,15 @@ def summarise(archived: DataFrame) -> DataFrame:
     )
 
 
+class _DayFolder(NamedTuple):
+    """The names of the folders from the archive's root down to one day of one run."""
+
+    area: str
+    run: str
+    month: str
+    day: str
+
+
 @dataclass(frozen=True)
 class SensorArchive:
     """Each drained batch adds a folder under ``drained``, and each compaction one under ``compacted``.
@@ -67,7 +78,7 @@ class SensorArchive:
     @property
     def drained_folder(self) -> str:
         """Every archived row appears here exactly once, which makes it the folder for a loader to follow."""
-        return f"{self.root}/drained"
+        return f"{self.root}/{_DRAINED}"
 
     @property
     def quarantine(self) -> AppendTable:
@@ -87,49 +98,49 @@ class SensorArchive:
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""
-        return self._read(folder for folders in self._live_folders().values() for folder in folders)
+        return self._read(_live(self._day_folders()))
 
     def compact(self) -> None:
         """Rewrite each day that has new drains as one file per feed and device, sorted by time."""
-        drains = storage.child_names(self.spark, self.drained_folder)
-        days = self._live_folders(drains).values()
-        stale = [folder for folders in days if folders[-1].startswith("drained/") for folder in folders]
-        if not stale:
+        live = _live(self._day_folders())
+        new = [folder for folder in live if folder.area == _DRAINED]
+        if not new:
             return
-        parts = storage.scratch_folder(self.spark, "sorted_readings")
-        _write_sorted_parts(storage.materialize(self._read(stale)), parts)
+        days, parts = {folder.day for folder in new}, storage.scratch_folder(self.spark, "sorted_readings")
+        _write_sorted_parts(storage.materialize(self._read([folder for folder in live if folder.day in days])), parts)
         files = list_files(self.spark, parts).select(
             F.regexp_extract("relative_path", "(.*)/", 1).alias("folder"),
             F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path").alias("part"),
         )
-        with storage.publishing(self.spark, f"{self.root}/compacted/{drains[-1]}") as draft:
+        with storage.publishing(self.spark, f"{self.root}/{_COMPACTED}/{new[-1].run}") as draft:
             target = F.concat(F.lit(f"{storage.qualified(self.spark, draft)}/"), "folder", F.lit("/readings.csv"))
             plan = files.groupBy(target.alias("target")).agg(F.sort_array(F.collect_list("part")).path.alias("sources"))
             assemble_files_or_fail(plan, FILE_HEADER)
 
-    def _live_folders(self, drains: list[str] | None = None) -> dict[str, list[str]]:
-        """For each day, the folders that hold it, relative to the root: its last compaction, then later drains."""
-        compacted_through, folders = {}, {}
-        for run in storage.child_names(self.spark, f"{self.root}/compacted"):
-            for day in self._days(f"compacted/{run}"):
-                compacted_through[day], folders[day] = run, [f"compacted/{run}/{day}"]
-        for run in storage.child_names(self.spark, self.drained_folder) if drains is None else drains:
-            for day in self._days(f"drained/{run}"):
-                if run > compacted_through.get(day, ""):
-                    folders.setdefault(day, []).append(f"drained/{run}/{day}")
-        return folders
-
-    def _days(self, run_folder: str) -> list[str]:
-        months = storage.child_names(self.spark, f"{self.root}/{run_folder}")
-        return [f"{m}/{day}" for m in months for day in storage.child_names(self.spark, f"{self.root}/{run_folder}/{m}")]
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        schema, folders = f"{FILE_SCHEMA}, run string, month string, day string, feed string, device string", list(folders)
+    def superseded_folders(self) -> list[str]:
+        """The day folders that a compaction has replaced."""
+        folders = self._day_folders()
+        return sorted("/".join([self.root, *folder]) for folder in set(folders) - set(_live(folders)))
+
+    def _day_folders(self) -> list[_DayFolder]:
+        def children(*path: str) -> list[str]:
+            return storage.child_names(self.spark, "/".join([self.root, *path]))
+
+        return [
+            _DayFolder(area, run, month, day)
+            for area in (_COMPACTED, _DRAINED)
+            for run in children(area)
+            for month in children(area, run)
+            for day in children(area, run, month)
+        ]
+
+    def _read(self, folders: list[_DayFolder]) -> DataFrame:
+        schema = ", ".join([FILE_SCHEMA, *(f"{level} string" for level in ["run", *_FOLDER_LEVELS])])
         areas = [empty_table(self.spark, schema)]
-        for area in ("compacted", "drained"):
-            if paths := [f"{self.root}/{folder}" for folder in folders if folder.startswith(area)]:
-                reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, basePath=f"{self.root}/{area}")
-                areas.append(reader.csv(paths))
+        for area in sorted({folder.area for folder in folders}):
+            reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, basePath=f"{self.root}/{area}")
+            with batched_listing(self.spark):
+                areas.append(reader.csv(["/".join([self.root, *folder]) for folder in folders if folder.area == area]))
         return union_all(*areas).select(
             from_folder_name("feed").alias("feed"),
             F.col("no").alias("device_no"),
@@ -139,6 +150,17 @@ class SensorArchive:
         )
 
 
+def _live(folders: list[_DayFolder]) -> list[_DayFolder]:
+    """Each day's last compaction and the drains after it. ``folders`` is in run order within each area."""
+    compactions = {folder.day: folder for folder in folders if folder.area == _COMPACTED}
+    later_drains = (
+        folder
+        for folder in folders
+        if folder.area == _DRAINED and (folder.day not in compactions or folder.run > compactions[folder.day].run)
+    )
+    return [*compactions.values(), *later_drains]
+
+
 def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
     """Write CSV parts that, taken by their numbers, hold each device's day in time order.
 

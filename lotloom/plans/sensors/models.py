@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.functions.times import DAY, HOUR, moment, slot_number, to_seconds
-from lotloom.plans.sensors.series import SERIES
+from lotloom.plans.sensors.series import SERIES, moments, squared_distances
 from lotloom.storage import materialize
 
 HOURS_PER_DAY = 24
@@ -35,7 +35,7 @@ def quantiles(usable: DataFrame) -> DataFrame:
 def drift_lines(usable: DataFrame, origin: datetime) -> DataFrame:
     """Each series' least-squares line over the days since ``origin``, and how far the readings scatter around it."""
     days = (F.col("second") - to_seconds(moment(origin))) / DAY
-    moments = usable.withColumn("days", days).groupBy(*SERIES).agg(
+    sums = usable.withColumn("days", days).groupBy(*SERIES).agg(
         F.count("*").alias("reading_count"),
         F.avg("days").alias("mean_day"),
         F.avg("reading").alias("mean_reading"),
@@ -46,7 +46,7 @@ def drift_lines(usable: DataFrame, origin: datetime) -> DataFrame:
     )
     slope = F.col("covariance") / F.col("day_variance")
     unexplained = F.greatest(F.col("reading_variance") - slope * F.col("covariance"), F.lit(0.0))
-    return moments.where("spans_time").select(
+    return sums.where("spans_time").select(
         *SERIES,
         "reading_count",
         (F.col("mean_reading") - slope * F.col("mean_day")).alias("start_level"),
@@ -57,20 +57,14 @@ def drift_lines(usable: DataFrame, origin: datetime) -> DataFrame:
 
 def daily_profiles(usable: DataFrame) -> DataFrame:
     """Each varying series' ``profile``: its standardised mean for each hour of the day, 0 where it has no readings."""
-    hours = usable.groupBy((slot_number("second", HOUR) % HOURS_PER_DAY).cast("int").alias("hour"), *SERIES).agg(
-        F.struct(F.count("*").alias("n"), F.avg("reading").alias("mean"), F.var_pop("reading").alias("var")).alias("of"),
-        F.min("reading").alias("low"),
-        F.max("reading").alias("high"),
-    )
+    hours = moments(usable, (slot_number("second", HOUR) % HOURS_PER_DAY).cast("int").alias("hour"))
     series = hours.groupBy(*SERIES).agg(
-        F.sum("of.n").alias("reading_count"),
-        (F.sum(F.col("of.n") * F.col("of.mean")) / F.sum("of.n")).alias("level"),
-        F.map_from_entries(F.collect_list(F.struct("hour", "of"))).alias("by_hour"),
+        F.sum("n").alias("reading_count"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("level"),
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n", "mean", "variance")))).alias("by_hour"),
         (F.min("low") < F.max("high")).alias("varies"),
     )
-    squares = F.aggregate(
-        F.map_values("by_hour"), F.lit(0.0), lambda total, h: total + h.n * (h.var + (h.mean - F.col("level")) ** 2)
-    )
+    squares = squared_distances(F.map_values("by_hour"), F.col("level"))
 
     def standardised(hour: Column) -> Column:
         return F.coalesce(F.try_divide(F.col("by_hour")[hour].mean - F.col("level"), "spread"), F.lit(0.0))

@@ -77,16 +77,29 @@ def resample(usable: DataFrame, slot_seconds: int) -> DataFrame:
     )
 
 
-def excursions(usable: DataFrame, baseline_hours: int, min_readings: int, sigmas: float) -> DataFrame:
-    """The readings more than ``sigmas`` standard deviations from the mean of their series' previous clock hours."""
-    readings = usable.withColumn("hour", slot_number("second", HOUR))
-    hours = readings.groupBy("hour", *SERIES).agg(
+def moments(usable: DataFrame, period: Column) -> DataFrame:
+    """Per series and ``period``: the readings' ``n``, ``mean``, population ``variance``, ``low`` and ``high``."""
+    return usable.groupBy(period, *SERIES).agg(
         F.count("*").alias("n"),
         F.avg("reading").alias("mean"),
         F.var_pop("reading").alias("variance"),
         F.min("reading").alias("low"),
         F.max("reading").alias("high"),
     )
+
+
+def squared_distances(periods: Column, centre: Column) -> Column:
+    """The sum of squared distances from ``centre`` of the readings behind an array of ``moments``.
+
+    This stays accurate where a plain sum of squares would cancel out.
+    """
+    return F.aggregate(periods, F.lit(0.0), lambda total, p: total + p.n * (p.variance + (p.mean - centre) ** 2))
+
+
+def excursions(usable: DataFrame, baseline_hours: int, min_readings: int, sigmas: float) -> DataFrame:
+    """The readings more than ``sigmas`` standard deviations from the mean of their series' previous clock hours."""
+    readings = usable.withColumn("hour", slot_number("second", HOUR))
+    hours = moments(readings, F.col("hour"))
     earlier = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-baseline_hours, -1)
     baselines = hours.withColumns(
         {
@@ -96,10 +109,7 @@ def excursions(usable: DataFrame, baseline_hours: int, min_readings: int, sigmas
             "parts": F.collect_list(F.struct("n", "mean", "variance")).over(earlier),
         }
     ).where(F.col("varies") & (F.col("baseline_n") >= max(min_readings, 2)))
-    # Summing squared distances from the common mean stays accurate where a sum of squares would cancel out.
-    squares = F.aggregate(
-        "parts", F.lit(0.0), lambda total, p: total + p.n * (p.variance + (p.mean - F.col("baseline_mean")) ** 2)
-    )
+    squares = squared_distances(F.col("parts"), F.col("baseline_mean"))
     limits = baselines.withColumn("baseline_sd", F.sqrt(F.try_divide(squares, F.col("baseline_n") - 1)))
 
     def is_outside(value: str) -> Column:

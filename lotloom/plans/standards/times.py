@@ -59,7 +59,7 @@ def apply_route_rules(rows: DataFrame, routes: DataFrame, steps: Sequence[str] =
     has for the ``process_no``; otherwise one containing 0 forbids it.
     """
     ruled = rows.withColumn("rule_step", first_match({step: F.col("attr").contains(step) for step in reversed(steps)}))
-    route_steps = routes.where(F.col("op_group").isin(*steps)).select("process_no", F.col("op_group").alias("rule_step"))
+    route_steps = routes.where(F.col("op_group").isin(*steps)).withColumn("rule_step", F.col("op_group"))
     has_step, is_demanded = F.col("route_has_step"), F.col("attr_value").contains("1")
     is_forbidden = ~is_demanded & F.col("attr_value").contains("0")
     problem = first_match({"STEP_MISSING": is_demanded & ~has_step, "STEP_PRESENT": is_forbidden & has_step})

@@ -47,7 +47,8 @@ def suppressed_returns(tables: StockTables, scope: Scope, cursors: Cursors) -> D
     # A return has no count, so it sorts before the take-backs at its own time.
     counted = scan_ordered(timeline, ["order_no"], ["event_ts", "in_outs"], earlier_in_outs=running_sum("in_outs"))
     read_again = (F.col("event_ts") > next_cursor).alias("read_again")
-    return counted.where("is_duplicate").select("order_no", "event_ts", "first_in_out_ts", "earlier_in_outs", read_again)
+    dropped = counted.where("is_duplicate")
+    return dropped.select("order_no", "event_ts", "first_in_out_ts", "earlier_in_outs", read_again)
 
 
 def daily_receipt_totals(docs: DataFrame, pack_lines: DataFrame, scope: Scope) -> DataFrame:

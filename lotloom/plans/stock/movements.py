@@ -81,19 +81,20 @@ def received_boxes(tables: StockTables, scope: Scope, orders: DataFrame, when: C
 
     ``direction`` is ``IN_OUT`` if the receipt has been taken back, else ``IN``. Deleted orders are left out.
     """
-    receipts = tables.docs.where(is_finished_receipt(scope) & when).select(*RECEIPT_KEY, "event_ts")
     live_orders = drop_keys(orders, deleted_orders(tables.work_orders, scope), ["order_no"])
-    headers = tables.docs.where(is_return_header(scope))
-    # Both sides lose their repeats first, or copies of a receipt would multiply with copies of its lines.
-    wanted = keep_keys(receipts, live_orders, ["order_no"])
-    flagged = flag_exists(wanted, headers, ["batch_id"], "taken_back").distinct()
-    # Document numbers rise with time, so this bound lets the scan skip the pack lines of older receipts.
+    documents = tables.docs.where(is_finished_receipt(scope) & when).select(*RECEIPT_KEY, "event_ts")
+    # Stored, the receipts have a true size: the few of an hourly run are broadcast, and no pack line is shuffled.
+    receipts = materialize(keep_keys(documents, live_orders, ["order_no"]).distinct())
+    # Document numbers rise with time, so this bound lets the scans skip most of the history.
     is_recent = F.col("batch_id") >= receipts.agg(F.min("batch_id")).scalar()
-    boxes = tables.pack_lines.where(non_empty("box_no") & is_recent).select(*RECEIPT_KEY, "box_no", "customer_lot")
+    headers = tables.docs.where(is_return_header(scope) & is_recent)
+    lines = tables.pack_lines.where(non_empty("box_no") & is_recent).select(*RECEIPT_KEY, "box_no", "customer_lot")
     direction = F.when(F.col("taken_back"), IN_OUT).otherwise(IN).alias("direction")
+    # Copies of a line must go before they can multiply with a receipt's times. All three steps share one shuffle.
     return (
-        boxes.distinct()
-        .join(flagged, RECEIPT_KEY)
+        lines.join(receipts, RECEIPT_KEY, "left_semi")
+        .distinct()
+        .join(flag_exists(receipts, headers, ["batch_id"], "taken_back"), RECEIPT_KEY)
         .select("order_no", "box_no", "customer_lot", "event_ts", direction)
         .distinct()
     )

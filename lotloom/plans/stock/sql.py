@@ -145,8 +145,8 @@ FROM marked WHERE first_id IS NOT NULL GROUP BY ALL"""
 STOCK_ON_HAND = f"""
 WITH {JUDGED_CALLS},
 accepted AS (
-    SELECT *, count(*) FILTER (direction = 'OUT') OVER (PARTITION BY order_no ORDER BY transaction_id DESC) AS later_outs
-    FROM calls WHERE ok)
+    SELECT *, count(*) FILTER (direction = 'OUT') OVER backwards AS later_outs
+    FROM calls WHERE ok WINDOW backwards AS (PARTITION BY order_no ORDER BY transaction_id DESC))
 SELECT order_no, count(DISTINCT box_no) FILTER (direction = 'IN') AS boxes_received,
     count(DISTINCT box_no) FILTER (direction = 'IN' AND later_outs = 0) AS boxes_in_stock,
     count(*) FILTER (direction = 'OUT') AS stock_outs, max(transaction_id) AS last_transaction_id

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.plans.stock.messages import Sender, expand_commands, render_requests
-from lotloom.plans.stock.movements import Cursors, StockTables, net_movements, received_boxes
+from lotloom.plans.stock.movements import IN_OUT, Cursors, StockTables, net_movements, received_boxes
 from lotloom.plans.stock.outcomes import SYNC_JOB, call_outcomes, outcome_log, read_cursors, rows_to_log
 from lotloom.sinks.dispatch import Outbox, Transport
-from lotloom.sinks.tables import AppendTable, run_name
+from lotloom.sinks.tables import AppendTable, run_name, unfinished_runs
 from lotloom.sources.parameters import Scope
 from lotloom.storage import materialize
 
@@ -27,6 +27,10 @@ def stock_outbox(spark: SparkSession, store: str) -> Outbox:
     return Outbox(spark, f"{store}/stock_outbox", "order_no", ["transaction_id"], _CALL_COLUMNS, _PAYLOAD_COLUMNS)
 
 
+def take_backs_among(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("movement") == IN_OUT).select("order_no", "event_ts")
+
+
 def save_requests(commands: DataFrame, outbox: Outbox, run: str, run_ts: datetime, sender: Sender = Sender()) -> None:
     """Render the commands with ids beyond all that ``outbox`` holds, and store them there as ``run``."""
     overlapping = outbox.requests.read().where(F.col("transaction_id") >= f"{run_ts:%Y%m%d%H%M%S}")
@@ -60,13 +64,25 @@ class StockSync:
         """Where the next run starts. Replays do not count: they would skip the unsent receipts of other orders."""
         return read_cursors(self.log.read().where(F.col("job") == SYNC_JOB), initial)
 
-    def run(self, tables: StockTables, scope: Scope, run_ts: datetime, initial: Cursors = Cursors()) -> DataFrame:
-        """Send everything after the cursors and return the new log rows. ``initial`` serves an empty log."""
-        return self.send(
-            run_name(SYNC_JOB, run_ts),
-            run_ts,
-            lambda: expand_commands(net_movements(tables, scope, self.cursors(initial))),
-        )
+    def run(
+        self,
+        tables: StockTables,
+        scope: Scope,
+        run_ts: datetime,
+        initial: Cursors = Cursors(),
+        net_across_runs: bool = False,
+    ) -> DataFrame:
+        """Send everything after the cursors and return the new log rows. ``initial`` serves an empty log.
+
+        A return that one run drops as a duplicate can lie after the new cursor, and the next run would send it.
+        With ``net_across_runs``, the take-backs of all earlier runs go on cancelling later returns.
+        """
+
+        def commands() -> DataFrame:
+            earlier = take_backs_among(self.outbox.requests.read()) if net_across_runs else None
+            return expand_commands(net_movements(tables, scope, self.cursors(initial), earlier))
+
+        return self.send(run_name(SYNC_JOB, run_ts), run_ts, commands)
 
     def replay(self, tables: StockTables, scope: Scope, orders: DataFrame, run_ts: datetime) -> DataFrame:
         """Send all receipts of ``orders`` again, whatever their time or planner, and return the new log rows."""
@@ -78,7 +94,7 @@ class StockSync:
 
     def send(self, run: str, run_ts: datetime, commands: Callable[[], DataFrame]) -> DataFrame:
         """Carry out ``run``. Its ``commands`` are worked out only once, after all earlier runs are logged."""
-        for interrupted in sorted(set(self.outbox.requests.runs()) - set(self.log.runs())):
+        for interrupted in unfinished_runs(self.outbox.requests, self.log):
             self._finish(interrupted)
         if not self.outbox.requests.has(run):
             save_requests(commands(), self.outbox, run, run_ts, self.sender)

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.functions.times import HOUR, moment, seconds_between
-from lotloom.operators.joins import join_lookup
+from lotloom.operators.joins import join_lookup, lookup_with_default
 from lotloom.operators.quantiles import exact_quantiles
 from lotloom.plans.closing.selection import received_lots
 
 MIN_LOTS_FOR_QUARTILES = 8
 
+# Every machine starts as if it had run this many average lots, so that a few odd ones do not brand it.
+MACHINE_PRIOR_LOTS = 20
+
 
 def yield_cube(wip_lots: DataFrame) -> DataFrame:
     """Yield for every combination of week, product and machine. The bits of ``rolled_up`` mark what is summed over."""
@@ -45,7 +48,7 @@ def low_yield_lots(wip_lots: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RejectModel:
+class RejectLine:
     """The reject percentage to expect of a run, as a straight line in its length and its defect rate."""
 
     intercept: float = 0.0
@@ -53,7 +56,7 @@ class RejectModel:
     per_defect_point: float = 0.0
 
     @classmethod
-    def fit(cls, runs: DataFrame) -> "RejectModel":
+    def fit(cls, runs: DataFrame) -> "RejectLine":
         """Least squares from one pass of means and covariances. A feature that never varies gets no weight."""
         names = ["hours", "defect_rate", "actual_pct"]
         means, covariances = runs.agg(
@@ -72,8 +75,10 @@ class RejectModel:
 def measured_runs(wip_lots: DataFrame) -> DataFrame:
     """The received lots with a plausible run: its ``hours``, its ``defect_rate`` and its rejects as ``actual_pct``."""
     is_plausible = (F.col("pnp_input") > 0) & (F.col("start_ts") < F.col("received_ts"))
-    return received_lots(wip_lots).where(is_plausible).dropna(subset=["total_reject_qty", "bsc_rate"]).select(
+    runs = received_lots(wip_lots).where(is_plausible).dropna(subset=["total_reject_qty", "bsc_rate"])
+    return runs.select(
         "lot_no",
+        "device_no",
         "received_ts",
         (seconds_between("start_ts", "received_ts").cast("double") / HOUR).alias("hours"),
         F.col("bsc_rate").cast("double").alias("defect_rate"),
@@ -82,7 +87,13 @@ def measured_runs(wip_lots: DataFrame) -> DataFrame:
 
 
 def score_reject_rates(wip_lots: DataFrame, learn_before: datetime) -> DataFrame:
-    """The actual and the expected reject percentage of each lot from ``learn_before`` on, learnt from older lots."""
+    """The actual and the expected reject percentage of each lot from ``learn_before`` on, learnt from older lots.
+
+    The expectation is the plant's ``RejectLine`` plus the amount by which the lot's machine tends to miss it.
+    """
     runs, is_older = measured_runs(wip_lots), F.col("received_ts") < moment(learn_before)
-    predicted = RejectModel.fit(runs.where(is_older)).predict()
-    return runs.where(~is_older).select("lot_no", "received_ts", "actual_pct", predicted.alias("predicted_pct"))
+    line = RejectLine.fit(runs.where(is_older)).predict()
+    bias = F.sum(F.col("actual_pct") - line) / (F.count("*") + MACHINE_PRIOR_LOTS)
+    machines = runs.where(is_older).groupBy("device_no").agg(bias.alias("bias"))
+    scored = lookup_with_default(runs.where(~is_older), machines, ["device_no"], {"bias": 0.0})
+    return scored.select("lot_no", "received_ts", "actual_pct", (line + F.col("bias")).alias("predicted_pct"))

@@ -117,8 +117,8 @@ def deliver_files(spark: SparkSession, outbox: str, destination: str, store: str
     delivered = delivered_table(spark, store)
     run = f"delivery-{len(delivered.runs()):010d}"
     target = F.concat(F.lit(f"{storage.qualified(spark, destination)}/"), "relative_path")
-    plan = delivery_manifest(spark, outbox, delivered.read()).withColumns({"target": target, "sources": F.array("path")})
-    copies = storage.materialize(assemble_files(plan))
+    due = delivery_manifest(spark, outbox, delivered.read())
+    copies = storage.materialize(assemble_files(due.withColumns({"target": target, "sources": F.array("path")})))
     alerts = copies.dropna(subset="error").select(
         F.lit("deliver_yield_files").alias("job"), F.col("error").alias("detail"), F.lit(1).alias("row_count")
     )

@@ -39,6 +39,7 @@ LOW_YIELD_LOTS = """
 WITH lots AS (FROM wip_lots WHERE status = '02' AND pnp_yield IS NOT NULL),
 products AS (SELECT product_no, count(*) AS n, list(pnp_yield ORDER BY pnp_yield) AS sorted FROM lots GROUP BY ALL)
 SELECT lot_no, product_no, device_no, pnp_yield, q1, q3
-FROM lots JOIN (SELECT product_no, sorted[(n + 3) // 4] AS q1, sorted[(3 * n + 3) // 4] AS q3 FROM products WHERE n >= 8)
-    USING (product_no)
+FROM lots JOIN (
+    SELECT product_no, sorted[(n + 3) // 4] AS q1, sorted[(3 * n + 3) // 4] AS q3 FROM products WHERE n >= 8
+) USING (product_no)
 WHERE pnp_yield < q1 - 1.5 * (q3 - q1)"""

@@ -1,6 +1,7 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(
     """Start or join a session. Without ``master`` the launcher's choice stands; ``settings`` override ours."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply tuning ``settings`` for the length of the block, except those that the session has chosen itself."""
+    unchosen = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unchosen.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)

@@ -7,6 +7,7 @@ import posixpath
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from lotloom.operators.bags import union_aligned
 from lotloom.sources.files import list_files
 from lotloom.storage import qualified, scratch_folder, task_filesystem
 
-_COPY_BUFFER_BYTES = 8 << 20
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def write_text_files(
@@ -55,7 +56,7 @@ def assemble_files(plan: DataFrame, header: bytes = b"") -> DataFrame:
             errors = [_try_to_assemble(row["target"], row["sources"], header) for row in batch.to_pylist()]
             yield batch.append_column("error", pa.array(errors, pa.string()))
 
-    spread = plan.repartition(plan.sparkSession.sparkContext.defaultParallelism, "target")
+    spread = plan.repartition(plan.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInArrow(copy, f"{plan.schema.toDDL()}, error string")
 
 
@@ -67,19 +68,25 @@ def assemble_files_or_fail(plan: DataFrame, header: bytes = b"") -> None:
 
 
 def _try_to_assemble(target: str, sources: Sequence[str], header: bytes) -> str | None:
+    filesystem, path = task_filesystem(target)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     try:
-        filesystem, path = task_filesystem(target)
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        filesystem.create_dir(folder)
+        filesystem.create_dir(posixpath.dirname(path))
         with filesystem.open_output_stream(draft, compression=None) as output:
             output.write(header)
-            for source_filesystem, source in map(task_filesystem, sources):
-                with source_filesystem.open_input_stream(source, compression=None) as content:
-                    if header and (start := content.read(len(header))) != header:
-                        output.write(start)
-                    shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+            for source in sources:
+                _copy_after_header(source, header, output)
         filesystem.move(draft, path)
     except OSError as error:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
         return f"{target}: {error}"
     return None
+
+
+def _copy_after_header(source: str, header: bytes, output: pa.NativeFile) -> None:
+    filesystem, path = task_filesystem(source)
+    with filesystem.open_input_stream(path, compression=None) as content:
+        if header and (start := content.read(len(header))) != header:
+            output.write(start)
+        shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)

@@ -204,3 +204,8 @@ class VersionedTable:
         versions = self._versions()
         last_full = max((index for index, version in enumerate(versions) if version.kind == _FULL), default=0)
         return versions[last_full:]
+
+
+def unfinished_runs(first: AppendTable, last: AppendTable | VersionedTable) -> list[str]:
+    """The runs of a job that have written its ``first`` table but not yet its ``last``."""
+    return sorted(set(first.runs()) - set(last.runs()))

@@ -1,9 +1,12 @@
 """CSV files and folder listings."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom import storage
+from lotloom.session import preferring
 from lotloom.sources.tables import empty_table
 
 # Standard CSV with a header: quotes are doubled, and spaces, backslashes and line breaks in a field are data.
@@ -18,6 +21,12 @@ CSV_OPTIONS = {
 }
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers share many folders out over the cores, where Spark would start a task for each."""
+    tasks = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files at any depth of ``folder``: ``path``, ``relative_path``, ``file_name`` and ``length``.
 
@@ -26,7 +35,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.exists(spark, folder):
         return empty_table(spark, "path string, relative_path string, file_name string, length bigint")
     prefix_length = len(storage.qualified(spark, folder)) + 1
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    with batched_listing(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(
         "path",
         F.substr("path", F.lit(prefix_length + 1)).alias("relative_path"),

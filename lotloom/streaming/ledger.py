@@ -38,6 +38,9 @@ class SettlementStream:
         return runner.start(own, f"{self.store}/checkpoints/settlement", self.apply, every)
 
     def apply(self, results: DataFrame, run: str) -> None:
-        answered = self.settled.read().join(roll_up_results(results).withColumnRenamed("line_count", "new"), LEDGER_KEY)
-        status = F.when(F.col("status") == REJECTED, REJECTED).otherwise(settled_status())
-        self.settled.amend(answered.withColumns({"status": status, "line_count": F.col("line_count") + F.col("new")}), run)
+        verdicts = roll_up_results(results).withColumnRenamed("line_count", "new_lines")
+        updates = {
+            "status": F.when(F.col("status") == REJECTED, REJECTED).otherwise(settled_status()),
+            "line_count": F.col("line_count") + F.col("new_lines"),
+        }
+        self.settled.amend(self.settled.read().join(verdicts, LEDGER_KEY).withColumns(updates), run)

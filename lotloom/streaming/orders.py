@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.operators.joins import join_lookup, keep_keys
+from lotloom.operators.joins import keep_keys
 from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.plans.closing.selection import received_lots
 from lotloom.sinks.tables import AppendTable, VersionedTable, replace_rows
@@ -20,12 +20,8 @@ COMPLETION_SCHEMA = "mo_no string, ordered_qty decimal(18,3), received_qty decim
 def completion(receipts: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Per work order with ``receipts``, their sum and the first time at which it reached the ordered quantity."""
     ordered = work_orders.select("mo_no", F.col("order_qty").alias("ordered_qty"))
-    per_time = (
-        join_lookup(receipts, ordered, ["mo_no"], "inner")
-        .groupBy("mo_no", "ordered_qty", "received_ts")
-        .agg(F.sum("qty").alias("qty"))
-    )
-    running = scan_ordered(materialize(per_time), ["mo_no"], ["received_ts"], so_far=running_sum("qty"))
+    per_time = materialize(receipts.groupBy("mo_no", "received_ts").agg(F.sum("qty").alias("qty")))
+    running = scan_ordered(per_time, ["mo_no"], ["received_ts"], so_far=running_sum("qty")).join(ordered, "mo_no")
     return running.groupBy("mo_no", "ordered_qty").agg(
         F.sum("qty").alias("received_qty"),
         F.min(F.when(F.col("so_far") >= F.col("ordered_qty"), F.col("received_ts"))).alias("filled_ts"),
@@ -55,5 +51,5 @@ class CompletionStream:
 
     def apply(self, receipts: DataFrame, run: str) -> None:
         self.receipts.append(receipts, run)
-        touched = keep_keys(self.work_orders, self.receipts.read(run), ["mo_no"])
-        self.orders.amend(completion(self.receipts.read(), touched), run)
+        touched = keep_keys(self.receipts.read(), self.receipts.read(run), ["mo_no"])
+        self.orders.amend(completion(touched, self.work_orders), run)

@@ -39,7 +39,8 @@ class ReplicaStream:
 
     @property
     def unknown_changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/{self.layout.name}_unknown_changes", SCHEMAS[self.layout.log_table])
+        root = f"{self.store}/{self.layout.name}_unknown_changes"
+        return AppendTable(self.spark, root, SCHEMAS[self.layout.log_table])
 
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         return runner.start(changes, f"{self.store}/checkpoints/{self.layout.name}", self.apply, every)

@@ -6,12 +6,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lotloom.session import preferring
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
 
+# Without a watermark, state is never evicted, so it must not have to fit the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in the folder ``path``, or that one file, with ``table``'s declared schema."""
@@ -45,4 +55,5 @@ def start_upserts(aggregate: DataFrame, checkpoint: str, table: VersionedTable,
         else:
             table.amend(changed, run)
 
-    return start(aggregate, checkpoint, upsert, every, output_mode="update")
+    with preferring(aggregate.sparkSession, _STATE_ON_DISK):
+        return start(aggregate, checkpoint, upsert, every, output_mode="update")

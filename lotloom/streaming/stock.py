@@ -18,7 +18,6 @@ from lotloom.operators.bags import union_aligned
 from lotloom.operators.joins import drop_keys, keep_keys
 from lotloom.plans.stock.messages import expand_commands
 from lotloom.plans.stock.movements import (
-    IN_OUT,
     RECEIPT_KEY,
     Cursors,
     StockTables,
@@ -28,7 +27,7 @@ from lotloom.plans.stock.movements import (
     is_return_line,
     net_movements,
 )
-from lotloom.plans.stock.sync import StockSync
+from lotloom.plans.stock.sync import StockSync, take_backs_among
 from lotloom.sinks.tables import AppendTable, VersionedTable, replace_groups
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import SCHEMAS
@@ -78,7 +77,8 @@ class MovementStream:
         new, known, is_header = self.documents.read(run), self.documents.read(), is_return_header(self.scope)
         taken_back = keep_keys(known, new.where(is_header), ["batch_id"])
         touched = materialize(new.unionByName(taken_back).select("order_no").dropna().distinct())
-        tables = StockTables(known, self.pack_lines, self.work_orders.join(touched, "order_no", "left_semi"))
+        their_docs = keep_keys(known, touched, ["order_no"]).unionByName(known.where(is_header))
+        tables = StockTables(their_docs, self.pack_lines, self.work_orders.join(touched, "order_no", "left_semi"))
         self.feed.amend(union_aligned(net_movements(tables, self.scope, self.cursors), touched), run)
 
 
@@ -110,10 +110,11 @@ class StockSyncStream:
         self.sync.send(f"stock_stream-{run}", self.clock(), lambda: self._unsent_commands(run))
 
     def _unsent_commands(self, run: str) -> DataFrame:
-        docs = self.documents.read(run).unionByName(self.documents.read().where(is_return_header(self.scope)))
-        sent = self.sync.outbox.requests.read()
-        take_backs = sent.where(F.col("movement") == IN_OUT).select("order_no", "event_ts")
-        feed = net_movements(StockTables(docs, self.pack_lines, self.work_orders), self.scope, self.initial, take_backs)
+        new = self.documents.read(run)
+        docs = new.unionByName(self.documents.read().where(is_return_header(self.scope)))
+        sent = keep_keys(self.sync.outbox.requests.read(), new, ["order_no"])
+        tables = StockTables(docs, self.pack_lines, self.work_orders)
+        feed = net_movements(tables, self.scope, self.initial, take_backs_among(sent))
         command_key = ["event_ts", "order_no", "box_no", "customer_lot", "direction"]
         return drop_keys(expand_commands(feed), sent, command_key, nulls_match=True)
 
@@ -143,7 +144,10 @@ class ReceiptBoxStream:
         return runner.start(halves, f"{self.store}/checkpoints/received_boxes", self.apply, every)
 
     def apply(self, halves: DataFrame, run: str) -> None:
-        earlier = self.halves.read_runs(name for name in self.halves.runs() if name < run)
+        # Document numbers rise with time, so this bound lets the scans skip all but the last few batches.
+        oldest = halves.agg(F.min("batch_id")).first()[0]
+        earlier_runs = (name for name in self.halves.runs() if name < run)
+        earlier = self.halves.read_runs(earlier_runs).where(F.col("batch_id") >= oldest)
         self.halves.append(halves.subtract(earlier), run)
         new, is_line = self.halves.read(run), F.col("box_no").isNotNull()
 

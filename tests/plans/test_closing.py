@@ -1,6 +1,7 @@
 """Closing orders and checking their quantities."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -66,6 +67,12 @@ def test_a_listed_order_closes_whatever_its_state_and_runs_share_no_id(spark, jo
     assert min(bag(listed, "batch_id")) > max(bag(monthly, "batch_id"))
 
 
+def test_closed_orders_can_be_skipped_while_failed_ones_are_tried_again(job):
+    job.close_daily(RUN_DATE)
+    again = replace(job, skip_closed=True).close_month_to_date(RUN_DATE)
+    assert bag(again, "order_no") == {("bad header",): 1, ("bad item",): 1}
+
+
 def test_without_an_earlier_closing_there_is_nothing_to_catch_up_on(job):
     assert job.catch_up(RUN_DATE).isEmpty()
 

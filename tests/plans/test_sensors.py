@@ -1,6 +1,7 @@
 """The sensor archive and the statistical descriptions of series."""
 
 import csv
+import shutil
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -76,6 +77,8 @@ def test_compaction_leaves_one_sorted_file_and_rewrites_only_days_with_new_rows(
     archive.compact()
     files = archive.read().inputFiles()
     assert len(files) == 2 and busy_file in files and quiet_file not in files
+    for folder in archive.superseded_folders():
+        shutil.rmtree(folder)
     assert bag(archive.read(), *COLUMNS) == Counter(busy + 2 * quiet)
 
 

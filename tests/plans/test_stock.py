@@ -1,6 +1,7 @@
 """The stock feed and the runs that send it. MES answers are made up for the tests."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import datetime
 from xml.etree import ElementTree
 
@@ -15,7 +16,7 @@ from lotloom.plans.stock.sync import StockSync
 from lotloom.sources.parameters import LIVE_SCOPE
 from tests.building import Crash, bag, crashing_after, table
 from tests.comparing import connect
-from tests.plans.samples import CURSORS, at, mes, stock_tables
+from tests.plans.samples import CURSORS, at, documents, mes, receipt, return_header, return_line, stock_tables
 
 RUN_TS = datetime(2024, 2, 1, 9)
 LATER_RUN_TS = datetime(2024, 2, 1, 10)
@@ -146,3 +147,12 @@ def test_a_replay_ignores_cursor_and_planner_and_moves_no_cursor(spark, store, t
         ("O5", "B6", at(35), "IN", "SUCCESS", "XML"): 1,
     }
     assert sync.cursors(CURSORS) == CURSORS
+
+
+@pytest.mark.parametrize(("net_across_runs", "sent_later"), [(False, 1), (True, 0)])
+def test_only_netting_across_runs_keeps_a_return_dropped(spark, store, tables, net_across_runs, sent_later):
+    docs = documents(spark, [receipt("R2", "O2", 32), return_header("R2"), return_line("R2", "O2", 40)])
+    sync = StockSync(spark, store, mes(), senders=1)
+    for run_ts in (RUN_TS, LATER_RUN_TS):
+        logged = sync.run(replace(tables, docs=docs), LIVE_SCOPE, run_ts, CURSORS, net_across_runs)
+    assert logged.count() == sent_later

@@ -58,7 +58,8 @@ def test_each_csv_file_is_delivered_once_and_a_failed_one_stays_due(spark, tmp_p
     (destination / "blocked").write_text("a file where a folder is needed")
 
     def deliver():
-        return {row.relative_path for row in export.deliver_files(spark, str(outbox), str(destination), store).collect()}
+        delivered = export.deliver_files(spark, str(outbox), str(destination), store)
+        return {row.relative_path for row in delivered.collect()}
 
     assert deliver() == set(due[:3])
     assert ["blocked/f.csv" in alert.detail for alert in alert_table(spark, store).read().collect()] == [True]
@@ -68,18 +69,33 @@ def test_each_csv_file_is_delivered_once_and_a_failed_one_stays_due(spark, tmp_p
     assert all((destination / name).read_bytes() == (outbox / name).read_bytes() for name in due)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "rough_dir"])
-def test_predictions_for_newer_lots_are_those_of_least_squares_on_older_ones(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
+def runs_with_plain_errors(data_dir):
+    """The older and the newer runs, each with the error of a least-squares line through the older ones."""
     runs = connect(data_dir).sql(
         """SELECT 1e0 AS one, (epoch_us(received_ts) - epoch_us(start_ts)) / 1e6 AS seconds, bsc_rate::DOUBLE AS rate,
-            100 * total_reject_qty / pnp_input AS actual, received_ts < DATE '2024-02-15' AS is_older
+            100 * total_reject_qty / pnp_input AS actual, received_ts < DATE '2024-02-15' AS is_older, device_no
         FROM wip_lots WHERE status = '02' AND pnp_input > 0 AND seconds > 0 AND actual + rate IS NOT NULL"""
     )
-    older, newer, features = runs.filter("is_older").df(), runs.filter("NOT is_older").df(), ["one", "seconds", "rate"]
-    expected = newer[features] @ np.linalg.lstsq(older[features], older.actual)[0]
+    runs, features = runs.df(), ["one", "seconds", "rate"]
+    weights = np.linalg.lstsq(runs[runs.is_older][features], runs[runs.is_older].actual)[0]
+    runs["error"] = runs.actual - runs[features] @ weights
+    return runs[runs.is_older], runs[~runs.is_older]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "rough_dir"])
+def test_predictions_are_least_squares_plus_machine_bias_from_older_lots_alone(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    older, newer = runs_with_plain_errors(data_dir)
+    machines = older.groupby("device_no").error
+    bias = newer.device_no.map(machines.sum() / (machines.count() + analysis.MACHINE_PRIOR_LOTS)).fillna(0)
     scored = queries.lot_reject_model(spark, data_dir).toPandas()
-    assert sorted(scored.predicted_pct - scored.actual_pct) == pytest.approx(sorted(expected - newer.actual), abs=1e-8)
+    assert sorted(scored.actual_pct - scored.predicted_pct) == pytest.approx(sorted(newer.error - bias), abs=1e-8)
+
+
+def test_the_model_beats_a_plain_line_on_held_out_lots(spark, large_dir):
+    _, newer = runs_with_plain_errors(large_dir)
+    scored = queries.lot_reject_model(spark, large_dir).toPandas()
+    assert ((scored.actual_pct - scored.predicted_pct) ** 2).mean() < 0.97 * (newer.error**2).mean()
 
 
 @pytest.mark.parametrize(("learning_days", "expected"), [(1, {(0.0,): 2}), (2, {(2.0,): 1})])
