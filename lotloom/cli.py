@@ -28,7 +28,7 @@ from lotloom.sinks.dispatch import HttpTransport
 from lotloom.sinks.tables import run_name
 from lotloom.sources.parameters import CLIENT_PARAMETER, LIVE_SCOPE, Scope, lookup_parameter
 from lotloom.sources.tables import SCHEMAS, read_table, table_path
-from lotloom.storage import release_scratch
+from lotloom.storage import scratch_scope
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
 from lotloom.streaming.orders import CompletionStream
@@ -302,9 +302,5 @@ def run_job(spark: SparkSession, options: Namespace) -> None:
 
 def main() -> None:
     options = parse_arguments()
-    spark = build_session(f"lotloom {options.job}")
-    try:
+    with build_session(f"lotloom {options.job}") as spark, scratch_scope(spark):
         run_job(spark, options)
-    finally:
-        release_scratch(spark)
-        spark.stop()

@@ -22,14 +22,13 @@ def element(name: str, *content: Column | str) -> Column:
     return F.concat(F.lit(f"<{name}>"), *map(F.lit, content), F.lit(f"</{name}>"))
 
 
-def unescape_tags(body: ColumnLike) -> Column:
-    """Expose the tags of a document that travels as escaped text. Other entities stay as they are."""
-    return F.replace(F.replace(body, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))
-
-
-def element_text(document: ColumnLike, name: str) -> Column:
+def element_text(body: ColumnLike, name: str) -> Column:
     """The text between the first ``<name>`` and the next ``</name>``; null without such a pair.
 
-    Answers can be cut off or be no XML at all, which would stop a job that used a real parser.
+    A document can travel as escaped text, so ``&lt;`` and ``&gt;`` count as brackets; other entities stay as they
+    are. Answers can also be cut off or be no XML at all, which would stop a job that used a real parser.
     """
-    return F.get(F.regexp_extract_all(document, F.lit(f"(?s)<{name}>(.*?)</{name}>"), 1), 0)
+    # Starting the pattern with the plain name lets the search skip through a long body.
+    pattern = f"(?s){name}(?<=<{name}|&lt;{name})(?:>|&gt;)(.*?)(?:<|&lt;)/{name}(?:>|&gt;)"
+    text = F.get(F.regexp_extract_all(body, F.lit(pattern), 1), 0)
+    return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">"))

@@ -12,12 +12,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotloom.operators.bags import union_all
+from lotloom.operators.bags import count_occurrences, union_all
+from lotloom.operators.picking import keep_first
 from lotloom.storage import materialize, scratch_folder
 
 # Bounds the memory of a task: half a million links at Spark's default Arrow batch size.
 _BATCHES_PER_CHUNK = 50
 
+_PASSES_PER_STRIDE = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, ignoring direction. One of its nodes names a component.
@@ -48,19 +51,26 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Follow the links from ``seeds``, which has columns ``node`` and ``seed``, as far as they lead.
 
     Returns each ``node`` reached, its least number of ``hops`` from a seeded node, and the least ``seed`` there.
+
+    A search that goes on for long doubles its stride: it takes its last few levels forward at once, over leaps of
+    that many links. A chain of a thousand links then needs some thirty passes.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "reached")
-    stored = spark.read.schema(f"{seeds.select('node', 'seed').schema.toDDL()}, hops int").option("basePath", folder)
-    frontier = seeds.groupBy("node").agg(F.min("seed").alias("seed"))
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier, reached = stored.parquet(f"{folder}/hops={hops}"), stored.parquet(folder)
-        if frontier.isEmpty():
+    folder = scratch_folder(links.sparkSession, "reached")
+    arrivals = seeds.groupBy("node").agg(F.lit(0).alias("hops"), F.min("seed").alias("seed"))
+    leaps, stride, depth = links, 1, 0
+    for passes in count(1):
+        arrivals.write.mode("append").parquet(folder)
+        reached = links.sparkSession.read.schema(arrivals.schema).parquet(folder)
+        if reached.where(F.col("hops") == depth).isEmpty():
             return reached
-        onward = links.join(frontier.withColumnRenamed("node", "source"), "source")
-        arrivals = onward.groupBy(F.col("target").alias("node")).agg(F.min("seed").alias("seed"))
-        frontier = arrivals.join(reached, "node", "left_anti")
+        if passes % _PASSES_PER_STRIDE == 0 and _can_double(leaps, links):
+            leaps, stride = materialize(_chained(leaps, leaps).select("source", "target").distinct()), 2 * stride
+        frontier = reached.where(F.col("hops") > depth - stride).withColumnRenamed("node", "source")
+        onward = leaps.join(frontier, "source").select(
+            F.col("target").alias("node"), (F.col("hops") + stride).alias("hops"), "seed"
+        )
+        arrivals = keep_first(onward, ["node"], ["hops", "seed"]).join(reached, "node", "left_anti")
+        depth += stride
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -72,18 +82,26 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     found = [links.withColumn("hops", F.lit(1))]
     for reach in (2**power for power in count()):
         known = union_all(*found)
-        longest = found[-1].where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
+        longest = found[-1].where(F.col("hops") == reach).drop("hops")
         if longest.isEmpty():
             return known
-        extended = (
-            longest.join(known.withColumnRenamed("source", "via"), "via")
-            .where(F.col("source") != F.col("target"))
-            .groupBy("source", "target")
-            .agg((F.min("hops") + reach).alias("hops"))
-        )
+        extended = _chained(longest, known).groupBy("source", "target").agg((F.min("hops") + reach).alias("hops"))
         found.append(materialize(extended.join(known, ["source", "target"], "left_anti")))
 
 
+def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each link of ``first`` followed by each link of ``second`` that starts where it ends, unless that leads back."""
+    chains = first.withColumnRenamed("target", "via").join(second.withColumnRenamed("source", "via"), "via")
+    return chains.where(F.col("source") != F.col("target"))
+
+
+def _can_double(leaps: DataFrame, links: DataFrame) -> bool:
+    """Whether chaining ``leaps`` stays within twice the size of the graph. Around a hub it would not."""
+    ends = count_occurrences(leaving=leaps.select("source"), entering=leaps.select(F.col("target").alias("source")))
+    chains = ends.agg(F.sum(F.col("leaving").cast("double") * F.col("entering"))).first()[0]
+    return (chains or 0) <= 2 * links.count()
+
+
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into."""
     names = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))

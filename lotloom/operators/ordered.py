@@ -18,11 +18,14 @@ from lotloom.operators.joins import join_lookup
 from lotloom.storage import materialize
 
 SLICE_ROWS_SETTING = "spark.lotloom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 25_000
 
 # Bounds all that is collected or broadcast here. On larger inputs the slices grow instead of their number.
 MAX_CUTS = 16_384
 
+# Slicing costs two more passes, which only a group of this many slices repays.
+_MIN_SLICES = 4
+
 _SAMPLES_PER_SLICE = 20
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -137,8 +140,9 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     rate = stride / slice_rows
     group_sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
-    wanted = group_sizes.agg(F.sum(F.floor(F.col("_sampled") / stride))).first()[0]
-    if not wanted:
+    slices = F.floor(F.col("_sampled") / stride)
+    wanted, most = group_sizes.agg(F.sum(slices), F.max(slices)).first()
+    if (most or 0) < _MIN_SLICES:
         return []
     sample = rows.select(*keys, _position(keys, order_by)).sample(rate * min(1.0, MAX_CUTS / 2 / wanted), seed=0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
@@ -169,7 +173,7 @@ def _scan_slices(
     carried = F.struct(*(m.carry(F.col(name), across).alias(name) for name, m in measures.items()))
     carries = summaries.select("_slice", *keys, carried.alias("_carried"))
 
-    within = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order_by)
     scanned = _with_slice(placed, cut_array, len(cuts)).withColumns(
         {name: m.within(within) for name, m in measures.items()}
     )

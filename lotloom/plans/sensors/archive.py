@@ -27,6 +27,9 @@ _DRAINED = "drained"
 _COMPACTED = "compacted"
 _FOLDER_LEVELS = ["month", "day", "feed", "device"]
 
+# On a mounted folder, Hadoop would put a checksum file beside each of the many small files.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def day_key(read_time: str = "read_time") -> Column:
     """The day that a reading is filed under. It is taken from the text as it stands, so nothing is lost to parsing."""
@@ -104,18 +107,10 @@ class SensorArchive:
         """Rewrite each day that has new drains as one file per feed and device, sorted by time."""
         live = _live(self._day_folders())
         new = [folder for folder in live if folder.area == _DRAINED]
-        if not new:
-            return
-        days, parts = {folder.day for folder in new}, storage.scratch_folder(self.spark, "sorted_readings")
-        _write_sorted_parts(storage.materialize(self._read([folder for folder in live if folder.day in days])), parts)
-        files = list_files(self.spark, parts).select(
-            F.regexp_extract("relative_path", "(.*)/", 1).alias("folder"),
-            F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path").alias("part"),
-        )
-        with storage.publishing(self.spark, f"{self.root}/{_COMPACTED}/{new[-1].run}") as draft:
-            target = F.concat(F.lit(f"{storage.qualified(self.spark, draft)}/"), "folder", F.lit("/readings.csv"))
-            plan = files.groupBy(target.alias("target")).agg(F.sort_array(F.collect_list("part")).path.alias("sources"))
-            assemble_files_or_fail(plan, FILE_HEADER)
+        if new:
+            days, target = {folder.day for folder in new}, f"{self.root}/{_COMPACTED}/{new[-1].run}"
+            with storage.scratch_scope(self.spark), storage.publishing(self.spark, target) as draft:
+                _write_single_files(self._read([folder for folder in live if folder.day in days]), draft)
 
     def superseded_folders(self) -> list[str]:
         """The day folders that a compaction has replaced."""
@@ -161,6 +156,19 @@ def _live(folders: list[_DayFolder]) -> list[_DayFolder]:
     return [*compactions.values(), *later_drains]
 
 
+def _write_single_files(readings: DataFrame, folder: str) -> None:
+    """Write each device's day as one file in time order. Its parts are sorted in parallel and then joined up."""
+    spark = readings.sparkSession
+    scratch = storage.scratch_folder(spark, "sorted_readings")
+    _write_sorted_parts(storage.materialize(readings), scratch)
+    subfolder = F.regexp_extract("relative_path", "(.*)/", 1)
+    target = F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), subfolder, F.lit("/readings.csv"))
+    numbered_part = F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path")
+    sources = F.sort_array(F.collect_list(numbered_part))["path"]
+    plan = list_files(spark, scratch).groupBy(target.alias("target")).agg(sources.alias("sources"))
+    assemble_files_or_fail(plan, FILE_HEADER)
+
+
 def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
     """Write CSV parts that, taken by their numbers, hold each device's day in time order.
 
@@ -179,4 +187,4 @@ def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
         F.col("read_time").alias("time"),
     )
     ordered = records.sortWithinPartitions(*_FOLDER_LEVELS, "time")
-    ordered.write.options(**CSV_OPTIONS).partitionBy(*_FOLDER_LEVELS).csv(folder)
+    ordered.write.options(**CSV_OPTIONS, **_WITHOUT_SIDE_FILES).partitionBy(*_FOLDER_LEVELS).csv(folder)

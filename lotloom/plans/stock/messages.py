@@ -65,13 +65,12 @@ def judge_answers(calls: DataFrame) -> DataFrame:
     ``ok_strict`` needs the MES to report success. ``ok_replay`` needs only an answer, because in a replay the MES
     refuses the boxes that it already has.
     """
-    document = markup.unescape_tags("body")
-    result = markup.element_text(document, "result")
+    result = markup.element_text("body", "result")
     answered = equals("http_code", HTTP_OK)
     return calls.withColumns(
         {
             "result": result,
-            "message": F.coalesce(markup.element_text(document, "sysmsg"), F.lit(DEFAULT_MESSAGE)),
+            "message": F.coalesce(markup.element_text("body", "sysmsg"), F.lit(DEFAULT_MESSAGE)),
             "ok_strict": answered & equals(result, SUCCESS_RESULT),
             "ok_replay": answered,
         }

@@ -13,7 +13,7 @@ from lotloom.plans.stock.outcomes import SYNC_JOB, call_outcomes, outcome_log, r
 from lotloom.sinks.dispatch import Outbox, Transport
 from lotloom.sinks.tables import AppendTable, run_name, unfinished_runs
 from lotloom.sources.parameters import Scope
-from lotloom.storage import materialize
+from lotloom.storage import materialize, scratch_scope
 
 REPLAY_JOB = "stock_replay"
 
@@ -97,7 +97,8 @@ class StockSync:
         for interrupted in unfinished_runs(self.outbox.requests, self.log):
             self._finish(interrupted)
         if not self.outbox.requests.has(run):
-            save_requests(commands(), self.outbox, run, run_ts, self.sender)
+            with scratch_scope(self.spark):
+                save_requests(commands(), self.outbox, run, run_ts, self.sender)
             self._finish(run)
         return self.log.read(run)
 

@@ -12,9 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Every output is written to a fresh folder that nobody reads before the job ends, so tasks can commit directly.
-    "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
     # Recording a Python call site for every column expression slows down building the wider plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,6 +43,12 @@ def time_slices(column: str, begin: datetime, end: datetime, count: int) -> list
     return [f"{quoted(column)} >= {low} AND {quoted(column)} < {high}" for low, high in pairwise(literals)]
 
 
+def whole_table_slices(column: str, begin: datetime, end: datetime, count: int) -> list[str]:
+    """``time_slices`` over the span in which most rows lie, and one more condition for all other rows."""
+    (inside,) = time_slices(column, begin, end, 1)
+    return [*time_slices(column, begin, end, count), f"({quoted(column)} IS NULL OR NOT ({inside}))"]
+
+
 def equals_exactly(column: str, value: str) -> Column:
     """A filter for the database to apply, and a second look because many databases ignore trailing spaces.
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
 
@@ -16,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"lotloom-{uuid.uuid4().hex}"
 
+_current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -75,24 +78,32 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="lotloom-", ignore_cleanup_errors=True)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        shared = f"file:{_single_machine_folder().name}"
-    return f"{shared.rstrip('/')}/{_SCRATCH_NAME}"
+    if shared:
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"file:{_single_machine_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this application's own subfolder of the cluster's checkpoint folder."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = _current_scope.get() or f"{_shared_folder(spark)}/{_SCRATCH_NAME}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch subfolder that this process made. Frames that read from it stop working."""
-    filesystem, location = _locate(spark, _scratch_root(spark))
-    filesystem.delete(location, True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends. Frames on them stop working."""
+    folder = f"{_shared_folder(spark)}/lotloom-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, folder)
+    token = _current_scope.set(folder)
+    try:
+        yield
+    finally:
+        _current_scope.reset(token)
+        filesystem.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

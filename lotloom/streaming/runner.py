@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.session import preferring
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
+from lotloom.storage import scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
@@ -40,9 +41,14 @@ def start(
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it stops when it has caught up.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"batch-{number:010d}")
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number:010d}")).start()
+    return writer.foreachBatch(run_batch).start()
 
 
 def start_upserts(aggregate: DataFrame, checkpoint: str, table: VersionedTable, every: str | None) -> StreamingQuery:

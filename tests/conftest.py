@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 def strained_spark(spark):
     """A session in which a few dozen rows make a hot group, in a time zone that skips an hour in spring."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "25")
+    session.conf.set(SLICE_ROWS_SETTING, "6")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

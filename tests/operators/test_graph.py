@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from lotloom.operators import graph
 from tests.building import bag, table
 
@@ -49,8 +51,10 @@ def test_shortest_paths_cover_every_reachable_pair_once(spark):
     assert bag(graph.shortest_paths(table(spark, SCHEMA, links))) == Counter(expected)
 
 
-def test_each_node_gets_the_least_of_its_nearest_seeds(spark):
-    links = sample_links(chain_length=30)
+@pytest.mark.parametrize(("chain_length", "hub_feeders"), [(120, 0), (20, 40)], ids=["leaping", "held back by a hub"])
+def test_each_node_gets_the_least_of_its_nearest_seeds(spark, chain_length, hub_feeders):
+    links = sample_links(chain_length) + [(f"feeder{n}", "hub") for n in range(hub_feeders)]
+    links += [(f"chain{n:03d}", f"chain{n + jump:03d}") for n, jump in [(4, 12), (19, -7), (17, 3)]]
     seeds = [("chain000", "a"), ("chain009", "z"), ("circle1", "y"), ("circle1", "x"), ("hub", "h"), ("alone", "s")]
     seeds += [(f"n{n}", f"seed{n % 4}") for n in range(0, 60, 7)]
     offers = defaultdict(list)

@@ -11,7 +11,7 @@ from tests.plans.samples import mes
 _MES = "--url http://mes.invalid --sender {folder}/sender.json"
 _STORED = "--tables {tables} --store {folder}"
 
-# Commands to run in turn, and a pattern for a file that they must leave.
+# Commands to run in turn, and a pattern for the files in which they must leave rows.
 SCRIPTS = {
     f"stock-sync {_STORED} {_MES} --since 2024-02-01": "outcome_log/*/*.parquet",
     f"stock-replay {_STORED} {_MES} --orders {{folder}}/orders.txt": "stock_outbox/answers/*/*.parquet",
@@ -50,7 +50,7 @@ def finished_scripts(request, spark, small_dir, tmp_path_factory):
         for command in script.split(";"):
             arguments = [word.format(tables=small_dir, folder=folder) for word in command.split()]
             cli.run_job(spark, cli.parse_arguments(arguments))
-        assert list(folder.glob(SCRIPTS[script]))
+        assert tables.sql(f"FROM '{folder}/{SCRIPTS[script]}'").fetchall()
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(cli, "HttpTransport", lambda url: mes())

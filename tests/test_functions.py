@@ -99,6 +99,7 @@ def test_escaped_text_parses_back_exactly(spark):
 
 def test_element_text_needs_both_tags_in_order(spark):
     expected = {"<a>1</a><a>2</a>": "1", "<a></a>": "", "</a><a>": None, "<a>x\n<a>y</a>": "x\n<a>y", None: None}
+    expected |= {"a>0<ba>1&lt;a>&lt;&amp;gt;</a&gt;": "<&amp;gt;", "&lt;/a&gt;2&lt;/a&gt;": None}
     assert_maps(spark, lambda value: markup.element_text(value, "a"), "string", expected)
 
 

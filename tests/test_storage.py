@@ -23,13 +23,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.scratch_folder(cluster, "anything")
 
 
-def test_releasing_scratch_spares_the_rest_of_the_shared_folder(spark):
-    neighbour = Path(spark.conf.get(storage.SHARED_FOLDER_SETTING), "another-application")
-    neighbour.mkdir()
-    own = Path(storage.scratch_folder(spark, "own"))
-    own.mkdir(parents=True)
-    storage.release_scratch(spark)
-    assert neighbour.exists() and not own.exists()
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outer = Path(storage.scratch_folder(spark, "outer"))
+    outer.mkdir(parents=True)
+    with storage.scratch_scope(spark):
+        inner = Path(storage.scratch_folder(spark, "inner"))
+        inner.mkdir(parents=True)
+    assert outer.exists() and not inner.exists()
 
 
 def test_a_failed_write_leaves_nothing_and_a_published_folder_is_never_replaced(spark, tmp_path):
