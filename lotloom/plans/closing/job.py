@@ -34,8 +34,8 @@ class ClosingJob:
     A run first stores the work orders and lots that it picked, and every later write derives from those. After
     a crash the next run finishes these writes, so no order is written twice or by half.
 
-    Windows overlap, and the ERP takes a second closing as an update. With ``skip_closed``, a run instead leaves
-    out the orders that an earlier run has closed in both stages.
+    Windows overlap, so several runs can close the same order. With ``skip_closed``, a run instead leaves out
+    the orders that an earlier run has closed in both stages.
     """
 
     spark: SparkSession

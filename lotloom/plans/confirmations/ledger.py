@@ -7,7 +7,7 @@ from lotloom.functions.text import equals, map_codes, whole_number
 from lotloom.functions.times import parse_day
 from lotloom.operators.joins import lookup_with_default
 from lotloom.operators.picking import keep_last
-from lotloom.sinks.tables import VersionedTable, replace_rows
+from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
 
 PENDING = "001"
@@ -28,8 +28,7 @@ _RESULT_COUNTER_DIGITS = 18
 
 
 def ledger_table(spark: SparkSession, store: str, initial: DataFrame | None = None) -> VersionedTable:
-    merge = replace_rows(LEDGER_KEY)
-    return VersionedTable(spark, f"{store}/posting_ledger", SCHEMAS["posting_ledger"], initial, merge)
+    return VersionedTable(spark, f"{store}/posting_ledger", SCHEMAS["posting_ledger"], initial, LEDGER_KEY)
 
 
 def in_state(exec_type: str, *statuses: str) -> Column:

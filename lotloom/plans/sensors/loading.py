@@ -45,7 +45,8 @@ class SensorLoader:
 
     def load(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Load the CSV files under ``folder``, which lie in ``feed=…`` subfolders, that no earlier run has read."""
-        files = self.spark.readStream.schema(f"{FILE_SCHEMA}, feed string").options(**CSV_OPTIONS).csv(folder)
+        reader = self.spark.readStream.options(**CSV_OPTIONS, **runner.FILES_OF_ANY_AGE)
+        files = reader.schema(f"{FILE_SCHEMA}, feed string").csv(folder)
         records = files.select(from_folder_name("feed"), "no", "value", "time")
         named = records.toDF("feed", "device_no", "reading", "read_time")
         return runner.start(named, f"{self.store}/checkpoints/sensor_load", self._load_batch, every)

@@ -1,6 +1,5 @@
 """Statistical descriptions of whole sensor series: their range, their drift and their daily cycle."""
 
-import math
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -92,7 +91,7 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_id", F.lit(0))
     # K-means draws its starting points by row position, so the layout has to follow from the data alone.
     points = (
-        profiles.repartition(math.ceil(series_count / _PROFILES_PER_TASK), *SERIES)
+        profiles.repartition(max(clusters, series_count // _PROFILES_PER_TASK), *SERIES)
         .sortWithinPartitions(*SERIES)
         .withColumn("features", array_to_vector(F.col("profile")))
     )

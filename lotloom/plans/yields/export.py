@@ -1,5 +1,6 @@
 """The customer's daily yield file: writing it, checking it and delivering it."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -115,7 +116,7 @@ def deliver_files(spark: SparkSession, outbox: str, destination: str, store: str
     A file that cannot be copied raises an alert and stays due for the next run.
     """
     delivered = delivered_table(spark, store)
-    run = f"delivery-{len(delivered.runs()):010d}"
+    run = f"delivery-{uuid.uuid4().hex}"
     target = F.concat(F.lit(f"{storage.qualified(spark, destination)}/"), "relative_path")
     due = delivery_manifest(spark, outbox, delivered.read())
     copies = storage.materialize(assemble_files(due.withColumns({"target": target, "sources": F.array("path")})))

@@ -6,7 +6,7 @@ A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom import storage
-from lotloom.operators.bags import union_all
-from lotloom.operators.changes import upsert_by_key
+from lotloom.operators.bags import union_aligned, union_all
+from lotloom.operators.joins import drop_keys
 from lotloom.operators.picking import keep_last, keep_max_ties
 from lotloom.sources.tables import column_types, empty_table
 
-Merge = Callable[[DataFrame, Sequence[DataFrame]], DataFrame]
-"""Turns a table's rows and its later amendments, oldest first, into its current rows."""
-
 _RUN_TIME_PATTERN = "%Y%m%dT%H%M%S%f"
 
 _FULL = "full"
@@ -91,35 +88,6 @@ class AppendTable:
         return f"{self.root}/run={_checked(run)}"
 
 
-def replace_rows(keys: Sequence[str]) -> Merge:
-    """The merge rule under which an amendment's row replaces the row with its key, or is added."""
-
-    def merge(rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
-        return upsert_by_key(rows, _newest(amendments, lambda stacked: keep_last(stacked, keys, ["_turn"])), keys)
-
-    return merge
-
-
-def replace_groups(keys: Sequence[str]) -> Merge:
-    """The merge rule under which an amendment's rows replace all rows with their key.
-
-    A row that is null outside ``keys`` only names its key, which is how an amendment empties a group.
-    """
-
-    def merge(rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
-        merged = upsert_by_key(rows, _newest(amendments, lambda stacked: keep_max_ties(stacked, keys, "_turn")), keys)
-        return merged.dropna(how="all", subset=[name for name in rows.columns if name not in keys])
-
-    return merge
-
-
-def _newest(amendments: Sequence[DataFrame], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Several amendments as one. ``pick`` keeps each key's rows with the greatest ``_turn``."""
-    if len(amendments) == 1:
-        return amendments[0]
-    return pick(union_all(*(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(amendments)))).drop("_turn")
-
-
 class _Version(NamedTuple):
     number: int
     kind: str
@@ -133,13 +101,17 @@ class VersionedTable:
 
     A version is the full table, or only added or amended rows, so a small change to a large table is a small
     write. After ``max_changes`` such versions the next is written in full to keep reading cheap.
+
+    An amendment's rows replace all rows with the same ``keys``. With ``newest_by``, each key instead keeps the one
+    row that is greatest in that column, whichever version brought it.
     """
 
     spark: SparkSession
     root: str
     schema: str
     initial: DataFrame | None = None
-    merge: Merge | None = None
+    keys: Sequence[str] = ()
+    newest_by: str | None = None
     max_changes: int = 16
 
     def runs(self) -> list[str]:
@@ -148,50 +120,75 @@ class VersionedTable:
     def has(self, run: str) -> bool:
         return run in self.runs()
 
+    def is_due_in_full(self) -> bool:
+        """Whether the next change will rewrite the whole table."""
+        return not 0 < len(self._live_versions()) <= self.max_changes
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them even if the table changes afterwards."""
         live = self._live_versions()
         if not live:
             return empty_table(self.spark, self.schema) if self.initial is None else _conform(self.initial, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*(version.folder for version in live if version.kind != _AMENDMENT))
+        rows = self.spark.read.schema(self.schema).parquet(*(v.folder for v in live if v.kind != _AMENDMENT))
+        reader = self.spark.read.schema(self._amendment_schema)
         amendments = [reader.parquet(version.folder) for version in live if version.kind == _AMENDMENT]
-        return self.merge(rows, amendments) if amendments else rows
+        return self._merge(rows, amendments) if amendments else rows
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the whole table, unless ``run`` has written before."""
-        self._write(rows, _FULL, run)
+        self._write(_conform(rows, self.schema), _FULL, run)
 
     def extend(self, rows: DataFrame, run: str) -> None:
         """Add rows whose keys the table has never had, unless ``run`` has written before."""
-        if self._is_due_in_full():
-            self.replace(self.read().unionByName(_conform(rows, self.schema)), run)
+        rows = _conform(rows, self.schema)
+        if self.is_due_in_full():
+            self.replace(self.read().unionByName(rows), run)
         else:
             self._write(rows, _ADDITION, run)
 
-    def amend(self, rows: DataFrame, run: str) -> None:
-        """Bring in ``rows`` by the table's ``merge`` rule, unless ``run`` has written before."""
-        if self.merge is None:
-            raise ValueError(f"{self.root} has no rule for merging amendments")
-        if not self._is_due_in_full():
-            self._write(rows, _AMENDMENT, run)
-        elif not self.has(run):
-            self.replace(self.merge(self.read(), [storage.materialize(_conform(rows, self.schema))]), run)
-
-    def superseded_folders(self) -> list[str]:
-        """Versions that new readers no longer need. They are left for the site's retention policy to expire."""
+    def amend(self, rows: DataFrame, run: str, cleared: DataFrame | None = None) -> None:
+        """Upsert ``rows``, unless ``run`` has written before. The keys in ``cleared`` lose their old rows too."""
+        if not self.keys:
+            raise ValueError(f"{self.root} has no keys to amend by")
+        if self.has(run):
+            return
+        amendment = rows.withColumn("is_row", F.lit(True))
+        if cleared is not None:
+            amendment = union_aligned(amendment, cleared.select(*self.keys, F.lit(False).alias("is_row")))
+        amendment = _conform(amendment, self._amendment_schema)
+        if self.initial is None and not self.runs():
+            self.replace(rows, run)
+        elif self.is_due_in_full():
+            self.replace(self._merge(self.read(), [storage.materialize(amendment)]), run)
+        else:
+            self._write(amendment, _AMENDMENT, run)
+
+    def superseded_files(self) -> list[str]:
+        """Patterns for the files that new readers no longer need, for the site's retention policy to expire.
+
+        Their folders must stay: the names record which runs have written.
+        """
         live = self._live_versions()
-        return [version.folder for version in self._versions() if version not in live]
+        return [f"{version.folder}/*.parquet" for version in self._versions() if version not in live]
 
-    def _is_due_in_full(self) -> bool:
-        return not 0 < len(self._live_versions()) <= self.max_changes
+    @property
+    def _amendment_schema(self) -> str:
+        return f"{self.schema}, is_row boolean"
+
+    def _merge(self, rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
+        changes = union_all(*(amendment.withColumn("_turn", F.lit(n)) for n, amendment in enumerate(amendments)))
+        if self.newest_by:
+            return keep_last(rows.union(changes.where("is_row").select(*rows.columns)), self.keys, [self.newest_by])
+        newest = changes if len(amendments) == 1 else keep_max_ties(changes, self.keys, "_turn")
+        untouched = drop_keys(rows, changes, self.keys, nulls_match=True)
+        return untouched.union(newest.where("is_row").select(*rows.columns))
 
     def _write(self, rows: DataFrame, kind: str, run: str) -> None:
         versions = self._versions()
         if all(version.run != run for version in versions):
             number = versions[-1].number + 1 if versions else 1
             with storage.publishing(self.spark, f"{self.root}/{number:010d}-{kind}-{_checked(run)}") as draft:
-                _conform(rows, self.schema).write.parquet(draft)
+                rows.write.parquet(draft)
 
     def _versions(self) -> list[_Version]:
         versions = []

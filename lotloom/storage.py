@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ _SCRATCH_NAME = f"lotloom-{uuid.uuid4().hex}"
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

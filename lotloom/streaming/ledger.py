@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.plans.confirmations.ledger import LEDGER_KEY, REJECTED, pending_rows, roll_up_results, settled_status
-from lotloom.sinks.tables import VersionedTable, replace_rows
+from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import SCHEMAS
 from lotloom.streaming import runner
@@ -30,7 +30,7 @@ class SettlementStream:
             f"{self.store}/settled_ledger",
             f"{SCHEMAS['posting_ledger']}, line_count bigint",
             initial=pending_rows(self.ledger, self.scope.client).withColumn("line_count", F.lit(0)),
-            merge=replace_rows(LEDGER_KEY),
+            keys=LEDGER_KEY,
         )
 
     def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:

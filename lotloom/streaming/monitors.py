@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.functions.times import HOUR, floor_time, seconds_between
 from lotloom.plans.sensors.series import SERIES, hourly_statistics, usable_readings
 from lotloom.plans.stock.messages import judge_answers
-from lotloom.sinks.tables import VersionedTable, replace_rows
+from lotloom.sinks.tables import VersionedTable
 from lotloom.streaming import runner
 
 MIN_CALLS_FOR_OUTAGE = 5
@@ -31,8 +31,8 @@ class CallHealthMonitor:
 
     @property
     def hours(self) -> VersionedTable:
-        merge = replace_rows(["hour_start", "direction"])
-        return VersionedTable(self.spark, f"{self.store}/call_health", CALL_HEALTH_SCHEMA, merge=merge)
+        keys = ["hour_start", "direction"]
+        return VersionedTable(self.spark, f"{self.store}/call_health", CALL_HEALTH_SCHEMA, keys=keys)
 
     def start(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
         judged = judge_answers(calls).select("transaction_id", "run_ts", "event_ts", "direction", "ok_strict")
@@ -59,8 +59,8 @@ class SensorHourMonitor:
 
     @property
     def hours(self) -> VersionedTable:
-        merge = replace_rows(["hour_start", *SERIES])
-        return VersionedTable(self.spark, f"{self.store}/sensor_hours", SENSOR_HOUR_SCHEMA, merge=merge)
+        keys = ["hour_start", *SERIES]
+        return VersionedTable(self.spark, f"{self.store}/sensor_hours", SENSOR_HOUR_SCHEMA, keys=keys)
 
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         hours = hourly_statistics(usable_readings(readings))

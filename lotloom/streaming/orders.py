@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.operators.joins import keep_keys
+from lotloom.operators.joins import join_lookup, keep_keys
 from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.plans.closing.selection import received_lots
-from lotloom.sinks.tables import AppendTable, VersionedTable, replace_rows
+from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.storage import materialize
 from lotloom.streaming import runner
 
@@ -20,8 +20,9 @@ COMPLETION_SCHEMA = "mo_no string, ordered_qty decimal(18,3), received_qty decim
 def completion(receipts: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Per work order with ``receipts``, their sum and the first time at which it reached the ordered quantity."""
     ordered = work_orders.select("mo_no", F.col("order_qty").alias("ordered_qty"))
-    per_time = materialize(receipts.groupBy("mo_no", "received_ts").agg(F.sum("qty").alias("qty")))
-    running = scan_ordered(per_time, ["mo_no"], ["received_ts"], so_far=running_sum("qty")).join(ordered, "mo_no")
+    per_time = receipts.groupBy("mo_no", "received_ts").agg(F.sum("qty").alias("qty"))
+    known = materialize(join_lookup(per_time, ordered, ["mo_no"], "inner"))
+    running = scan_ordered(known, ["mo_no"], ["received_ts"], so_far=running_sum("qty"))
     return running.groupBy("mo_no", "ordered_qty").agg(
         F.sum("qty").alias("received_qty"),
         F.min(F.when(F.col("so_far") >= F.col("ordered_qty"), F.col("received_ts"))).alias("filled_ts"),
@@ -42,8 +43,7 @@ class CompletionStream:
 
     @property
     def orders(self) -> VersionedTable:
-        merge = replace_rows(["mo_no"])
-        return VersionedTable(self.spark, f"{self.store}/order_completion", COMPLETION_SCHEMA, merge=merge)
+        return VersionedTable(self.spark, f"{self.store}/order_completion", COMPLETION_SCHEMA, keys=["mo_no"])
 
     def start(self, wip_lots: DataFrame, every: str | None = None) -> StreamingQuery:
         receipts = received_lots(wip_lots).select("mo_no", "received_ts", "qty").dropna()

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.operators.bags import union_all
 from lotloom.operators.changes import IMAGE_OPS, KNOWN_OPS, has_op, latest_changes
 from lotloom.plans.replicas.layouts import ReplicaLayout
 from lotloom.sinks.tables import AppendTable, VersionedTable
@@ -34,7 +33,8 @@ class ReplicaStream:
             f"{self.store}/{self.layout.name}_latest_changes",
             SCHEMAS[self.layout.log_table],
             initial=None if self.snapshot is None else latest_changes(self.snapshot, keys),
-            merge=lambda rows, amendments: latest_changes(union_all(rows, *amendments), keys),
+            keys=keys,
+            newest_by="seq",
         )
 
     @property

@@ -14,6 +14,9 @@ from lotloom.storage import scratch_scope
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
 
+# By default Spark skips a file that is a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 # Without a watermark, state is never evicted, so it must not have to fit the executors' memory.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +29,7 @@ _STATE_ON_DISK = {
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in the folder ``path``, or that one file, with ``table``'s declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILES_OF_ANY_AGE, recursiveFileLookup="true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if it is named by a pattern.

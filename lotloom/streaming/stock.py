@@ -28,7 +28,7 @@ from lotloom.plans.stock.movements import (
     net_movements,
 )
 from lotloom.plans.stock.sync import StockSync, take_backs_among
-from lotloom.sinks.tables import AppendTable, VersionedTable, replace_groups
+from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import SCHEMAS
 from lotloom.storage import materialize
@@ -66,7 +66,7 @@ class MovementStream:
 
     @property
     def feed(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.store}/stock_feed", FEED_SCHEMA, merge=replace_groups(["order_no"]))
+        return VersionedTable(self.spark, f"{self.store}/stock_feed", FEED_SCHEMA, keys=["order_no"])
 
     def start(self, docs: DataFrame, every: str | None = None) -> StreamingQuery:
         relevant = docs.where(_matters(self.scope, self.cursors))
@@ -79,7 +79,7 @@ class MovementStream:
         touched = materialize(new.unionByName(taken_back).select("order_no").dropna().distinct())
         their_docs = keep_keys(known, touched, ["order_no"]).unionByName(known.where(is_header))
         tables = StockTables(their_docs, self.pack_lines, self.work_orders.join(touched, "order_no", "left_semi"))
-        self.feed.amend(union_aligned(net_movements(tables, self.scope, self.cursors), touched), run)
+        self.feed.amend(net_movements(tables, self.scope, self.cursors), run, cleared=touched)
 
 
 @dataclass(frozen=True)

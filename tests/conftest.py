@@ -13,8 +13,6 @@ from tests.rough_tables import write_rough_tables
 _QUICK_START = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -37,6 +37,21 @@ def test_a_crash_alerts_and_the_restart_applies_nothing_twice(spark, store):
     assert bag(sync.log.read(), "seq", "label_text") == {(9, "unknown"): 1}
 
 
+def test_a_later_sync_stores_only_the_lots_that_it_changes(spark, store):
+    snapshot = [(seq, "BASE", lot, "old") for seq, lot in enumerate("ABCD")]
+    sync = ReplicaSync(spark, store, LABELS, *LABELS.split(label_log(spark, [*snapshot, (4, "INSERT", "E", "new")])))
+    first_files = set(sync.run().inputFiles())
+    changes = [(5, "DELETE", "A"), (6, "INSERT", "B", "new"), (7, "UPDATE-DEL", "C"), (8, "UPDATE-INS", "C", "")]
+    sync.log.extend(label_log(spark, changes), "later")
+    replica = sync.run()
+
+    expected = [("B", "old"), ("B", "new"), ("C", None), ("D", "old"), ("E", "new")]
+    assert bag(replica, "lot_no", "label_text") == Counter(expected)
+    written = spark.read.parquet(*(set(replica.inputFiles()) - first_files))
+    assert set(bag(written, "lot_no")) == {("A",), ("B",), ("C",)}
+    assert set(sync.run().inputFiles()) == set(replica.inputFiles())
+
+
 def test_a_hold_is_removed_by_its_number_along_with_its_siblings(spark):
     rows = [
         (1, "BASE", "L1", "H1", "C1"),

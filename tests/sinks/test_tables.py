@@ -1,13 +1,16 @@
 """Restartable tables and dated reports."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
+from glob import glob
+from itertools import chain
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from lotloom.sinks.reports import DatedReport
-from lotloom.sinks.tables import AppendTable, VersionedTable, replace_groups, replace_rows, run_name, run_time
+from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, run_time
 from tests.building import Crash, bag, crashing_after, table
 from tests.rough_tables import AWKWARD_TEXTS
 
@@ -37,7 +40,7 @@ def test_a_run_name_gives_its_time_back():
 
 def test_changes_survive_being_folded_into_a_full_version(spark, store):
     initial = table(spark, SCHEMA, [("a", 0), (None, 0), ("untouched", 0)])
-    versioned = VersionedTable(spark, store, SCHEMA, initial, replace_rows(["key"]), max_changes=3)
+    versioned = VersionedTable(spark, store, SCHEMA, initial, keys=["key"], max_changes=3)
     versioned.amend(table(spark, SCHEMA, [("a", 1)]), "r1")
     versioned.extend(table(spark, SCHEMA, [("b", 2)]), "r2")
     versioned.amend(table(spark, SCHEMA, [("b", 3), (None, 3)]), "r3")
@@ -47,16 +50,19 @@ def test_changes_survive_being_folded_into_a_full_version(spark, store):
     versioned.amend(table(spark, SCHEMA, [("a", -1)]), "r3")
 
     assert dict(before_folding.collect()) == {"a": 1, "b": 4, None: 3, "untouched": 0}
+    assert len(versioned.superseded_files()) == 4
+    for file in chain.from_iterable(map(glob, versioned.superseded_files())):
+        os.remove(file)
     assert bag(versioned.read()) == Counter([("a", 5), ("b", 4), (None, 3), ("untouched", 0)])
-    assert len(versioned.superseded_folders()) == 4
+    assert versioned.has("r1")
 
 
 def test_an_amendment_can_replace_and_empty_groups(spark, store):
-    versioned = VersionedTable(spark, store, SCHEMA, merge=replace_groups(["key"]))
-    amendments = [[("a", 1), ("b", 1), ("c", 1)], [("a", 2), ("b", 2)], [("a", 3), ("a", 3), ("b", None)]]
+    versioned = VersionedTable(spark, store, SCHEMA, keys=["key"])
+    amendments = [[("a", 1), ("b", 1), ("c", 1)], [("a", 2), ("b", 2), ("d", None)], [("a", 3), ("a", 3)]]
     for run, rows in enumerate(amendments):
-        versioned.amend(table(spark, SCHEMA, rows), str(run))
-    assert bag(versioned.read()) == {("a", 3): 2, ("c", 1): 1}
+        versioned.amend(table(spark, SCHEMA, rows), str(run), cleared=table(spark, "key string", [("b",)]))
+    assert bag(versioned.read()) == {("a", 3): 2, ("c", 1): 1, ("d", None): 1}
 
 
 def test_a_crash_leaves_the_old_version_readable(spark, store):
