@@ -29,19 +29,11 @@ def component_uses(ops: DataFrame) -> DataFrame:
 
 def scrap_summary(ops: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Good quantity, scrap and rework per product and operation, per product, and in total."""
-    measures = ["op_rows", "rework_rows", "good_qty", "scrap_qty"]
-    operations = (
-        join_lookup(ops, order_products(work_orders), ["order_no"])
-        .groupBy("product_no", "op_no")
-        .agg(
-            F.count("*").alias("op_rows"),
-            F.count_if(F.col("rework_flag") == REWORK).alias("rework_rows"),
-            F.sum("good_qty").alias("good_qty"),
-            F.sum("scrap_qty").alias("scrap_qty"),
-        )
-    )
-    totals = [total_count(name).alias(name) for name in measures[:2]]
-    totals += [total_quantity(name).alias(name) for name in measures[2:]]
+    totals = [total_count(name).alias(name) for name in ("op_rows", "rework_rows")]
+    totals += [total_quantity(name).alias(name) for name in ("good_qty", "scrap_qty")]
+    counted = ops.withColumns({"op_rows": F.lit(1), "rework_rows": (F.col("rework_flag") == REWORK).cast("int")})
+    per_order = counted.groupBy("order_no", "op_no").agg(*totals)
+    operations = join_lookup(per_order, order_products(work_orders), ["order_no"])
     grain = F.lit(["OPERATION", "PRODUCT", "TOTAL"])[F.bit_count(F.grouping_id())].alias("grain")
     rolled_up = operations.rollup("product_no", "op_no").agg(grain, *totals)
     # A roll-up of nothing has no rows, but the report always has its total.

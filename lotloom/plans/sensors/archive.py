@@ -101,7 +101,17 @@ class SensorArchive:
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""
-        return self._read(_live(self._day_folders()))
+        return self._read(_live(self._day_folders())).drop("file")
+
+    def files(self) -> DataFrame:
+        """Each live file with its number of records and the times in its first and its last record."""
+        # Fields may hold line breaks, so one task reads a file from start to end, and these ids follow its records.
+        records = self._read(_live(self._day_folders())).withColumn("position", F.monotonically_increasing_id())
+        return records.groupBy("device_no", "day_key", "feed", "file").agg(
+            F.count("*").alias("row_count"),
+            F.min_by("read_time", "position").alias("first_time"),
+            F.max_by("read_time", "position").alias("last_time"),
+        )
 
     def compact(self) -> None:
         """Rewrite each day that has new drains as one file per feed and device, sorted by time."""
@@ -109,8 +119,9 @@ class SensorArchive:
         new = [folder for folder in live if folder.area == _DRAINED]
         if new:
             days, target = {folder.day for folder in new}, f"{self.root}/{_COMPACTED}/{new[-1].run}"
+            readings = self._read([folder for folder in live if folder.day in days]).drop("file")
             with storage.scratch_scope(self.spark), storage.publishing(self.spark, target) as draft:
-                _write_single_files(self._read([folder for folder in live if folder.day in days]), draft)
+                _write_single_files(readings, draft)
 
     def superseded_folders(self) -> list[str]:
         """The day folders that a compaction has replaced."""
@@ -131,17 +142,19 @@ class SensorArchive:
 
     def _read(self, folders: list[_DayFolder]) -> DataFrame:
         schema = ", ".join([FILE_SCHEMA, *(f"{level} string" for level in ["run", *_FOLDER_LEVELS])])
-        areas = [empty_table(self.spark, schema)]
+        areas = [empty_table(self.spark, f"{schema}, file string")]
         for area in sorted({folder.area for folder in folders}):
             reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, basePath=f"{self.root}/{area}")
             with batched_listing(self.spark):
-                areas.append(reader.csv(["/".join([self.root, *folder]) for folder in folders if folder.area == area]))
+                records = reader.csv(["/".join([self.root, *folder]) for folder in folders if folder.area == area])
+            areas.append(records.withColumn("file", F.col("_metadata.file_name")))
         return union_all(*areas).select(
             from_folder_name("feed").alias("feed"),
             F.col("no").alias("device_no"),
             F.col("day").alias("day_key"),
             F.col("value").alias("reading"),
             F.col("time").alias("read_time"),
+            "file",
         )
 
 

@@ -131,13 +131,11 @@ def earned_time(ops: DataFrame, work_orders: DataFrame, standards: DataFrame) ->
     rates = standards.groupBy(*standard_key).agg(
         F.avg("std_unit_eqp_time").alias("machine_rate"), F.avg("std_unit_emp_time").alias("labour_rate")
     )
-    output = (
-        join_lookup(ops, order_products(work_orders), ["order_no"])
-        .groupBy(*standard_key, "posting_date")
-        .agg(F.count("*").alias("rows"), F.sum("good_qty").cast("double").alias("good_qty"))
+    output = ops.groupBy("order_no", "op_no", "posting_date").agg(
+        F.count("*").alias("rows"), F.sum("good_qty").cast("double").alias("good_qty")
     )
     earned = (
-        output.join(rates, standard_key, "left")
+        join_lookup(output.join(order_products(work_orders), "order_no", "left"), rates, standard_key)
         .groupBy("posting_date", "op_no")
         .agg(
             F.sum("rows").alias("op_rows"),

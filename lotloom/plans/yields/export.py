@@ -79,15 +79,17 @@ def export_and_validate(wip_lots: DataFrame, outbox: str) -> DataFrame:
     """Export every day into an empty ``outbox``, read it all back, and return the records that do not add up."""
     exported = yield_records(wip_lots)
     write_files(exported, outbox)
-    records = storage.materialize(read_files(wip_lots.sparkSession, outbox))
-    written, read = exported.count(), records.count()
+    checked = check_figures(read_files(wip_lots.sparkSession, outbox))
+    # A sound record is kept as a null: enough to count it, without reading the files a second time.
+    verdicts = storage.materialize(checked.select(F.when(F.col("problem").isNotNull(), F.struct("*")).alias("fault")))
+    written, read = exported.count(), verdicts.count()
     if read != written:
         raise ExportMismatchError(f"{written} records were written to {outbox}, but {read} were read")
-    return faulty_records(records)
+    return verdicts.dropna().select("fault.*")
 
 
-def faulty_records(records: DataFrame) -> DataFrame:
-    """The records with a missing figure, with pieces unaccounted for, or with a rate more than 0.01 points off."""
+def check_figures(records: DataFrame) -> DataFrame:
+    """Each record's ``problem``, if any: a missing figure, pieces unaccounted for, or a rate over 0.01 points off."""
     figures = ["pnp_input", "pnp_output", "total_reject_qty", "pnp_yield"]
     pieces_in, pieces_out, rejects, rate = (F.col(name).cast("decimal(21,2)") for name in figures)
     problem = first_match(
@@ -97,7 +99,7 @@ def faulty_records(records: DataFrame) -> DataFrame:
             "RATE": F.abs(F.col("pnp_yield") * pieces_in - 100 * pieces_out) * 100 > pieces_in,
         }
     )
-    return records.select("run_date", "lot_no", *figures, "remark", problem.alias("problem")).dropna(subset="problem")
+    return records.select("run_date", "lot_no", *figures, "remark", problem.alias("problem"))
 
 
 def delivered_table(spark: SparkSession, store: str) -> AppendTable:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A speculative copy of a sending task would deliver its requests a second time.
+    "spark.speculation": "false",
     "spark.sql.adaptive.enabled": "true",
     # One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
