@@ -225,16 +225,14 @@ def _stream_replica(run: _Run, options: Namespace):
 @_job("stream-stock-feed", f"--tables --store --every --since {_SCOPE}")
 def _stream_stock_feed(run: _Run, options: Namespace):
     """Keep the netted stock feed current."""
-    fixed = run.table("pack_lines"), run.table("work_orders")
-    job = MovementStream(run.spark, options.store, *fixed, run.scope(), run.cursors())
+    job = MovementStream(run.spark, options.store, run.table, run.scope(), run.cursors())
     return job.start(run.stream("stock_docs"), options.every)
 
 
 @_job("stream-stock-sync", f"--tables --store --every --url --sender --since {_SCOPE}")
 def _stream_stock_sync(run: _Run, options: Namespace):
     """Send stock movements to the MES as their documents arrive."""
-    fixed = run.table("pack_lines"), run.table("work_orders")
-    job = StockSyncStream(run.stock_sync(), *fixed, run.scope(), run.cursors())
+    job = StockSyncStream(run.stock_sync(), run.table, run.scope(), run.cursors())
     return job.start(run.stream("stock_docs"), options.every)
 
 
@@ -255,8 +253,7 @@ def _stream_settlement(run: _Run, options: Namespace):
 @_job("stream-completion", "--tables --store --every")
 def _stream_completion(run: _Run, options: Namespace):
     """Track how far each work order is filled."""
-    job = CompletionStream(run.spark, options.store, run.table("work_orders"))
-    return job.start(run.stream("wip_lots"), options.every)
+    return CompletionStream(run.spark, options.store, run.table).start(run.stream("wip_lots"), options.every)
 
 
 @_job("stream-call-health", "--tables --store --every")

@@ -93,11 +93,14 @@ class SensorArchive:
 
     def append(self, readings: DataFrame, run: str) -> None:
         """Archive one batch, unless ``run`` has been archived. Run names must rise from batch to batch."""
+        name, archived = f"run={run}", storage.child_names(self.spark, self.drained_folder)
+        if name in archived:
+            return
+        if archived and name < archived[-1]:
+            raise ValueError(f"{name} sorts before {archived[-1]}, so a compaction could hide its rows")
         self.quarantine.append(readings.where(~is_fileable()), run)
-        target = f"{self.drained_folder}/run={run}"
-        if not storage.exists(self.spark, target):
-            with storage.publishing(self.spark, target) as draft:
-                _write_sorted_parts(readings.where(is_fileable()).withColumn("day_key", day_key()), draft)
+        with storage.publishing(self.spark, f"{self.drained_folder}/{name}") as draft:
+            _write_sorted_parts(readings.where(is_fileable()).withColumn("day_key", day_key()), draft)
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""

@@ -9,10 +9,11 @@ from lotloom import storage
 from lotloom.session import preferring
 from lotloom.sources.tables import empty_table
 
-# Standard CSV with a header: quotes are doubled, and spaces, backslashes and line breaks in a field are data.
+# Standard CSV with a header: quotes are doubled, and every other character in a field is data.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

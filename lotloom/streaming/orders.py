@@ -35,7 +35,7 @@ class CompletionStream:
 
     spark: SparkSession
     store: str
-    work_orders: DataFrame
+    lookup: runner.TableReader
 
     @property
     def receipts(self) -> AppendTable:
@@ -52,4 +52,4 @@ class CompletionStream:
     def apply(self, receipts: DataFrame, run: str) -> None:
         self.receipts.append(receipts, run)
         touched = keep_keys(self.receipts.read(), self.receipts.read(run), ["mo_no"])
-        self.orders.amend(completion(touched, self.work_orders), run)
+        self.orders.amend(completion(touched, self.lookup("work_orders")), run)

@@ -14,6 +14,9 @@ from lotloom.storage import scratch_scope
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
 
+TableReader = Callable[[str], DataFrame]
+"""Reads a table by name. A frame keeps the files that it first saw, so a stream reads its lookups anew each batch."""
+
 # By default Spark skips a file that is a week older than the newest one.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 

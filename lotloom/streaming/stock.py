@@ -2,7 +2,7 @@
 
 A document can be matched by one that arrives any time later, so none may ever be forgotten. They are kept in
 Parquet tables rather than in streaming state: tables cost no executor memory, and joins with them can be split
-when a key is hot.
+when a key is hot. Where pack lines and work orders are looked up, they must be there before their documents.
 """
 
 from collections.abc import Callable
@@ -55,8 +55,7 @@ class MovementStream:
 
     spark: SparkSession
     store: str
-    pack_lines: DataFrame
-    work_orders: DataFrame
+    lookup: runner.TableReader
     scope: Scope
     cursors: Cursors
 
@@ -77,8 +76,11 @@ class MovementStream:
         new, known, is_header = self.documents.read(run), self.documents.read(), is_return_header(self.scope)
         taken_back = keep_keys(known, new.where(is_header), ["batch_id"])
         touched = materialize(new.unionByName(taken_back).select("order_no").dropna().distinct())
-        their_docs = keep_keys(known, touched, ["order_no"]).unionByName(known.where(is_header))
-        tables = StockTables(their_docs, self.pack_lines, self.work_orders.join(touched, "order_no", "left_semi"))
+        tables = StockTables(
+            known.join(touched, "order_no", "left_semi").unionByName(known.where(is_header)),
+            self.lookup("pack_lines"),
+            self.lookup("work_orders").join(touched, "order_no", "left_semi"),
+        )
         self.feed.amend(net_movements(tables, self.scope, self.cursors), run, cleared=touched)
 
 
@@ -91,8 +93,7 @@ class StockSyncStream:
     """
 
     sync: StockSync
-    pack_lines: DataFrame
-    work_orders: DataFrame
+    lookup: runner.TableReader
     scope: Scope
     initial: Cursors
     clock: Callable[[], datetime] = datetime.now
@@ -113,7 +114,7 @@ class StockSyncStream:
         new = self.documents.read(run)
         docs = new.unionByName(self.documents.read().where(is_return_header(self.scope)))
         sent = keep_keys(self.sync.outbox.requests.read(), new, ["order_no"])
-        tables = StockTables(docs, self.pack_lines, self.work_orders)
+        tables = StockTables(docs, self.lookup("pack_lines"), self.lookup("work_orders"))
         feed = net_movements(tables, self.scope, self.initial, take_backs_among(sent))
         command_key = ["event_ts", "order_no", "box_no", "customer_lot", "direction"]
         return drop_keys(expand_commands(feed), sent, command_key, nulls_match=True)

@@ -69,9 +69,13 @@ def test_compaction_leaves_one_sorted_file_and_rewrites_only_days_with_new_rows(
     busy_file, quiet_file = sorted(archive.read().inputFiles())
     header, *records = csv.reader(Path(busy_file.removeprefix("file://")).read_text().splitlines())
     assert header == ["no", "value", "time"] and [time for _, _, time in records] == sorted(row[3] for row in busy)
+    ends = bag(archive.files(), "row_count", "first_time", "last_time")
+    assert (200, "2024-02-01 10:00:00", "2024-02-01 10:59:00") in ends
     archive.compact()
     assert sorted(archive.read().inputFiles()) == [busy_file, quiet_file]
 
+    with pytest.raises(ValueError, match="could hide"):
+        archive.append(table(spark, "sensor_readings", quiet), "0")
     archive.append(table(spark, "sensor_readings", quiet), "3")
     assert bag(archive.read(), *COLUMNS) == Counter(busy + 2 * quiet)
     archive.compact()

@@ -75,7 +75,7 @@ def test_a_crash_leaves_the_old_version_readable(spark, store):
 
 def test_a_report_comes_back_exactly_and_a_rerun_replaces_only_its_date(spark, store):
     report, monday, tuesday = DatedReport(spark, store, SCHEMA), date(2024, 2, 26), date(2024, 2, 27)
-    awkward = [(text, n) for n, text in enumerate([*AWKWARD_TEXTS, None])]
+    awkward = [(text, n) for n, text in enumerate([*AWKWARD_TEXTS, "nul,\0", None])]
     report.save(table(spark, SCHEMA, awkward), monday)
     report.save(table(spark, SCHEMA, [("draft", 1)]), tuesday)
     report.save(table(spark, SCHEMA, [("final", None)]), tuesday)

@@ -63,8 +63,7 @@ def test_a_replica_does_not_depend_on_the_order_of_arrival(spark, store, deliver
 
 
 def test_later_documents_correct_the_stored_feed(spark, store, deliver):
-    fixed = stock_tables(spark)
-    job = MovementStream(spark, store, fixed.pack_lines, fixed.work_orders, LIVE_SCOPE, CURSORS)
+    job = MovementStream(spark, store, vars(stock_tables(spark)).get, LIVE_SCOPE, CURSORS)
     untouched = ("O4", "B5", at(34), "IN")
 
     first = [receipt("R2", "O2", 32), receipt("R5", "O4", 34), return_line("T2", "O2", 44), return_line("T3", "O1", 41)]
@@ -78,11 +77,13 @@ def test_later_documents_correct_the_stored_feed(spark, store, deliver):
 
 
 def test_the_continuous_sync_sends_late_documents_and_nothing_twice(spark, store, deliver):
-    fixed, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=2)
-    job = StockSyncStream(sync, fixed.pack_lines, fixed.work_orders, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
+    tables, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=2)
+    lookups = {"work_orders": tables.work_orders, "pack_lines": tables.pack_lines.where("batch_id <> 'R1'")}
+    job = StockSyncStream(sync, lookups.get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
     first = [receipt("R2", "O2", 32), return_header("R2"), receipt("R5", "O4", 34)]
     later = [receipt("R5", "O4", 34), receipt("R1", "O1", 31), return_line("R2", "O2", 40), return_line("T3", "O1", 41)]
     deliver(job, stock_docs=documents(spark, first))
+    lookups["pack_lines"] = tables.pack_lines
     deliver(job, crashing=True, stock_docs=documents(spark, later))
 
     calls = sync.outbox.answers.read()
@@ -117,7 +118,7 @@ def test_a_bad_line_rejects_for_good(spark, store, deliver):
 
 def test_a_late_lot_moves_the_time_at_which_an_order_was_filled(spark, store, deliver):
     orders = table(spark, "work_orders", [{"mo_no": "MO-000000001", "order_qty": Decimal(10)}])
-    job = CompletionStream(spark, store, orders)
+    job = CompletionStream(spark, store, {"work_orders": orders}.get)
     steps = [([(20, 6), (30, 4)], 10, at(30)), ([(10, 5)], 15, at(20)), ([(20, -9)], 6, None)]
     for receipts, received_qty, filled_ts in steps:
         rows = [{"received_ts": at(minute), "qty": Decimal(qty)} for minute, qty in receipts]
