@@ -55,10 +55,14 @@ _OPTIONS = {
     "--outbox": {"required": True, "help": "folder of the files for the customer"},
     "--to": {"required": True, "help": "folder to deliver to"},
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'; else stop when caught up"},
+    "--files-per-batch": {"type": int, "help": "the most files to take at once; by default all that are waiting"},
+    "--net-across-runs": {"action": "store_true", "help": "let earlier runs' take-backs cancel later returns"},
+    "--skip-closed": {"action": "store_true", "help": "leave out the orders that an earlier run has closed"},
     "--out": {"help": "new folder to write the rows to as Parquet; else print the first of them"},
     "replica": {"choices": list(_LAYOUTS)},
     "query": {"help": "a query under lotloom.plans, such as stock.queries.missed_receipts"},
 }
+_STREAM = "--tables --store --every --files-per-batch"
 _SCOPE = "--client --parameters --plant --planner"
 
 
@@ -71,7 +75,7 @@ class _Run:
         return read_table(self.spark, self.options.tables, name)
 
     def stream(self, name: str) -> DataFrame:
-        return read_stream(self.spark, table_path(self.options.tables, name), name)
+        return read_stream(self.spark, table_path(self.options.tables, name), name, self.options.files_per_batch)
 
     def scope(self) -> Scope:
         client = self.options.client
@@ -94,7 +98,7 @@ class _Run:
 
     def closing(self) -> ClosingJob:
         wip_lots, work_orders = self.table("wip_lots"), self.table("work_orders")
-        return ClosingJob(self.spark, self.options.store, wip_lots, work_orders, self.scope())
+        return ClosingJob(self.spark, self.options.store, wip_lots, work_orders, self.scope(), self.options.skip_closed)
 
     def archive(self) -> SensorArchive:
         return SensorArchive(self.spark, f"{self.options.store}/sensor_archive")
@@ -112,10 +116,11 @@ def _job(name: str, options: str) -> Callable[[_Job], _Job]:
     return register
 
 
-@_job("stock-sync", f"--tables --store --at --url --sender --since {_SCOPE}")
+@_job("stock-sync", f"--tables --store --at --url --sender --since --net-across-runs {_SCOPE}")
 def _stock_sync(run: _Run, options: Namespace):
     """Send new stock movements to the MES."""
-    run.stock_sync().run(StockTables.read(run.spark, options.tables), run.scope(), options.at, run.cursors())
+    tables = StockTables.read(run.spark, options.tables)
+    run.stock_sync().run(tables, run.scope(), options.at, run.cursors(), options.net_across_runs)
 
 
 @_job("stock-replay", f"--tables --store --at --url --sender --orders {_SCOPE}")
@@ -138,25 +143,25 @@ def _repost(run: _Run, options: Namespace):
     run.confirmations().repost(run.table("production_ops"), run.scope().client, run.orders(), options.at)
 
 
-@_job("close-day", f"--tables --store --at {_SCOPE}")
+@_job("close-day", f"--tables --store --at --skip-closed {_SCOPE}")
 def _close_day(run: _Run, options: Namespace):
     """Close the completed orders with stock received yesterday."""
     run.closing().close_daily(options.at.date())
 
 
-@_job("close-month", f"--tables --store --at {_SCOPE}")
+@_job("close-month", f"--tables --store --at --skip-closed {_SCOPE}")
 def _close_month(run: _Run, options: Namespace):
     """Close the completed orders with stock received this month."""
     run.closing().close_month_to_date(options.at.date())
 
 
-@_job("close-catch-up", f"--tables --store --at {_SCOPE}")
+@_job("close-catch-up", f"--tables --store --at --skip-closed {_SCOPE}")
 def _close_catch_up(run: _Run, options: Namespace):
     """Close the orders of all days since the last closing."""
     run.closing().catch_up(options.at.date())
 
 
-@_job("close-listed", f"--tables --store --at --orders {_SCOPE}")
+@_job("close-listed", f"--tables --store --at --skip-closed --orders {_SCOPE}")
 def _close_listed(run: _Run, options: Namespace):
     """Close the listed orders."""
     run.closing().close_listed(run.orders(), options.at)
@@ -197,7 +202,7 @@ def _deliver_yield(run: _Run, options: Namespace):
     deliver_files(run.spark, options.outbox, options.to, options.store)
 
 
-@_job("archive-sensors", "--tables --store --every")
+@_job("archive-sensors", f"{_STREAM}")
 def _archive_sensors(run: _Run, options: Namespace):
     """Drain the sensor buffers into the CSV archive."""
     return run.archive().drain(run.stream("sensor_readings"), options.every)
@@ -215,54 +220,54 @@ def _load_sensors(run: _Run, options: Namespace):
     return SensorLoader(run.spark, options.store).load(run.archive().drained_folder, options.every)
 
 
-@_job("stream-replica", "replica --tables --store --every")
+@_job("stream-replica", f"replica {_STREAM}")
 def _stream_replica(run: _Run, options: Namespace):
     """Keep a replica current in log order."""
     layout = _LAYOUTS[options.replica]
     return ReplicaStream(run.spark, options.store, layout).start(run.stream(layout.log_table), options.every)
 
 
-@_job("stream-stock-feed", f"--tables --store --every --since {_SCOPE}")
+@_job("stream-stock-feed", f"{_STREAM} --since {_SCOPE}")
 def _stream_stock_feed(run: _Run, options: Namespace):
     """Keep the netted stock feed current."""
     job = MovementStream(run.spark, options.store, run.table, run.scope(), run.cursors())
     return job.start(run.stream("stock_docs"), options.every)
 
 
-@_job("stream-stock-sync", f"--tables --store --every --url --sender --since {_SCOPE}")
+@_job("stream-stock-sync", f"{_STREAM} --url --sender --since {_SCOPE}")
 def _stream_stock_sync(run: _Run, options: Namespace):
     """Send stock movements to the MES as their documents arrive."""
     job = StockSyncStream(run.stock_sync(), run.table, run.scope(), run.cursors())
     return job.start(run.stream("stock_docs"), options.every)
 
 
-@_job("stream-boxes", f"--tables --store --every {_SCOPE}")
+@_job("stream-boxes", f"{_STREAM} {_SCOPE}")
 def _stream_boxes(run: _Run, options: Namespace):
     """Match receipts with pack lines as both arrive."""
     job = ReceiptBoxStream(run.spark, options.store, run.scope())
     return job.start(run.stream("stock_docs"), run.stream("pack_lines"), options.every)
 
 
-@_job("stream-settlement", f"--tables --store --every {_SCOPE}")
+@_job("stream-settlement", f"{_STREAM} {_SCOPE}")
 def _stream_settlement(run: _Run, options: Namespace):
     """Settle pending postings as result lines arrive."""
     job = SettlementStream(run.spark, options.store, run.table("posting_ledger"), run.scope())
     return job.start(run.stream("erp_results"), options.every)
 
 
-@_job("stream-completion", "--tables --store --every")
+@_job("stream-completion", f"{_STREAM}")
 def _stream_completion(run: _Run, options: Namespace):
     """Track how far each work order is filled."""
     return CompletionStream(run.spark, options.store, run.table).start(run.stream("wip_lots"), options.every)
 
 
-@_job("stream-call-health", "--tables --store --every")
+@_job("stream-call-health", f"{_STREAM}")
 def _stream_call_health(run: _Run, options: Namespace):
     """Watch the MES interface for outages."""
     return CallHealthMonitor(run.spark, options.store).start(run.stream("mes_calls"), options.every)
 
 
-@_job("stream-sensor-hours", "--tables --store --every")
+@_job("stream-sensor-hours", f"{_STREAM}")
 def _stream_sensor_hours(run: _Run, options: Namespace):
     """Keep hourly sensor statistics current."""
     return SensorHourMonitor(run.spark, options.store).start(run.stream("sensor_readings"), options.every)

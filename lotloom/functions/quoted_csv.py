@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _EMPTY = '""'
 
+RECORD_END = f",{_EMPTY}\n"
+
 
 def header_record(names: Sequence[str]) -> str:
     return ",".join([*('"' + name.replace('"', '""') + '"' for name in names), _EMPTY])

@@ -63,7 +63,7 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
         reached = links.sparkSession.read.schema(arrivals.schema).parquet(folder)
         if reached.where(F.col("hops") == depth).isEmpty():
             return reached
-        if passes % _PASSES_PER_STRIDE == 0 and _can_double(leaps, links):
+        if passes % _PASSES_PER_STRIDE == 0 and _is_affordable(leaps, leaps, links):
             leaps, stride = materialize(_chained(leaps, leaps).select("source", "target").distinct()), 2 * stride
         frontier = reached.where(F.col("hops") > depth - stride).withColumnRenamed("node", "source")
         onward = leaps.join(frontier, "source").select(
@@ -77,16 +77,19 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """Every ``source`` and other ``target`` that a chain of links joins, with the shortest chain's ``hops``.
 
     ``links`` has no repeats and no self-links. A shortest chain of up to twice the known reach is one of exactly
-    that reach followed by a known one, so the reach doubles with each pass.
+    that reach followed by a known one, so a pass can double the reach. In a dense graph that would find the same
+    pairs over and over, and the pass adds a single link instead.
     """
-    found = [links.withColumn("hops", F.lit(1))]
-    for reach in (2**power for power in count()):
+    found, reach = [links.withColumn("hops", F.lit(1))], 1
+    while True:
         known = union_all(*found)
         longest = found[-1].where(F.col("hops") == reach).drop("hops")
         if longest.isEmpty():
             return known
-        extended = _chained(longest, known).groupBy("source", "target").agg((F.min("hops") + reach).alias("hops"))
+        onward, stride = (known, reach) if reach > 1 and _is_affordable(longest, known, known) else (found[0], 1)
+        extended = _chained(longest, onward).groupBy("source", "target").agg((F.min("hops") + reach).alias("hops"))
         found.append(materialize(extended.join(known, ["source", "target"], "left_anti")))
+        reach += stride
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -95,11 +98,11 @@ def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     return chains.where(F.col("source") != F.col("target"))
 
 
-def _can_double(leaps: DataFrame, links: DataFrame) -> bool:
-    """Whether chaining ``leaps`` stays within twice the size of the graph. Around a hub it would not."""
-    ends = count_occurrences(leaving=leaps.select("source"), entering=leaps.select(F.col("target").alias("source")))
-    chains = ends.agg(F.sum(F.col("leaving").cast("double") * F.col("entering"))).first()[0]
-    return (chains or 0) <= 2 * links.count()
+def _is_affordable(first: DataFrame, second: DataFrame, yardstick: DataFrame) -> bool:
+    """Whether ``_chained`` would give at most twice the rows of ``yardstick``. Around a hub it gives far more."""
+    ends = count_occurrences(entering=first.select("target").toDF("via"), leaving=second.select("source").toDF("via"))
+    chains = ends.agg(F.sum(F.col("entering").cast("double") * F.col("leaving"))).first()[0]
+    return (chains or 0) <= 2 * yardstick.count()
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def feeding_links(ops: DataFrame, work_orders: DataFrame) -> DataFrame:
 def trace_lots(lots: DataFrame, ops: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Every order that material of ``lots`` reached: ``order_no``, ``hops`` and the nearest, least ``lot_no``."""
     uses = component_uses(ops).select(F.col("order_no").alias("node"), F.col("material_lot").alias("seed"))
-    first_users = keep_keys(uses, lots.select(F.col("lot_no").alias("seed")), ["seed"])
+    first_users = keep_keys(uses.distinct(), lots.select(F.col("lot_no").alias("seed")), ["seed"])
     return nearest_seeds(feeding_links(ops, work_orders), first_users).select(
         F.col("node").alias("order_no"), (F.col("hops") + 1).alias("hops"), F.col("seed").alias("lot_no")
     )

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotloom import storage
 from lotloom.functions import quoted_csv
@@ -15,7 +14,7 @@ from lotloom.functions.times import parse_day, reporting_window, time_digits
 from lotloom.sinks.files import assemble_files, write_text_files
 from lotloom.sinks.reports import alert_table
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.files import CSV_OPTIONS, list_files
+from lotloom.sources.files import list_files, read_quoted_csv
 
 FILE_PREFIX = "Yield"
 
@@ -69,10 +68,8 @@ def write_files(records: DataFrame, outbox: str, always: Sequence[str] = ()) ->
 
 def read_files(spark: SparkSession, outbox: str) -> DataFrame:
     """The typed records of all files in ``outbox`` with their ``run_date``. A wrong header or field stops the read."""
-    schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FIELDS.items())).add("", "string")
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST")
-    records = reader.csv([outbox] if storage.exists(spark, outbox) else [])
-    return records.select(parse_day(F.regexp_extract("_metadata.file_name", r"\d{8}", 0)).alias("run_date"), *FIELDS)
+    records = read_quoted_csv(spark, outbox, ", ".join(f"{name} {kind}" for name, kind in FIELDS.items()))
+    return records.select(parse_day(F.substring("file_name", len(FILE_PREFIX) + 1, 8)).alias("run_date"), *FIELDS)
 
 
 def export_and_validate(wip_lots: DataFrame, outbox: str) -> DataFrame:

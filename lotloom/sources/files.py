@@ -1,13 +1,17 @@
 """CSV files and folder listings."""
 
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotloom import storage
+from lotloom.functions import quoted_csv
+from lotloom.operators.bags import union_all
 from lotloom.session import preferring
-from lotloom.sources.tables import empty_table
+from lotloom.sources.tables import column_names, empty_table
 
 # Standard CSV with a header: quotes are doubled, and every other character in a field is data.
 CSV_OPTIONS = {
@@ -44,3 +48,47 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         "length",
     )
+
+
+def read_quoted_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The typed records, with their ``file_name``, of a folder of files in the dialect of ``functions.quoted_csv``.
+
+    A wrong header or field stops the read. Spark's CSV reader gives a whole file to one task if fields may hold
+    line breaks. So files are instead split at the dialect's record ending, once a first pass has shown that it
+    occurs inside no field. Only the other files go to the CSV reader.
+    """
+    names = column_names(schema)
+    header = quoted_csv.header_record(names).removesuffix(quoted_csv.RECORD_END.rstrip())
+    options = {**CSV_OPTIONS, "mode": "FAILFAST"}
+
+    def pieces(files: Iterable[str]) -> DataFrame:
+        texts = spark.read.text([f"{folder}/{file}" for file in files], lineSep=quoted_csv.RECORD_END)
+        return texts.select("value", "_metadata.file_name", "_metadata.file_block_start")
+
+    files = set(storage.child_names(spark, folder))
+    splittable = _cleanly_split(pieces(files), header) if files else set()
+    parts = [empty_table(spark, f"file_name string, {schema}")]
+    if splittable:
+        records = pieces(splittable).where(F.col("value") != header)
+        parts.append(records.select("file_name", F.inline(F.array(F.from_csv("value", schema, options)))))
+    if others := files - splittable:
+        reader = spark.read.schema(StructType.fromDDL(schema).add("", "string"))
+        records = reader.options(**options, enforceSchema="false").csv([f"{folder}/{file}" for file in others])
+        parts.append(records.select("_metadata.file_name", *names))
+    return union_all(*parts)
+
+
+def _cleanly_split(pieces: DataFrame, header: str) -> set[str]:
+    """The files that start with ``header`` and of whose pieces none ends inside quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    per_block = (
+        pieces.withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_name", "file_block_start")
+        .agg(
+            F.bool_and(quotes % 2 == 0).alias("is_whole"),
+            F.min_by(F.col("value") == header, "position").alias("starts_with_header"),
+        )
+    )
+    has_header = F.bool_or(F.col("starts_with_header") & (F.col("file_block_start") == 0))
+    per_file = per_block.groupBy("file_name").agg((has_header & F.bool_and("is_whole")).alias("is_clean"))
+    return {row.file_name for row in per_file.where("is_clean").collect()}

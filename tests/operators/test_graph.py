@@ -45,8 +45,8 @@ def test_components_are_whole_when_no_task_sees_more_than_a_few_links(spark):
     assert all(nodes == set(distances(both_ways, component)) for component, nodes in members.items())
 
 
-def test_shortest_paths_cover_every_reachable_pair_once(spark):
-    links = sample_links(chain_length=33)
+def test_shortest_paths_cover_every_reachable_pair_once_in_sparse_and_dense_parts(spark):
+    links = sample_links(chain_length=33) + [(f"spoke{n}", "hub") for n in range(30)]
     expected = {(start, node, hops) for start, _ in links for node, hops in distances(links, start).items() if hops}
     assert bag(graph.shortest_paths(table(spark, SCHEMA, links))) == Counter(expected)
 

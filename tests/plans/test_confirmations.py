@@ -2,15 +2,19 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import reduce
 
 import pytest
 
 from lotloom.plans.confirmations import queries
 from lotloom.plans.confirmations.job import ConfirmationJob
 from lotloom.plans.confirmations.ledger import ORDER_DAY, gate
+from lotloom.plans.confirmations.postings import new_ledger_rows, number_postings
 from lotloom.plans.confirmations.risk import score_rejection_risk
 from lotloom.plans.extracts.postings import order_day_batch_ids
 from lotloom.sources.parameters import CLIENT_PARAMETER, MissingParameterError
+from lotloom.sources.tables import read_tables
+from lotloom.storage import materialize
 from tests.building import Crash, bag, crashing_after, run_with_crashes, table
 from tests.comparing import connect
 from tests.plans.samples import ledger, results
@@ -92,6 +96,19 @@ def test_a_nightly_run_that_crashes_after_every_write_ends_in_the_right_tables(s
     assert bag(outputs.dead_letters.read()) == {("A", "20240202", 2, 1, 0, False, 1): 1}
 
 
+def test_one_run_over_several_days_numbers_them_as_daily_runs_would(spark, rough_dir):
+    days = ["20240201", "20240202", "20240203"]
+    ops, history = read_tables(spark, rough_dir, "production_ops", "posting_ledger")
+
+    def after_posting(ledger_rows, posting_dates):
+        postings = number_postings(ops.where(ops.posting_date.isin(posting_dates)), ledger_rows, "500", RUN_TS)
+        return materialize(ledger_rows.unionByName(new_ledger_rows(postings)))
+
+    at_once, day_by_day = after_posting(history, days), reduce(after_posting, days, history)
+    assert at_once.count() > history.count()
+    assert bag(at_once.drop("batch_id")) == bag(day_by_day.drop("batch_id"))
+
+
 def test_a_repost_is_finished_by_the_next_one_and_not_repeated(spark, store):
     history = [{"order_no": order, "status": status} for order, status in [("A", "002"), ("B", "003"), ("C", "002")]]
     ops = operations(spark, [(order, "20240131", "1", None) for order in "ABC"] + [("A", "20240201", "1", None)])
