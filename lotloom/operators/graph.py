@@ -21,6 +21,9 @@ _BATCHES_PER_CHUNK = 50
 
 _PASSES_PER_STRIDE = 4
 
+# A stride is doubled only if the join for it yields at most this many times the rows that it starts from.
+_MAX_GROWTH = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, ignoring direction. One of its nodes names a component.
@@ -63,7 +66,7 @@ def nearest_seeds(links: DataFrame, seeds: DataFrame) -> DataFrame:
         reached = links.sparkSession.read.schema(arrivals.schema).parquet(folder)
         if reached.where(F.col("hops") == depth).isEmpty():
             return reached
-        if passes % _PASSES_PER_STRIDE == 0 and _is_affordable(leaps, leaps, links):
+        if passes % _PASSES_PER_STRIDE == 0 and _growth(leaps, leaps) <= _MAX_GROWTH:
             leaps, stride = materialize(_chained(leaps, leaps).select("source", "target").distinct()), 2 * stride
         frontier = reached.where(F.col("hops") > depth - stride).withColumnRenamed("node", "source")
         onward = leaps.join(frontier, "source").select(
@@ -84,9 +87,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     while True:
         known = union_all(*found)
         longest = found[-1].where(F.col("hops") == reach).drop("hops")
-        if longest.isEmpty():
+        growth = _growth(longest, known)
+        if not growth:
             return known
-        onward, stride = (known, reach) if reach > 1 and _is_affordable(longest, known, known) else (found[0], 1)
+        onward, stride = (known, reach) if growth <= _MAX_GROWTH else (found[0], 1)
         extended = _chained(longest, onward).groupBy("source", "target").agg((F.min("hops") + reach).alias("hops"))
         found.append(materialize(extended.join(known, ["source", "target"], "left_anti")))
         reach += stride
@@ -98,11 +102,11 @@ def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     return chains.where(F.col("source") != F.col("target"))
 
 
-def _is_affordable(first: DataFrame, second: DataFrame, yardstick: DataFrame) -> bool:
-    """Whether ``_chained`` would give at most twice the rows of ``yardstick``. Around a hub it gives far more."""
+def _growth(first: DataFrame, second: DataFrame) -> float:
+    """How many rows ``_chained`` would form for each row of ``second``. Around a hub this is very large."""
     ends = count_occurrences(entering=first.select("target").toDF("via"), leaving=second.select("source").toDF("via"))
-    chains = ends.agg(F.sum(F.col("entering").cast("double") * F.col("leaving"))).first()[0]
-    return (chains or 0) <= 2 * yardstick.count()
+    chains = F.sum(F.col("entering").cast("double") * F.col("leaving"))
+    return ends.agg(F.try_divide(chains, F.sum("leaving"))).first()[0] or 0.0
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
