@@ -26,7 +26,24 @@ class Database:
     def read(self, source: str, schema: str, slices: Sequence[str] | None = None) -> DataFrame:
         """Read a table, or a subquery with an alias, as ``schema``. Each of ``slices`` is one task's condition."""
         options = {**self.options, "customSchema": schema}
-        return self.spark.read.jdbc(self.url, source, predicates=slices and list(slices), properties=options)
+        rows = self.spark.read.jdbc(self.url, source, predicates=slices and list(slices), properties=options)
+        return _move_times(rows, "UTC", self._machine_zone())
+
+    def for_writing(self, rows: DataFrame) -> DataFrame:
+        """``rows`` prepared so that the database stores their wall-clock times as they are."""
+        return _move_times(rows, self._machine_zone(), "UTC")
+
+    def _machine_zone(self) -> str:
+        return self.spark._jvm.java.util.TimeZone.getDefault().getID()
+
+
+def _move_times(rows: DataFrame, from_zone: str, to_zone: str) -> DataFrame:
+    """Spark hands a wall-clock time to JDBC as UTC, and JDBC spells it in the machine's zone. This undoes the shift.
+
+    Only machines that run on UTC can also carry the times of an hour that daylight saving skips.
+    """
+    times = (name for name, kind in rows.dtypes if kind == "timestamp_ntz")
+    return rows.withColumns({name: F.convert_timezone(F.lit(from_zone), F.lit(to_zone), name) for name in times})
 
 
 def quoted(name: str) -> str:
