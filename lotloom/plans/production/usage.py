@@ -99,4 +99,5 @@ def frequent_components(ops: DataFrame, least_share: float) -> DataFrame:
     )
     two_totals = counts.groupBy("kind").agg(F.sum("use_estimate").alias("total_uses"))
     is_frequent = F.col("use_estimate") / F.col("total_uses") >= least_share
+    # The broadcast holds one row for each of the two kinds.
     return counts.join(F.broadcast(two_totals), "kind").where(is_frequent)

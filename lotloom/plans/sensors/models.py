@@ -79,6 +79,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)))
     one_per_cluster = grouped.groupBy("cluster_id").agg(centre.alias("centre"))
     squares = F.aggregate(F.zip_with("profile", "centre", lambda a, b: (a - b) ** 2), F.lit(0.0), lambda a, b: a + b)
+    # The broadcast holds at most ``clusters`` rows.
     return grouped.join(F.broadcast(one_per_cluster), "cluster_id").select(
         *SERIES, "reading_count", "cluster_id", F.sqrt(squares).alias("centre_distance")
     )
