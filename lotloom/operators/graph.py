@@ -96,6 +96,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         reach += stride
 
 
+def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each node number, the lowest that the links from ``left`` to ``right`` connect it to."""
+    leader = np.arange(n_nodes)
+    while (left != right).any():
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        left, right = leader[left], leader[right]
+    return leader
+
+
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each link of ``first`` followed by each link of ``second`` that starts where it ends, unless that leads back."""
     chains = first.withColumnRenamed("target", "via").join(second.withColumnRenamed("source", "via"), "via")
@@ -124,10 +135,5 @@ def _merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks[ends] = np.concatenate([batch["source_rank"], batch["target_rank"]])
         by_rank = np.argsort(ranks)
         left, right = np.split(np.argsort(by_rank)[ends], 2)
-        leader = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-            left, right = leader[left], leader[right]
+        leader = lowest_connected(len(nodes), left, right)
         yield pd.DataFrame({"node": nodes[by_rank], "leader": nodes[by_rank[leader]], "rank": ranks[by_rank[leader]]})
