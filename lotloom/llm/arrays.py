@@ -28,8 +28,8 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, data])
 
 
-def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def list_column(values: np.ndarray, offsets: np.ndarray, is_null: pa.Array | None = None) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=is_null)
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -84,3 +84,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     values *= 0x94D049BB133111EB
     values ^= values >> 31
     return values
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

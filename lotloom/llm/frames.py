@@ -16,6 +16,9 @@ _BATCH_BYTES = 4 << 20
 # A step that has stored its result no longer needs its shuffle files, which are about as large as the corpus.
 _EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Runs once per task, and returns the function that the task applies to each batch.
+Starter = Callable[[], Callable[[pa.Array], pa.Array]]
+
 
 def limit_batch_bytes(spark: SparkSession) -> None:
     """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself."""
@@ -23,26 +26,27 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
-def map_texts(
-    spark: SparkSession,
-    text: Column | str,
-    result_type: str,
-    start: Callable[[], Callable[[pa.Array], pa.Array]],
-    chunk_bytes: int = 1 << 20,
-) -> Column:
-    """A column computed from chunks of whole texts. ``start`` runs once per task and returns the function to apply.
-
-    Only the text travels to Python; the row's other columns stay in the JVM.
-    """
+def map_batches(spark: SparkSession, column: Column | str, result_type: str, start: Starter) -> Column:
+    """A column computed from Arrow batches of another. The row's other columns stay in the JVM."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = start()
-        for texts in batches:
-            yield from map(compute, text_chunks(texts, chunk_bytes))
+        return map(start(), batches)
 
     limit_batch_bytes(spark)
     # The mark keeps the optimizer from copying the call into each filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(column)
+
+
+def map_texts(
+    spark: SparkSession, text: Column | str, result_type: str, start: Starter, chunk_bytes: int = 1 << 20
+) -> Column:
+    """``map_batches`` over chunks of whole texts that hold about ``chunk_bytes`` together."""
+
+    def start_chunked() -> Callable[[pa.Array], pa.Array]:
+        compute = start()
+        return lambda texts: pa.concat_arrays([compute(chunk) for chunk in text_chunks(texts, chunk_bytes)])
+
+    return map_batches(spark, text, result_type, start_chunked)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

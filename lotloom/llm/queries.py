@@ -1,18 +1,28 @@
 """The corpus operators with their production settings, each over a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.llm.jaccard_join import jaccard_components
+from lotloom.llm.language import fit_languages, identify_languages
+from lotloom.llm.multi_index import nearest_neighbours
 from lotloom.llm.packing import cut_into_pieces, pack_pieces
+from lotloom.llm.pii import fit_span_model, redact_personal_data
+from lotloom.llm.pii_examples import planted_examples
+from lotloom.llm.pii_spans import RULE_KINDS
+from lotloom.llm.quality import fit_quality, grade_quality
+from lotloom.llm.sentence_pieces import encode_texts, load_vocabulary
 from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.llm.tokenizing import tokenizer_file
 from lotloom.sources.tables import table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 
+TOXIC, JUNK, CLEAN = range(3)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -45,3 +55,62 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``packing_plan`` of all documents."""
     return packing_plan(read_corpus_table(spark, data_dir))
+
+
+def multi_index_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each embedding whose id is a multiple of 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of each document's spans of personal data, with counts and a digest of those that the rules found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    found = redact_personal_data(read_corpus_table(spark, data_dir), fit_span_model(planted_examples(spark)))
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, RULE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def is_held_out() -> Column:
+    """True for the quarter of the documents that the classifiers never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. The held-out ones show how far to trust it."""
+    docs = read_corpus_table(spark, data_dir)
+    predicted = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def label_grade() -> Column:
+    """The grade of a row of ``labels``: toxic is worst, then junk, then clean. It is null if that is not known."""
+    is_toxic, is_good = F.col("toxic") == 1, F.col("quality") == 1
+    return F.when(is_toxic, TOXIC).when(~is_good, JUNK).when(is_good & ~is_toxic, CLEAN)
+
+
+def ordinal_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected ``label_grade`` and chance of being clean. It is kept if that is at least a half."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = fit_quality(docs, labels.where(~is_held_out()).withColumn("grade", label_grade()))
+    return grade_quality(docs.select("doc_id", "text"), model, min_grade=CLEAN).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "expected_grade",
+        "tail_probability",
+        (F.col("tail_probability") >= 0.5).alias("keep"),
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    vocabulary = load_vocabulary(tokenizer_file(PIECE_VOCABULARY))
+    encoded = encode_texts(read_corpus_table(spark, data_dir).select("doc_id", "text"), vocabulary, verify=True)
+    return encoded.select("doc_id", F.array_size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")

@@ -106,8 +106,8 @@ def remove_repeats(
         span = pa.struct({"start": pa.int32(), "end": pa.int32()})
         return pa.array(rows, pa.struct({"removed": pa.list_(span), "kept": pa.binary()}))
 
-    # Texts without repeats stay in the JVM.
-    result = with_fields(joined, cut(F.when(repeats.isNotNull(), data), repeats["spans"]))
+    # Texts without repeats stay in the JVM, and a later filter on the result does not repeat the call.
+    result = with_fields(joined, cut.asNondeterministic()(F.when(repeats.isNotNull(), data), repeats["spans"]))
     return result.withColumn("kept", F.coalesce("kept", data)).drop(name)
 
 

@@ -1,7 +1,6 @@
 """The Jaccard join against comparing every pair."""
 
 import random
-import re
 from collections import Counter
 from itertools import combinations
 
@@ -12,12 +11,7 @@ from lotloom.llm import signature_tree
 from lotloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from tests.building import bag
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
-
-
-def shingle_set(text, width=5):
-    words = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set, with_clashes
 
 
 def by_comparing_all_pairs(rows, percent=80, width=5):
