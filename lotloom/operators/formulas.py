@@ -1,62 +1,61 @@
 """Arithmetic that is stored as text in a column, computed for each row over that row's own numbers.
 
 A formula is a Python expression of decimal numbers, declared variables, parentheses, signs, ``+ - * / // % **``,
-``abs`` and ``round`` with one argument, and ``min`` and ``max`` with several. The standard ``ast`` module reads
-it, and only these operations are taken from the tree. The text itself is never run.
+``abs`` and ``round`` with one argument, and ``min`` and ``max`` with several. The text itself is never run.
+
+Tasks put each distinct formula into postfix order. That table is joined back, and one Spark SQL expression folds each
+row's steps over its numbers. It is the same expression whatever the number and the length of the formulas.
 """
 
-import ast
 import re
-import warnings
-from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from collections.abc import Collection, Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Within these limits the formulas become one native expression. Beyond them, tasks compute the same values with NumPy.
-MAX_NATIVE_FORMULAS = 128
-MAX_NATIVE_SQL_LENGTH = 2_000
+from lotloom.storage import materialize
 
 
 class _Operation(NamedTuple):
+    """``sql`` names the last operand ``{b}`` and the one before it ``{a}``."""
+
     arity: int
+    binding: int
     sql: str
-    compute: Callable[..., np.ndarray]
-    hides_overflow: bool = False
-    """Whether an operand that is not finite can give a finite result."""
 
 
 # Python's remainder takes the divisor's sign and Spark's the dividend's. This is 1 where the two differ.
-_SIGNS_DIFFER = "int(signum(try_mod({0}, {1})) * signum({1}) < 0)"
+_SIGNS_DIFFER = "int(signum(try_mod({a}, {b})) * signum({b}) < 0)"
 
 _OPERATIONS = {
-    ast.UAdd: _Operation(1, "{0}", np.positive),
-    ast.USub: _Operation(1, "negative({0})", np.negative),
-    ast.Add: _Operation(2, "({0} + {1})", np.add),
-    ast.Sub: _Operation(2, "({0} - {1})", np.subtract),
-    ast.Mult: _Operation(2, "({0} * {1})", np.multiply),
-    ast.Div: _Operation(2, "try_divide({0}, {1})", np.divide, True),
-    ast.FloorDiv: _Operation(
-        2, "(rint(try_divide({0} - try_mod({0}, {1}), {1})) - " + _SIGNS_DIFFER + ")", np.floor_divide, True
-    ),
-    ast.Mod: _Operation(2, "(try_mod({0}, {1}) + {1} * " + _SIGNS_DIFFER + ")", np.mod, True),
-    ast.Pow: _Operation(2, "power({0}, {1})", np.power, True),
-    "abs": _Operation(1, "abs({0})", np.abs),
-    "round": _Operation(1, "rint({0})", np.rint),
-    "min": _Operation(2, "least({0}, {1})", np.minimum, True),
-    "max": _Operation(2, "greatest({0}, {1})", np.maximum, True),
+    "+": _Operation(2, 1, "{a} + {b}"),
+    "-": _Operation(2, 1, "{a} - {b}"),
+    "*": _Operation(2, 2, "{a} * {b}"),
+    "/": _Operation(2, 2, "try_divide({a}, {b})"),
+    "//": _Operation(2, 2, "rint(try_divide({a} - try_mod({a}, {b}), {b})) - " + _SIGNS_DIFFER),
+    "%": _Operation(2, 2, "try_mod({a}, {b}) + {b} * " + _SIGNS_DIFFER),
+    "sign +": _Operation(1, 3, "{b}"),
+    "sign -": _Operation(1, 3, "-{b}"),
+    "**": _Operation(2, 4, "power({a}, {b})"),
+    "abs()": _Operation(1, 0, "abs({b})"),
+    "round()": _Operation(1, 0, "rint({b})"),
+    "min()": _Operation(2, 0, "CASE WHEN {b} < {a} THEN {b} WHEN {b} >= {a} THEN {a} END"),
+    "max()": _Operation(2, 0, "CASE WHEN {b} > {a} THEN {b} WHEN {b} <= {a} THEN {a} END"),
 }
 
-# The tree no longer shows comments, look-alike letters or the base of a number, so these are checked on the text.
-_PLAIN_TEXT = re.compile(r"[\w\s+\-*/%().,]+", re.ASCII)
-_OTHER_BASE = re.compile(r"\b0[box]", re.IGNORECASE)
+_DIGITS = "[0-9](?:_?[0-9])*+"
+_EXPONENT = f"(?:[eE][-+]?{_DIGITS})"
+_NUMBER = re.compile(
+    rf"(?:{_DIGITS}\.(?:{_DIGITS})?|\.{_DIGITS}){_EXPONENT}?|{_DIGITS}{_EXPONENT}|0(?:_?0)*|{_DIGITS}"
+)
+_TOKEN = re.compile(rf"(?:abs|round|min|max)[ \t\f]*\(|,[ \t\f\r\n]*\)|\*\*|//|{_NUMBER.pattern}|\w+|[^ \t\f]")
 
-_Step = float | str | _Operation
-"""One step of a formula in postfix order: a number, a variable's name or an operation."""
+# Python's own syntax allows no deeper parentheses.
+_MAX_NESTING = 200
+
+_STEPS = "array<struct<symbol: string, arity: int, number: double>>"
 
 
 def evaluate_formulas(rows: DataFrame, formula: str, variables: Mapping[str, str], into: str) -> DataFrame:
@@ -65,92 +64,69 @@ def evaluate_formulas(rows: DataFrame, formula: str, variables: Mapping[str, str
     The value is null if the text is no acceptable formula. It is 0 if a variable that the formula uses, or any
     result along the way, is null, undefined or infinite.
     """
-    texts = [text for (text,) in rows.select(formula).dropna().distinct().take(MAX_NATIVE_FORMULAS + 1)]
-    value = _native_value(texts, formula, variables) if len(texts) <= MAX_NATIVE_FORMULAS else None
-    return rows.withColumn(into, _batched_value(formula, variables) if value is None else value)
-
-
-def _native_value(texts: list[str], formula: str, variables: Mapping[str, str]) -> Column | None:
-    """One ``CASE`` over the given formulas; None if one of them is too long for that."""
-    cases = {text: _to_sql(steps, variables) for text in sorted(texts) if (steps := _read(text, variables))}
-    if None in cases.values():
-        return None
-    no_formula = F.when(F.col(formula).isNull(), F.lit(None).cast("double"))
-    return reduce(lambda chain, text: chain.when(F.col(formula) == text, F.expr(cases[text])), cases, no_formula)
-
-
-def _batched_value(formula: str, variables: Mapping[str, str]) -> Column:
-    @F.pandas_udf("double")
-    def value(texts: pd.Series, numbers: pd.DataFrame) -> pd.Series:
-        values = np.full(len(texts), np.nan)
-        columns = {name: numbers[name].to_numpy(dtype=float) for name in variables}
-        for text, positions in texts.groupby(texts).indices.items():
-            if steps := _read(text, variables):
-                values[positions] = _compute(steps, {name: column[positions] for name, column in columns.items()})
-        return pd.Series(values)
-
-    return value(formula, F.struct(*(F.col(column).cast("double").alias(name) for name, column in variables.items())))
-
-
-def _read(text: str, variables: Mapping[str, str]) -> list[_Step] | None:
-    """The formula's steps; None if the text is anything but an acceptable formula."""
-    if not _PLAIN_TEXT.fullmatch(text) or _OTHER_BASE.search(text):
-        return None
-    try:
-        with warnings.catch_warnings(action="ignore"):
-            tree = ast.parse(text.strip(), mode="eval")
-        return list(_steps_backwards(tree.body, variables))[::-1]
-    except (SyntaxError, ValueError, RecursionError, MemoryError):
-        return None
-
-
-def _steps_backwards(root: ast.expr, variables: Mapping[str, str]) -> Iterator[_Step]:
-    pending = [root]
-    while pending:
-        match pending.pop():
-            case ast.Constant(value) if type(value) in (int, float):
-                yield float(str(value))
-            case ast.Name(name) if name in variables:
-                yield name
-            case ast.UnaryOp(op, operand) if type(op) in _OPERATIONS:
-                yield _OPERATIONS[type(op)]
-                pending.append(operand)
-            case ast.BinOp(left, op, right) if type(op) in _OPERATIONS:
-                yield _OPERATIONS[type(op)]
-                pending += [left, right]
-            case ast.Call(ast.Name("abs" | "round" as name), [argument], []):
-                yield _OPERATIONS[name]
-                pending.append(argument)
-            case ast.Call(ast.Name("min" | "max" as name), [_, _, *_] as arguments, []):
-                yield from [_OPERATIONS[name]] * (len(arguments) - 1)
-                pending += arguments
-            case node:
-                raise ValueError(f"{type(node).__name__} is not allowed in a formula")
-
-
-def _to_sql(steps: list[_Step], variables: Mapping[str, str]) -> str | None:
-    stack, checked = [], []
-    for step in steps:
-        if isinstance(step, _Operation):
-            operands = [stack.pop() for _ in range(step.arity)][::-1]
-            checked += operands if step.hides_overflow else []
-            stack.append(step.sql.format(*operands))
-        else:
-            stack.append(f"double(`{variables[step]}`)" if isinstance(step, str) else f"double('{step}')")
-        if len(stack[-1]) > MAX_NATIVE_SQL_LENGTH:
-            return None
-    all_finite = " AND ".join(f"abs({term}) < double('inf')" for term in dict.fromkeys(checked + stack))
-    sql = f"if({all_finite}, {stack[0]}, 0D)"
-    return sql if len(sql) <= MAX_NATIVE_SQL_LENGTH else None
 
+    def to_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step_type = pa.struct({"symbol": pa.string(), "arity": pa.int32(), "number": pa.float64()})
+        for batch in batches:
+            ordered = (_postfix(text, variables) for text in batch[formula].to_pylist())
+            steps = [symbols and list(map(_step, symbols)) for symbols in ordered]
+            yield batch.append_column("_steps", pa.array(steps, pa.list_(step_type)))
+
+    texts = rows.select(formula).dropna().distinct()
+    programs = materialize(texts.mapInArrow(to_steps, f"`{formula}` string, _steps {_STEPS}"))
+    computed = rows.join(programs, formula, "left").withColumn(into, F.expr(_fold_sql(variables)))
+    return computed.select(*dict.fromkeys([*rows.columns, into]))
+
+
+def _fold_sql(variables: Mapping[str, str]) -> str:
+    """Each step replaces its operands at the head of a stack by its result, or by null if that is not finite."""
+    results = {symbol: own.sql.format(a="_stack[1]", b="_stack[0]") for symbol, own in _OPERATIONS.items()}
+    results |= {name: f"double(`{column}`)" for name, column in variables.items()}
+    cases = " ".join(f"WHEN '{symbol}' THEN {sql}" for symbol, sql in results.items())
+    result = f"coalesce(_step.number, CASE _step.symbol {cases} END)"
+    head = f"transform(array({result}), _value -> if(abs(_value) < double('inf'), _value, NULL))"
+    stack = f"concat({head}, slice(_stack, _step.arity + 1, size(_stack)))"
+    return f"aggregate(_steps, array()::array<double>, (_stack, _step) -> {stack}, _stack -> coalesce(_stack[0], 0D))"
 
-def _compute(steps: list[_Step], columns: Mapping[str, np.ndarray]) -> np.ndarray:
-    stack, all_finite = [], True
-    with np.errstate(all="ignore"):
-        for step in steps:
-            if isinstance(step, _Operation):
-                stack.append(step.compute(*[stack.pop() for _ in range(step.arity)][::-1]))
+
+def _step(symbol: str) -> tuple[str, int, float | None]:
+    arity = _OPERATIONS[symbol].arity if symbol in _OPERATIONS else 0
+    return symbol, arity, float(symbol) if _NUMBER.fullmatch(symbol) else None
+
+
+def _postfix(text: str, variables: Collection[str]) -> list[str] | None:
+    """The formula's numbers, variables and operations in postfix order; None if it is no acceptable formula.
+
+    The ``ast`` module would do this by recursion, and so fail on a long sum.
+    """
+    done, waiting, brackets, expects_value = [], [], [], True
+    for token in _TOKEN.findall(text.strip()):
+        if brackets and token in ("\r", "\n"):
+            continue
+        if expects_value and token in ("+", "-"):
+            waiting.append(f"sign {token}")
+        elif expects_value and token.endswith("(") and len(brackets) < _MAX_NESTING:
+            brackets.append((f"{token[:-1].rstrip()}()", 1, waiting))
+            waiting = []
+        elif expects_value and (token in variables or _NUMBER.fullmatch(token)):
+            done.append(token)
+            expects_value = False
+        elif not expects_value and token in _OPERATIONS:
+            while waiting and token != "**" and _OPERATIONS[waiting[-1]].binding >= _OPERATIONS[token].binding:
+                done.append(waiting.pop())
+            waiting.append(token)
+            expects_value = True
+        elif not expects_value and brackets and token[0] in ",)":
+            function, n_arguments, outer = brackets.pop()
+            arity = _OPERATIONS[function].arity if function in _OPERATIONS else 0
+            done += waiting[::-1] + [function] * (0 < arity <= n_arguments)
+            if token == "," and arity == 2:
+                brackets.append((function, n_arguments + 1, outer))
+                waiting, expects_value = [], True
+            elif token != "," and n_arguments >= arity and (arity or token == ")"):
+                waiting = outer
             else:
-                stack.append(columns[step] if isinstance(step, str) else step)
-            all_finite = all_finite & np.isfinite(stack[-1])
-    return np.where(all_finite, stack[0], 0.0)
+                return None
+        else:
+            return None
+    return None if expects_value or brackets else done + waiting[::-1]

@@ -1,7 +1,8 @@
-"""Stored formulas give Python's results, whether they run as native expressions or in batches."""
+"""Stored formulas give Python's results, whatever else stands in the table."""
 
 import math
 import random
+import re
 
 import pytest
 
@@ -20,16 +21,13 @@ UNACCEPTABLE = [
 ]
 
 
-@pytest.fixture(params=["native", "batched"])
-def evaluate(request, spark, monkeypatch, capsys):
-    if request.param == "batched":
-        monkeypatch.setattr(formulas, "MAX_NATIVE_FORMULAS", 0)
-
+@pytest.fixture
+def evaluate(spark, capsys):
     def run(cases):
         rows = table(spark, "n int, text string, a double, b double", [(n, *case) for n, case in enumerate(cases)])
         computed = formulas.evaluate_formulas(rows, "text", {"x": "a", "y": "b"}, into="value")
         computed.explain()
-        assert ("Python" in capsys.readouterr().out) == (request.param == "batched")
+        assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
         return [value for _, value in sorted(computed.select("n", "value").collect())]
 
     return run
@@ -59,7 +57,24 @@ def test_neither_the_length_nor_the_number_of_formulas_is_limited(spark):
         rows = table(spark, "text string, a double", [(text, 10.0) for text in texts])
         return dict(formulas.evaluate_formulas(rows, "text", {"x": "a"}, into="value").drop("a").collect())
 
-    long_ones = {"+".join(["x"] * 1_500): 15_000, "x" + "%7" * 40: 3}
+    long_ones = {"+".join(["x"] * 100_000): 1_000_000, "x" + "%7" * 40: 3, "-" * 20_001 + "x": -10}
     many = {f"x*{factor}": 10 * factor for factor in range(5_000)}
     assert values(long_ones) == long_ones
     assert values(many) == many
+
+
+@pytest.mark.filterwarnings("ignore::SyntaxWarning")
+def test_random_texts_are_accepted_exactly_if_python_reads_them_as_arithmetic(evaluate):
+    chance = random.Random(8)
+    parts = [*"xxyy+-*/%(()),. 02", "**", "//", "1_0", "e3", "abs(", "min(", "max (", ",y)", "\n"]
+    texts = list({"".join(chance.choices(parts, k=chance.randint(1, 7))) for _ in range(80_000)})
+    expected = [plain_value(text, {"x": 3.0, "y": -2.0}) for text in texts]
+    assert sum(value is not None for value in expected) > 500
+    assert evaluate([(text, 3.0, -2.0) for text in texts]) == [own and pytest.approx(own) for own in expected]
+
+
+def test_other_rows_do_not_change_a_value_in_any_bit(evaluate):
+    chance = random.Random(9)
+    cases = [("x**y%7", chance.uniform(1, 5_000), chance.uniform(1, 30)) for _ in range(2_000)]
+    others = [(text, 1.0, 1.0) for text in ["x//2//3//4", "+".join(["x"] * 10_000), *(f"x*{n}" for n in range(200))]]
+    assert evaluate(cases + others)[: len(cases)] == evaluate(cases)

@@ -3,6 +3,7 @@
 import ast
 import math
 import operator
+import re
 
 _BINARY = {
     ast.Add: operator.add,
@@ -20,6 +21,8 @@ _SEVERAL_ARGUMENTS = {"min": min, "max": max}
 
 def plain_value(text, variables):
     """None for an unacceptable formula, 0 where anything along the way is not finite."""
+    if re.search(r"\b0[box]", text or "", re.IGNORECASE):
+        return None
     try:
         value = _value(ast.parse((text or "").strip(), mode="eval").body, variables)
     except (SyntaxError, KeyError):
@@ -36,7 +39,7 @@ def _value(node, variables):
         function, children = _BINARY[type(node.op)], [node.left, node.right]
     elif isinstance(node, ast.UnaryOp):
         function, children = _UNARY[type(node.op)], [node.operand]
-    elif isinstance(node, ast.Call):
+    elif isinstance(node, ast.Call) and isinstance(node.func, ast.Name) and node.args and not node.keywords:
         function, children = (_ONE_ARGUMENT if len(node.args) == 1 else _SEVERAL_ARGUMENTS)[node.func.id], node.args
     else:
         raise KeyError(type(node))
