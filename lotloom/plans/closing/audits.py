@@ -32,7 +32,7 @@ def mismatch_report(spark: SparkSession, store: str) -> DatedReport:
 def check_quantities(wip_lots: DataFrame, work_orders: DataFrame, store: str, run_date: date) -> DataFrame:
     """Save the mismatches as the report of ``run_date``, raise that day's one alert, and return them.
 
-    A day without mismatches gets neither. If an earlier run that day found some, its report is emptied.
+    A day without mismatches gets neither. A rerun replaces both, and empties them if nothing differs any more.
     """
     spark = wip_lots.sparkSession
     report = mismatch_report(spark, store)
@@ -40,7 +40,7 @@ def check_quantities(wip_lots: DataFrame, work_orders: DataFrame, store: str, ru
     if report.has(run_date) or not mismatches.isEmpty():
         report.save(mismatches, run_date)
         alert = alert_if_rows(mismatches, "check_quantities", f"received and ordered quantities differ on {run_date}")
-        alert_table(spark, store).append(alert, f"check_quantities-{run_date}")
+        alert_table(spark, store).restate(alert, f"check_quantities-{run_date}")
     return mismatches
 
 

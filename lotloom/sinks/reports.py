@@ -16,7 +16,7 @@ ALERT_SCHEMA = "job string, detail string, row_count bigint"
 
 @dataclass(frozen=True)
 class DatedReport:
-    """A CSV report per run date. Saving a date again publishes a new edition that replaces only that date."""
+    """A CSV report per run date. Saving a date again sets its earlier edition aside, so any reader sees only one."""
 
     spark: SparkSession
     root: str
@@ -26,8 +26,9 @@ class DatedReport:
         return bool(self._editions(run_date))
 
     def save(self, rows: DataFrame, run_date: date) -> None:
-        edition = max(self._editions(run_date), default=0) + 1
-        with storage.publishing(self.spark, self._folder(run_date, edition)) as draft:
+        editions = self._editions(run_date)
+        earlier = [self._folder(run_date, edition) for edition in editions]
+        with storage.publishing(self.spark, self._folder(run_date, max(editions, default=0) + 1), earlier) as draft:
             rows.select(*column_names(self.schema)).write.options(**CSV_OPTIONS).csv(draft)
 
     def read(self, run_date: date) -> DataFrame:

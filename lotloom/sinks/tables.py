@@ -37,13 +37,13 @@ def run_time(run: str) -> datetime:
     return datetime.strptime(run.rpartition("-")[2], _RUN_TIME_PATTERN)
 
 
-def _checked(run: str) -> str:
+def checked_run(run: str) -> str:
     if not re.fullmatch(r"[\w.-]+", run, re.ASCII):
         raise ValueError(f"run name {run!r} cannot be part of a folder name")
     return run
 
 
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
+def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The declared columns in their declared types. A missing column is an error, not a column of nulls."""
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in column_types(schema).items()))
 
@@ -66,8 +66,11 @@ class AppendTable:
     def append(self, rows: DataFrame, run: str) -> None:
         """Store the table's columns of ``rows``, unless ``run`` has appended before."""
         if not self.has(run):
-            with storage.publishing(self.spark, self._folder(run)) as draft:
-                _conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
+            self._publish(rows, run, replaced=[])
+
+    def restate(self, rows: DataFrame, run: str) -> None:
+        """Store ``rows`` in place of whatever ``run`` has appended before."""
+        self._publish(rows, run, replaced=[self._folder(run)] if self.has(run) else [])
 
     def read(self, run: str | None = None) -> DataFrame:
         """The rows of one run, or all rows stored so far."""
@@ -78,6 +81,10 @@ class AppendTable:
     def read_runs(self, runs: Iterable[str]) -> DataFrame:
         return self._read([self._folder(run) for run in runs])
 
+    def _publish(self, rows: DataFrame, run: str, replaced: list[str]) -> None:
+        with storage.publishing(self.spark, self._folder(run), replaced) as draft:
+            conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
@@ -85,7 +92,7 @@ class AppendTable:
         return reader.parquet(*folders).drop("run")
 
     def _folder(self, run: str) -> str:
-        return f"{self.root}/run={_checked(run)}"
+        return f"{self.root}/run={checked_run(run)}"
 
 
 class _Version(NamedTuple):
@@ -128,7 +135,7 @@ class VersionedTable:
         """The current rows. The frame keeps showing them even if the table changes afterwards."""
         live = self._live_versions()
         if not live:
-            return empty_table(self.spark, self.schema) if self.initial is None else _conform(self.initial, self.schema)
+            return empty_table(self.spark, self.schema) if self.initial is None else conform(self.initial, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*(v.folder for v in live if v.kind != _AMENDMENT))
         reader = self.spark.read.schema(self._amendment_schema)
         amendments = [reader.parquet(version.folder) for version in live if version.kind == _AMENDMENT]
@@ -136,11 +143,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the whole table, unless ``run`` has written before."""
-        self._write(_conform(rows, self.schema), _FULL, run)
+        self._write(conform(rows, self.schema), _FULL, run)
 
     def extend(self, rows: DataFrame, run: str) -> None:
         """Add rows whose keys the table has never had, unless ``run`` has written before."""
-        rows = _conform(rows, self.schema)
+        rows = conform(rows, self.schema)
         if self.is_due_in_full():
             self.replace(self.read().unionByName(rows), run)
         else:
@@ -155,7 +162,7 @@ class VersionedTable:
         amendment = rows.withColumn("is_row", F.lit(True))
         if cleared is not None:
             amendment = union_aligned(amendment, cleared.select(*self.keys, F.lit(False).alias("is_row")))
-        amendment = _conform(amendment, self._amendment_schema)
+        amendment = conform(amendment, self._amendment_schema)
         if self.initial is None and not self.runs():
             self.replace(rows, run)
         elif self.is_due_in_full():
@@ -187,7 +194,7 @@ class VersionedTable:
         versions = self._versions()
         if all(version.run != run for version in versions):
             number = versions[-1].number + 1 if versions else 1
-            with storage.publishing(self.spark, f"{self.root}/{number:010d}-{kind}-{_checked(run)}") as draft:
+            with storage.publishing(self.spark, f"{self.root}/{number:010d}-{kind}-{checked_run(run)}") as draft:
                 rows.write.parquet(draft)
 
     def _versions(self) -> list[_Version]:

@@ -4,8 +4,8 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
@@ -55,17 +55,42 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, such as an index, without running a job."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Move a replaced ``folder`` into the hidden ``_earlier`` beside it. It is kept, but readers no longer see it."""
+    parent, name = posixpath.split(folder)
+    filesystem, location = _locate(spark, folder)
+    _, target = _locate(spark, f"{parent}/_earlier/{name}-{uuid.uuid4().hex[:12]}")
+    if not (filesystem.mkdirs(target.getParent()) and filesystem.rename(location, target)):
+        raise OSError(f"could not set {folder} aside")
+
+
 @contextmanager
-def publishing(spark: SparkSession, target: str) -> Iterator[str]:
+def publishing(spark: SparkSession, target: str, replaced: Sequence[str] = ()) -> Iterator[str]:
     """Yield a hidden folder to write into, and rename it to ``target`` if the block succeeds.
 
     Readers see all of ``target`` or none of it, so its existence also tells a restarted job that the write is done.
+    The folders in ``replaced`` are ``set_aside`` just before, so that no reader sees both old and new.
     """
     draft = f"{posixpath.dirname(target)}/_drafts/{uuid.uuid4().hex}"
     filesystem, draft_location = _locate(spark, draft)
     _, target_location = _locate(spark, target)
     try:
         yield draft
+        for folder in replaced:
+            set_aside(spark, folder)
         if filesystem.exists(target_location):
             raise FileExistsError(f"another writer has published {target}")
         if not filesystem.rename(draft_location, target_location):

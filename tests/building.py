@@ -1,7 +1,7 @@
 """Small hand-made tables, and a way to crash a job between its writes."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from unittest import mock
 
@@ -38,8 +38,8 @@ def crashing_after(writes: int) -> Iterator[None]:
     publishing, allowance = storage.publishing, iter(range(writes))
 
     @contextmanager
-    def fragile(spark: SparkSession, target: str) -> Iterator[str]:
-        with publishing(spark, target) as draft:
+    def fragile(spark: SparkSession, target: str, replaced: Sequence[str] = ()) -> Iterator[str]:
+        with publishing(spark, target, replaced) as draft:
             yield draft
             if "/alerts/" not in target and next(allowance, None) is None:
                 raise Crash(target)
