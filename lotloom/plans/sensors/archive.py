@@ -1,5 +1,8 @@
 """The sensor archive: CSV files with header ``no,value,time``, kept apart by month, day, feed and device."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +16,7 @@ from lotloom.functions.text import from_folder_name, is_digits, map_codes, non_e
 from lotloom.operators.bags import union_all
 from lotloom.sinks.files import assemble_files_or_fail
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.files import CSV_OPTIONS, batched_listing, list_files
+from lotloom.sources.files import CSV_OPTIONS, batched_listing, list_data_files
 from lotloom.sources.tables import SCHEMAS, empty_table
 from lotloom.streaming import runner
 
@@ -25,6 +28,7 @@ SHARE_PREFIXES = {"dscw": "DS-CLEAN/", "liq": "ADS10/"}
 
 _DRAINED = "drained"
 _COMPACTED = "compacted"
+_INDEX = "_live_folders.json"
 _FOLDER_LEVELS = ["month", "day", "feed", "device"]
 
 # On a mounted folder, Hadoop would put a checksum file beside each of the many small files.
@@ -73,6 +77,8 @@ class SensorArchive:
     A compaction bears the name of the last batch that it covers, and holds the days that it rewrote. For those
     days it replaces everything up to that batch the moment it is published. Replaced files are no longer read,
     and are left for the site's retention policy to expire.
+
+    Each published folder carries an index of its area's live days, so reading does not walk through earlier runs.
     """
 
     spark: SparkSession
@@ -99,17 +105,19 @@ class SensorArchive:
         if archived and name < archived[-1]:
             raise ValueError(f"{name} sorts before {archived[-1]}, so a compaction could hide its rows")
         self.quarantine.append(readings.where(~is_fileable()), run)
-        with storage.publishing(self.spark, f"{self.drained_folder}/{name}") as draft:
-            _write_sorted_parts(readings.where(is_fileable()).withColumn("day_key", day_key()), draft)
+        with self._publishing(_DRAINED, name) as draft:
+            # Adaptive execution gathers quiet devices into one task, and spreads a busy one over several.
+            records = _as_records(readings.where(is_fileable()).withColumn("day_key", day_key()))
+            _write_parts(records.hint("rebalance", *_FOLDER_LEVELS), draft)
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""
-        return self._read(_live(self._day_folders())).drop("file")
+        return self._read(self._live_folders()).drop("file")
 
     def files(self) -> DataFrame:
         """Each live file with its number of records and the times in its first and its last record."""
         # Fields may hold line breaks, so one task reads a file from start to end, and these ids follow its records.
-        records = self._read(_live(self._day_folders())).withColumn("position", F.monotonically_increasing_id())
+        records = self._read(self._live_folders()).withColumn("position", F.monotonically_increasing_id())
         return records.groupBy("device_no", "day_key", "feed", "file").agg(
             F.count("*").alias("row_count"),
             F.min_by("read_time", "position").alias("first_time"),
@@ -118,30 +126,49 @@ class SensorArchive:
 
     def compact(self) -> None:
         """Rewrite each day that has new drains as one file per feed and device, sorted by time."""
-        live = _live(self._day_folders())
+        live = self._live_folders()
         new = [folder for folder in live if folder.area == _DRAINED]
         if new:
-            days, target = {folder.day for folder in new}, f"{self.root}/{_COMPACTED}/{new[-1].run}"
+            days = {folder.day for folder in new}
             readings = self._read([folder for folder in live if folder.day in days]).drop("file")
-            with storage.scratch_scope(self.spark), storage.publishing(self.spark, target) as draft:
+            with storage.scratch_scope(self.spark), self._publishing(_COMPACTED, new[-1].run) as draft:
                 _write_single_files(readings, draft)
 
-    def superseded_folders(self) -> list[str]:
-        """The day folders that a compaction has replaced."""
-        folders = self._day_folders()
-        return sorted("/".join([self.root, *folder]) for folder in set(folders) - set(_live(folders)))
-
-    def _day_folders(self) -> list[_DayFolder]:
-        def children(*path: str) -> list[str]:
-            return storage.child_names(self.spark, "/".join([self.root, *path]))
+    def live_folders(self) -> list[str]:
+        """The day folders that hold each archived row exactly once."""
+        return sorted("/".join([self.root, *folder]) for folder in self._live_folders())
 
-        return [
-            _DayFolder(area, run, month, day)
+    def superseded_folders(self) -> list[str]:
+        """The day folders that a compaction has replaced and that are still there."""
+        present = {
+            "/".join([self.root, area, run, *day])
             for area in (_COMPACTED, _DRAINED)
-            for run in children(area)
-            for month in children(area, run)
-            for day in children(area, run, month)
-        ]
+            for run in storage.child_names(self.spark, f"{self.root}/{area}")
+            for day in self._days_in(f"{self.root}/{area}/{run}")
+        }
+        return sorted(present - set(self.live_folders()))
+
+    def _live_folders(self) -> list[_DayFolder]:
+        # Drains are looked up first: their index leaves out only what a compaction published before it covers.
+        drained, compacted = self._indexed(_DRAINED), self._indexed(_COMPACTED)
+        return _live(compacted + drained)
+
+    def _indexed(self, area: str) -> list[_DayFolder]:
+        runs = storage.child_names(self.spark, f"{self.root}/{area}")
+        index = storage.read_text(self.spark, f"{self.root}/{area}/{runs[-1]}/{_INDEX}") if runs else "[]"
+        return list(map(_DayFolder._make, json.loads(index)))
+
+    def _days_in(self, folder: str) -> list[tuple[str, str]]:
+        months = storage.child_names(self.spark, folder)
+        return [(month, day) for month in months for day in storage.child_names(self.spark, f"{folder}/{month}")]
+
+    @contextmanager
+    def _publishing(self, area: str, run: str) -> Iterator[str]:
+        with storage.publishing(self.spark, f"{self.root}/{area}/{run}") as draft:
+            yield draft
+            added = [_DayFolder(area, run, *day) for day in self._days_in(draft)]
+            index = [folder for folder in _live(self._live_folders() + added) if folder.area == area]
+            storage.write_text(self.spark, f"{draft}/{_INDEX}", json.dumps(index))
 
     def _read(self, folders: list[_DayFolder]) -> DataFrame:
         schema = ", ".join([FILE_SCHEMA, *(f"{level} string" for level in ["run", *_FOLDER_LEVELS])])
@@ -176,24 +203,18 @@ def _write_single_files(readings: DataFrame, folder: str) -> None:
     """Write each device's day as one file in time order. Its parts are sorted in parallel and then joined up."""
     spark = readings.sparkSession
     scratch = storage.scratch_folder(spark, "sorted_readings")
-    _write_sorted_parts(storage.materialize(readings), scratch)
+    records, order = _as_records(storage.materialize(readings)), [*_FOLDER_LEVELS, "time"]
+    _write_parts(records.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order), scratch)
     subfolder = F.regexp_extract("relative_path", "(.*)/", 1)
     target = F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), subfolder, F.lit("/readings.csv"))
     numbered_part = F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path")
     sources = F.sort_array(F.collect_list(numbered_part))["path"]
-    plan = list_files(spark, scratch).groupBy(target.alias("target")).agg(sources.alias("sources"))
+    plan = list_data_files(spark, scratch).groupBy(target.alias("target")).agg(sources.alias("sources"))
     assemble_files_or_fail(plan, FILE_HEADER)
 
 
-def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
-    """Write CSV parts that, taken by their numbers, hold each device's day in time order.
-
-    Ranges of equal size give a quiet device one file a day and spread a busy one over many tasks. Their number is
-    fixed because creating files, not their size, is what takes the time in a small batch.
-    """
-    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = readings.repartitionByRange(tasks, "day_key", "feed", "device_no", "read_time", F.spark_partition_id())
-    records = spread.select(
+def _as_records(readings: DataFrame) -> DataFrame:
+    return readings.select(
         F.substring("day_key", 1, 6).alias("month"),
         F.col("day_key").alias("day"),
         to_folder_name("feed").alias("feed"),
@@ -202,5 +223,7 @@ def _write_sorted_parts(readings: DataFrame, folder: str) -> None:
         F.col("reading").alias("value"),
         F.col("read_time").alias("time"),
     )
-    ordered = records.sortWithinPartitions(*_FOLDER_LEVELS, "time")
-    ordered.write.options(**CSV_OPTIONS, **_WITHOUT_SIDE_FILES).partitionBy(*_FOLDER_LEVELS).csv(folder)
+
+
+def _write_parts(records: DataFrame, folder: str) -> None:
+    records.write.options(**CSV_OPTIONS, **_WITHOUT_SIDE_FILES).partitionBy(*_FOLDER_LEVELS).csv(folder)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.functions.numbers import is_finite
 from lotloom.functions.text import first_match, from_folder_name
 from lotloom.functions.times import parse_timestamp
-from lotloom.plans.sensors.archive import FILE_SCHEMA
 from lotloom.sinks.tables import AppendTable
 from lotloom.sources.files import CSV_OPTIONS
 from lotloom.sources.tables import SCHEMAS
@@ -20,7 +19,7 @@ LOADED = "LOADED"
 REPEAT = "REPEAT"
 
 READING_SCHEMA = "feed string, device_no string, reading double, read_ts timestamp_ntz, day date"
-QUARANTINE_SCHEMA = f"{SCHEMAS['sensor_readings']}, verdict string, copies bigint"
+QUARANTINE_SCHEMA = f"{SCHEMAS['sensor_readings']}, unreadable_value string, verdict string, copies bigint"
 TALLY_SCHEMA = "feed string, device_no string, verdict string, row_count bigint"
 
 
@@ -46,9 +45,10 @@ class SensorLoader:
     def load(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Load the CSV files under ``folder``, which lie in ``feed=…`` subfolders, that no earlier run has read."""
         reader = self.spark.readStream.options(**CSV_OPTIONS, **runner.FILES_OF_ANY_AGE)
-        files = reader.schema(f"{FILE_SCHEMA}, feed string").csv(folder)
-        records = files.select(from_folder_name("feed"), "no", "value", "time")
-        named = records.toDF("feed", "device_no", "reading", "read_time")
+        files = reader.schema("no string, value string, time string, feed string").csv(folder)
+        reading = F.col("value").try_cast("double")
+        records = files.select(from_folder_name("feed"), "no", reading, "time", F.when(reading.isNull(), F.col("value")))
+        named = records.toDF("feed", "device_no", "reading", "read_time", "unreadable_value")
         return runner.start(named, f"{self.store}/checkpoints/sensor_load", self._load_batch, every)
 
     def summary(self) -> DataFrame:

@@ -14,7 +14,7 @@ from lotloom.functions.times import parse_day, reporting_window, time_digits
 from lotloom.sinks.files import assemble_files, write_text_files
 from lotloom.sinks.reports import alert_table
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.files import list_files, read_quoted_csv
+from lotloom.sources.files import list_all_files, read_quoted_csv
 
 FILE_PREFIX = "Yield"
 
@@ -106,7 +106,7 @@ def delivered_table(spark: SparkSession, store: str) -> AppendTable:
 def delivery_manifest(spark: SparkSession, outbox: str, delivered: DataFrame) -> DataFrame:
     """The CSV files at any depth of ``outbox`` whose ``relative_path`` is not in ``delivered``."""
     is_csv = F.col("file_name").contains(".csv") | F.col("file_name").contains(".CSV")
-    return list_files(spark, outbox).where(is_csv).join(delivered, "relative_path", "left_anti")
+    return list_all_files(spark, outbox).where(is_csv).join(delivered, "relative_path", "left_anti")
 
 
 def deliver_files(spark: SparkSession, outbox: str, destination: str, store: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lotloom.functions.text import from_folder_name, to_folder_name
 from lotloom.operators.bags import union_aligned
-from lotloom.sources.files import list_files
+from lotloom.sources.files import list_data_files
 from lotloom.storage import qualified, scratch_folder, task_filesystem
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -35,7 +35,7 @@ def write_text_files(
 
     name = from_folder_name(F.regexp_extract("relative_path", "=(.*)/", 1)).alias("name")
     parts = union_aligned(
-        list_files(spark, scratch).select(name, "path"),
+        list_data_files(spark, scratch).select(name, "path"),
         spark.range(1, numPartitions=1).select(F.explode(F.lit(list(always)).cast("array<string>")).alias("name")),
     )
     target = F.concat(F.lit(f"{qualified(spark, folder)}/"), "name").alias("target")

@@ -1,8 +1,10 @@
 """CSV files and folder listings."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from lotloom.functions import quoted_csv
 from lotloom.operators.bags import union_all
 from lotloom.session import preferring
 from lotloom.sources.tables import column_names, empty_table
+from lotloom.storage import task_filesystem
 
 # Standard CSV with a header: quotes are doubled, and every other character in a field is data.
 CSV_OPTIONS = {
@@ -32,10 +35,41 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at any depth of ``folder``: ``path``, ``relative_path``, ``file_name`` and ``length``.
+def list_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at any depth of ``folder``, whatever its name or size, in the columns of ``list_data_files``.
 
-    No content is read. As everywhere in Spark, empty files and names starting with ``_`` or ``.`` are left out.
+    Tasks list one level of folders at a time through the file system, since Spark's own listing skips some files.
+    """
+    root = storage.qualified(spark, folder)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = task_filesystem(root)
+        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            if found := filesystem.get_file_info(fs.FileSelector(f"{path}/{prefix}", allow_not_found=True)):
+                columns = zip(*((prefix + own.base_name, own.size or 0, own.type.name) for own in found))
+                yield pa.record_batch(list(map(list, columns)), names=["relative_path", "length", "kind"])
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
+    while True:
+        level = storage.materialize(folders.mapInArrow(list_folders, "relative_path string, length bigint, kind string"))
+        levels.append(level.where(F.col("kind") == fs.FileType.File.name))
+        subfolders = level.where(F.col("kind") == fs.FileType.Directory.name)
+        if subfolders.isEmpty():
+            break
+        prefixes = subfolders.select(F.concat("relative_path", F.lit("/")).alias("prefix"))
+        folders = prefixes.repartition(spark.sparkContext.defaultParallelism)
+    return union_all(*levels).select(
+        F.concat(F.lit(f"{root}/"), "relative_path").alias("path"),
+        "relative_path",
+        F.substring_index("relative_path", "/", -1).alias("file_name"),
+        "length",
+    )
+
+
+def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` that Spark would read: ``path``, ``relative_path``, ``file_name`` and ``length``.
+
+    This is for folders that Spark has written: it leaves out their markers, checksums and empty parts.
     """
     if not storage.exists(spark, folder):
         return empty_table(spark, "path string, relative_path string, file_name string, length bigint")

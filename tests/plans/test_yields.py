@@ -86,6 +86,15 @@ def test_each_csv_file_is_delivered_once_and_a_failed_one_stays_due(spark, tmp_p
     assert all((destination / name).read_bytes() == (outbox / name).read_bytes() for name in due)
 
 
+def test_files_that_spark_s_listing_hides_are_delivered_too(spark, tmp_path, store):
+    due = {"_a.csv": "a", ".b.csv": "b", "_x/c.csv": "c", ".y/k=v/[d]*.csv": "d", "empty.csv": "", "e.csv._COPYING_": "e"}
+    for name, content in due.items():
+        (tmp_path / "out" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "out" / name).write_text(content)
+    delivered = export.deliver_files(spark, str(tmp_path / "out"), str(tmp_path / "customer"), store)
+    assert {name: (tmp_path / "customer" / name).read_text() for (name,) in bag(delivered, "relative_path")} == due
+
+
 def runs_with_plain_errors(data_dir):
     """The older and the newer runs, each with the error of a least-squares line through the older ones."""
     runs = connect(data_dir).sql(
