@@ -14,8 +14,8 @@ from lotloom.plans.confirmations.ledger import ACCEPTED, ADD, ORDER_DAY, REJECTE
 from lotloom.plans.production.usage import REWORK
 from lotloom.storage import materialize
 
-# Every pattern of signs counts this much as both rejected and accepted. That keeps the weights finite when a
-# sign has only ever gone one way, and gives an even risk when there is nothing to learn from.
+# Every pattern of signs that is learnt from also counts this much as both rejected and accepted. That keeps the
+# weights finite when a sign has only ever gone one way.
 _PRIOR_WEIGHT = 0.5
 
 
@@ -42,6 +42,7 @@ def score_rejection_risk(ops: DataFrame, ledger: DataFrame, client: str, learn_b
     """The ``risk`` of each order-day from ``learn_before`` on, by logistic regression on the earlier ones.
 
     Order-days with the same signs are interchangeable, so the solver iterates over their counts, not over them.
+    Without an earlier order-day that the ERP has answered, every risk is a half.
     """
     order_days = materialize(
         warning_signs(ops)
@@ -49,13 +50,13 @@ def score_rejection_risk(ops: DataFrame, ledger: DataFrame, client: str, learn_b
         .dropna(subset="is_earlier")
         .join(first_verdicts(ledger, client), ORDER_DAY, "left")
     )
-    lesson = F.when(F.col("is_earlier"), F.col("rejected"))
-    outcomes = (F.count_if(lesson == label) + _PRIOR_WEIGHT for label in (False, True))
-    patterns = order_days.groupBy("signs").agg(F.array(*outcomes).alias("weights"))
+    lessons = order_days.where("is_earlier").dropna(subset="rejected")
+    outcomes = (F.count_if(F.col("rejected") == label) + _PRIOR_WEIGHT for label in (False, True))
+    patterns = lessons.groupBy("signs").agg(F.array(*outcomes).alias("weights"))
     features = array_to_vector(F.col("signs")).alias("features")
     later = order_days.where(~F.col("is_earlier")).select(*ORDER_DAY, "rejected", features)
-    if later.isEmpty():
-        return later.drop("features").withColumn("risk", F.lit(None).cast("double"))
+    if lessons.isEmpty():
+        return later.drop("features").withColumn("risk", F.lit(0.5))
     model = LogisticRegression(weightCol="weight").fit(
         patterns.select(features, F.posexplode("weights").alias("label", "weight"))
     )

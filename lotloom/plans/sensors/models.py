@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.functions.times import DAY, HOUR, moment, slot_number, to_seconds
+from lotloom.operators.joins import join_lookup
 from lotloom.plans.sensors.series import SERIES, moments, squared_distances
 from lotloom.storage import materialize
 
@@ -34,23 +35,21 @@ def quantiles(usable: DataFrame) -> DataFrame:
 def drift_lines(usable: DataFrame, origin: datetime) -> DataFrame:
     """Each series' least-squares line over the days since ``origin``, and how far the readings scatter around it."""
     days = (F.col("second") - to_seconds(moment(origin))) / DAY
-    sums = usable.withColumn("days", days).groupBy(*SERIES).agg(
-        F.count("*").alias("reading_count"),
+    timed = usable.withColumn("days", days)
+    lines = timed.groupBy(*SERIES).agg(
         F.avg("days").alias("mean_day"),
         F.avg("reading").alias("mean_reading"),
-        F.var_pop("days").alias("day_variance"),
-        F.var_pop("reading").alias("reading_variance"),
-        F.covar_pop("days", "reading").alias("covariance"),
+        F.try_divide(F.covar_pop("days", "reading"), F.var_pop("days")).alias("drift_per_day"),
         (F.min("second") < F.max("second")).alias("spans_time"),
     )
-    slope = F.col("covariance") / F.col("day_variance")
-    unexplained = F.greatest(F.col("reading_variance") - slope * F.col("covariance"), F.lit(0.0))
-    return sums.where("spans_time").select(
-        *SERIES,
-        "reading_count",
-        (F.col("mean_reading") - slope * F.col("mean_day")).alias("start_level"),
-        slope.alias("drift_per_day"),
-        F.sqrt(unexplained).alias("rmse"),
+    # The residuals are summed in a second pass: a difference of variances loses all its digits near a perfect fit.
+    residual = F.col("reading") - F.col("mean_reading") - F.col("drift_per_day") * (F.col("days") - F.col("mean_day"))
+    start_level = (F.col("mean_reading") - F.col("drift_per_day") * F.col("mean_day")).alias("start_level")
+    return (
+        join_lookup(timed, lines.where("spans_time"), SERIES, "inner", nulls_match=True)
+        .groupBy(*SERIES, start_level, "drift_per_day")
+        .agg(F.count("*").alias("reading_count"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
+        .select(*SERIES, "reading_count", "start_level", "drift_per_day", "rmse")
     )
 
 

@@ -169,3 +169,14 @@ def test_later_verdicts_are_shown_but_not_learnt_from(spark):
     ]
     scored = score_rejection_risk(ops, ledger(spark, history), "500", learn_before=date(2024, 1, 20))
     assert bag(scored, "order_no", "rejected", "risk") == Counter([("A", True, 0.5), ("B", False, 0.5)])
+
+
+def test_a_later_order_day_with_new_signs_changes_no_other_risk(spark):
+    days = [(order, "20240131", "1", None) for order in "ABC"] + [("D", "20240202", "1", None)]
+    history = ledger(spark, [{"order_no": order, "status": "003"} for order in "ABC"])
+    odd_day = table(spark, "production_ops", [{"order_no": "E", "posting_date": "20240202", "rework_flag": "Y"}])
+    few, more = (
+        dict(score_rejection_risk(ops, history, "500", date(2024, 2, 1)).select("order_no", "risk").collect())
+        for ops in (operations(spark, days), operations(spark, days).union(odd_day))
+    )
+    assert few == {"D": pytest.approx(0.5 / 4)} and more == {"D": few["D"], "E": few["D"]}

@@ -5,10 +5,12 @@ import shutil
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from lotloom import storage
 from lotloom.plans.sensors import models, queries, series
 from lotloom.plans.sensors.archive import SensorArchive, summarise
 from lotloom.plans.sensors.loading import SensorLoader
@@ -99,6 +101,36 @@ def test_a_reading_is_loaded_once_even_if_a_later_file_repeats_it(spark, store):
     assert tally == {"LOADED": 2, "REPEAT": 2, "BAD_VALUE": 1, "BAD_TIME": 1}
 
 
+def test_the_quarantine_keeps_a_value_that_is_no_number(spark, store, tmp_path):
+    (tmp_path / "files" / "feed=ads").mkdir(parents=True)
+    (tmp_path / "files" / "feed=ads" / "day.csv").write_text("no,value,time\n007,12.5V,2024-02-01 10:00:00\n")
+    loader = SensorLoader(spark, store)
+    loader.load(str(tmp_path / "files")).awaitTermination()
+    assert bag(loader.quarantine.read(), "unreadable_value", "verdict") == {("12.5V", "BAD_VALUE"): 1}
+
+
+def test_reading_the_archive_does_not_walk_through_earlier_runs(spark, store):
+    archive = SensorArchive(spark, store)
+    for run in range(3):
+        archive.append(table(spark, "sensor_readings", [("ads", "007", 1.0, f"2024-02-0{run + 1}")]), str(run))
+    with mock.patch.object(storage, "child_names", wraps=storage.child_names) as listing:
+        assert archive.read().count() == 3
+    assert listing.call_count == 2 and len(archive.live_folders()) == 3
+
+
+def test_exact_lines_through_large_readings_leave_no_residual(spark):
+    random, start = np.random.default_rng(0), datetime(2024, 2, 24)
+    rows = [
+        ("ads", str(device), float(random.uniform(100, 9_000)), str(start + timedelta(seconds=int(second))))
+        for device in range(40)
+        for second in random.integers(500_000, size=2)
+    ]
+    rows += [("liq", "bent", value, str(start + timedelta(days=day))) for day, value in enumerate([1.0, 5.0, 3.0])]
+    lines = models.drift_lines(series.usable_readings(table(spark, "sensor_readings", rows)), start)
+    assert max(bag(lines.where("feed = 'ads'"), "rmse")) < (1e-6,)
+    assert lines.where("feed = 'liq'").first()[2:] == pytest.approx((3, 2.0, 1.0, 2**0.5))
+
+
 def test_a_flatline_crosses_days_but_not_a_different_value(spark):
     start, values = datetime(2024, 2, 1), [1, 1, 2, 1] + [1, 1, 1, 1] + [1, 3, 1, 1] + [1, 1]
     rows = [("ads", "d", float(value), str(start + timedelta(hours=6 * n))) for n, value in enumerate(values)]
