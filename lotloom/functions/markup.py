@@ -7,11 +7,15 @@ from lotloom.functions.columns import ColumnLike, as_column
 
 # The ampersand comes first so that no entity is escaped twice. A parser would read a bare CR as a line feed.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
 
 
 def escape(text: ColumnLike) -> Column:
-    """Element content that parses back to exactly ``text`` and cannot end an enclosing CDATA section."""
-    escaped = as_column(text)
+    """Element content that parses back to exactly ``text`` and cannot end an enclosing CDATA section.
+
+    It is null if the text has a character that XML 1.0 cannot carry in any form.
+    """
+    escaped = F.when(~as_column(text).rlike(_FORBIDDEN), as_column(text))
     for character, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
     return escaped

@@ -52,7 +52,10 @@ def expand_commands(movements: DataFrame) -> DataFrame:
 def render_requests(
     commands: DataFrame, run_ts: datetime, sender: Sender = Sender(), last_issued: str | None = None
 ) -> DataFrame:
-    """Add ``transaction_id``, ``run_ts``, ``function_id`` and ``request_xml``. An order's ids give its send order."""
+    """Add ``transaction_id``, ``run_ts``, ``function_id`` and ``request_xml``. An order's ids give its send order.
+
+    ``request_xml`` is null for a command whose order or box cannot be written in XML.
+    """
     send_order = ["event_ts", "movement", "box_no", "customer_lot", "step"]
     numbered = assign_transaction_ids(commands, "order_no", send_order, run_ts, last_issued)
     named = numbered.withColumns({"run_ts": moment(run_ts), "function_id": map_codes("direction", FUNCTION_IDS)})

@@ -1,8 +1,10 @@
 """The stock job: build the feed, send its commands to the MES and log what came of them."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from lotloom.plans.stock.messages import Sender, expand_commands, render_requests
 from lotloom.plans.stock.movements import IN_OUT, Cursors, StockTables, net_movements, received_boxes
 from lotloom.plans.stock.outcomes import SYNC_JOB, call_outcomes, outcome_log, read_cursors, rows_to_log
-from lotloom.sinks.dispatch import Outbox, Transport
+from lotloom.sinks.dispatch import DEFAULT_CONNECTIONS, Answer, Outbox, Transport
 from lotloom.sinks.tables import AppendTable, run_name, unfinished_runs
 from lotloom.sources.parameters import Scope
 from lotloom.storage import materialize, scratch_scope
@@ -35,7 +37,16 @@ def save_requests(commands: DataFrame, outbox: Outbox, run: str, run_ts: datetim
     """Render the commands with ids beyond all that ``outbox`` holds, and store them there as ``run``."""
     overlapping = outbox.requests.read().where(F.col("transaction_id") >= f"{run_ts:%Y%m%d%H%M%S}")
     last_issued = overlapping.agg(F.max("transaction_id")).first()[0]
-    outbox.enqueue(render_requests(materialize(commands), run_ts, sender, last_issued), run, place="place_in_lane")
+    commands = materialize(commands)
+    place = "place_in_lane" if commands.count() <= outbox.wave_size else None
+    requests = render_requests(commands, run_ts, sender, last_issued)
+    outbox.enqueue(requests if place else materialize(requests), run, place)
+
+
+def _send_if_rendered(transport: Transport, request: Mapping[str, Any]) -> Answer:
+    if request["request_xml"] is None:
+        raise ValueError("the command has a character that XML cannot carry, and was not sent")
+    return transport(request)
 
 
 @dataclass(frozen=True)
@@ -51,6 +62,7 @@ class StockSync:
     transport: Transport
     sender: Sender = Sender()
     senders: int | None = None
+    connections: int = DEFAULT_CONNECTIONS
 
     @property
     def outbox(self) -> Outbox:
@@ -92,6 +104,15 @@ class StockSync:
             lambda: expand_commands(received_boxes(tables, scope, orders, when=F.lit(True))),
         )
 
+    def branch(self, store: str) -> "StockSync":
+        """A sync that goes on from this one's finished runs in a ``store`` of its own, to try out other settings."""
+        other = replace(self, store=store)
+        for run in self.log.runs():
+            other.log.append(self.log.read(run), run)
+            if self.outbox.requests.has(run):
+                other.outbox.requests.append(self.outbox.requests.read(run), run)
+        return other
+
     def send(self, run: str, run_ts: datetime, commands: Callable[[], DataFrame]) -> DataFrame:
         """Carry out ``run``. Its ``commands`` are worked out only once, after all earlier runs are logged."""
         for interrupted in unfinished_runs(self.outbox.requests, self.log):
@@ -103,11 +124,12 @@ class StockSync:
         return self.log.read(run)
 
     def _finish(self, run: str) -> None:
-        calls = self.outbox.dispatch(run, self.transport, self.senders)
+        calls = self.outbox.dispatch(run, partial(_send_if_rendered, self.transport), self.senders, self.connections)
         if run.startswith(REPLAY_JOB):
             # A replay expects refusals, so it does not read what the MES says.
             outcomes = call_outcomes(calls.withColumn("body", F.lit("")), "ok_replay")
-            job, rows = REPLAY_JOB, rows_to_log(outcomes, ["order_no", "direction"])
+            job, latest_per = REPLAY_JOB, ["order_no", "direction"]
         else:
-            job, rows = SYNC_JOB, rows_to_log(call_outcomes(calls), ["direction"])
-        self.log.append(rows.withColumn("job", F.lit(job)), run)
+            outcomes, job, latest_per = call_outcomes(calls), SYNC_JOB, ["direction"]
+        with scratch_scope(self.spark):
+            self.log.append(rows_to_log(materialize(outcomes), latest_per).withColumn("job", F.lit(job)), run)

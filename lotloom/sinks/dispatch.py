@@ -1,21 +1,39 @@
 """Sending a table of requests to another system, in order within each key, and keeping every answer."""
 
+import copy
+import threading
 import urllib.error
 import urllib.request
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lotloom import storage
 from lotloom.functions.times import slot_number
+from lotloom.operators.joins import drop_keys
 from lotloom.operators.ordered import row_number, scan_ordered
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.tables import column_names
+from lotloom.sources.tables import empty_table
+from lotloom.storage import task_filesystem
 
-DEFAULT_WAVE_SIZE = 200_000
+DEFAULT_WAVE_SIZE = 50_000
+DEFAULT_CONNECTIONS = 4
+ANSWERS_PER_SAVE = 50
 
 
 class Answer(NamedTuple):
@@ -24,7 +42,7 @@ class Answer(NamedTuple):
 
 
 Transport = Callable[[Mapping[str, Any]], Answer]
-"""Delivers one request, given as a mapping of its columns. Each task works with its own copy of the transport."""
+"""Delivers one request, given as a mapping of its columns. Each connection works with a copy of its own."""
 
 
 @dataclass(frozen=True)
@@ -51,10 +69,11 @@ class Outbox:
 
     ``columns`` declares what describes a request and is kept with its answer; ``payload`` what only the transport
     needs. A key's requests cannot overtake each other, so a key with very many is sent in successive waves. No
-    task gets more than ``wave_size`` of them, and each wave's answers are stored before the next wave begins.
+    task gets more than ``wave_size`` of them, and all other keys are done with the first wave.
 
-    A task that is lost sends its requests again. Delivery is therefore at least once, and a request should carry
-    an id by which the receiver recognises a repeat.
+    A task saves its answers to a journal after every ``ANSWERS_PER_SAVE``. When it is lost, or the whole job is, only
+    the fewer that it had not saved and the calls under way are sent again. Delivery is therefore at least once, and a
+    request should carry an id by which the receiver recognises a repeat.
     """
 
     spark: SparkSession
@@ -67,7 +86,7 @@ class Outbox:
 
     @property
     def requests(self) -> AppendTable:
-        schema = ", ".join(filter(None, [self.columns, self.payload, "wave int"]))
+        schema = ", ".join(filter(None, [self.columns, self.payload, "turn bigint, wave int"]))
         return AppendTable(self.spark, f"{self.root}/requests", schema, partition_by=["wave"])
 
     @property
@@ -78,49 +97,112 @@ class Outbox:
     def enqueue(self, requests: DataFrame, run: str, place: str | None = None) -> None:
         """Store the requests of ``run``.
 
-        If a column already numbers them from 1 in send order, per key or per group of keys, naming it as ``place``
-        saves a sort.
+        If they fit one wave and a column already numbers them from 1 in send order, per key or per group of keys,
+        naming it as ``place`` saves a sort.
         """
         if place is None:
             requests, place = scan_ordered(requests, [self.key], self.order_by, _place=row_number()), "_place"
-        self.requests.append(requests.withColumn("wave", slot_number(F.col(place) - 1, self.wave_size)), run)
+        turns = {"turn": F.col(place), "wave": slot_number(F.col(place) - 1, self.wave_size)}
+        self.requests.append(requests.withColumns(turns), run)
 
-    def dispatch(self, run: str, transport: Transport, senders: int | None = None) -> DataFrame:
-        """Send those requests of ``run`` that have no stored answer, and return all of the run's answers.
+    def dispatch(
+        self, run: str, transport: Transport, senders: int | None = None, connections: int = DEFAULT_CONNECTIONS
+    ) -> DataFrame:
+        """Send those requests of ``run`` that have no saved answer, and return all of the run's answers.
 
-        ``senders`` tasks send at once. An exception from the transport is stored in ``error``, and later requests
-        still go out.
+        ``senders`` tasks send at once, each for ``connections`` keys at a time, so a slow key holds up no other. An
+        exception from the transport is stored in ``error``, and later requests still go out.
         """
         requests = self.requests.read(run)
         last_wave = requests.agg(F.max("wave")).first()[0]
         waves = [] if last_wave is None else [f"{run}-wave-{number}" for number in range(last_wave + 1)]
-        send = _sender(transport, kept=column_names(self.columns))
-        tasks = senders or self.spark.sparkContext.defaultParallelism
+        schema = f"{self.answers.schema}, turn bigint"
+        identity, journal_schema = [self.key, "turn"], to_arrow_schema(StructType.fromDDL(schema))
         for number, wave in enumerate(waves):
-            queues = requests.where(F.col("wave") == number).repartition(tasks, self.key)
-            answers = queues.sortWithinPartitions(self.key, *self.order_by).mapInArrow(send, self.answers.schema)
-            self.answers.append(answers, wave)
+            if self.answers.has(wave):
+                continue
+            journals = storage.qualified(self.spark, f"{self.root}/journals/{wave}")
+            unsent, saved = requests.where(F.col("wave") == number), empty_table(self.spark, schema)
+            if storage.exists(self.spark, journals):
+                saved = self.spark.read.schema(schema).parquet(journals, recursiveFileLookup=True)
+                unsent = drop_keys(unsent, saved, identity, nulls_match=True)
+            send = partial(_send, transport, connections, self.key, f"{journals}/{uuid.uuid4().hex}", journal_schema)
+            queues = unsent.repartition(senders or self.spark.sparkContext.defaultParallelism, self.key)
+            answers = queues.sortWithinPartitions(*identity).mapInArrow(send, schema)
+            self.answers.append(answers.unionByName(saved.dropDuplicates(identity)), wave)
         return self.answers.read_runs(waves)
 
 
-def _sender(transport: Transport, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def attempt(request: Mapping[str, Any]) -> tuple[int | None, str | None, str | None]:
-        try:
-            return *transport(request), None
-        except Exception as error:
-            return None, None, f"{type(error).__name__}: {error}"
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, bodies, errors = zip(*map(attempt, _as_mappings(batch)))
-            yield (
-                batch.select(kept)
-                .append_column("http_code", pa.array(codes, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.string()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
-
-    return send
+class _Journal:
+    """The answers of one task, in small Parquet files that outlive it. Any thread may add to it."""
+
+    def __init__(self, folder: str, schema: pa.Schema) -> None:
+        (self._filesystem, self._folder), self._schema = task_filesystem(folder), schema
+        self._unsaved, self._saved, self._lock = [], deque(), threading.RLock()
+        self._filesystem.create_dir(self._folder)
+
+    def earlier_answers(self) -> Iterator[dict[str, Any]]:
+        """What the lost attempts of this task have saved."""
+        for file in self._filesystem.get_file_info(fs.FileSelector(self._folder)):
+            if not file.base_name.startswith("."):
+                with pq.ParquetFile(file.path, filesystem=self._filesystem) as unit:
+                    yield from unit.read().to_pylist()
+
+    def add(self, answer: Mapping[str, Any]) -> None:
+        with self._lock:
+            self._unsaved.append(answer)
+            if len(self._unsaved) >= ANSWERS_PER_SAVE:
+                self.save()
+
+    def save(self) -> None:
+        with self._lock:
+            if self._unsaved:
+                unit, name = pa.RecordBatch.from_pylist(self._unsaved, self._schema), f"{uuid.uuid4().hex}.parquet"
+                with self._filesystem.open_output_stream(f"{self._folder}/.{name}", buffer_size=1 << 16) as file:
+                    pq.write_table(pa.table(unit), file, use_dictionary=False, write_statistics=False)
+                self._filesystem.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")
+                self._saved.append(unit)
+                self._unsaved = []
+
+    def take_saved(self) -> Iterator[pa.RecordBatch]:
+        while self._saved:
+            yield self._saved.popleft()
+
+
+def _send(
+    transport: Transport, connections: int, key: str, folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send one task's requests, which come sorted by key and turn. A thread takes one key's requests at a time."""
+    journal, identity = _Journal(f"{folder}/{TaskContext.get().partitionId()}", schema), itemgetter(key, "turn")
+    answered = {identity(answer): answer for answer in journal.earlier_answers()}
+    yield pa.RecordBatch.from_pylist(list(answered.values()), schema)
+    thread = threading.local()
+
+    def connect() -> None:
+        thread.transport = copy.deepcopy(transport)
+
+    def send_in_order(queue: list[dict[str, Any]]) -> None:
+        for request in queue:
+            try:
+                answer = Answer(*thread.transport(request))._asdict()
+            except Exception as error:
+                answer = {"error": f"{type(error).__name__}: {error}"}
+            journal.add(request | answer)
+
+    unsent = (request for batch in batches for request in _as_mappings(batch) if identity(request) not in answered)
+    with ThreadPoolExecutor(connections, initializer=connect) as pool:
+        running = set()
+        for _, queue in groupby(unsent, itemgetter(key)):
+            running.add(pool.submit(send_in_order, list(queue)))
+            if len(running) > connections:
+                finished, running = wait(running, return_when=FIRST_COMPLETED)
+                for sending in finished:
+                    sending.result()
+                yield from journal.take_saved()
+        for sending in running:
+            sending.result()
+    journal.save()
+    yield from journal.take_saved()
 
 
 def _as_mappings(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:

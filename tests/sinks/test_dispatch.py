@@ -1,14 +1,19 @@
 """Requests go out in order, and a restart sends only what has no stored answer."""
 
 import io
+import os
+import time
 import urllib.error
 from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from lotloom.sinks.dispatch import Answer, HttpTransport, Outbox
+from lotloom.sinks import dispatch
+from lotloom.sinks.dispatch import ANSWERS_PER_SAVE, Answer, HttpTransport, Outbox
 from tests.building import Crash, bag, crashing_after, table
 
 COLUMNS = "key string, place int"
@@ -47,16 +52,54 @@ def test_a_failure_neither_stops_nor_reorders_later_requests(outbox, tmp_path):
     assert ("hot", 99, "h99") in bag(answers, "key", "place", "body")
 
 
-def test_a_restart_repeats_only_the_wave_whose_answers_were_lost(outbox, tmp_path):
+def test_a_restart_sends_nothing_again_when_only_a_wave_s_table_was_lost(outbox, tmp_path):
     with pytest.raises(Crash), crashing_after(1):
         outbox.dispatch("run", recording_transport(tmp_path), senders=2)
     for _ in range(2):
         answers = outbox.dispatch("run", recording_transport(tmp_path), senders=2)
-    assert arrivals(tmp_path, "hot") == [*range(80), *range(40, 100)]
+    assert arrivals(tmp_path, "hot") == list(range(100))
     assert arrivals(tmp_path, "cold") == list(range(5))
     assert Counter(bag(answers, "key", "place").values()) == {1: 105}
 
 
+def test_a_crash_near_the_end_sends_only_the_unsaved_tail_again(spark, store, tmp_path):
+    record = recording_transport(tmp_path)
+
+    def dying_transport(request):
+        return os._exit(1) if request["place"] == 990 else record(request)
+
+    outbox = Outbox(spark, store, "key", ["place"], COLUMNS, payload="text string")
+    outbox.enqueue(table(spark, f"{COLUMNS}, text string", [("hot", n, f"h{n}") for n in range(1_000)]), "run")
+    with pytest.raises(Py4JJavaError):
+        outbox.dispatch("run", dying_transport, senders=1)
+    answers = outbox.dispatch("run", record, senders=3)
+    assert arrivals(tmp_path, "hot") == [*range(990), *range(990 - 990 % ANSWERS_PER_SAVE, 1_000)]
+    assert bag(answers, "place", "body") == {(n, None if n == 3 else f"h{n}"): 1 for n in range(1_000)}
+
+
+def test_a_retried_task_takes_over_what_its_lost_attempt_saved(tmp_path):
+    requests = pa.record_batch({"key": ["k"] * 120, "turn": range(120), "place": range(120), "text": ["t"] * 120})
+    schema = pa.schema({"key": pa.string(), "turn": pa.int64(), "body": pa.string()})
+    with mock.patch.object(dispatch.TaskContext, "get", return_value=mock.Mock(partitionId=lambda: 0)):
+        for batch in (requests[:70], requests):
+            answers = list(dispatch._send(recording_transport(tmp_path), 2, "key", f"file:{tmp_path}", schema, [batch]))
+    assert arrivals(tmp_path, "k") == sorted(pa.Table.from_batches(answers)["turn"].to_pylist()) == list(range(120))
+
+
+def test_a_slow_key_holds_up_no_other(spark, store, tmp_path):
+    def transport(request):
+        """The first key's call lasts until the last key has been served."""
+        deadline = time.monotonic() + 20
+        while request["key"] == "a" and not (tmp_path / "z").exists() and time.monotonic() < deadline:
+            time.sleep(0.01)
+        (tmp_path / request["key"]).touch()
+        return Answer(200, str((tmp_path / "z").exists()))
+
+    outbox = Outbox(spark, store, "key", ["place"], COLUMNS)
+    outbox.enqueue(table(spark, COLUMNS, [(key, 0) for key in "abcdefghijklmz"]), "run")
+    assert ("a", "True") in bag(outbox.dispatch("run", transport, senders=1, connections=2), "key", "body")
+
+
 def test_an_http_refusal_is_an_answer_not_an_error():
     refusal = urllib.error.HTTPError("http://mes.invalid", 503, "unavailable", {}, io.BytesIO("忙".encode()))
     with mock.patch("urllib.request.urlopen", side_effect=refusal) as urlopen:
