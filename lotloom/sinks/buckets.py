@@ -1,0 +1,126 @@
+"""A Parquet table for a stream's history, from which a batch reads only the part that its keys fall into."""
+
+import json
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lotloom import storage
+from lotloom.operators.bags import union_aligned
+from lotloom.operators.joins import keep_keys
+from lotloom.operators.picking import keep_max_ties
+from lotloom.sinks.tables import checked_run, conform
+from lotloom.sources.files import batched_listing
+from lotloom.sources.tables import column_names, empty_table
+
+BUCKETS_SETTING = "spark.lotloom.historyBuckets"
+INDEX_FILE = "_index.json"
+
+_DEFAULT_BUCKETS = 16
+_PARTS_PER_MERGE = 4
+
+
+class _Index(NamedTuple):
+    """For each bucket, the writes that hold its live rows, oldest first, each with how often it has been merged."""
+
+    parts: list[list[tuple[str, int]]]
+
+    def bucket_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(len(self.parts)))
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """Rows dealt into buckets by a hash of ``key``. Each run writes at most once, and one writer at a time.
+
+    A write adds a part to each bucket that it has rows for. Whenever a bucket has gathered a few parts of one
+    generation they are merged, so a row is rewritten only a logarithmic number of times. The write also carries the
+    index of all live parts, and is published with it by one rename.
+
+    With ``replaces_keys``, a write's rows replace all earlier rows of their keys; without, they add to them. The
+    number of buckets is taken from the session's ``spark.lotloom.historyBuckets`` at the first write.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+    key: str
+    replaces_keys: bool = False
+
+    def runs(self) -> list[str]:
+        return [name.partition("-")[2] for name in storage.child_names(self.spark, self.root)]
+
+    def read(self) -> DataFrame:
+        index = self._index()
+        return self._rows(index, range(len(index.parts)))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``. No other bucket is listed or opened."""
+        index = self._index()
+        buckets = wanted.select(index.bucket_of(self.key)).distinct().collect() if any(index.parts) else []
+        return keep_keys(self._rows(index, [bucket for (bucket,) in buckets]), wanted, [self.key])
+
+    def write(self, rows: DataFrame, run: str, cleared: DataFrame | None = None) -> None:
+        """Store ``rows``, unless ``run`` has written. With ``replaces_keys``, the keys in ``cleared`` are emptied."""
+        if run in (runs := self.runs()):
+            return
+        name, index = f"{len(runs):010d}-{checked_run(run)}", self._index()
+        rows = rows.withColumn("is_row", F.lit(True))
+        if cleared is not None:
+            rows = union_aligned(rows, cleared.select(self.key, F.lit(False).alias("is_row")))
+        rows = conform(rows.withColumn("turn", F.lit(len(runs))), self._stored_schema)
+
+        plans = [_plan_merge(parts) for parts in index.parts]
+        absorbed = _Index([parts[n_kept:] for parts, (n_kept, _) in zip(index.parts, plans)])
+        if any(absorbed.parts):
+            rows = rows.unionByName(self._stored(absorbed, range(len(plans))))
+        with storage.publishing(self.spark, f"{self.root}/{name}") as draft:
+            dealt = rows.withColumn("bucket", index.bucket_of(self.key)).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(draft)
+            written = set(storage.child_names(self.spark, draft))
+            live = [
+                parts[:n_kept] + [(name, generation)] * (f"bucket={bucket}" in written)
+                for bucket, (parts, (n_kept, generation)) in enumerate(zip(index.parts, plans))
+            ]
+            storage.write_text(self.spark, f"{draft}/{INDEX_FILE}", json.dumps(live))
+
+    def superseded_files(self) -> list[str]:
+        """Patterns for the files that have been merged into others, for the site's retention policy to expire."""
+        live = {(name, f"bucket={bucket}") for bucket, parts in enumerate(self._index().parts) for name, _ in parts}
+        return [
+            f"{self.root}/{name}/{folder}/*.parquet"
+            for name in storage.child_names(self.spark, self.root)
+            for folder in storage.child_names(self.spark, f"{self.root}/{name}")
+            if (name, folder) not in live
+        ]
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, is_row boolean, turn int"
+
+    def _index(self) -> _Index:
+        if writes := storage.child_names(self.spark, self.root):
+            return _Index(json.loads(storage.read_text(self.spark, f"{self.root}/{writes[-1]}/{INDEX_FILE}")))
+        return _Index([[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))))])
+
+    def _rows(self, index: _Index, buckets: range | list[int]) -> DataFrame:
+        return self._stored(index, buckets).where("is_row").select(*column_names(self.schema))
+
+    def _stored(self, index: _Index, buckets: range | list[int]) -> DataFrame:
+        folders = [f"{self.root}/{name}/bucket={bucket}" for bucket in buckets for name, _ in index.parts[bucket]]
+        if not folders:
+            return empty_table(self.spark, self._stored_schema)
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        is_layered = any(len(index.parts[bucket]) > 1 for bucket in buckets)
+        return keep_max_ties(rows, [self.key], "turn") if self.replaces_keys and is_layered else rows
+
+
+def _plan_merge(parts: list[tuple[str, int]]) -> tuple[int, int]:
+    """How many of a bucket's parts the next write leaves alone, and the generation of the part that it adds."""
+    n_kept, generation, others = len(parts), 0, _PARTS_PER_MERGE - 1
+    while n_kept >= others and parts[n_kept - others][1] == generation:
+        n_kept, generation = n_kept - others, generation + 1
+    return n_kept, generation

@@ -2,45 +2,77 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.plans.confirmations.ledger import LEDGER_KEY, REJECTED, pending_rows, roll_up_results, settled_status
+from lotloom.functions.text import equals
+from lotloom.operators.joins import keep_keys
+from lotloom.plans.confirmations import ledger as rules
+from lotloom.plans.confirmations.ledger import ACCEPTED, LEDGER_KEY, PENDING, RESULT_ERROR, RESULT_FINE
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.parameters import Scope
-from lotloom.sources.tables import SCHEMAS
 from lotloom.streaming import runner
 
+VERDICT_SCHEMA = """
+    batch_id string, order_no string, counter bigint, posting_date string, client string, exec_type string,
+    erp_result string, line_count bigint, is_followed boolean, run string"""
+
 
 @dataclass(frozen=True)
 class SettlementStream:
-    """Follows the rows that are pending in ``ledger``. A late bad line rejects a row that had been accepted."""
+    """Settles the pending rows of the ledger under ``store``, the one that the confirmation job posts from.
+
+    Each batch looks at the rows that are pending by then. Lines that match none are remembered, so a row is settled
+    even if its lines came first. A late bad line rejects a row that this stream had accepted. The ledger takes one
+    writer at a time, so batches and confirmation runs must not overlap. ``initial_ledger`` seeds an empty store.
+    """
 
     spark: SparkSession
     store: str
-    ledger: DataFrame
+    initial_ledger: DataFrame | None
     scope: Scope
 
     @property
-    def settled(self) -> VersionedTable:
-        """The followed ledger rows with their current ``status`` and ``line_count``."""
-        return VersionedTable(
-            self.spark,
-            f"{self.store}/settled_ledger",
-            f"{SCHEMAS['posting_ledger']}, line_count bigint",
-            initial=pending_rows(self.ledger, self.scope.client).withColumn("line_count", F.lit(0)),
-            keys=LEDGER_KEY,
-        )
+    def ledger(self) -> VersionedTable:
+        return rules.ledger_table(self.spark, self.store, self.initial_ledger)
+
+    @property
+    def verdicts(self) -> VersionedTable:
+        """What all lines so far say of each key, whether it has been seen pending, and the batch that last did so."""
+        return VersionedTable(self.spark, f"{self.store}/erp_verdicts", VERDICT_SCHEMA, keys=LEDGER_KEY)
 
     def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:
         own = results.where((F.col("client") == self.scope.client) & (F.col("plant") == self.scope.plant))
         return runner.start(own, f"{self.store}/checkpoints/settlement", self.apply, every)
 
     def apply(self, results: DataFrame, run: str) -> None:
-        verdicts = roll_up_results(results).withColumnRenamed("line_count", "new_lines")
-        updates = {
-            "status": F.when(F.col("status") == REJECTED, REJECTED).otherwise(settled_status()),
-            "line_count": F.col("line_count") + F.col("new_lines"),
-        }
-        self.settled.amend(self.settled.read().join(verdicts, LEDGER_KEY).withColumns(updates), run)
+        ledger = self.ledger.read().where(F.col("client") == self.scope.client)
+        self.verdicts.amend(self._new_verdicts(results, ledger).withColumn("run", F.lit(run)), run)
+        verdicts = self.verdicts.read().where((F.col("run") == run) & F.col("is_followed"))
+        open_rows = ledger.where(F.col("status").isin(PENDING, ACCEPTED) & _is_as_recent_as(verdicts))
+        changed = open_rows.join(verdicts, LEDGER_KEY).where(F.col("status") != rules.settled_status())
+        self.ledger.amend(changed.withColumn("status", rules.settled_status()), f"settlement-{run}")
+
+    def followed_rows(self) -> DataFrame:
+        """The ledger rows that are pending or that this stream has settled, each with its ``line_count``."""
+        counts = self.verdicts.read().where("is_followed").select(*LEDGER_KEY, "line_count")
+        own = self.ledger.read().where(F.col("client") == self.scope.client).join(counts, LEDGER_KEY, "left")
+        return own.where((F.col("status") == PENDING) | F.col("line_count").isNotNull()).fillna({"line_count": 0})
+
+    def _new_verdicts(self, results: DataFrame, ledger: DataFrame) -> DataFrame:
+        pending = rules.pending_rows(ledger, self.scope.client).select(*LEDGER_KEY, F.lit(True).alias("is_followed"))
+        news = rules.roll_up_results(results).unionByName(pending, allowMissingColumns=True)
+        known = keep_keys(self.verdicts.read().where(_is_as_recent_as(news)), news, LEDGER_KEY).drop("run")
+        verdict = F.when(F.bool_or(equals("erp_result", RESULT_ERROR)), RESULT_ERROR).otherwise(RESULT_FINE)
+        merged = known.unionByName(news).groupBy(*LEDGER_KEY)
+        return merged.agg(
+            verdict.alias("erp_result"),
+            F.sum("line_count").alias("line_count"),
+            F.bool_or(equals("is_followed", True)).alias("is_followed"),
+        ).dropna(subset="line_count")
+
+
+def _is_as_recent_as(rows: DataFrame) -> Column:
+    """Batch ids rise with time, so this bound lets a scan skip the settled past."""
+    return F.col("batch_id") >= F.lit(rows.agg(F.min("batch_id")).first()[0]).cast("string")

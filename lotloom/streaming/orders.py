@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.operators.joins import join_lookup, keep_keys
+from lotloom.operators.joins import join_lookup
 from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.plans.closing.selection import received_lots
-from lotloom.sinks.tables import AppendTable, VersionedTable
+from lotloom.sinks.buckets import BucketedTable
 from lotloom.storage import materialize
 from lotloom.streaming import runner
 
@@ -38,18 +38,18 @@ class CompletionStream:
     lookup: runner.TableReader
 
     @property
-    def receipts(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/order_receipts", RECEIPT_SCHEMA)
+    def receipts(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.store}/order_receipts", RECEIPT_SCHEMA, "mo_no")
 
     @property
-    def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.store}/order_completion", COMPLETION_SCHEMA, keys=["mo_no"])
+    def orders(self) -> BucketedTable:
+        root = f"{self.store}/order_completion"
+        return BucketedTable(self.spark, root, COMPLETION_SCHEMA, "mo_no", replaces_keys=True)
 
     def start(self, wip_lots: DataFrame, every: str | None = None) -> StreamingQuery:
         receipts = received_lots(wip_lots).select("mo_no", "received_ts", "qty").dropna()
         return runner.start(receipts, f"{self.store}/checkpoints/order_completion", self.apply, every)
 
     def apply(self, receipts: DataFrame, run: str) -> None:
-        self.receipts.append(receipts, run)
-        touched = keep_keys(self.receipts.read(), self.receipts.read(run), ["mo_no"])
-        self.orders.amend(completion(touched, self.lookup("work_orders")), run)
+        self.receipts.write(receipts, run)
+        self.orders.write(completion(self.receipts.read_keys(receipts), self.lookup("work_orders")), run)

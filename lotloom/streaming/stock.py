@@ -2,7 +2,7 @@
 
 A document can be matched by one that arrives any time later, so none may ever be forgotten. They are kept in
 Parquet tables rather than in streaming state: tables cost no executor memory, and joins with them can be split
-when a key is hot. Where pack lines and work orders are looked up, they must be there before their documents.
+when a key is hot. A batch reads only the buckets of that history which hold its own orders and documents.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.functions.text import non_empty
-from lotloom.operators.bags import union_aligned
-from lotloom.operators.joins import drop_keys, keep_keys
+from lotloom.operators.bags import union_aligned, union_all
+from lotloom.operators.joins import drop_keys, flag_exists
 from lotloom.plans.stock.messages import expand_commands
 from lotloom.plans.stock.movements import (
     RECEIPT_KEY,
@@ -28,6 +28,7 @@ from lotloom.plans.stock.movements import (
     net_movements,
 )
 from lotloom.plans.stock.sync import StockSync, take_backs_among
+from lotloom.sinks.buckets import BucketedTable
 from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import SCHEMAS
@@ -35,6 +36,7 @@ from lotloom.storage import materialize
 from lotloom.streaming import runner
 
 FEED_SCHEMA = "order_no string, box_no string, event_ts timestamp_ntz, direction string"
+COMMAND_SCHEMA = f"{FEED_SCHEMA}, customer_lot string, movement string"
 BOX_SCHEMA = """
     batch_id string, order_no string, material string, receipt_no string, event_ts timestamp_ntz, box_no string,
     customer_lot string"""
@@ -50,7 +52,8 @@ def _matters(scope: Scope, cursors: Cursors) -> Column:
 class MovementStream:
     """Keeps a stored feed equal to the netted movements of all documents so far.
 
-    Netting never looks beyond an order, so each batch replaces the rows of just the orders that it touches.
+    Netting never looks beyond an order, so each batch replaces the rows of just the orders that it touches. Pack
+    lines and work orders must be there before their documents.
     """
 
     spark: SparkSession
@@ -60,28 +63,36 @@ class MovementStream:
     cursors: Cursors
 
     @property
-    def documents(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/feed_documents", SCHEMAS["stock_docs"])
+    def by_order(self) -> BucketedTable:
+        """The receipts and return lines so far."""
+        return BucketedTable(self.spark, f"{self.store}/feed_lines", SCHEMAS["stock_docs"], "order_no")
 
     @property
-    def feed(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.store}/stock_feed", FEED_SCHEMA, keys=["order_no"])
+    def by_document(self) -> BucketedTable:
+        """The receipts and return headers so far. A header names no order, so it finds its receipt here."""
+        return BucketedTable(self.spark, f"{self.store}/feed_documents", SCHEMAS["stock_docs"], "batch_id")
+
+    @property
+    def feed(self) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.store}/stock_feed", FEED_SCHEMA, "order_no", replaces_keys=True)
 
     def start(self, docs: DataFrame, every: str | None = None) -> StreamingQuery:
         relevant = docs.where(_matters(self.scope, self.cursors))
         return runner.start(relevant, f"{self.store}/checkpoints/stock_feed", self.apply, every)
 
     def apply(self, docs: DataFrame, run: str) -> None:
-        self.documents.append(docs, run)
-        new, known, is_header = self.documents.read(run), self.documents.read(), is_return_header(self.scope)
-        taken_back = keep_keys(known, new.where(is_header), ["batch_id"])
-        touched = materialize(new.unionByName(taken_back).select("order_no").dropna().distinct())
+        is_header = is_return_header(self.scope)
+        self.by_order.write(docs.where(~is_header), run)
+        self.by_document.write(docs.where(~is_return_line(self.scope)), run)
+        taken_back = self.by_document.read_keys(docs.where(is_header))
+        touched = materialize(docs.unionByName(taken_back).select("order_no").dropna().distinct())
+        lines = self.by_order.read_keys(touched)
         tables = StockTables(
-            known.join(touched, "order_no", "left_semi").unionByName(known.where(is_header)),
+            materialize(lines.unionByName(self.by_document.read_keys(lines).where(is_header))),
             self.lookup("pack_lines"),
             self.lookup("work_orders").join(touched, "order_no", "left_semi"),
         )
-        self.feed.amend(net_movements(tables, self.scope, self.cursors), run, cleared=touched)
+        self.feed.write(net_movements(tables, self.scope, self.cursors), run, cleared=touched)
 
 
 @dataclass(frozen=True)
@@ -89,7 +100,9 @@ class StockSyncStream:
     """Nets each batch of documents after the ``initial`` cursors and sends its commands through ``sync``.
 
     The stream's own progress decides what is new, so unlike the scheduled job it also sends late documents. A
-    command that an earlier batch has sent is not sent again, and earlier take-backs still cancel later returns.
+    command that an earlier batch has sent is not sent again, a return is sent with the first of its lines only, and
+    earlier take-backs still cancel later returns. A receipt without pack lines waits, and goes with the first batch
+    after they have come. Work orders must be there before their documents.
     """
 
     sync: StockSync
@@ -99,22 +112,48 @@ class StockSyncStream:
     clock: Callable[[], datetime] = datetime.now
 
     @property
-    def documents(self) -> AppendTable:
-        return AppendTable(self.sync.spark, f"{self.sync.store}/synced_documents", SCHEMAS["stock_docs"])
+    def returns(self) -> BucketedTable:
+        """The return headers and lines so far, each with the batch that brought it."""
+        schema = f"{SCHEMAS['stock_docs']}, arrival string"
+        return BucketedTable(self.sync.spark, f"{self.sync.store}/synced_returns", schema, "batch_id")
+
+    @property
+    def receipts(self) -> VersionedTable:
+        """The receipts that the last batch considered. Those not yet packed are considered again."""
+        schema = f"{SCHEMAS['stock_docs']}, is_packed boolean"
+        return VersionedTable(self.sync.spark, f"{self.sync.store}/due_receipts", schema)
+
+    @property
+    def sent(self) -> BucketedTable:
+        """The commands in the outbox, whichever job put them there."""
+        return BucketedTable(self.sync.spark, f"{self.sync.store}/sent_commands", COMMAND_SCHEMA, "order_no")
 
     def start(self, docs: DataFrame, every: str | None = None) -> StreamingQuery:
         relevant = docs.where(_matters(self.scope, self.initial))
         return runner.start(relevant, f"{self.sync.store}/checkpoints/stock_sync", self.apply, every)
 
     def apply(self, docs: DataFrame, run: str) -> None:
-        self.documents.append(docs, run)
-        self.sync.send(f"stock_stream-{run}", self.clock(), lambda: self._unsent_commands(run))
-
-    def _unsent_commands(self, run: str) -> DataFrame:
-        new = self.documents.read(run)
-        docs = new.unionByName(self.documents.read().where(is_return_header(self.scope)))
-        sent = keep_keys(self.sync.outbox.requests.read(), new, ["order_no"])
-        tables = StockTables(docs, self.lookup("pack_lines"), self.lookup("work_orders"))
+        is_receipt, requests = is_finished_receipt(self.scope), self.sync.outbox.requests
+        for earlier in sorted(set(requests.runs()) - set(self.sent.runs())):
+            self.sent.write(requests.read(earlier), earlier)
+        self.returns.write(docs.where(~is_receipt).withColumn("arrival", F.lit(run)), run)
+        waiting = self.receipts.read().where(~F.col("is_packed")).drop("is_packed")
+        self.receipts.replace(self._flag_packed(docs.where(is_receipt).unionByName(waiting)), run)
+        self.sync.send(f"stock_stream-{run}", self.clock(), lambda: self._unsent_commands(docs, run))
+
+    def _flag_packed(self, receipts: DataFrame) -> DataFrame:
+        is_recent = F.col("batch_id") >= receipts.agg(F.min("batch_id")).scalar()
+        lines = self.lookup("pack_lines").where(non_empty("box_no") & is_recent)
+        return flag_exists(receipts, lines, RECEIPT_KEY, "is_packed")
+
+    def _unsent_commands(self, docs: DataFrame, run: str) -> DataFrame:
+        is_line, is_header = is_return_line(self.scope), is_return_header(self.scope)
+        receipts, lines = self.receipts.read().where("is_packed").drop("is_packed"), docs.where(is_line)
+        known = self.returns.read_keys(receipts.unionByName(lines))
+        first_lines = drop_keys(lines, known.where(is_line & (F.col("arrival") < run)), ["batch_id", "order_no"])
+        due = materialize(union_all(receipts, first_lines, known.where(is_header).drop("arrival")))
+        sent = self.sent.read_keys(due.where(~is_header))
+        tables = StockTables(due, self.lookup("pack_lines"), self.lookup("work_orders"))
         feed = net_movements(tables, self.scope, self.initial, take_backs_among(sent))
         command_key = ["event_ts", "order_no", "box_no", "customer_lot", "direction"]
         return drop_keys(expand_commands(feed), sent, command_key, nulls_match=True)

@@ -1,0 +1,39 @@
+"""The bucketed history of the streams."""
+
+import os
+import re
+from collections import Counter
+from glob import glob
+
+import pytest
+
+from lotloom.sinks.buckets import BucketedTable
+from tests.building import Crash, bag, crashing_after, table
+
+SCHEMA = "order_no string, batch int"
+
+
+def test_after_thirty_batches_one_order_is_read_from_a_few_files_of_its_own_bucket(spark, store):
+    history = BucketedTable(spark, store, SCHEMA, "order_no")
+    for batch in range(30):
+        history.write(table(spark, SCHEMA, [(order, batch) for order in ["A", "B", "C", None]]), str(batch))
+    for file in (file for pattern in history.superseded_files() for file in glob(pattern)):
+        os.remove(file)
+
+    own = history.read_keys(table(spark, SCHEMA, [("A", 0)]))
+    assert bag(own) == {("A", batch): 1 for batch in range(30)}
+    assert len({re.search(r"bucket=\d+", file)[0] for file in own.inputFiles()}) == 1 and len(own.inputFiles()) <= 6
+    assert history.read().count() == 120 and len(history.read().inputFiles()) > len(own.inputFiles())
+
+
+def test_keys_are_replaced_or_cleared_across_merges_crashes_and_repeats(spark, store):
+    latest, expected = BucketedTable(spark, store, SCHEMA, "order_no", replaces_keys=True), {}
+    assert latest.read().isEmpty()
+    for batch, (written, cleared) in enumerate([("ABC", ""), ("A", "B"), ("AA", ""), ("", "A"), ("B", ""), ("C", "C")]):
+        rows, emptied = (table(spark, SCHEMA, [(order, batch) for order in orders]) for orders in (written, cleared))
+        with pytest.raises(Crash), crashing_after(0):
+            latest.write(rows, str(batch), emptied)
+        for _ in range(2):
+            latest.write(rows, str(batch), emptied)
+        expected |= {order: [(order, batch)] * written.count(order) for order in written + cleared}
+        assert bag(latest.read()) == Counter(row for rows in expected.values() for row in rows)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from lotloom.operators.changes import BASE, has_op
+from lotloom.plans.confirmations.job import ConfirmationJob
 from lotloom.plans.replicas.layouts import HOLDS, LABELS
 from lotloom.plans.replicas.sql import CURRENT_HOLDS, CURRENT_LABELS
 from lotloom.plans.stock.sync import StockSync
@@ -93,6 +94,17 @@ def test_the_continuous_sync_sends_late_documents_and_nothing_twice(spark, store
     assert sync.cursors() == (at(34), at(41))
 
 
+def test_a_split_return_is_sent_once_and_a_receipt_waits_for_its_pack_lines(spark, store, deliver):
+    tables, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=1)
+    lookups = {"work_orders": tables.work_orders, "pack_lines": tables.pack_lines.where("batch_id <> 'R5'")}
+    job = StockSyncStream(sync, lookups.get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
+    deliver(job, stock_docs=documents(spark, [receipt("R5", "O4", 34), return_line("T3", "O1", 41)]))
+    lookups["pack_lines"] = tables.pack_lines
+    deliver(job, crashing=True, stock_docs=documents(spark, [return_line("T3", "O1", 45)]))
+    sent = [("O1", None, "OUT"), ("O4", "B5", "IN")]
+    assert bag(sync.outbox.answers.read(), "order_no", "box_no", "direction") == Counter(sent)
+
+
 def test_a_box_is_emitted_once_whichever_half_comes_first(spark, store, deliver):
     job, pack_lines = ReceiptBoxStream(spark, store, LIVE_SCOPE), stock_tables(spark).pack_lines
     first = documents(spark, [receipt("R1", "O1", 31), receipt("R2", "O2", 32)])
@@ -113,7 +125,25 @@ def test_a_bad_line_rejects_for_good(spark, store, deliver):
         batch = [{"order_no": order, "status": status} for order, status in lines.items()]
         deliver(job, erp_results=results(spark, batch))
     expected = [("fine", "003", 1), ("sours", "002", 2), ("stays bad", "002", 2), ("silent", "001", 0)]
-    assert bag(job.settled.read(), "order_no", "status", "line_count") == Counter(expected)
+    assert bag(job.followed_rows(), "order_no", "status", "line_count") == Counter(expected)
+    stored = ConfirmationJob(spark, store).ledger.read()
+    assert bag(stored, "order_no", "status") == Counter([*(row[:2] for row in expected), ("not pending", "003")])
+
+
+def test_rows_posted_later_are_settled_and_a_rejected_day_can_be_posted_again(spark, store, deliver):
+    job = SettlementStream(spark, store, ledger(spark, [{"order_no": "first", "status": "001"}]), LIVE_SCOPE)
+    confirmations = ConfirmationJob(spark, store)
+    deliver(job, erp_results=results(spark, [{"order_no": order, "status": "F"} for order in ("first", "hasty")]))
+    posted = ledger(spark, [{"order_no": order, "status": "001"} for order in ("hasty", "later")])
+    confirmations.ledger.extend(posted, "nightly")
+    deliver(job, crashing=True, erp_results=results(spark, [{"order_no": "later", "status": "E"}]))
+    expected = [("first", "003", 1), ("hasty", "003", 1), ("later", "002", 1)]
+    assert bag(job.followed_rows(), "order_no", "status", "line_count") == Counter(expected)
+
+    days = [{"order_no": order} for order, *_ in expected]
+    ops = table(spark, "production_ops", days, posting_date="20240131", counter="1", op_no="0010")
+    run = confirmations.repost(ops, "500", ops, datetime(2024, 2, 5))
+    assert bag(confirmations.outputs.headers.read(run), "order_no") == {("later",): 1}
 
 
 def test_a_late_lot_moves_the_time_at_which_an_order_was_filled(spark, store, deliver):
