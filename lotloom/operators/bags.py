@@ -1,5 +1,6 @@
 """Tables as bags of whole rows, where repeats count and null equals null."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,11 @@ def union_aligned(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def split_by_tag(rows: DataFrame, column: str, tags: Iterable[str]) -> dict[str, DataFrame]:
+    """One frame per tag, with the rows whose ``column`` holds exactly that tag. Each filter reaches the scan."""
+    return {tag: rows.where(F.col(column) == tag) for tag in tags}
+
+
 def count_occurrences(**frames: DataFrame) -> DataFrame:
     """Each distinct row of the frames, with one column per keyword: how often that frame holds it."""
     columns = next(iter(frames.values())).columns

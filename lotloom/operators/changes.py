@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotloom.operators.bags import split_by_tag, union_all
 from lotloom.operators.joins import drop_keys
 from lotloom.operators.picking import keep_last
 
@@ -33,6 +34,12 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return drop_keys(target, updates, keys, nulls_match=True).unionByName(updates)
 
 
+def split_into_phases(changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A batch's old images, its new images and its deletions. Unknown operations belong to none of them."""
+    by_op = split_by_tag(changes, "op", CHANGE_OPS)
+    return by_op[UPDATE_OLD], union_all(by_op[UPDATE_NEW], by_op[INSERT]), by_op[DELETE]
+
+
 def winning_images(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row that a batch adds for each key: its last insert or, without one, its last updated image."""
     return keep_last(changes.where(has_op(INSERT, UPDATE_NEW)), keys, [has_op(INSERT), "seq"])

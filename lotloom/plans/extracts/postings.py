@@ -9,7 +9,7 @@ from lotloom.functions.sql import day_sql, whole_number_sql
 from lotloom.functions.text import map_codes
 from lotloom.functions.times import moment, parse_day
 from lotloom.operators.identifiers import assign_batch_ids
-from lotloom.operators.joins import keep_keys
+from lotloom.operators.joins import join_lookup, keep_keys
 from lotloom.plans.closing.selection import completed_orders
 from lotloom.plans.confirmations import ledger as rules
 from lotloom.plans.confirmations.ledger import LEDGER_KEY, ORDER_DAY
@@ -129,9 +129,9 @@ ERP_VERDICTS_SQL = results_sql("true")
 
 
 def pending_with_verdicts(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE) -> DataFrame:
-    """Each pending ledger row with what any plant of the ERP says about it."""
+    """Each pending ledger row with what any plant of the ERP says about it. A null key matches a null one."""
     pending = rules.pending_rows(read_table(spark, data_dir, "posting_ledger"), scope.client)
-    return pending.select(*LEDGER_KEY).join(erp_verdicts(spark, data_dir), LEDGER_KEY, "left")
+    return join_lookup(pending.select(*LEDGER_KEY), erp_verdicts(spark, data_dir), LEDGER_KEY, nulls_match=True)
 
 
 PENDING_WITH_VERDICTS_SQL = f"""

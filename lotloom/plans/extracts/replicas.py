@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.functions.sql import blank_to_null_sql
+from lotloom.operators.bags import union_all
 from lotloom.operators.changes import (
     BASE,
     CHANGE_OPS,
@@ -11,6 +12,7 @@ from lotloom.operators.changes import (
     apply_in_order,
     has_op,
     latest_changes,
+    split_into_phases,
     upsert_by_key,
     winning_images,
 )
@@ -33,6 +35,17 @@ BASE_LABELS_SQL = """
 SELECT lot_no, qty AS lot_qty, product_no, datecode, mfg_date, label_text FROM label_log WHERE op = 'BASE'"""
 
 
+def label_changes_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each waiting label change with the phase of the next sync, from 1 to 3, that will take it."""
+    phases = split_into_phases(read_table(spark, data_dir, "label_log").select("seq", "op", "lot_no"))
+    return union_all(*(changes.withColumn("phase", F.lit(number)) for number, changes in enumerate(phases, 1)))
+
+
+LABEL_CHANGES_BY_PHASE_SQL = """
+SELECT seq, op, lot_no, CASE op WHEN 'UPDATE-DEL' THEN 1 WHEN 'DELETE' THEN 3 ELSE 2 END AS phase
+FROM label_log WHERE op IN ('INSERT', 'DELETE', 'UPDATE-DEL', 'UPDATE-INS')"""
+
+
 def waiting_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many changes of each kind the next sync will apply."""
     changes = read_table(spark, data_dir, "label_log").where(has_op(*CHANGE_OPS))

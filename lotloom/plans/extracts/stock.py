@@ -160,18 +160,19 @@ FROM mes_calls"""
 
 
 def logged_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An outcome log that has had the failed calls of each direction appended to it."""
+    """An outcome log that has had the failed stock-ins appended to it, and then all other failed calls."""
     failed = call_outcomes(read_table(spark, data_dir, "mes_calls")).where(F.col("status") == FAIL)
     rows = failed.select(F.lit(SYNC_JOB).alias("job"), "transaction_id", *LOG_COLUMNS).distinct()
     log = outcome_log(spark, scratch_folder(spark, "stock"))
-    for direction in (IN, OUT):
-        log.append(rows.where(F.col("direction") == direction), f"failed-{direction}")
+    is_stock_in = F.col("direction").eqNullSafe(IN)
+    log.append(rows.where(is_stock_in), "failed-stock-ins")
+    log.append(rows.where(~is_stock_in), "other-failures")
     return log.read().select("transaction_id", "direction", "order_no", "box_no", "message")
 
 
 LOGGED_FAILURES_SQL = f"""
 WITH {JUDGED_CALLS}
-SELECT transaction_id, direction, order_no, box_no, message FROM calls WHERE NOT ok AND direction IN ('IN', 'OUT')"""
+SELECT transaction_id, direction, order_no, box_no, message FROM calls WHERE NOT ok"""
 
 
 def _receipts(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
