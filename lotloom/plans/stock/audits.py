@@ -1,5 +1,7 @@
 """Checks and totals over the ERP's stock documents."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from lotloom.functions.numbers import TOTAL_QUANTITY, total_quantity
 from lotloom.functions.text import non_empty
 from lotloom.functions.times import floor_time, moment, seconds_between
 from lotloom.operators.bags import union_aligned
-from lotloom.operators.joins import flag_exists, join_lookup
+from lotloom.operators.joins import drop_keys, flag_exists, join_lookup, keep_keys
 from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.operators.temporal import join_as_of
 from lotloom.plans.stock import movements
+from lotloom.plans.stock.calls import accepted_commands
 from lotloom.plans.stock.movements import IN, IN_OUT, RECEIPT, RECEIPT_KEY, Cursors, StockTables
 from lotloom.plans.stock.outcomes import call_outcomes, read_cursors
 from lotloom.sources.parameters import Scope
@@ -35,6 +38,35 @@ def missed_receipts(tables: StockTables, calls: DataFrame, scope: Scope) -> Data
     return per_box.where("missed").select(*box_key, "attempts", reason.alias("reason"))
 
 
+def stock_differences(tables: StockTables, calls: DataFrame, scope: Scope) -> DataFrame:
+    """The boxes that the MES holds but should not, or should hold but does not, as of the last run in ``calls``.
+
+    A box should be there if it was received after its order was last emptied by a return or a take-back. As in the
+    feed, a receipt or return without a time moves nothing.
+    """
+    last_run, is_dated = calls.agg(F.max("run_ts")).first()[0], F.col("event_ts").isNotNull()
+    tables = replace(tables, docs=tables.docs.where(~is_dated | (F.col("event_ts") < moment(last_run))))
+    planned = movements.planned_orders(tables.work_orders, scope)
+    boxes = materialize(movements.boxes_by_document(tables, scope, planned, is_dated))
+    take_backs = boxes.where(F.col("direction") == IN_OUT)
+    returns = keep_keys(movements.dated_returns(tables.docs, scope), planned, ["order_no"])
+    emptyings = union_aligned(take_backs, drop_keys(returns, take_backs, ["batch_id", "order_no"]))
+    emptied = emptyings.groupBy("order_no").agg(F.max("event_ts").alias("emptied_ts"))
+
+    is_expected = (F.col("direction") == IN) & F.coalesce(F.col("event_ts") > F.col("emptied_ts"), F.lit(True))
+    both = union_aligned(join_lookup(boxes, emptied, ["order_no"]), accepted_commands(calls).dropna(subset="box_no"))
+    per_box = both.groupBy("order_no", "box_no").agg(
+        (F.count_if(is_expected) > 0).alias("is_expected"),
+        (F.count_if("is_held") > 0).alias("is_held"),
+        F.max("event_ts").alias("receipt_ts"),
+        F.max("last_id").alias("last_transaction_id"),
+    )
+    lack = F.when(F.col("last_transaction_id").isNull(), "NEVER_ACCEPTED").otherwise("REMOVED")
+    finding = F.when(F.col("is_held"), "SURPLUS").otherwise(lack).alias("finding")
+    differing = per_box.where(F.col("is_expected") != F.col("is_held"))
+    return differing.select("order_no", "box_no", finding, "receipt_ts", "last_transaction_id")
+
+
 def suppressed_returns(tables: StockTables, scope: Scope, cursors: Cursors) -> DataFrame:
     """The returns that netting drops. ``read_again`` marks those that the next run would read and then send."""
     take_backs = movements.new_boxes(tables, scope, cursors.receipts).where(F.col("direction") == IN_OUT)

@@ -41,27 +41,27 @@ def retry_history(calls: DataFrame) -> DataFrame:
 
 
 def stock_on_hand(calls: DataFrame) -> DataFrame:
-    """The boxes that the MES holds per order. A stock-out names no box, so it empties the whole order."""
+    """The boxes that the MES holds per order."""
+    return accepted_commands(calls).groupBy("order_no").agg(
+        F.count("box_no").alias("boxes_received"),
+        F.count_if("is_held").alias("boxes_in_stock"),
+        F.count("stock_out_id").alias("stock_outs"),
+        F.max("last_id").alias("last_transaction_id"),
+    )
+
+
+def accepted_commands(calls: DataFrame) -> DataFrame:
+    """Each stock-out, and each box put in with whether it ``is_held`` still. A stock-out empties the whole order."""
     accepted = judge_answers(calls).where("ok_strict")
     is_in, is_out = F.col("direction") == IN, F.col("direction") == OUT
     emptied = accepted.where(is_out).groupBy("order_no").agg(F.max("transaction_id").alias("emptied_id"))
-    # One row per box put in and per stock-out.
     events = accepted.groupBy(
         F.when(is_in, F.col("box_no")).alias("box_no"),
         F.when(is_out, F.col("transaction_id")).alias("stock_out_id"),
         "order_no",
     ).agg(F.max("transaction_id").alias("last_id"))
     is_still_there = F.col("emptied_id").isNull() | (F.col("last_id") > F.col("emptied_id"))
-    return (
-        join_lookup(events, emptied, ["order_no"])
-        .groupBy("order_no")
-        .agg(
-            F.count("box_no").alias("boxes_received"),
-            F.count(F.when(is_still_there, F.col("box_no"))).alias("boxes_in_stock"),
-            F.count("stock_out_id").alias("stock_outs"),
-            F.max("last_id").alias("last_transaction_id"),
-        )
-    )
+    return join_lookup(events, emptied, ["order_no"]).withColumn("is_held", F.isnotnull("box_no") & is_still_there)
 
 
 def top_failure_causes(calls: DataFrame, places: int) -> DataFrame:

@@ -81,6 +81,11 @@ def received_boxes(tables: StockTables, scope: Scope, orders: DataFrame, when: C
 
     ``direction`` is ``IN_OUT`` if the receipt has been taken back, else ``IN``. Deleted orders are left out.
     """
+    return boxes_by_document(tables, scope, orders, when).drop("batch_id").distinct()
+
+
+def boxes_by_document(tables: StockTables, scope: Scope, orders: DataFrame, when: Column) -> DataFrame:
+    """The ``received_boxes`` once for each receipt that lists them, with its ``batch_id``."""
     live_orders = drop_keys(orders, deleted_orders(tables.work_orders, scope), ["order_no"])
     documents = tables.docs.where(is_finished_receipt(scope) & when).select(*RECEIPT_KEY, "event_ts")
     # Stored, the receipts have a true size: the few of an hourly run are broadcast, and no pack line is shuffled.
@@ -95,8 +100,7 @@ def received_boxes(tables: StockTables, scope: Scope, orders: DataFrame, when: C
         lines.join(receipts, RECEIPT_KEY, "left_semi")
         .distinct()
         .join(flag_exists(receipts, headers, ["batch_id"], "taken_back"), RECEIPT_KEY)
-        .select("order_no", "box_no", "customer_lot", "event_ts", direction)
-        .distinct()
+        .select("batch_id", "order_no", "box_no", "customer_lot", "event_ts", direction)
     )
 
 

@@ -70,6 +70,11 @@ def missed_receipts(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOP
     return audits.missed_receipts(StockTables.read(spark, data_dir), read_table(spark, data_dir, "mes_calls"), scope)
 
 
+def reconcile_stock(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE) -> DataFrame:
+    """Missing and surplus boxes: where the MES's stock differs from what the ERP's documents call for."""
+    return audits.stock_differences(StockTables.read(spark, data_dir), read_table(spark, data_dir, "mes_calls"), scope)
+
+
 def suppressed_returns(
     spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE, cursors: Cursors = CURSORS
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """What each stock query returns, stated in DuckDB SQL. The tests hold the Spark code to it."""
 
 
-def received_boxes_sql(condition: str) -> str:
+def received_boxes_sql(condition: str, more_columns: str = "") -> str:
     """The IN and IN_OUT rows of the receipts ``d`` that satisfy ``condition``."""
     return f"""
-    SELECT DISTINCT d.order_no, p.box_no, p.customer_lot, d.event_ts,
+    SELECT DISTINCT {more_columns} d.order_no, p.box_no, p.customer_lot, d.event_ts,
         CASE WHEN d.batch_id IN (SELECT batch_id FROM stock_docs WHERE doc_type = 'RETURN_HEAD' AND plant = '1031')
             THEN 'IN_OUT' ELSE 'IN' END AS direction
     FROM stock_docs d JOIN pack_lines p USING (batch_id, order_no, material, receipt_no)
@@ -152,6 +152,31 @@ SELECT order_no, count(DISTINCT box_no) FILTER (direction = 'IN') AS boxes_recei
     count(*) FILTER (direction = 'OUT') AS stock_outs, max(transaction_id) AS last_transaction_id
 FROM accepted GROUP BY ALL"""
 
+_IS_DUE = f"{_IS_PLANNED} AND d.event_ts < (SELECT max(run_ts) FROM mes_calls)"
+
+RECONCILE_STOCK = f"""
+WITH {JUDGED_CALLS},
+stock_docs AS (FROM main.stock_docs WHERE coalesce(event_ts < (SELECT max(run_ts) FROM mes_calls), event_ts IS NULL)),
+boxes AS ({received_boxes_sql(_IS_DUE, "d.batch_id,")}),
+take_backs AS (SELECT batch_id, order_no, event_ts FROM boxes WHERE direction = 'IN_OUT'),
+emptyings AS (
+    FROM take_backs UNION ALL
+    SELECT batch_id, order_no, event_ts FROM stock_docs d ANTI JOIN take_backs USING (batch_id, order_no)
+    WHERE doc_type = 'RETURN_LINE' AND client = '500' AND plant = '1031' AND {_IS_DUE}),
+expected AS (
+    SELECT order_no, box_no, max(event_ts) AS receipt_ts, bool_or(direction = 'IN' AND NOT EXISTS (
+        FROM emptyings e WHERE e.order_no = b.order_no AND e.event_ts >= b.event_ts)) AS is_expected
+    FROM boxes b GROUP BY order_no, box_no),
+held AS (
+    SELECT order_no, box_no, max(transaction_id) AS last_transaction_id, bool_or(NOT EXISTS (
+        FROM calls o WHERE o.ok AND o.direction = 'OUT' AND o.order_no = c.order_no
+            AND o.transaction_id > c.transaction_id)) AS is_held
+    FROM calls c WHERE ok AND direction = 'IN' AND box_no IS NOT NULL GROUP BY order_no, box_no)
+SELECT order_no, box_no,
+    CASE WHEN is_held THEN 'SURPLUS' WHEN is_held IS NULL THEN 'NEVER_ACCEPTED' ELSE 'REMOVED' END AS finding,
+    receipt_ts, last_transaction_id
+FROM expected FULL JOIN held USING (order_no, box_no) WHERE coalesce(is_expected, false) <> coalesce(is_held, false)"""
+
 TOP_FAILURE_MESSAGES = f"""
 WITH {JUDGED_CALLS},
 causes AS (

@@ -6,8 +6,10 @@ from datetime import datetime
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotloom.plans.stock import queries
+from lotloom.plans.stock.audits import stock_differences
 from lotloom.plans.stock.messages import Sender, expand_commands, judge_answers, render_requests
 from lotloom.plans.stock.movements import FEED_COLUMNS, Cursors, net_movements
 from lotloom.plans.stock.outcomes import LOG_SCHEMA, read_cursors
@@ -156,3 +158,26 @@ def test_only_netting_across_runs_keeps_a_return_dropped(spark, store, tables, n
     for run_ts in (RUN_TS, LATER_RUN_TS):
         logged = sync.run(replace(tables, docs=docs), LIVE_SCOPE, run_ts, CURSORS, net_across_runs)
     assert logged.count() == sent_later
+
+
+def test_a_box_that_xml_cannot_carry_fails_without_being_sent(spark, store, tables):
+    box_no = F.when(F.col("box_no") == "B5", "B\x1d5").otherwise(F.col("box_no"))
+    tables = replace(tables, pack_lines=tables.pack_lines.withColumn("box_no", box_no))
+    sync = StockSync(spark, store, mes(), senders=1)
+    logged = sync.run(tables, LIVE_SCOPE, RUN_TS, CURSORS)
+    assert bag(logged.where("status = 'FAIL'"), "box_no") == {("B\x1d5",): 1}
+    assert bag(sync.outbox.answers.read().where("http_code IS NULL"), "box_no") == {("B\x1d5",): 1}
+
+
+def test_boxes_are_reconciled_with_what_the_mes_accepted(spark, tables):
+    # O1 is emptied at 8:45, after the last run; B2 was taken back; the MES emptied O4 for no documented reason.
+    accepted = [("IN", "O1", "B1"), ("IN", "O2", "B2"), ("IN", "O4", "B5"), ("OUT", "O4", None), ("IN", "O9", "B0")]
+    rows = [(str(number), at(41), *call) for number, call in enumerate(accepted)]
+    calls = table(spark, "mes_calls", rows * 2, http_code=200, body="<result>success</result>")
+    assert set(bag(stock_differences(tables, calls, LIVE_SCOPE))) == {
+        ("O1", "B8", "NEVER_ACCEPTED", at(37), None),
+        ("O1", "B3", "NEVER_ACCEPTED", at(30), None),
+        ("O2", "B2", "SURPLUS", at(32), "1"),
+        ("O4", "B5", "REMOVED", at(34), "2"),
+        ("O9", "B0", "SURPLUS", None, "4"),
+    }
