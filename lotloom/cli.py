@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.plans.closing.audits import check_quantities
 from lotloom.plans.closing.job import ClosingJob
 from lotloom.plans.confirmations.job import ConfirmationJob
+from lotloom.plans.interfaces.load import load_interfaces
 from lotloom.plans.replicas.layouts import HOLDS, LABELS
-from lotloom.plans.replicas.sync import ReplicaSync
+from lotloom.plans.replicas.sync import ChangeDrain, ReplicaSync
 from lotloom.plans.sensors.archive import SensorArchive
 from lotloom.plans.sensors.loading import SensorLoader
 from lotloom.plans.standards.times import publish_standard_times
@@ -25,9 +26,10 @@ from lotloom.plans.stock.sync import StockSync
 from lotloom.plans.yields.export import deliver_files, export_day
 from lotloom.session import build_session
 from lotloom.sinks.dispatch import HttpTransport
-from lotloom.sinks.tables import run_name
+from lotloom.sinks.retention import report_paths, superseded_table_files
+from lotloom.sources.database import Database
 from lotloom.sources.parameters import CLIENT_PARAMETER, LIVE_SCOPE, Scope, lookup_parameter
-from lotloom.sources.tables import SCHEMAS, read_table, table_path
+from lotloom.sources.tables import SCHEMAS, table_path
 from lotloom.storage import scratch_scope
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
@@ -35,11 +37,14 @@ from lotloom.streaming.orders import CompletionStream
 from lotloom.streaming.replicas import ReplicaStream
 from lotloom.streaming.runner import read_stream
 from lotloom.streaming.stock import MovementStream, ReceiptBoxStream, StockSyncStream
+from lotloom.systems import DatabaseSystem, FolderSystem, System, read_input
 
 _LAYOUTS = {layout.name: layout for layout in (LABELS, HOLDS)}
 
 _OPTIONS = {
-    "--tables": {"required": True, "help": "folder that holds the input tables as NAME.parquet"},
+    "--tables": {"required": True, "help": "folder with the input tables as NAME.parquet or, for a batch job, a JDBC URL"},
+    "--target": {"help": "folder or JDBC URL of the system to deliver to"},
+    "--connections": {"type": Path, "help": "JSON file that gives each JDBC URL its properties, such as the user"},
     "--store": {"required": True, "help": "folder in which the job keeps its output and its progress"},
     "--at": {"type": datetime.fromisoformat, "help": "run time, by default now; the same time resumes a run"},
     "--client": {"default": LIVE_SCOPE.client, "help": "ERP client"},
@@ -62,6 +67,7 @@ _OPTIONS = {
     "replica": {"choices": list(_LAYOUTS)},
     "query": {"help": "a query under lotloom.plans, such as stock.queries.missed_receipts"},
 }
+_BATCH = "--tables --connections --store --at"
 _STREAM = "--tables --store --every --files-per-batch"
 _SCOPE = "--client --parameters --plant --planner"
 
@@ -71,8 +77,20 @@ class _Run:
     spark: SparkSession
     options: Namespace
 
+    def system(self, location: str) -> System:
+        if not location.startswith("jdbc:"):
+            return FolderSystem(self.spark, location)
+        properties = json.loads(self.options.connections.read_text()) if self.options.connections else {}
+        return DatabaseSystem(Database(self.spark, location, properties.get(location, {})))
+
+    def target(self) -> System | None:
+        return self.system(self.options.target) if self.options.target else None
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.options.tables, name)
+        return read_input(self.system(self.options.tables), name)
+
+    def stock_tables(self) -> StockTables:
+        return StockTables(*map(self.table, ["stock_docs", "pack_lines", "work_orders"]))
 
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.spark, table_path(self.options.tables, name), name, self.options.files_per_batch)
@@ -94,11 +112,11 @@ class _Run:
         return StockSync(self.spark, self.options.store, HttpTransport(self.options.url), sender)
 
     def confirmations(self) -> ConfirmationJob:
-        return ConfirmationJob(self.spark, self.options.store, self.table("posting_ledger"))
+        return ConfirmationJob(self.spark, self.options.store, self.table("posting_ledger"), self.target())
 
     def closing(self) -> ClosingJob:
-        wip_lots, work_orders = self.table("wip_lots"), self.table("work_orders")
-        return ClosingJob(self.spark, self.options.store, wip_lots, work_orders, self.scope(), self.options.skip_closed)
+        inputs = self.table("wip_lots"), self.table("work_orders"), self.scope()
+        return ClosingJob(self.spark, self.options.store, *inputs, self.options.skip_closed, self.target())
 
     def archive(self) -> SensorArchive:
         return SensorArchive(self.spark, f"{self.options.store}/sensor_archive")
@@ -116,20 +134,20 @@ def _job(name: str, options: str) -> Callable[[_Job], _Job]:
     return register
 
 
-@_job("stock-sync", f"--tables --store --at --url --sender --since --net-across-runs {_SCOPE}")
+@_job("stock-sync", f"{_BATCH} --url --sender --since --net-across-runs {_SCOPE}")
 def _stock_sync(run: _Run, options: Namespace):
     """Send new stock movements to the MES."""
-    tables = StockTables.read(run.spark, options.tables)
+    tables = run.stock_tables()
     run.stock_sync().run(tables, run.scope(), options.at, run.cursors(), options.net_across_runs)
 
 
-@_job("stock-replay", f"--tables --store --at --url --sender --orders {_SCOPE}")
+@_job("stock-replay", f"{_BATCH} --url --sender --orders {_SCOPE}")
 def _stock_replay(run: _Run, options: Namespace):
     """Send all receipts of the listed orders again."""
-    run.stock_sync().replay(StockTables.read(run.spark, options.tables), run.scope(), run.orders(), options.at)
+    run.stock_sync().replay(run.stock_tables(), run.scope(), run.orders(), options.at)
 
 
-@_job("confirm", f"--tables --store --at --last-day {_SCOPE}")
+@_job("confirm", f"{_BATCH} --target --last-day {_SCOPE}")
 def _confirm(run: _Run, options: Namespace):
     """Settle the posting ledger and post the outstanding days."""
     job, scope = run.confirmations(), run.scope()
@@ -137,60 +155,73 @@ def _confirm(run: _Run, options: Namespace):
     job.post(run.table("production_ops"), scope.client, options.at, options.last_day)
 
 
-@_job("repost", f"--tables --store --at --orders {_SCOPE}")
+@_job("repost", f"{_BATCH} --target --orders {_SCOPE}")
 def _repost(run: _Run, options: Namespace):
     """Post the listed orders' late, rejected, failed or cancelled days."""
     run.confirmations().repost(run.table("production_ops"), run.scope().client, run.orders(), options.at)
 
 
-@_job("close-day", f"--tables --store --at --skip-closed {_SCOPE}")
+@_job("close-day", f"{_BATCH} --target --skip-closed {_SCOPE}")
 def _close_day(run: _Run, options: Namespace):
     """Close the completed orders with stock received yesterday."""
     run.closing().close_daily(options.at.date())
 
 
-@_job("close-month", f"--tables --store --at --skip-closed {_SCOPE}")
+@_job("close-month", f"{_BATCH} --target --skip-closed {_SCOPE}")
 def _close_month(run: _Run, options: Namespace):
     """Close the completed orders with stock received this month."""
     run.closing().close_month_to_date(options.at.date())
 
 
-@_job("close-catch-up", f"--tables --store --at --skip-closed {_SCOPE}")
+@_job("close-catch-up", f"{_BATCH} --target --skip-closed {_SCOPE}")
 def _close_catch_up(run: _Run, options: Namespace):
     """Close the orders of all days since the last closing."""
     run.closing().catch_up(options.at.date())
 
 
-@_job("close-listed", f"--tables --store --at --skip-closed --orders {_SCOPE}")
+@_job("close-listed", f"{_BATCH} --target --skip-closed --orders {_SCOPE}")
 def _close_listed(run: _Run, options: Namespace):
     """Close the listed orders."""
     run.closing().close_listed(run.orders(), options.at)
 
 
-@_job("check-quantities", "--tables --store --at")
+@_job("check-quantities", _BATCH)
 def _check_quantities(run: _Run, options: Namespace):
     """Report the work orders whose received quantity differs from the ordered one."""
     check_quantities(run.table("wip_lots"), run.table("work_orders"), options.store, options.at.date())
 
 
-@_job("sync-replica", "replica --tables --store --at --changes")
+@_job("sync-replica", f"replica {_BATCH} --changes")
 def _sync_replica(run: _Run, options: Namespace):
     """Apply the waiting changes to a replica. An empty store starts from the log in the tables."""
     layout = _LAYOUTS[options.replica]
     sync = ReplicaSync(run.spark, options.store, layout, *layout.split(run.table(layout.log_table)))
     if options.changes:
-        arrived = run.spark.read.schema(SCHEMAS[layout.log_table]).parquet(options.changes)
-        sync.log.extend(arrived, run_name("arrived", options.at))
+        sync.receive(run.spark.read.schema(SCHEMAS[layout.log_table]).parquet(options.changes))
     sync.run()
 
 
-@_job("standard-times", "--tables --store --at")
+@_job("drain-log", "replica --tables --connections --store --target")
+def _drain_log(run: _Run, options: Namespace):
+    """Apply a source's change log to a replica, by default in the store, and delete what was applied at the source."""
+    source, target = run.system(options.tables), run.system(options.target or options.store)
+    ChangeDrain(run.spark, options.store, _LAYOUTS[options.replica], source, target).run()
+
+
+@_job("standard-times", f"{_BATCH} --target")
 def _standard_times(run: _Run, options: Namespace):
     """Compute and publish the standard times."""
-    publish_standard_times(run.table("time_settings"), options.store, options.at)
+    publish_standard_times(run.table("time_settings"), options.store, options.at, run.target())
 
 
-@_job("export-yield", "--tables --outbox --at")
+@_job("load-interfaces", f"{_BATCH} --target {_SCOPE}")
+def _load_interfaces(run: _Run, options: Namespace):
+    """Deliver the day's confirmations, closings and standard times, by default to STORE/interfaces."""
+    target = run.system(options.target or f"{options.store}/interfaces")
+    load_interfaces(run.spark, run.system(options.tables), target, options.store, run.scope(), options.at.date())
+
+
+@_job("export-yield", "--tables --connections --outbox --at")
 def _export_yield(run: _Run, options: Namespace):
     """Write yesterday's yield file."""
     export_day(run.table("wip_lots"), options.outbox, options.at.date())
@@ -202,16 +233,25 @@ def _deliver_yield(run: _Run, options: Namespace):
     deliver_files(run.spark, options.outbox, options.to, options.store)
 
 
-@_job("archive-sensors", f"{_STREAM}")
+@_job("archive-sensors", _STREAM)
 def _archive_sensors(run: _Run, options: Namespace):
     """Drain the sensor buffers into the CSV archive."""
     return run.archive().drain(run.stream("sensor_readings"), options.every)
 
 
-@_job("compact-sensors", "--store")
-def _compact_sensors(run: _Run, _: Namespace):
-    """Merge the archive's files into one per device and day."""
-    run.archive().compact()
+@_job("compact-sensors", "--store --at")
+def _compact_sensors(run: _Run, options: Namespace):
+    """Merge the archive's files into one per device and day, and report its live and its superseded folders."""
+    archive, report = run.archive(), f"{options.store}/reports/sensor_archive_folders"
+    archive.compact()
+    report_paths(run.spark, report, options.at.date(), archive.superseded_folders(), archive.live_folders())
+
+
+@_job("list-superseded", "--store --at")
+def _list_superseded(run: _Run, options: Namespace):
+    """Report the table files that the store no longer reads, and that may be expired."""
+    superseded = superseded_table_files(run.spark, options.store)
+    report_paths(run.spark, f"{options.store}/reports/superseded_files", options.at.date(), superseded)
 
 
 @_job("load-sensors", "--store --every")
@@ -255,19 +295,19 @@ def _stream_settlement(run: _Run, options: Namespace):
     return job.start(run.stream("erp_results"), options.every)
 
 
-@_job("stream-completion", f"{_STREAM}")
+@_job("stream-completion", _STREAM)
 def _stream_completion(run: _Run, options: Namespace):
     """Track how far each work order is filled."""
     return CompletionStream(run.spark, options.store, run.table).start(run.stream("wip_lots"), options.every)
 
 
-@_job("stream-call-health", f"{_STREAM}")
+@_job("stream-call-health", _STREAM)
 def _stream_call_health(run: _Run, options: Namespace):
     """Watch the MES interface for outages."""
     return CallHealthMonitor(run.spark, options.store).start(run.stream("mes_calls"), options.every)
 
 
-@_job("stream-sensor-hours", f"{_STREAM}")
+@_job("stream-sensor-hours", _STREAM)
 def _stream_sensor_hours(run: _Run, options: Namespace):
     """Keep hourly sensor statistics current."""
     return SensorHourMonitor(run.spark, options.store).start(run.stream("sensor_readings"), options.every)

@@ -14,6 +14,7 @@ from lotloom.plans.closing import selection
 from lotloom.plans.stock.outcomes import FAIL, outcome_log
 from lotloom.sinks.tables import AppendTable, run_name, run_time, unfinished_runs
 from lotloom.sources.parameters import Scope
+from lotloom.systems import System, Table
 
 # How the outcome log marks a closing, and its two stages.
 CLOSING_DIRECTION = "DLV"
@@ -24,7 +25,12 @@ _LOT_COLUMNS = "order_no string, mo_no string, lot_no string, qty decimal(18,3),
 LINE_SCHEMA = f"{_LOT_COLUMNS}, order_qty decimal(18,3), first_day date, run_ts timestamp_ntz, client string"
 HEADER_SCHEMA = "batch_id string, client string, order_no string, order_qty decimal(28,3), run_ts timestamp_ntz"
 ITEM_SCHEMA = f"batch_id string, client string, {_LOT_COLUMNS}"
-CLOSING_SCHEMA = f"{HEADER_SCHEMA}, item_count bigint, header_ok boolean, items_ok boolean, first_day date"
+CLOSING_SCHEMA = f"""
+    {HEADER_SCHEMA}, item_count bigint, header_ok boolean, items_ok boolean, first_day date, retried boolean,
+    had_header boolean, had_items boolean"""
+
+CLOSING = Table("CLOSING", HEADER_SCHEMA)
+CLOSING_ITEM = Table("CLOSING_ITEM", ITEM_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -32,10 +38,12 @@ class ClosingJob:
     """Closes orders into tables under ``store``. Each entry point returns its run's rows of ``closings``.
 
     A run first stores the work orders and lots that it picked, and every later write derives from those. After
-    a crash the next run finishes these writes, so no order is written twice or by half.
+    a crash the next run finishes these writes, so no order is written twice or by half. Headers and items are
+    also delivered to ``target``, if there is one.
 
     Windows overlap, so several runs can close the same order. With ``skip_closed``, a run instead leaves out
-    the orders that an earlier run has closed in both stages.
+    the orders that the ERP knows as closed, or of which earlier runs have written both stages. An order that has
+    failed before is tried again under its old batch id, and only its missing stage is written.
     """
 
     spark: SparkSession
@@ -44,6 +52,7 @@ class ClosingJob:
     work_orders: DataFrame
     scope: Scope
     skip_closed: bool = False
+    target: System | None = None
 
     @property
     def lines(self) -> AppendTable:
@@ -89,7 +98,8 @@ class ClosingJob:
         run = run_name(job, run_ts)
         self._finish_started_runs()
         if self.skip_closed:
-            picked = drop_keys(picked, self.closings.read().where("header_ok AND items_ok"), ["order_no"])
+            written = self._earlier_attempts().where("had_header AND had_items")
+            picked = drop_keys(picked, union_aligned(written, self.work_orders.dropna(subset="closed_ts")), ["order_no"])
         lots = selection.received_lots(self.wip_lots).select("mo_no", "lot_no", "qty", "received_ts")
         lines = union_aligned(
             picked.select("order_no", "mo_no", "order_qty", "first_day"),
@@ -106,13 +116,29 @@ class ClosingJob:
     def _finish(self, run: str) -> None:
         lines = self.lines.read(run)
         last_issued = self.closings.read().agg(F.max("batch_id")).first()[0]
-        self.closings.append(assign_batch_ids(_check_stages(lines), "order_no", [], run_time(run), last_issued), run)
+        numbered = assign_batch_ids(_check_stages(lines), "order_no", [], run_time(run), last_issued)
+        known = numbered.join(self._earlier_attempts(), "order_no", "left").fillna(False, ["had_header", "had_items"])
+        retries = {"batch_id": F.coalesce("earlier_id", "batch_id"), "retried": F.col("earlier_id").isNotNull()}
+        self.closings.append(known.withColumns(retries), run)
+
         closings = self.closings.read(run)
-        self.headers.append(closings.where("header_ok"), run)
-        batches = closings.where("items_ok").select("order_no", "batch_id")
+        self.headers.append(closings.where("header_ok AND NOT had_header"), run)
+        batches = closings.where("items_ok AND NOT had_items").select("order_no", "batch_id")
         self.items.append(lines.dropna(subset="lot_no").join(batches, "order_no"), run)
+        if self.target:
+            self.target.append(CLOSING, self.headers.read(run), run)
+            self.target.append(CLOSING_ITEM, self.items.read(run), run)
         self.log.append(_failure_rows(closings), run)
 
+    def _earlier_attempts(self) -> DataFrame:
+        """Per order, its last batch id and the stages written so far. Only with ``skip_closed`` do these count."""
+        earlier = self.closings.read().where(F.lit(self.skip_closed))
+        return earlier.groupBy("order_no").agg(
+            F.max("batch_id").alias("earlier_id"),
+            F.bool_or("header_ok").alias("had_header"),
+            F.bool_or("items_ok").alias("had_items"),
+        )
+
 
 def _check_stages(lines: DataFrame) -> DataFrame:
     """One row per order, with a separate verdict on its header and on its items."""

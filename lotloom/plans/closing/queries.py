@@ -1,5 +1,6 @@
 """The closing jobs and order reports, ready to run on a folder of tables. Jobs write to a scratch store."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,15 @@ def close_orders_month_to_date(spark: SparkSession, data_dir: str, run_date: dat
     return trial_job(spark, data_dir).close_month_to_date(run_date).select(*_SUMMARY)
 
 
+def close_orders_once(
+    spark: SparkSession, data_dir: str, daily_date: date = RUN_DATE, run_date: date = date(2024, 3, 1)
+) -> DataFrame:
+    """The orders that a month-to-date closing still has to take after the daily one, and which of them it retries."""
+    daily = trial_job(spark, data_dir)
+    daily.close_daily(daily_date)
+    return replace(daily, skip_closed=True).close_month_to_date(run_date).select(*_SUMMARY, "retried")
+
+
 def close_orders_catch_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The orders that a closing after an outage writes, with the day on which each fell due."""
     return trial_job(spark, data_dir).catch_up(run_date).select(*_SUMMARY, "first_day")

@@ -25,6 +25,12 @@ DAILY_CLOSINGS_WITHOUT_IDS = _closings_sql("DATE '2024-02-28'", "DATE '2024-03-0
 
 MONTH_CLOSINGS_WITHOUT_IDS = _closings_sql("DATE '2024-02-01'", "DATE '2024-03-02'")
 
+REMAINING_CLOSINGS_WITHOUT_IDS = f"""
+WITH daily AS ({DAILY_CLOSINGS_WITHOUT_IDS})
+SELECT *, order_no IN (SELECT order_no FROM daily) AS retried FROM ({MONTH_CLOSINGS_WITHOUT_IDS})
+ANTI JOIN (FROM daily WHERE header_ok AND items_ok) USING (order_no)
+ANTI JOIN (FROM work_orders WHERE closed_ts IS NOT NULL) USING (order_no)"""
+
 CATCH_UP_CLOSINGS_WITHOUT_IDS = _closings_sql(_LAST_CLOSING_DAY, "DATE '2024-02-29'", with_first_day=True)
 
 LISTED_CLOSINGS_WITHOUT_IDS = f"""

@@ -16,6 +16,7 @@ from lotloom.plans.confirmations.postings import POSTING_SCHEMA, ConfirmationTab
 from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, unfinished_runs
 from lotloom.sources.parameters import CLIENT_PARAMETER, lookup_parameter, require
 from lotloom.sources.tables import SCHEMAS
+from lotloom.systems import System
 
 
 @dataclass(frozen=True)
@@ -23,12 +24,14 @@ class ConfirmationJob:
     """Keeps the ledger and the ERP's input tables under ``store``. ``initial_ledger`` seeds an empty store.
 
     A run first stores its numbered postings, and every later write derives from those. After a crash the next
-    run finishes these writes before it looks at the ledger, so no order-day is posted twice or by half.
+    run finishes these writes before it looks at the ledger, so no order-day is posted twice or by half. With a
+    ``target``, an order-day enters the ledger only once its rows have arrived there.
     """
 
     spark: SparkSession
     store: str
     initial_ledger: DataFrame | None = None
+    target: System | None = None
 
     @property
     def ledger(self) -> VersionedTable:
@@ -101,7 +104,9 @@ class ConfirmationJob:
                 F.max(F.when(is_digits("batch_id", BATCH_ID_DIGITS, BATCH_ID_DIGITS), F.col("batch_id"))),
             ).first()
             due = ops.where(is_due(last_day) & parse_day("posting_date").isNotNull())
-            self.postings.append(number_postings(due, ledger, client, run_ts, last_batch_id), run)
+            # Order numbers rise with time, so this bound lets the scans of the ledger skip the long finished ones.
+            history = ledger.where(F.col("order_no") >= due.agg(F.min("order_no")).scalar())
+            self.postings.append(number_postings(due, history, client, run_ts, last_batch_id), run)
             self._finish(run)
         return run
 
@@ -112,6 +117,8 @@ class ConfirmationJob:
     def _finish(self, run: str) -> None:
         postings = self.postings.read(run)
         self.outputs.write(postings, run)
+        if self.target:
+            self.outputs.deliver(self.target, run)
         self.ledger.extend(new_ledger_rows(postings), run)
 
 

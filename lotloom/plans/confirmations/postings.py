@@ -13,6 +13,7 @@ from lotloom.operators.identifiers import assign_batch_ids
 from lotloom.operators.joins import join_lookup
 from lotloom.plans.confirmations.ledger import ADD, ORDER_DAY, PENDING, WRITE_FAILED, gate
 from lotloom.sinks.tables import AppendTable
+from lotloom.systems import System, Table
 
 _COUNTER_DIGITS = 9
 
@@ -29,6 +30,10 @@ DEAD_LETTER_SCHEMA = """
     order_no string, posting_date string, row_count bigint, bad_counter_rows bigint, missing_op_rows bigint,
     bad_date boolean, withheld_components bigint"""
 
+CONFIRMATION = Table("CONFIRMATION", HEADER_SCHEMA)
+COMPONENT = Table("COMPONENT", COMPONENT_SCHEMA)
+CONTROL = Table("CONTROL", CONTROL_SCHEMA)
+
 
 def check_order_days(ops: DataFrame, counter: str = "counter") -> DataFrame:
     """One row per order-day with its faults, its ``top_counter`` and whether it ``is_sound``."""
@@ -121,6 +126,11 @@ class ConfirmationTables:
         control = sound.select("batch_id", "plant", "order_no", "op_no", "counter", "event_ts", "client").distinct()
         self.control.append(control.withColumn("exec_type", F.lit(ADD)), run)
 
+    def deliver(self, target: System, run: str) -> None:
+        """Append what ``run`` has written to the ERP's own tables, again with the control rows last."""
+        for table, written in ((CONFIRMATION, self.headers), (COMPONENT, self.components), (CONTROL, self.control)):
+            target.append(table, written.read(run), run)
+
 
 def _day_counter(name: str) -> Column:
     return whole_number(name, _COUNTER_DIGITS)

@@ -17,6 +17,7 @@ from lotloom.plans.production.usage import order_products
 from lotloom.sinks.reports import DatedReport
 from lotloom.sinks.tables import AppendTable, run_name
 from lotloom.storage import materialize
+from lotloom.systems import System, Table
 
 # The names that formulas use, and the settings columns behind them.
 VARIABLES = {"GROSSDIE": "gross_die", "FRAMEDIE": "frame_die", "ProductSize": "product_size"}
@@ -34,6 +35,8 @@ STANDARD_TIME_SCHEMA = """
     var_emp_time double, fix_eqp_time double, var_eqp_time double, work_price_type int, work_price double"""
 REJECTED_SCHEMA = "setting_id bigint, product_no string, product_version string, op_no string, formula string"
 
+STANDARD_TIME = Table("STANDARD_TIME", STANDARD_TIME_SCHEMA)
+
 # What the MES expects in the columns that no formula fills.
 FIXED_VALUES = {
     "count_eqp_unit_qty": 1,
@@ -95,14 +98,16 @@ def standard_time_tables(spark: SparkSession, store: str) -> tuple[AppendTable,
     )
 
 
-def publish_standard_times(settings: DataFrame, store: str, run_ts: datetime) -> DataFrame:
-    """Append the current standards to their table, save them as the day's report, and return them."""
+def publish_standard_times(settings: DataFrame, store: str, run_ts: datetime, target: System | None = None) -> DataFrame:
+    """Append the current standards to their table and ``target``, save them as the day's report, and return them."""
     standards, rejected, report = standard_time_tables(settings.sparkSession, store)
     run = run_name("standard_times", run_ts)
     judged = materialize(judge_settings(settings).where(F.col("route_problem").isNull()))
     rejected.append(judged.where(F.col("machine_time").isNull()), run)
     constants = {"create_date": moment(run_ts)} | {name: F.lit(value) for name, value in FIXED_VALUES.items()}
     standards.append(unit_times(judged).withColumns(constants), run)
+    if target:
+        target.append(STANDARD_TIME, standards.read(run), run)
     report.save(standards.read(run), run_ts.date())
     return standards.read(run)
 

@@ -1,11 +1,13 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
 from lotloom.operators.ordered import SLICE_ROWS_SETTING
 from lotloom.session import build_session
+from lotloom.sources.database import Database
 from lotloom.storage import SHARED_FOLDER_SETTING
 from tests.rough_tables import write_rough_tables
 
@@ -36,19 +38,25 @@ def strained_spark(spark):
     return session
 
 
+def sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +69,10 @@ def rough_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def store(tmp_path):
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """An empty database in the in-memory Derby that ships with Spark. It needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")

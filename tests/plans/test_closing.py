@@ -73,6 +73,17 @@ def test_closed_orders_can_be_skipped_while_failed_ones_are_tried_again(job):
     assert bag(again, "order_no") == {("bad header",): 1, ("bad item",): 1}
 
 
+def test_a_retried_order_keeps_its_batch_id_and_writes_only_its_missing_stage(job):
+    ids = dict(job.close_daily(RUN_DATE).select("order_no", "batch_id").collect())
+    mended = replace(job, wip_lots=job.wip_lots.fillna(1), work_orders=job.work_orders.fillna(1), skip_closed=True)
+    run_with_crashes(lambda: mended.close_month_to_date(RUN_DATE))
+    retried = bag(mended.close_month_to_date(RUN_DATE), "batch_id", "retried")
+    assert retried == {(ids["bad header"], True): 1, (ids["bad item"], True): 1}
+    assert mended.close_month_to_date(date(2024, 2, 21)).isEmpty()
+    assert bag(job.headers.read(), "order_no", "batch_id") == Counter(ids.items())
+    assert bag(job.items.read(), "batch_id") == {(ids["sound"],): 2, (ids["bad header"],): 1, (ids["bad item"],): 2}
+
+
 def test_without_an_earlier_closing_there_is_nothing_to_catch_up_on(job):
     assert job.catch_up(RUN_DATE).isEmpty()
 
@@ -91,3 +102,11 @@ def test_only_a_day_with_mismatches_gets_a_report_and_one_alert(spark, store):
     check_quantities(right, orders, store, next_day)
     assert bag(report.read(RUN_DATE), "mo_no", "received_qty") == Counter([("MO-000000001", 4), ("stray", 5)])
     assert report.read(next_day).isEmpty()
+
+
+def test_the_alert_and_a_plain_read_of_the_report_follow_each_rerun(spark, store):
+    for count in (3, 1, 0):
+        strays = lots(spark, [{"lot_no": f"stray {n}"} for n in range(count)])
+        check_quantities(strays, work_orders(spark, []), store, RUN_DATE)
+        assert [row.row_count for row in spark.read.parquet(f"{store}/alerts").collect()] == [count][:count]
+        assert spark.read.csv(mismatch_report(spark, store).root, header=True).count() == count

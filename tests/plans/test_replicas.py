@@ -37,6 +37,14 @@ def test_a_crash_alerts_and_the_restart_applies_nothing_twice(spark, store):
     assert bag(sync.log.read(), "seq", "label_text") == {(9, "unknown"): 1}
 
 
+def test_changes_that_are_delivered_again_are_applied_once(spark, store):
+    sync = ReplicaSync(spark, store, LABELS, *LABELS.split(label_log(spark, [(1, "BASE", "A", "old")])))
+    for deliveries in (2, 1):
+        for _ in range(deliveries):
+            sync.receive(label_log(spark, [(2, "INSERT", "B", "new")]))
+        assert bag(sync.run(), "lot_no") == {("A",): 1, ("B",): 1}
+
+
 def test_a_later_sync_stores_only_the_lots_that_it_changes(spark, store):
     snapshot = [(seq, "BASE", lot, "old") for seq, lot in enumerate("ABCD")]
     sync = ReplicaSync(spark, store, LABELS, *LABELS.split(label_log(spark, [*snapshot, (4, "INSERT", "E", "new")])))

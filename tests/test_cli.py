@@ -21,17 +21,22 @@ SCRIPTS = {
     f"close-catch-up {_STORED}; close-listed {_STORED} --orders {{folder}}/orders.txt": "closings/*listed*/*.parquet",
     f"check-quantities {_STORED}": "alerts/*/*.parquet",
     f"sync-replica holds {_STORED} --changes {{tables}}/hold_log.parquet": "holds_replica/*/*.parquet",
+    f"sync-replica labels {_STORED} --changes {{tables}}/label_log.parquet; "
+    "list-superseded --store {folder}": "reports/superseded_files/*/*/*.csv",
+    "drain-log holds --tables {folder} --store {folder}": "holds_replica/*/*.parquet",
+    f"load-interfaces {_STORED} --at 2024-02-29 --target {{folder}}/erp": "erp/CLOSING_ITEM/*/*.parquet",
+    f"archive-sensors {_STORED}; compact-sensors --store {{folder}}": "reports/sensor_archive_folders/*/*/*.csv",
     f"standard-times {_STORED}": "reports/standard_times/*/*/*.csv",
     "export-yield --tables {tables} --outbox {folder}/out --at 2024-02-29; "
     "deliver-yield --store {folder} --outbox {folder}/out --to {folder}/customer": "customer/Yield20240229.csv",
     f"archive-sensors {_STORED}; load-sensors --store {{folder}}; "
     "compact-sensors --store {folder}": "sensor_readings/*/day=2024-02-25/*.parquet",
     f"stream-replica labels {_STORED}": "labels_latest_changes/*/*.parquet",
-    f"stream-stock-feed {_STORED} --since 2024-02-01": "stock_feed/*/*.parquet",
+    f"stream-stock-feed {_STORED} --since 2024-02-01": "stock_feed/*/*/*.parquet",
     f"stream-stock-sync {_STORED} {_MES} --since 2024-02-01": "outcome_log/*/*.parquet",
     f"stream-boxes {_STORED}": "received_boxes/*/*.parquet",
-    f"stream-settlement {_STORED}": "settled_ledger/*/*.parquet",
-    f"stream-completion {_STORED}": "order_completion/*/*.parquet",
+    f"stream-settlement {_STORED}": "posting_ledger/*/*.parquet",
+    f"stream-completion {_STORED}": "order_completion/*/*/*.parquet",
     f"stream-call-health {_STORED}": "call_health/*/*.parquet",
     f"stream-sensor-hours {_STORED}": "sensor_hours/*/*.parquet",
     "report extracts.orders.order_book --tables {tables} --out {folder}/book": "book/*.parquet",
@@ -46,6 +51,7 @@ def finished_scripts(request, spark, small_dir, tmp_path_factory):
         folder, tables = folders[script], connect(small_dir)
         tables.sql("SELECT order_no FROM work_orders").write_csv(f"{folder}/orders.txt", header=False)
         tables.sql("SELECT 'ERP_CLIENT' AS name, '500' AS value").write_parquet(f"{folder}/parameters.parquet")
+        tables.table("hold_log").write_parquet(f"{folder}/hold_log.parquet")
         Path(folder, "sender.json").write_text('{"computer": "test"}')
         for command in script.split(";"):
             arguments = [word.format(tables=small_dir, folder=folder) for word in command.split()]

@@ -16,6 +16,7 @@ from tests.comparing import assert_matches_sql, running_ahead
 SQL_WITHOUT_IDS = {
     "close_orders": closing_sql.DAILY_CLOSINGS_WITHOUT_IDS,
     "close_orders_month_to_date": closing_sql.MONTH_CLOSINGS_WITHOUT_IDS,
+    "close_orders_once": closing_sql.REMAINING_CLOSINGS_WITHOUT_IDS,
     "close_orders_catch_up": closing_sql.CATCH_UP_CLOSINGS_WITHOUT_IDS,
     "close_orders_listed": closing_sql.LISTED_CLOSINGS_WITHOUT_IDS,
     "post_confirmations": confirmations_sql.POSTED_HEADERS_WITHOUT_IDS,
@@ -27,6 +28,7 @@ OTHER_SQL = {"frequent_components_approx": production_sql.FREQUENT_COMPONENTS}
 BEYOND_SQL = {
     "earned_standard_time",
     "evaluate_formulas",
+    "load_interface_tables",
     "lot_reject_model",
     "order_day_batch_ids",
     "posting_rejection_risk",
