@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from lotloom.llm.arrays import sigmoid
 from lotloom.llm.boosting import Forest, fit_calibration, fit_forest
@@ -23,7 +24,8 @@ from lotloom.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, rule_sp
 _CANDIDATES_PER_STEP = 2_048
 _CALIBRATION_SHARE = 0.25
 
-_RESULT = "spans array<struct<kind: string, start: int, end: int, by_rule: boolean, chance: double>>, redacted string"
+_SPAN = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_(), "chance": pa.float64()}
+_RESULT = pa.struct({"spans": pa.list_(pa.struct(_SPAN)), "redacted": pa.string()})
 
 
 class SpanModel(NamedTuple):
@@ -79,7 +81,7 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points, ``by_rule`` and a ``chance``; spans are ordered
     by start and then kind. Those found by rule always stay, even where they overlap. Of the model's, the likelier one
-    wins an overlap, then the longer, then the earlier.
+    wins an overlap, then the longer, then the earlier; but a span that wholly encloses others is taken as well.
 
     A null text has no spans and stays null. The new columns replace any of the same names; all others, and repeated
     rows, pass through.
@@ -88,8 +90,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     def start() -> Callable[[pa.Array], pa.Array]:
         return lambda texts: _redact_chunk(model, texts)
 
-    found = with_fields(docs, map_texts(docs.sparkSession, text_column, _RESULT, start, chunk_bytes=4 << 20))
-    return found.withColumn("redacted", F.coalesce("redacted", text_column))
+    found = map_texts(docs.sparkSession, text_column, from_arrow_type(_RESULT).toDDL(), start, chunk_bytes=4 << 20)
+    return with_fields(docs, found).withColumn("redacted", F.coalesce("redacted", text_column))
 
 
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
@@ -116,28 +118,25 @@ def _redact_chunk(model: SpanModel, texts: pa.Array) -> pa.Array:
     for row, text in suspects.items():
         if spans := _chosen_spans(text, accepted[row]):
             results[row] = spans, _with_tags(text, spans)
-    fields = {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_(), "chance": pa.float64()}
-    return pa.array(results, pa.struct({"spans": pa.list_(pa.struct(fields)), "redacted": pa.string()}))
+    return pa.array(results, _RESULT)
 
 
 def _chosen_spans(text: str, accepted: dict[Span, float]) -> list[tuple]:
-    """The rules' spans, and those of the model that overlap none so far. An email may also widen a rule's email."""
-    free, rule_email, taken = range(3)
-    chosen, owners = [], bytearray(len(text))
-    for kind, start, end in rule_spans(text):
-        chosen.append((kind, start, end, True, 1.0))
-        owners[start:end] = bytes([rule_email if kind == "email" else taken]) * (end - start)
-    for span in sorted(accepted, key=lambda span: (-accepted[span], span.start - span.end, span.start)):
-        covered = set(owners[span.start : span.end])
-        if covered == {free} or (span.kind == "email" and covered == {free, rule_email}):
-            chosen.append((*span, False, accepted[span]))
-            owners[span.start : span.end] = bytes([taken]) * (span.end - span.start)
+    """The rules' spans, and each of the model's that covers something new and cuts through no span before it."""
+    by_rule = [(*span, True, 1.0) for span in rule_spans(text)]
+    ranked = sorted(accepted, key=lambda span: (-accepted[span], span.start - span.end, span.start))
+    chosen, is_covered, is_inside = [], bytearray(len(text)), bytearray(len(text) + 1)
+    for span in by_rule + [(*span, False, accepted[span]) for span in ranked]:
+        _, start, end, is_settled, _ = span
+        if is_settled or not (is_inside[start] or is_inside[end] or all(is_covered[start:end])):
+            chosen.append(span)
+            is_covered[start:end], is_inside[start + 1 : end] = b"\1" * (end - start), b"\1" * (end - start - 1)
     return sorted(chosen, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def _with_tags(text: str, spans: list[tuple]) -> str:
     parts, done = [], 0
-    for kind, start, end, *_ in spans:
+    for kind, start, end, *_ in sorted(spans, key=lambda span: (span[1], -span[2])):
         if end > done:
             parts += [text[done:start], f"[{kind.upper()}]"]
             done = end

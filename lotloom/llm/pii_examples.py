@@ -25,7 +25,7 @@ _TELLING = {
     "email": ["~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~## AT ~ DOT co DOT uk", "~é@~.fr", "~ @ ~.de"],
     "ip": ["2001:db8:&&&&:&&&:&&&&:&&:&&&&:&&&&", "fe80::&&&&:&&&&:&&&&", "2a0#:&&&&::&&"],
     "card": ["%###############", "4###############", "%### #### #### ####", "5###-####-####-####", "37## ###### #####"],
-    "phone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##", "+1 (###) ###-####", "+%# ## #######"],
+    "phone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##", "+1 (###) ###-####", "+%# #########"],
     "national_id": ["###-##-####"],
     "iban": ["DE00##################", "FR00 #### #### #### #### #### ###", "GB00 BANK #### #### #### ##"],
     "secret": [prefix + ("^" * 16 if prefix.isupper() else "#" + "*" * 31) for prefix in KEY_PREFIXES],

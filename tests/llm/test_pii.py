@@ -42,7 +42,8 @@ def by_plain_patterns(text):
 
 def test_the_rules_match_plain_patterns_and_the_trigger_misses_nothing():
     source, kinds = random.Random(1), set()
-    parts = [*"@@..  -+()aé01:", "a.b", "00", "255.", "256.", "1.2.", "+1", "4242", "0000", " at ", " dot ", "ABCDEFGH"]
+    parts = [*"@@..  -+()aé01:", "a.b", "00", "255.", "256.", "1.2.", "+1", "4242", "0000"]
+    parts += [" at ", " dot ", "ABCDEFGH"]
     for _ in range(20_000):
         text = "".join(source.choices(parts, k=source.randrange(30)))
         spans = list(rule_spans(text))
@@ -84,6 +85,7 @@ def test_personal_data_is_replaced_and_look_alikes_stay(spark, model):
         "pay 4242 4242 4242 4242 now": "pay [CARD] now",
         "both 4242424242424242 5555555555554444 fail": "both [CARD] [CARD] fail",
         "ring (202) 555-0143 or jo [at] example [dot] com": "ring [PHONE] or [EMAIL]",
+        'token = "0a1c4242424242424242d3b40f6d6b3e4bf01abe" of rené.x@example.com': 'token = "[SECRET]" of [EMAIL]',
         "ssn 000-12-3456 and password=0a1b2c3d4e5f60718a": "ssn [NATIONAL_ID] and password=[SECRET]",
     }
     harmless = ["Licensed under version 2.0.", "On 2024-01-15 we sold 1 250 000 of them.", "order 8123456789 left"]
