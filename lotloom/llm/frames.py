@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import text_chunks
@@ -75,6 +75,12 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def evenly_grouped(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
+    """Group by an ``int`` column that numbers groups of like size. Tasks get them in turn; a hash would heap them."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, column).groupBy(column)
+
+
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns in the shared folder, and free the tables and shuffle files that led to it."""
     path = scratch_folder(spark, "result")

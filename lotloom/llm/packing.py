@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lotloom.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, row_numbers, slices_within
 from lotloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from lotloom.llm.frames import limit_batch_bytes, unused_name
+from lotloom.llm.frames import evenly_grouped, limit_batch_bytes, unused_name
 from lotloom.llm.tokenizing import TextEncoder
 from lotloom.storage import materialize
 
@@ -41,7 +41,8 @@ def cut_into_pieces(
         for batch in batches:
             for rows in slices_within(flat_bytes(batch["text"])[1], _CHUNK_BYTES):
                 ids, offsets = encoder.encode(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+                ended = np.insert(ids, offsets[1:], end_id)
+                yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -50,11 +51,11 @@ def cut_into_pieces(
 def pack_pieces(
     pieces: DataFrame, capacity: int = 1024, keys: Sequence[str] = ("doc_id", "piece"), pool_pieces: int = 32_768
 ) -> DataFrame:
-    """Give each row a ``sequence_id`` and a gapless ``offset``, so that no sequence's ``length`` sums past ``capacity``.
+    """Give each row a ``sequence_id`` and a gapless ``offset``. No sequence's ``length`` sums past ``capacity``.
 
-    Rows are dealt by a hash of ``keys`` into pools of about ``pool_pieces``, each a fair sample of the lengths, and
-    each pool is packed by best fit and then by local search. Rows of equal length are placed in the order of
-    ``keys``, so a retried task packs them the same way. Null and repeated keys are packed like any others.
+    Rows are stored and then dealt at random into pools of about ``pool_pieces``, each a fair sample of the lengths
+    even if many ``keys`` are null or repeated. Each pool is packed by best fit and then by local search. Rows of equal
+    length are placed in the order of ``keys``, so a retried task packs them the same way.
 
     A null length counts as 0, and one outside 0 to ``capacity`` is an error. The two new columns replace any of
     the same names; all others pass through. No rows give no rows.
@@ -69,9 +70,9 @@ def pack_pieces(
         return rows.drop_columns(pool).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    pooled = stored.withColumn(pool, F.pmod(F.xxhash64(*keys, "length"), F.lit(n_pools)))
-    # Pools are few bytes but much work, so adaptive execution must not merge them into one task.
-    return pooled.repartition(4 * n_pools, pool).groupBy(pool).applyInArrow(pack, schema)
+    draw = F.xxhash64(*keys, stored.metadataColumn("_metadata")["row_index"])
+    pooled = stored.withColumn(pool, F.pmod(draw, F.lit(n_pools)).cast("int"))
+    return evenly_grouped(pooled, pool, n_pools).applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

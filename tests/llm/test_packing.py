@@ -83,6 +83,12 @@ def test_null_and_repeated_ids_clashing_names_and_no_rows(spark):
     assert packed([]).collect() == []
 
 
+def test_copies_of_one_row_are_spread_over_the_pools(spark):
+    pieces = table(spark, "doc_id bigint, piece int, length bigint", [(7, 0, 8)] * 400)
+    pools = bag(pack_pieces(with_clashes(pieces, "_metadata"), 8, pool_pieces=100).selectExpr("sequence_id % 4"))
+    assert len(pools) == 4 and max(pools.values()) < 200
+
+
 def test_a_null_length_takes_no_room_and_an_oversized_one_is_refused(spark):
     pieces = table(spark, "doc_id bigint, piece int, length bigint", [(1, 0, None), (2, 0, 8), (3, 0, 0)])
     assert bag(pack_pieces(pieces, 8), "doc_id", "sequence_id", "offset") == Counter([(2, 0, 0), (1, 0, 8), (3, 0, 8)])

@@ -44,7 +44,8 @@ def test_strings_sort_bytewise_with_their_common_prefixes(strings):
     order = multikey_quicksort(data, offsets[:-1], np.diff(offsets))
     ordered = [strings[index] for index in order]
     assert ordered == sorted(strings)
-    for one, other, shared in zip(ordered, ordered[1:], common_prefixes(data, offsets[order], np.diff(offsets)[order])[1:]):
+    prefixes = common_prefixes(data, offsets[order], np.diff(offsets)[order])
+    for one, other, shared in zip(ordered, ordered[1:], prefixes[1:]):
         assert one[:shared] == other[:shared] and (shared == len(one) or one[shared] != other[shared])
 
 

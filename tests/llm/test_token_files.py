@@ -39,7 +39,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_type, block
 
 def test_written_documents_are_counted_as_the_tokenizer_counts_them(spark, tmp_path):
     vocabulary = tokenizer_file("byte_bpe_50k.json")
-    rows = [*enumerate([*ODD_TEXTS, "a<|endoftext|>b", prose(random.Random(2), 30_000)]), (None, "x"), *[(3, "one")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, "a<|endoftext|>b", prose(random.Random(2), 30_000)])]
+    rows += [(None, "x"), (3, "one"), (3, "one")]
     written = write_token_files(with_clashes(documents(spark, rows), "path"), str(tmp_path), vocabulary, 50256)
     counted = count_tokens(written, 50256, block_tokens=1_000).join(written, ["path", "ordinal"])
     tokenizer = Tokenizer.from_file(str(vocabulary))
