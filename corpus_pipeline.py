@@ -7,6 +7,7 @@ columns that they were given, extra ones included, and no rows give no rows. Nul
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotloom.llm.frames import stored_result
 from lotloom.llm.jaccard_join import drop_near_duplicates
 from lotloom.llm.language import fit_languages, identify_languages
 from lotloom.llm.pii import fit_span_model, redact_personal_data
@@ -67,10 +68,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of the folder ``sf_dir``. Each result is stored and read back."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def build() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir)
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return docs
+
+    return stored_result(spark, build)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
