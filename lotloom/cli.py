@@ -42,7 +42,7 @@ from lotloom.systems import DatabaseSystem, FolderSystem, System, read_input
 _LAYOUTS = {layout.name: layout for layout in (LABELS, HOLDS)}
 
 _OPTIONS = {
-    "--tables": {"required": True, "help": "folder with the input tables as NAME.parquet or, for a batch job, a JDBC URL"},
+    "--tables": {"required": True, "help": "folder of input tables as NAME.parquet or, for a batch job, a JDBC URL"},
     "--target": {"help": "folder or JDBC URL of the system to deliver to"},
     "--connections": {"type": Path, "help": "JSON file that gives each JDBC URL its properties, such as the user"},
     "--store": {"required": True, "help": "folder in which the job keeps its output and its progress"},

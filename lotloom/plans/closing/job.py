@@ -99,7 +99,8 @@ class ClosingJob:
         self._finish_started_runs()
         if self.skip_closed:
             written = self._earlier_attempts().where("had_header AND had_items")
-            picked = drop_keys(picked, union_aligned(written, self.work_orders.dropna(subset="closed_ts")), ["order_no"])
+            closed = union_aligned(written, self.work_orders.dropna(subset="closed_ts"))
+            picked = drop_keys(picked, closed, ["order_no"])
         lots = selection.received_lots(self.wip_lots).select("mo_no", "lot_no", "qty", "received_ts")
         lines = union_aligned(
             picked.select("order_no", "mo_no", "order_qty", "first_day"),

@@ -47,7 +47,8 @@ class SensorLoader:
         reader = self.spark.readStream.options(**CSV_OPTIONS, **runner.FILES_OF_ANY_AGE)
         files = reader.schema("no string, value string, time string, feed string").csv(folder)
         reading = F.col("value").try_cast("double")
-        records = files.select(from_folder_name("feed"), "no", reading, "time", F.when(reading.isNull(), F.col("value")))
+        unreadable = F.when(reading.isNull(), F.col("value"))
+        records = files.select(from_folder_name("feed"), "no", reading, "time", unreadable)
         named = records.toDF("feed", "device_no", "reading", "read_time", "unreadable_value")
         return runner.start(named, f"{self.store}/checkpoints/sensor_load", self._load_batch, every)
 

@@ -98,7 +98,9 @@ def standard_time_tables(spark: SparkSession, store: str) -> tuple[AppendTable,
     )
 
 
-def publish_standard_times(settings: DataFrame, store: str, run_ts: datetime, target: System | None = None) -> DataFrame:
+def publish_standard_times(
+    settings: DataFrame, store: str, run_ts: datetime, target: System | None = None
+) -> DataFrame:
     """Append the current standards to their table and ``target``, save them as the day's report, and return them."""
     standards, rejected, report = standard_time_tables(settings.sparkSession, store)
     run = run_name("standard_times", run_ts)

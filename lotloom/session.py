@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -12,10 +15,9 @@ SETTINGS = {
     # A speculative copy of a sending task would deliver its requests a second time.
     "spark.speculation": "false",
     "spark.sql.adaptive.enabled": "true",
-    # One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # A stream runs the same few dozen stages in every batch; these keep their generated code from being compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

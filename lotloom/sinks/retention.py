@@ -27,7 +27,9 @@ def superseded_table_files(spark: SparkSession, store: str) -> list[str]:
     return patterns
 
 
-def report_paths(spark: SparkSession, root: str, day: date, superseded: Iterable[str], live: Iterable[str] = ()) -> None:
+def report_paths(
+    spark: SparkSession, root: str, day: date, superseded: Iterable[str], live: Iterable[str] = ()
+) -> None:
     """Save the paths as the CSV report of ``day`` under ``root``."""
     states = dict.fromkeys(superseded, False) | dict.fromkeys(live, True)
     paths = pa.table({"path": pa.array(list(states), pa.string()), "is_live": pa.array(states.values(), pa.bool_())})

@@ -51,7 +51,7 @@ def list_all_files(spark: SparkSession, folder: str) -> DataFrame:
 
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("prefix"))
     while True:
-        level = storage.materialize(folders.mapInArrow(list_folders, "relative_path string, length bigint, kind string"))
+        level = storage.materialize(folders.mapInArrow(list_folders, "relative_path string, length long, kind string"))
         levels.append(level.where(F.col("kind") == fs.FileType.File.name))
         subfolders = level.where(F.col("kind") == fs.FileType.Directory.name)
         if subfolders.isEmpty():

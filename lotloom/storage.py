@@ -14,6 +14,8 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from lotloom.session import SPLIT_HOT_KEYS, preferring
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCRATCH_NAME = f"lotloom-{uuid.uuid4().hex}"
@@ -138,5 +140,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and outlives any executor. Later readers also get column pruning and a true size.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    with preferring(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

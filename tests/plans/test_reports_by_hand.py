@@ -41,7 +41,8 @@ def feb(day, hour=0, minute=0):
 
 
 def readings(*pairs):
-    return {"sensor_readings": [{"feed": "ads", "device_no": "d", "read_time": str(at), "reading": v} for at, v in pairs]}
+    spelt = ((str(at), value) for at, value in pairs)
+    return {"sensor_readings": rows("read_time reading", *spelt, feed="ads", device_no="d")}
 
 
 def uses(*lots):
@@ -54,7 +55,9 @@ OK, LOCKED = "<result>success</result>", "<result>fail</result><sysmsg>lock {}</
 SERIES = readings((feb(25, 8), 1), (feb(25, 8, 5), 3), (feb(25, 8, 45), 7), (feb(25, 9, 45), 7), (feb(25, 10, 46), 9))
 # Ten readings each of 9 and 11 and one of 10: the mean is 10 and the standard deviation 1.
 STEADY_THEN_WILD = readings(*((feb(25, 8), v) for v in [9, 11] * 10 + [10]), (feb(25, 9), 12.9), (feb(25, 9, 1), 6.5))
-RUNS = rows("lot_no start_ts", ("L1", feb(25, 8)), ("L2", feb(26)), received_ts=feb(25, 8, 45), device_no="d", status="02")
+RUNS = rows(
+    "lot_no start_ts", ("L1", feb(25, 8)), ("L2", feb(26)), received_ts=feb(25, 8, 45), device_no="d", status="02"
+)
 
 HOLDS = {
     "hold_log": rows(
@@ -104,7 +107,7 @@ STOCK = {
 
 # A's lot goes into B, and B's into C. A's lot is under an open hold.
 PRODUCTION = {
-    "work_orders": rows("mo_no order_no", (MO_A, "A"), (MO_B, "B"), (MO_C, "C"), mo_state="99", order_qty=9, product_no="P"),
+    "work_orders": rows("mo_no order_no", (MO_A, "A"), (MO_B, "B"), (MO_C, "C"), mo_state="99", product_no="P"),
     "production_ops": rows(
         "order_no op_no good_qty scrap_qty components",
         ("B", "10", 6, 2, uses(f"{MO_A}-1", "bought")),
@@ -141,7 +144,9 @@ CASES = {
     ),
     sensors.sensor_excursions: Case(STEADY_THEN_WILD, "reading baseline_mean baseline_sd", [(6.5, 10, 1)]),
     sensors.lot_sensor_exposure: Case(
-        SERIES | {"wip_lots": RUNS}, "lot_no reading_count mean_reading max_reading", [("L1", 2, 2, 3), ("L2", 0, None, None)]
+        SERIES | {"wip_lots": RUNS},
+        "lot_no reading_count mean_reading max_reading",
+        [("L1", 2, 2, 3), ("L2", 0, None, None)],
     ),
     holds.open_holds_by_day: Case(
         HOLDS,
@@ -150,7 +155,9 @@ CASES = {
         + [(date(2024, 3, 1), 1, feb(29, 6)), (date(2024, 3, 2), 1, feb(29, 6))],
     ),
     holds.hold_durations: Case(HOLDS, "hold_count open_count median_seconds max_seconds", [(3, 1, 86_400, 172_800)]),
-    holds.lot_hold_spans: Case(HOLDS, "span_start span_end hold_count", [(feb(1), feb(3, 12), 2), (feb(29, 6), None, 1)]),
+    holds.lot_hold_spans: Case(
+        HOLDS, "span_start span_end hold_count", [(feb(1), feb(3, 12), 2), (feb(29, 6), None, 1)]
+    ),
     holds.receipts_during_hold: Case(HOLDS, "received_ts hold_count first_hold_no", [(feb(2, 13), 2, "H1")]),
     replicas.hold_replica_drift: Case(HOLDS, "hold_no phased_count ordered_count", [("H2", 0, 1)]),
     confirmations.ledger_counter_audit: Case(
@@ -180,7 +187,8 @@ CASES = {
     closing.closing_window_plan: Case(
         PRODUCTION,
         "kind end_day receipt_rows order_count",
-        [("previous_day", date(2024, 2, 29), 0, 0), *((kind, date(2024, 3, 1), 2, 1) for kind in ("closing", "month_to_date"))],
+        [("previous_day", date(2024, 2, 29), 0, 0)]
+        + [(kind, date(2024, 3, 1), 2, 1) for kind in ("closing", "month_to_date")],
         where="run_date = DATE '2024-02-29'",
     ),
     closing.order_lifecycle: Case(PRODUCTION, "order_no scrap_qty received_qty", [("A", 0, 0), ("B", 2, 7), ("C", 0, 0)]),
@@ -196,14 +204,20 @@ CASES = {
     genealogy.trace_held_material: Case(PRODUCTION, "order_no hops", [("B", 1), ("C", 2)]),
     genealogy.order_families: Case(PRODUCTION, "family_id family_size", [("A", 3)] * 3),
     genealogy.order_genealogy: Case(
-        PRODUCTION, "order_no ancestor_order_no hops is_origin", [("B", "A", 1, True), ("C", "A", 2, True), ("C", "B", 1, False)]
+        PRODUCTION,
+        "order_no ancestor_order_no hops is_origin",
+        [("B", "A", 1, True), ("C", "A", 2, True), ("C", "B", 1, False)],
     ),
     yields.yield_summary_report: Case(YIELDS, "week_start yield_pct", [(date(2024, 2, 26), 87.5), (None, 87.5)] * 4),
     yields.low_yield_lots: Case(YIELDS, "lot_no q1 q3", [("L1", 90, 94)]),
-    replicas.label_history: Case(LABELS, "version_no qty valid_to is_current", [(1, 5, feb(3), False), (2, 6, None, True)]),
+    replicas.label_history: Case(
+        LABELS, "version_no qty valid_to is_current", [(1, 5, feb(3), False), (2, 6, None, True)]
+    ),
     replicas.label_at_receipt: Case(LABELS, "label_seq verdict", [(1, "MATCH"), (3, "DIFFERENT"), (None, "NO_LABEL")]),
     replicas.change_log_audit: Case(LABELS, "seq problem", [(2, "STALE_IMAGE"), (4, "UNKNOWN_OP")]),
-    replicas.lot_timeline: Case(LABELS, "step_no seq", [(1, None), (2, 2), (3, 3), (4, None), (5, 4)], "lot_no = 'L'"),
+    replicas.lot_timeline: Case(
+        LABELS, "step_no seq", [(1, None), (2, 2), (3, 3), (4, None), (5, 4)], where="lot_no = 'L'"
+    ),
 }
 
 

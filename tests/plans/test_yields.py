@@ -87,7 +87,8 @@ def test_each_csv_file_is_delivered_once_and_a_failed_one_stays_due(spark, tmp_p
 
 
 def test_files_that_spark_s_listing_hides_are_delivered_too(spark, tmp_path, store):
-    due = {"_a.csv": "a", ".b.csv": "b", "_x/c.csv": "c", ".y/k=v/[d]*.csv": "d", "empty.csv": "", "e.csv._COPYING_": "e"}
+    due = {"_a.csv": "a", ".b.csv": "b", "_x/c.csv": "c", ".y/k=v/[d]*.csv": "d", "empty.csv": ""}
+    due["e.csv._COPYING_"] = "e"
     for name, content in due.items():
         (tmp_path / "out" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "out" / name).write_text(content)

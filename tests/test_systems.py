@@ -72,6 +72,7 @@ def test_the_report_counts_what_the_three_jobs_produce(spark, medium_dir):
     arrived = load_interface_tables(spark, medium_dir).collect()
     headers = confirmations.post_confirmations(spark, medium_dir).collect()
     closings = closing.close_orders(spark, medium_dir).collect()
+    times = standards.standard_times(spark, medium_dir).collect()
 
     def counts(name):
         return {row.subject_no: row.row_count for row in arrived if row.target_table == name}
@@ -79,7 +80,7 @@ def test_the_report_counts_what_the_three_jobs_produce(spark, medium_dir):
     assert counts("CONFIRMATION") == Counter(row.order_no for row in headers)
     assert counts("CLOSING") == {row.order_no: 1 for row in closings if row.header_ok}
     assert counts("CLOSING_ITEM") == {row.order_no: row.item_count for row in closings if row.items_ok}
-    assert counts("STANDARD_TIME") == Counter(row.product_no for row in standards.standard_times(spark, medium_dir).collect())
+    assert counts("STANDARD_TIME") == Counter(row.product_no for row in times)
     confirmed = sum(row.qty_sum or 0 for row in arrived if row.target_table == "CONFIRMATION")
     assert confirmed == sum(row.good_qty or 0 for row in headers)
 
