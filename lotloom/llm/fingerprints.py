@@ -5,7 +5,6 @@ keeps its least hash. An empty bin probes the others in a random order of its ow
 filled, which is Shrivastava's optimal densification. Only the lowest bits of each bin are stored (Li and König).
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotloom.llm.arrays import list_column, mix, row_numbers
-from lotloom.llm.frames import map_texts
+from lotloom.llm.arrays import list_column, mix, row_numbers, text_chunks
+from lotloom.llm.frames import limit_batch_bytes
 from lotloom.llm.shingles import shingle_hashes, word_hashes
 
+_CHUNK_BYTES = 512 << 10
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -34,20 +34,26 @@ class Sketch(NamedTuple):
 def add_fingerprints(
     docs: DataFrame, sketch: Sketch = Sketch(), text_column: str = "text", output_column: str = "fingerprint"
 ) -> DataFrame:
-    """Add each whole text's fingerprint, an array of 64-bit words. It depends on the text alone; nothing is shuffled.
+    """Add each text's ``fingerprint`` in place of any column of that name. Other columns and repeated rows stay."""
+    limit_batch_bytes(docs.sparkSession)
+    return docs.withColumn(output_column, fingerprint(text_column, sketch))
 
-    A text with fewer words than a shingle is one shingle, and so is a null or wordless text: those are all alike. The
-    new column replaces any of the same name; all others, and repeated rows, pass through.
+
+def fingerprint(text: Column | str, sketch: Sketch = Sketch()) -> Column:
+    """A whole text's fingerprint, an array of 64-bit words. It depends on the text alone; nothing is shuffled.
+
+    A text with fewer words than a shingle is one shingle, and so is a null or wordless text: those are all alike.
     """
     if min(sketch) < 1 or 32 % sketch.bits or sketch.bins * sketch.bits % 64:
         raise ValueError("bits must divide 32, and the bins must fill whole 64-bit words")
 
-    def start() -> Callable[[pa.Array], pa.Array]:
+    @F.arrow_udf("array<bigint>")
+    def sketched(texts: pa.Array) -> pa.Array:
         probes = np.argsort(mix(np.arange(1, sketch.bins**2 + 1, dtype=np.uint64)).reshape(sketch.bins, -1), axis=0)
-        return lambda texts: _pack(_densified(_bin_minima(texts, sketch), probes), sketch.bits)
+        minima = (_bin_minima(chunk, sketch) for chunk in text_chunks(texts, _CHUNK_BYTES))
+        return pa.concat_arrays([_pack(_densified(own, probes), sketch.bits) for own in minima])
 
-    fingerprint = map_texts(docs.sparkSession, text_column, "array<bigint>", start, chunk_bytes=512 << 10)
-    return docs.withColumn(output_column, fingerprint)
+    return sketched(text)
 
 
 def likeness(one: Column | str, other: Column | str, sketch: Sketch = Sketch()) -> Column:

@@ -5,14 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from lotloom.llm.fingerprints import Sketch, add_fingerprints, as_hex, likeness
+from lotloom.llm.fingerprints import Sketch, add_fingerprints, as_hex, fingerprint, likeness
 from tests.building import bag, table
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, shingle_set, with_clashes
 
 
 def errors(spark, pairs, sketch):
     rows = add_fingerprints(table(spark, "text string, other string", pairs), sketch)
-    rows = add_fingerprints(rows, sketch, "other", "theirs").withColumn("guess", likeness("fingerprint", "theirs", sketch))
+    rows = rows.withColumn("guess", likeness("fingerprint", fingerprint("other", sketch), sketch))
     found = [(shingle_set(row.text), shingle_set(row.other), row.guess) for row in rows.collect()]
     return np.array([guess - len(one & other) / len(one | other) for one, other, guess in found])
 
