@@ -25,7 +25,8 @@ VOCABULARY = "byte_bpe_50k.json"
 @pytest.mark.parametrize("name", [VOCABULARY, "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name):
     source = random.Random(1)
-    parts = [*"  \n\n\t\r.,'é7!a", *"\x85\xa0    　\x1c", "'s", "the", "日本", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r.,'é7!a", *"\x85\xa0\u1680\u2003\u2028\u205f\u3000\x1c"]
+    parts += ["'s", "the", "日本", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(source.choices(parts, k=source.randrange(25))) for _ in range(4_000)]
     ids, offsets = TextEncoder(tokenizer_file(name).read_text("utf-8")).encode(pa.array(texts))
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
