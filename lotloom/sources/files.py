@@ -5,13 +5,13 @@ from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotloom import storage
 from lotloom.functions import quoted_csv
 from lotloom.operators.bags import union_all
+from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.session import preferring
 from lotloom.sources.tables import column_names, empty_table
 from lotloom.storage import task_filesystem
@@ -88,8 +88,8 @@ def read_quoted_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The typed records, with their ``file_name``, of a folder of files in the dialect of ``functions.quoted_csv``.
 
     A wrong header or field stops the read. Spark's CSV reader gives a whole file to one task if fields may hold
-    line breaks. So files are instead split at the dialect's record ending, once a first pass has shown that it
-    occurs inside no field. Only the other files go to the CSV reader.
+    line breaks. So files are instead split at the dialect's record ending. Where a first pass finds that ending inside
+    a field, the pieces are joined up again.
     """
     names = column_names(schema)
     header = quoted_csv.header_record(names).removesuffix(quoted_csv.RECORD_END.rstrip())
@@ -101,25 +101,39 @@ def read_quoted_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
     files = set(storage.child_names(spark, folder))
     splittable = _cleanly_split(pieces(files), header) if files else set()
-    parts = [empty_table(spark, f"file_name string, {schema}")]
+    parts = [empty_table(spark, "file_name string, value string")]
     if splittable:
-        records = pieces(splittable).where(F.col("value") != header)
-        parts.append(records.select("file_name", F.inline(F.array(F.from_csv("value", schema, options)))))
+        parts.append(pieces(splittable).drop("file_block_start"))
     if others := files - splittable:
-        reader = spark.read.schema(StructType.fromDDL(schema).add("", "string"))
-        records = reader.options(**options, enforceSchema="false").csv([f"{folder}/{file}" for file in others])
-        parts.append(records.select("_metadata.file_name", *names))
-    return union_all(*parts)
+        parts.append(_rejoined(pieces(others), header))
+    records = union_all(*parts).where(F.col("value") != header)
+    return records.select("file_name", F.inline(F.array(F.from_csv("value", schema, options))))
+
+
+def _quote_count() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def _rejoined(pieces: DataFrame, header: str) -> DataFrame:
+    """Whole records. A piece starts one if its file has had an even number of quotes before it."""
+    file, order = ["file_name"], ["file_block_start", "position"]
+    placed = storage.materialize(pieces.withColumn("position", F.monotonically_increasing_id()))
+    counted = storage.materialize(scan_ordered(placed, file, order, quotes=running_sum(_quote_count())))
+    is_start = 1 - (F.col("quotes") - _quote_count()) % 2
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], quoted_csv.RECORD_END)
+    refusal = F.raise_error(F.concat(F.lit("the header does not conform in "), "file_name"))
+    checked = F.when((F.col("record") > 1) | (text == header), text).otherwise(refusal)
+    numbered = scan_ordered(counted, file, order, record=running_sum(is_start))
+    return numbered.groupBy(*file, "record").agg(checked.alias("value")).drop("record")
 
 
 def _cleanly_split(pieces: DataFrame, header: str) -> set[str]:
     """The files that start with ``header`` and of whose pieces none ends inside quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     per_block = (
         pieces.withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_name", "file_block_start")
         .agg(
-            F.bool_and(quotes % 2 == 0).alias("is_whole"),
+            F.bool_and(_quote_count() % 2 == 0).alias("is_whole"),
             F.min_by(F.col("value") == header, "position").alias("starts_with_header"),
         )
     )

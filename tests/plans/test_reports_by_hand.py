@@ -191,7 +191,9 @@ CASES = {
         + [(kind, date(2024, 3, 1), 2, 1) for kind in ("closing", "month_to_date")],
         where="run_date = DATE '2024-02-29'",
     ),
-    closing.order_lifecycle: Case(PRODUCTION, "order_no scrap_qty received_qty", [("A", 0, 0), ("B", 2, 7), ("C", 0, 0)]),
+    closing.order_lifecycle: Case(
+        PRODUCTION, "order_no scrap_qty received_qty", [("A", 0, 0), ("B", 2, 7), ("C", 0, 0)]
+    ),
     production.scrap_by_product_and_operation: Case(
         PRODUCTION,
         "grain op_no scrap_share",

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotloom.operators.ordered import SLICE_ROWS_SETTING
 from lotloom.plans.yields import analysis, export, queries
 from lotloom.sinks.reports import alert_table
 from tests.building import bag, table
@@ -41,9 +42,11 @@ def test_a_rerun_replaces_only_its_own_file_even_with_no_rows(spark, tmp_path):
     assert contents == {"Yield20240228.csv": "earlier", "Yield20240229.csv": f"{export.HEADER}\n"}
 
 
-def test_a_large_file_is_read_in_many_tasks_unless_a_remark_looks_like_a_record_end(spark, tmp_path):
+def test_a_large_file_is_read_in_many_tasks_even_if_a_remark_looks_like_a_record_end(spark, tmp_path):
     chance, session = random.Random(9), spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(SLICE_ROWS_SETTING, 2)
     remarks = ["".join(chance.choices('",\n\r a', k=chance.randint(1, 8))) for _ in range(2_000)]
     days = {remark: 2 if ',"\n' in remark else 1 for remark in remarks}
     rows = [{"remark": remark, "received_ts": datetime(2024, 2, days[remark])} for remark in remarks]
@@ -52,7 +55,7 @@ def test_a_large_file_is_read_in_many_tasks_unless_a_remark_looks_like_a_record_
     records = export.read_files(session, str(tmp_path)).select("run_date", "remark", F.spark_partition_id()).collect()
     assert sorted(remark for _, remark, _ in records) == sorted(remarks)
     tasks = Counter(run_date for run_date, _ in {(run_date, task) for run_date, _, task in records})
-    assert tasks[date(2024, 2, 2)] > 10 and tasks[date(2024, 2, 3)] == 1
+    assert tasks[date(2024, 2, 2)] > 10 and tasks[date(2024, 2, 3)] > 4
 
 
 def test_validation_notices_foreign_records_and_wrong_headers(spark, tmp_path):
