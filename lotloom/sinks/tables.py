@@ -25,6 +25,10 @@ _RUN_TIME_PATTERN = "%Y%m%dT%H%M%S%f"
 _FULL = "full"
 _ADDITION = "addition"
 _AMENDMENT = "amendment"
+# All changes since the full version in one, in the columns of an amendment. Added rows have a null ``is_row``.
+_GATHERED = "gathered"
+
+_REWRITE_SHARE = 0.25
 
 
 def run_name(job: str, run_ts: datetime) -> str:
@@ -107,7 +111,8 @@ class VersionedTable:
     """A table whose rows change. It holds ``initial`` until its first write.
 
     A version is the full table, or only added or amended rows, so a small change to a large table is a small
-    write. After ``max_changes`` such versions the next is written in full to keep reading cheap.
+    write. To keep reading cheap, every ``max_changes`` such versions are gathered into one. The table is written in
+    full again only once its changes have grown to a quarter of its size.
 
     An amendment's rows replace all rows with the same ``keys``. With ``newest_by``, each key instead keeps the one
     row that is greatest in that column, whichever version brought it.
@@ -129,16 +134,18 @@ class VersionedTable:
 
     def is_due_in_full(self) -> bool:
         """Whether the next change will rewrite the whole table."""
-        return not 0 < len(self._live_versions()) <= self.max_changes
+        live = self._live_versions()
+        if len(live) <= self.max_changes:
+            return not live
+        full, *changes = (storage.total_bytes(self.spark, version.folder) for version in live)
+        return sum(changes) >= _REWRITE_SHARE * full
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them even if the table changes afterwards."""
         live = self._live_versions()
         if not live:
             return empty_table(self.spark, self.schema) if self.initial is None else conform(self.initial, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*(v.folder for v in live if v.kind != _AMENDMENT))
-        reader = self.spark.read.schema(self._amendment_schema)
-        amendments = [reader.parquet(version.folder) for version in live if version.kind == _AMENDMENT]
+        rows, amendments = self._parts(live)
         return self._merge(rows, amendments) if amendments else rows
 
     def replace(self, rows: DataFrame, run: str) -> None:
@@ -151,7 +158,7 @@ class VersionedTable:
         if self.is_due_in_full():
             self.replace(self.read().unionByName(rows), run)
         else:
-            self._write(rows, _ADDITION, run)
+            self._write_change(rows, _ADDITION, run)
 
     def amend(self, rows: DataFrame, run: str, cleared: DataFrame | None = None) -> None:
         """Upsert ``rows``, unless ``run`` has written before. The keys in ``cleared`` lose their old rows too."""
@@ -168,7 +175,7 @@ class VersionedTable:
         elif self.is_due_in_full():
             self.replace(self._merge(self.read(), [storage.materialize(amendment)]), run)
         else:
-            self._write(amendment, _AMENDMENT, run)
+            self._write_change(amendment, _AMENDMENT, run)
 
     def superseded_files(self) -> list[str]:
         """Patterns for the files that new readers no longer need, for the site's retention policy to expire.
@@ -182,13 +189,44 @@ class VersionedTable:
     def _amendment_schema(self) -> str:
         return f"{self.schema}, is_row boolean"
 
+    def _parts(self, versions: Sequence[_Version]) -> tuple[DataFrame, list[DataFrame]]:
+        """The plain rows of ``versions``, and their amendments in order."""
+        plain = [version.folder for version in versions if version.kind in (_FULL, _ADDITION)]
+        rows = self.spark.read.schema(self.schema).parquet(*plain) if plain else empty_table(self.spark, self.schema)
+        amendments = []
+        for version in (version for version in versions if version.folder not in plain):
+            changes = self.spark.read.schema(self._amendment_schema).parquet(version.folder)
+            amendments.append(changes.where(F.col("is_row").isNotNull()))
+            if version.kind == _GATHERED:
+                rows = rows.union(changes.where(F.col("is_row").isNull()).drop("is_row"))
+        return rows, amendments
+
     def _merge(self, rows: DataFrame, amendments: Sequence[DataFrame]) -> DataFrame:
-        changes = union_all(*(amendment.withColumn("_turn", F.lit(n)) for n, amendment in enumerate(amendments)))
+        changes = union_all(*amendments)
         if self.newest_by:
             return keep_last(rows.union(changes.where("is_row").select(*rows.columns)), self.keys, [self.newest_by])
-        newest = changes if len(amendments) == 1 else keep_max_ties(changes, self.keys, "_turn")
         untouched = drop_keys(rows, changes, self.keys, nulls_match=True)
-        return untouched.union(newest.where("is_row").select(*rows.columns))
+        return untouched.union(self._net(amendments).where("is_row").select(*rows.columns))
+
+    def _net(self, amendments: Sequence[DataFrame]) -> DataFrame:
+        """One amendment with the effect of all."""
+        if self.newest_by:
+            return keep_last(union_all(*amendments).where("is_row"), self.keys, [self.newest_by])
+        changes = union_all(*(amendment.withColumn("_turn", F.lit(n)) for n, amendment in enumerate(amendments)))
+        return (changes if len(amendments) == 1 else keep_max_ties(changes, self.keys, "_turn")).drop("_turn")
+
+    def _write_change(self, change: DataFrame, kind: str, run: str) -> None:
+        earlier = self._live_versions()[1:]
+        if len(earlier) >= self.max_changes:
+            added, amendments = self._parts(earlier)
+            if kind == _ADDITION:
+                added = added.union(change)
+            else:
+                amendments.append(storage.materialize(change))
+            change, kind = added.withColumn("is_row", F.lit(None).cast("boolean")), _GATHERED
+            if amendments:
+                change = change.unionByName(self._net(amendments))
+        self._write(change, kind, run)
 
     def _write(self, rows: DataFrame, kind: str, run: str) -> None:
         versions = self._versions()
@@ -206,8 +244,9 @@ class VersionedTable:
 
     def _live_versions(self) -> list[_Version]:
         versions = self._versions()
-        last_full = max((index for index, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return versions[last_full:]
+        last = {version.kind: index for index, version in enumerate(versions)}
+        full = last.get(_FULL, 0)
+        return versions[full : full + 1] + versions[max(full + 1, last.get(_GATHERED, 0)) :]
 
 
 def unfinished_runs(first: AppendTable, last: AppendTable | VersionedTable) -> list[str]:

@@ -42,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, spelt the way Spark's file listings spell it."""
     filesystem, location = _locate(spark, path)

@@ -65,6 +65,22 @@ def test_an_amendment_can_replace_and_empty_groups(spark, store):
     assert bag(versioned.read()) == {("a", 3): 2, ("c", 1): 1, ("d", None): 1}
 
 
+@pytest.mark.parametrize("newest_by", [None, "n"])
+def test_small_changes_to_a_large_table_are_gathered_without_rewriting_it(spark, store, newest_by):
+    schema, large = "code string, n int", spark.range(20_000).selectExpr("md5(string(id)) AS code", "0 AS n")
+    stored = VersionedTable(spark, store, schema, keys=["code"], newest_by=newest_by, max_changes=2)
+    stored.replace(large.union(table(spark, schema, [("old", 0), ("cleared", 0)])), "load")
+    loaded = set(stored.read().inputFiles())
+    for n in (1, 2, 3):
+        stored.extend(table(spark, schema, [(f"new {n}", n)]), f"add-{n}")
+        amended = table(spark, schema, [("old", n), ("new 1", 10 * n)])
+        stored.amend(amended, f"amend-{n}", table(spark, schema, [("cleared", 0)] * (n == 1 and not newest_by)))
+    assert bag(stored.read().where("n > 0")) == Counter([("old", 3), ("new 1", 30), ("new 2", 2), ("new 3", 3)])
+    assert stored.read().where("n = 0").count() == 20_000 + bool(newest_by)
+    files = set(stored.read().inputFiles())
+    assert loaded < files and len(set(map(os.path.dirname, files - loaded))) == stored.max_changes
+
+
 def test_a_crash_leaves_the_old_version_readable(spark, store):
     versioned = VersionedTable(spark, store, SCHEMA)
     versioned.replace(table(spark, SCHEMA, [("old", 1)]), "first")
