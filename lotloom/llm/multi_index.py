@@ -16,11 +16,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import binary_column, flat_bytes, mix, offsets_of, ranges, row_numbers, run_offsets
-from lotloom.llm.frames import uniform
+from lotloom.llm.frames import evenly_grouped, stored_result, uniform
 from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 
@@ -44,6 +44,10 @@ class Layout(NamedTuple):
     def dimension(self) -> int:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
+    @property
+    def n_shards(self) -> int:
+        return math.ceil(self.offsets[-1] / self.shard_rows)
+
     def distances(self, query: np.ndarray) -> list[np.ndarray]:
         return [-(codebook @ half) for codebook, half in zip(self.codebooks, np.array_split(query, 2))]
 
@@ -69,11 +73,14 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
 
     ``usable_vectors`` tells which rows take part. Without any, the result is empty.
     """
-    index = build_index(usable_vectors(rows))
-    if index is None:
-        return empty_table(rows.sparkSession, NEIGHBOURS)
-    queries = materialize(usable_vectors(queries).where(F.size("vector") == index.layout.dimension))
-    return search(index, queries, k, budget_for_recall(index, queries, k, recall)).drop("cell")
+
+    def build() -> DataFrame:
+        if (index := build_index(usable_vectors(rows))) is None:
+            return empty_table(rows.sparkSession, NEIGHBOURS)
+        usable = materialize(usable_vectors(queries).where(F.size("vector") == index.layout.dimension))
+        return search(index, usable, k, budget_for_recall(index, usable, k, recall)).drop("cell")
+
+    return stored_result(rows.sparkSession, build)
 
 
 def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -81,7 +88,7 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
 
     Rows that share an id count once, with the greatest of their vectors. Other columns are ignored.
     """
-    vector = F.col(vector_column).cast("array<double>")
+    vector = F.col(vector_column)
     is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     usable = rows.where(is_usable).select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector"))
     return usable.dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
@@ -95,6 +102,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 32_768, shard_rows: int =
         return None
     dimension, n_rows = commonest
     vectors = vectors.where(F.size("vector") == dimension)
+    shard_rows = math.ceil(n_rows / math.ceil(n_rows / shard_rows))
     draw = uniform("vec_id")
     sample = vectors.where(draw < 1.1 * sample_rows / n_rows).orderBy(draw).limit(sample_rows).toArrow()["vector"]
     n_centroids = min(math.ceil(math.sqrt(n_rows / _ENTRIES_PER_CELL)), _MAX_CENTROIDS, len(sample))
@@ -139,10 +147,10 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) ->
     n_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = layout.value.costs(k).tolist()
+        costs, depth = layout.value.costs(k).tolist(), None if budget is None else max(budget, k + 1)
         for batch in batches:
             for at in range(0, len(batch), 16):
-                yield _probes(layout.value, batch.slice(at, 16), costs, budget if budget is None else max(budget, k + 1))
+                yield _probes(layout.value, batch.slice(at, 16), costs, depth)
 
     def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
         hits = [_hits(*np.zeros((3, 0), np.int64), np.zeros(0))]
@@ -152,11 +160,15 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) ->
             hits += [_rerank(probes.slice(at, _QUERIES_PER_STEP), entries, k) for at in steps]
         return pa.concat_tables(hits)
 
+    def by_task(rows: DataFrame, block: Column) -> GroupedData:
+        task = (F.col("shard") * n_blocks + F.col("block")).cast("int")
+        n_tasks = index.layout.n_shards * n_blocks
+        return evenly_grouped(rows.withColumn("block", block).withColumn("task", task), "task", n_tasks)
+
     spread = queries.repartition(4 * n_blocks, "vec_id")
-    probes = spread.mapInArrow(probe, "vec_id bigint, vector array<double>, shard bigint, cells binary")
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
-    entries = index.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
+    probes = spread.mapInArrow(probe, f"{queries.schema.toDDL()}, shard bigint, cells binary")
+    own_block, every_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    pairs = by_task(probes, own_block).cogroup(by_task(index.entries, F.explode(every_block)))
     hits = pairs.applyInArrow(rerank, "query_id bigint, vec_id bigint, cell bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
@@ -177,7 +189,7 @@ def traverse(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+    return np.asarray(pc.list_flatten(vectors), float).reshape(len(vectors), -1)
 
 
 def _nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
