@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import binary_column, flat_bytes, mix, offsets_of, ranges, run_offsets, words_at
-from lotloom.llm.frames import row_key, stored_result, uniform, unused_name, with_fields
+from lotloom.llm.frames import evenly_grouped, row_key, stored_result, uniform, unused_name, with_fields
 from lotloom.llm.suffix_sort import repeated_reach
 from lotloom.operators.bags import union_all
 from lotloom.storage import materialize
@@ -119,7 +119,8 @@ def _repeated_spans(stretches: DataFrame, length: int, bucket_bytes: int) -> Dat
         splitters = stretches.sparkSession.sparkContext.broadcast(sampled)
         parcels = stretches.mapInArrow(partial(_deal_suffixes, windows, splitters), _PARCELS)
         sort = partial(_sort_bucket, windows, splitters)
-        findings = materialize(parcels.groupBy("bucket").applyInArrow(lambda bucket: sort(bucket), _FINDINGS))
+        buckets = evenly_grouped(parcels, "bucket", len(sampled) + 1)
+        findings = materialize(buckets.applyInArrow(lambda bucket: sort(bucket), _FINDINGS))
         passes.append(findings.where(F.col("bytes").isNull()))
         if not len(sampled):
             spans = F.collect_set(F.array("start", "end")).alias("spans")
