@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import binary_column, flat_bytes, offsets_of, run_offsets, text_chunks
-from lotloom.llm.frames import row_key, stored_result, unused_name
+from lotloom.llm.frames import evenly_grouped, row_key, stored_result, unused_name
 from lotloom.llm.shingles import distinct_per_row, shingle_hashes, word_hashes
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from lotloom.operators.graph import connected_components, lowest_connected
@@ -95,7 +95,8 @@ def _profiles(texts: DataFrame, percent: int, width: int, block_bytes: int) -> D
     However common a shingle is, it travels once per block.
     """
     n_blocks = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) / block_bytes))
-    blocks = texts.withColumn("block", F.pmod("key.checksum", F.lit(n_blocks))).groupBy("block")
+    block = F.pmod("key.checksum", F.lit(n_blocks)).cast("int")
+    blocks = evenly_grouped(texts.withColumn("block", block), "block", n_blocks)
 
     def report(docs: pa.Table) -> pa.Table:
         return _report_shingles(_shingle_sets(docs, width)[0], docs["block"][0].as_py(), n_blocks)
@@ -103,9 +104,10 @@ def _profiles(texts: DataFrame, percent: int, width: int, block_bytes: int) -> D
     def describe(docs: pa.Table, replies: pa.Table) -> pa.Table:
         return _describe_block(docs, flat_bytes(replies.sort_by("shard")["levels"])[0], percent, width)
 
-    reports = blocks.applyInArrow(report, "shard bigint, block bigint, tags binary, counts binary")
-    replies = reports.groupBy("shard").applyInArrow(_count_shard, "shard bigint, block bigint, levels binary")
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(describe, _PROFILES)
+    reports = blocks.applyInArrow(report, "shard int, block int, tags binary, counts binary")
+    shards = evenly_grouped(reports, "shard", n_blocks)
+    replies = shards.applyInArrow(_count_shard, "shard int, block int, levels binary")
+    return blocks.cogroup(evenly_grouped(replies, "block", n_blocks)).applyInArrow(describe, _PROFILES)
 
 
 def _shingle_sets(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +125,10 @@ def _report_shingles(shingles: np.ndarray, block: int, n_shards: int) -> pa.Tabl
     shingles = np.sort(shingles)
     runs = run_offsets(shingles)
     distinct, counts = shingles[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
-    shards = ((distinct >> 32) * n_shards >> 32).astype(np.int64)
+    shards = ((distinct >> 32) * n_shards >> 32).astype(np.int32)
     rows = run_offsets(shards)
     parcels = {"tags": binary_column(distinct.astype(np.uint32), rows), "counts": binary_column(counts, rows)}
-    return pa.table({"shard": shards[rows[:-1]], "block": np.full(len(rows) - 1, block)} | parcels)
+    return pa.table({"shard": shards[rows[:-1]], "block": np.full(len(rows) - 1, block, np.int32)} | parcels)
 
 
 def _count_shard(reports: pa.Table) -> pa.Table:
