@@ -37,7 +37,7 @@ _CHUNK_BYTES = 256 << 10
 _SHINGLES_PER_PLACE = 512
 
 _PROFILES = (
-    "doc_id bigint, key struct<number: bigint, checksum: bigint>, n_shingles bigint, n_shared bigint, "
+    "doc_id bigint, key struct<number: bigint, checksum: bigint>, repeats bigint, n_shingles bigint, n_shared bigint, "
     "class binary, shared binary, prefix array<bigint>"
 )
 
@@ -92,11 +92,12 @@ def _profiles(texts: DataFrame, percent: int, width: int, block_bytes: int) -> D
     """Each document's number of shingles and, if it may have a partner, its class.
 
     Blocks of documents send their distinct shingles to the shards that own them, and are told how common each is.
-    However common a shingle is, it travels once per block.
+    However common a shingle is, it travels once per block; and however often a row repeats, twice per Arrow batch.
     """
     n_blocks = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) / block_bytes))
+    thinned = texts.mapInArrow(_thin_repeats, f"{texts.schema.toDDL()}, repeats bigint")
     block = F.pmod("key.checksum", F.lit(n_blocks)).cast("int")
-    blocks = evenly_grouped(texts.withColumn("block", block), "block", n_blocks)
+    blocks = evenly_grouped(thinned.withColumn("block", block), "block", n_blocks)
 
     def report(docs: pa.Table) -> pa.Table:
         return _report_shingles(_shingle_sets(docs, width)[0], docs["block"][0].as_py(), n_blocks)
@@ -110,6 +111,15 @@ def _profiles(texts: DataFrame, percent: int, width: int, block_bytes: int) -> D
     return blocks.cogroup(evenly_grouped(replies, "block", n_blocks)).applyInArrow(describe, _PROFILES)
 
 
+def _thin_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the rows with one key, keep the first and one that stands for all the others. Two make shingles shared."""
+    for batch in batches:
+        keys = np.column_stack(batch["key"].flatten())
+        _, firsts, counts = np.unique(keys, axis=0, return_index=True, return_counts=True)
+        repeats = np.append(np.ones_like(counts), counts[counts > 1] - 1)
+        yield batch.take(np.append(firsts, firsts[counts > 1])).append_column("repeats", pa.array(repeats))
+
+
 def _shingle_sets(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     chunks = (chunk for texts in docs["text"].chunks for chunk in text_chunks(texts, _CHUNK_BYTES))
     shingles, offsets = zip(*(distinct_per_row(*shingle_hashes(*word_hashes(chunk), width)) for chunk in chunks))
@@ -165,6 +175,7 @@ def _describe_block(docs: pa.Table, distinct_levels: np.ndarray, percent: int, w
         {
             "doc_id": docs["doc_id"],
             "key": docs["key"].cast(pa.struct({"number": pa.int64(), "checksum": pa.int64()})),
+            "repeats": docs["repeats"],
             "n_shingles": sizes,
             "n_shared": n_shared,
             "class": pa.array(classes, pa.binary()),
@@ -200,7 +211,8 @@ def _links(profiles: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
     classes = (
         profiles.where(F.col("class").isNotNull())
         .groupBy("class")
-        .agg(F.count("*").alias("copies"), F.max("n_shingles").alias("size"), F.first("shared", True).alias("shared"))
+        .agg(F.sum("repeats"), F.max("n_shingles"), F.first("shared", ignorenulls=True))
+        .toDF("class", "copies", "size", "shared")
     )
     cell = ["host", "left", "right"]
     members = seats.join(classes, "class").select(*cell, "slice", "class", "earlier", "copies", "size", "shared")
@@ -241,7 +253,7 @@ def _components(profiles: DataFrame, links: DataFrame, percent: int) -> DataFram
     classed = profiles.where(F.col("class").isNotNull())
     classes = classed.groupBy("class").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"),
-        F.when(F.bool_and(are_linked), F.count("*") - 1).otherwise(0).alias("inward"),
+        F.when(F.bool_and(are_linked), F.sum("repeats") - 1).otherwise(0).alias("inward"),
     )
     linked = materialize(
         classes.join(outward, "class", "left")
@@ -252,7 +264,8 @@ def _components(profiles: DataFrame, links: DataFrame, percent: int) -> DataFram
     )
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
     named = classed.join(linked.drop("first").join(firsts, "component"), "class", "left")
-    return named.unionByName(profiles.where(F.col("class").isNull()), allowMissingColumns=True).select(
+    everyone = named.unionByName(profiles.where(F.col("class").isNull()), allowMissingColumns=True)
+    return everyone.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "doc_id",
         "n_shingles",
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),

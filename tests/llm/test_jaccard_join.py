@@ -43,7 +43,7 @@ def test_families_chains_templates_and_odd_rows(spark, similarity, sizes):
     texts += [f"{prose(source, n % 9)} {footer}" for n in range(45)] + [f"ticket{n} {original}" for n in range(10)]
     texts += [original.upper(), original.replace(" ", "\x0b\n"), "ONE", "É", "é", "a b c d", "a b c d e", "a b c"]
     source.shuffle(texts)
-    rows = [*enumerate(texts), (None, original), (None, "x y"), (None, "x y"), (3, "same id"), *[(-5, chain[9])] * 2]
+    rows = [*enumerate(texts), (None, original), (None, "x y"), (None, "x y"), (3, "same id"), *[(-5, chain[9])] * 20]
     assert found(spark, rows, **similarity, **sizes) == by_comparing_all_pairs(rows, **similarity)
 
 
