@@ -5,7 +5,7 @@ visits cells in the order of their summed distance, and the entries it meets are
 The distance to a centroid is the negated inner product, which adds up over the halves.
 
 Cells are laid end to end and cut into shards of even size, so a crowded cell spans several. A task reranks one block
-of queries against one shard. Only the codebooks and the cells' sizes are broadcast, some 9 MB at the most.
+of queries against one shard. Only the codebooks and the cells' sizes travel to every task, some 9 MB at most.
 """
 
 import math
@@ -142,15 +142,13 @@ def budget_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: flo
 
 def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) -> DataFrame:
     """Each query's ``k`` best, with their ``cell``, among about ``budget`` entries. ``None`` compares all of them."""
-    spark = queries.sparkSession
-    layout = spark.sparkContext.broadcast(index.layout)
-    n_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
+    layout, n_blocks = index.layout, max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs, depth = layout.value.costs(k).tolist(), None if budget is None else max(budget, k + 1)
+        costs, depth = layout.costs(k).tolist(), None if budget is None else max(budget, k + 1)
         for batch in batches:
             for at in range(0, len(batch), 16):
-                yield _probes(layout.value, batch.slice(at, 16), costs, depth)
+                yield _probes(layout, batch.slice(at, 16), costs, depth)
 
     def rerank(probes: pa.Table, entries: pa.Table) -> pa.Table:
         hits = [_hits(*np.zeros((3, 0), np.int64), np.zeros(0))]
@@ -162,7 +160,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) ->
 
     def by_task(rows: DataFrame, block: Column) -> GroupedData:
         task = (F.col("shard") * n_blocks + F.col("block")).cast("int")
-        n_tasks = index.layout.n_shards * n_blocks
+        n_tasks = layout.n_shards * n_blocks
         return evenly_grouped(rows.withColumn("block", block).withColumn("task", task), "task", n_tasks)
 
     spread = queries.repartition(4 * n_blocks, "vec_id")

@@ -5,7 +5,7 @@ the chance of a grade above the j-th is ``sigmoid(score - thresholds[j])``. The
 text contains, and coarse measures of its shape: length, repetition, capitals, symbols and line breaks.
 """
 
-from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from lotloom.llm.frames import map_texts, uniform, with_fields
 from lotloom.llm.shingles import distinct_per_row, shingle_hashes, word_hashes
 from lotloom.storage import materialize
 
+_CHUNK_BYTES = 256 << 10
 _SLOT_BITS = 20
 _EPOCHS = 12
 _MIN_STEPS = 1_500
@@ -74,13 +75,8 @@ def grade_quality(docs: DataFrame, model: QualityModel, min_grade: int, text_col
     """
     if not len(model.grades):
         return docs.withColumns(dict.fromkeys(["expected_grade", "tail_probability"], F.lit(None).cast("double")))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        return lambda texts: _predict(shared.value, texts, min_grade)
-
-    result_type = "expected_grade double, tail_probability double"
-    return with_fields(docs, map_texts(docs.sparkSession, text_column, result_type, start, chunk_bytes=256 << 10))
+    predict, result_type = partial(_predict, model, min_grade), "expected_grade double, tail_probability double"
+    return with_fields(docs, map_texts(docs.sparkSession, text_column, result_type, lambda: predict, _CHUNK_BYTES))
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +106,7 @@ def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (features >> 64 - _SLOT_BITS).astype(np.int32), offsets + shapes.shape[1] * np.arange(len(offsets))
 
 
-def _predict(model: QualityModel, texts: pa.Array, min_grade: int) -> pa.Array:
+def _predict(model: QualityModel, min_grade: int, texts: pa.Array) -> pa.Array:
     slots, offsets = hashed_features(texts)
     scores = np.add.reduceat(model.weights[slots], offsets[:-1], dtype=float)
     at_least = sigmoid(scores[:, None] - np.r_[-np.inf, model.thresholds, np.inf])

@@ -69,10 +69,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False,
     Only a text with the model's own space mark fails to, since the mark decodes to a space. A null text gives nulls
     and an empty one no ids. The new columns replace any of the same names; all others, and repeated rows, pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        codec = PieceCodec(shared.value)
+        codec = PieceCodec(vocabulary)
 
         def encode(texts: pa.Array) -> pa.Array:
             fields = {"ids": codec.encode(texts)}
@@ -92,8 +91,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     A null list gives null. Control ids spell nothing, ids that are null or out of range spell the unknown piece, and
     bytes that form no character become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    decoded = map_batches(rows.sparkSession, ids_column, "string", lambda: PieceCodec(shared.value).decode)
+    decoded = map_batches(rows.sparkSession, ids_column, "string", lambda: PieceCodec(vocabulary).decode)
     return rows.withColumn("decoded", decoded)
 
 
