@@ -3,17 +3,15 @@
 One tree over a whole corpus would have all its upper bitmaps full and prune nothing. So the corpus is first narrowed
 to neighbourhoods that between them hold every similar pair, and trees are built and traversed within those.
 
-1. Every shingle is counted over all documents. One that occurs in a single document can add to no overlap, so a
-   document with too many of those is done. Documents of equal size with the same shared shingles link to the same
-   others, and go on as one *class*. Copies and filled-in templates collapse here.
-2. With shingles ordered rarest first, two similar sets have one in common among their first few. The classes whose
-   prefixes hold a shingle join the *neighbourhood* of the lowest-ranked among them.
-3. A neighbourhood is cut into slices of bounded size, and each pair of slices is a dual tree traversal. It returns
-   each class's number of links and a spanning forest, never the pairs.
-4. The forests are merged into connected components.
+1. Documents that may have a partner go on as *classes* of interchangeable ones (``shingle_classes``).
+2. The classes whose prefixes hold a shingle join the *neighbourhood* of the lowest-ranked among them, its host.
+3. In a crowded neighbourhood, the classes close to its centre all link to each other, by the triangle inequality. This
+   *core* is counted and not compared, so a huge family of close copies costs no more than its size.
+4. A neighbourhood is cut into slices of bounded size, and each pair of slices that are not both of the core is a dual
+   tree traversal. It returns each class's number of links and a spanning forest, never the pairs.
+5. The forests are merged into connected components.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -21,25 +19,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotloom.llm.arrays import binary_column, flat_bytes, offsets_of, run_offsets, text_chunks
-from lotloom.llm.frames import evenly_grouped, row_key, stored_result, unused_name
-from lotloom.llm.shingles import distinct_per_row, shingle_hashes, word_hashes
+from lotloom.llm.arrays import flat_bytes
+from lotloom.llm.frames import row_key, stored_result, uniform, unused_name
+from lotloom.llm.shingle_classes import profile_documents
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from lotloom.operators.graph import connected_components, lowest_connected
+from lotloom.operators.joins import join_lookup
 from lotloom.storage import materialize
 
-_CHUNK_BYTES = 256 << 10
 # A set with more shingles than this takes several of a slice's places.
 _SHINGLES_PER_PLACE = 512
-
-_PROFILES = (
-    "doc_id bigint, key struct<number: bigint, checksum: bigint>, repeats bigint, n_shingles bigint, n_shared bigint, "
-    "class binary, shared binary, prefix array<bigint>"
-)
+_VOTERS_PER_CENTRE = 32
 
 
 def jaccard_components(
@@ -67,9 +60,11 @@ def jaccard_components(
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), key, F.col(text_column).alias("text"))
 
     def build() -> DataFrame:
-        profiles = materialize(_profiles(texts, percent, width, block_bytes))
-        links = materialize(_links(profiles, _seats(profiles, slice_sets), percent))
-        return _components(profiles, links, percent)
+        profiles = materialize(profile_documents(texts, percent, width, block_bytes))
+        classes, guests = _classes(profiles), materialize(_neighbourhoods(profiles))
+        cores = materialize(_cores(guests, classes, percent, slice_sets))
+        links = _compared_links(_seats(guests, cores, slice_sets), classes, percent).unionByName(_core_links(cores))
+        return _components(profiles, materialize(links), percent)
 
     return stored_result(docs.sparkSession, build)
 
@@ -88,115 +83,73 @@ def drop_near_duplicates(
     return keyed.dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
 
 
-def _profiles(texts: DataFrame, percent: int, width: int, block_bytes: int) -> DataFrame:
-    """Each document's number of shingles and, if it may have a partner, its class.
+def _classes(profiles: DataFrame) -> DataFrame:
+    members = profiles.where(F.col("class").isNotNull()).groupBy("class")
+    described = members.agg(F.sum("repeats"), F.max("n_shingles"), F.first("shared", ignorenulls=True))
+    return described.toDF("class", "copies", "size", "shared")
 
-    Blocks of documents send their distinct shingles to the shards that own them, and are told how common each is.
-    However common a shingle is, it travels once per block; and however often a row repeats, twice per Arrow batch.
-    """
-    n_blocks = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) / block_bytes))
-    thinned = texts.mapInArrow(_thin_repeats, f"{texts.schema.toDDL()}, repeats bigint")
-    block = F.pmod("key.checksum", F.lit(n_blocks)).cast("int")
-    blocks = evenly_grouped(thinned.withColumn("block", block), "block", n_blocks)
 
-    def report(docs: pa.Table) -> pa.Table:
-        return _report_shingles(_shingle_sets(docs, width)[0], docs["block"][0].as_py(), n_blocks)
+def _neighbourhoods(profiles: DataFrame) -> DataFrame:
+    """The ``hosts`` of each class. A neighbourhood is merged into another in which most of its classes have met."""
+    rank = F.xxhash64("class")
+    postings = profiles.select("class", "n_shared", F.explode("prefix").alias("shingle"))
+    hosts = postings.groupBy("shingle").agg(F.min(rank).alias("host"), F.max(rank).alias("last")).where("host < last")
 
-    def describe(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return _describe_block(docs, flat_bytes(replies.sort_by("shard")["levels"])[0], percent, width)
+    def per_class(visits: DataFrame, host: str) -> DataFrame:
+        return visits.groupBy("class", "n_shared").agg(F.collect_set(host).alias("hosts"))
 
-    reports = blocks.applyInArrow(report, "shard int, block int, tags binary, counts binary")
-    shards = evenly_grouped(reports, "shard", n_blocks)
-    replies = shards.applyInArrow(_count_shard, "shard int, block int, levels binary")
-    return blocks.cogroup(evenly_grouped(replies, "block", n_blocks)).applyInArrow(describe, _PROFILES)
+    guests = materialize(per_class(postings.join(hosts, "shingle"), "host"))
+    visits = guests.select("class", "n_shared", F.array_min("hosts").alias("first"), F.explode("hosts").alias("host"))
+    commonest = F.max(F.struct("count", "first"))
+    home = F.when(2 * commonest["count"] > F.sum("count"), commonest["first"]).otherwise(F.col("host"))
+    homes = visits.groupBy("host", "first").count().groupBy("host").agg(home.alias("home"))
+    return per_class(join_lookup(visits, homes, ["host"]), "home")
 
 
-def _thin_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the rows with one key, keep the first and one that stands for all the others. Two make shingles shared."""
-    for batch in batches:
-        keys = np.column_stack(batch["key"].flatten())
-        _, firsts, counts = np.unique(keys, axis=0, return_index=True, return_counts=True)
-        repeats = np.append(np.ones_like(counts), counts[counts > 1] - 1)
-        yield batch.take(np.append(firsts, firsts[counts > 1])).append_column("repeats", pa.array(repeats))
+def _cores(guests: DataFrame, classes: DataFrame, percent: int, slice_sets: int) -> DataFrame:
+    """The classes within half the allowed distance of the centre of their first neighbourhood, if that is crowded.
 
+    A centre is the shingles that most of a few members have. Any set gives right results; a central one saves work.
+    """
+    firsts = guests.select("class", F.array_min("hosts").alias("host"))
+    crowded = firsts.groupBy("host").count().where(F.col("count") > slice_sets)
+    members = materialize(join_lookup(firsts, crowded, ["host"], "inner").join(classes, "class"))
 
-def _shingle_sets(docs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    chunks = (chunk for texts in docs["text"].chunks for chunk in text_chunks(texts, _CHUNK_BYTES))
-    shingles, offsets = zip(*(distinct_per_row(*shingle_hashes(*word_hashes(chunk), width)) for chunk in chunks))
-    return np.concatenate(shingles), offsets_of(np.concatenate([np.diff(part) for part in offsets]))
+    def elect(voters: pa.Table) -> pa.Table:
+        shingles, votes = np.unique(flat_bytes(voters["shared"])[0].view(np.int64), return_counts=True)
+        return pa.table({"host": voters["host"][:1], "centre": [shingles[2 * votes > len(voters)].tobytes()]})
 
+    @F.arrow_udf("boolean")
+    def is_close(sets: pa.Array, sizes: pa.Array, centres: pa.Array) -> pa.Array:
+        own, central = ([np.frombuffer(row, np.int64) for row in column.to_pylist()] for column in (sets, centres))
+        overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(own, central)])
+        unions = sizes.to_numpy() + list(map(len, central)) - overlaps
+        return pa.array(200 * overlaps >= (100 + percent) * unions)
 
-def _report_shingles(shingles: np.ndarray, block: int, n_shards: int) -> pa.Table:
-    """A block's distinct shingles in ascending order, with their counts, in one row per shard.
+    voters = members.where(uniform("class") * F.col("count") < _VOTERS_PER_CENTRE)
+    centres = voters.groupBy("host").applyInArrow(elect, "host bigint, centre binary")
+    return members.join(centres, "host").where(is_close("shared", "size", "centre")).select("class", "host", "copies")
 
-    The high half of a hash picks the shard and only the low half travels. The rare clash makes two shingles seem
-    more common to every document alike, which costs a little work and changes no result.
-    """
-    shingles = np.sort(shingles)
-    runs = run_offsets(shingles)
-    distinct, counts = shingles[runs[:-1]], np.minimum(np.diff(runs), 255).astype(np.uint8)
-    shards = ((distinct >> 32) * n_shards >> 32).astype(np.int32)
-    rows = run_offsets(shards)
-    parcels = {"tags": binary_column(distinct.astype(np.uint32), rows), "counts": binary_column(counts, rows)}
-    return pa.table({"shard": shards[rows[:-1]], "block": np.full(len(rows) - 1, block, np.int32)} | parcels)
-
-
-def _count_shard(reports: pa.Table) -> pa.Table:
-    """Answer each report with its shingles' levels: a byte that grows with the count, and is 0 for a count of 1."""
-    counts, offsets = flat_bytes(reports["counts"])
-    tags = flat_bytes(reports["tags"])[0].view(np.uint32)
-    tagged = np.sort(tags.astype(np.uint64) << 32 | np.arange(len(tags), dtype=np.uint64))
-    order, runs = tagged.astype(np.uint32), run_offsets(tagged >> 32)
-    totals = np.add.reduceat(counts[order], runs[:-1], dtype=np.float32)
-    levels = np.empty(len(tags), np.uint8)
-    levels[order] = np.repeat(np.minimum(8 * np.log2(totals), 255).astype(np.uint8), np.diff(runs))
-    return reports.select(["shard", "block"]).append_column("levels", binary_column(levels, offsets))
-
-
-def _describe_block(docs: pa.Table, distinct_levels: np.ndarray, percent: int, width: int) -> pa.Table:
-    """A block's profiles. Only the first document of a class in the block carries the class's shingles."""
-    shingles, offsets = _shingle_sets(docs, width)
-    order = np.argsort(shingles)
-    levels = np.empty(len(shingles), np.uint8)
-    levels[order] = np.repeat(distinct_levels, np.diff(run_offsets(shingles[order])))
-    sizes, n_shared = np.diff(offsets), np.diff(np.searchsorted(np.flatnonzero(levels), offsets))
-    spare = n_shared - (percent * sizes + 99) // 100
-
-    classes, sets, prefixes = ([None] * len(sizes) for _ in range(3))
-    seen = set()
-    for row in np.flatnonzero((spare >= 0) & (sizes > 0)):
-        own = slice(offsets[row], offsets[row + 1])
-        rarest_first = shingles[own][np.argsort(levels[own], kind="stable")[-n_shared[row] :]].view(np.int64)
-        classes[row] = xxhash.xxh3_128_digest(rarest_first, seed=int(sizes[row]))
-        if classes[row] not in seen:
-            seen.add(classes[row])
-            sets[row], prefixes[row] = rarest_first.tobytes(), rarest_first[: spare[row] + 1]
-    return pa.table(
-        {
-            "doc_id": docs["doc_id"],
-            "key": docs["key"].cast(pa.struct({"number": pa.int64(), "checksum": pa.int64()})),
-            "repeats": docs["repeats"],
-            "n_shingles": sizes,
-            "n_shared": n_shared,
-            "class": pa.array(classes, pa.binary()),
-            "shared": pa.array(sets, pa.binary()),
-            "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-        }
-    )
 
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("host").agg(F.min("class").alias("root"), F.sum("copies").alias("total"))
+    n_links = F.col("total") - F.col("copies")
+    return join_lookup(cores, totals, ["host"]).select("class", "root", n_links.alias("n_links"))
 
-def _seats(profiles: DataFrame, slice_sets: int) -> DataFrame:
-    """For each class, every pair of slices in which it is compared, and its ``earlier`` neighbourhoods."""
-    rank = F.xxhash64("class")
-    postings = profiles.select("class", "n_shared", F.explode("prefix").alias("shingle"))
-    hosts = postings.groupBy("shingle").agg(F.min(rank).alias("host"), F.max(rank).alias("last")).where("host < last")
-    guests = postings.join(hosts, "shingle").groupBy("class", "n_shared").agg(F.collect_set("host").alias("hosts"))
-    visits = materialize(guests).withColumn("host", F.explode("hosts"))
 
-    places = F.sum(F.least(F.ceil(F.col("n_shared") / _SHINGLES_PER_PLACE), F.lit(slice_sets)))
-    sizes = visits.groupBy("host").agg(F.ceil(places / slice_sets).alias("slices"))
-    sliced = visits.join(sizes, "host").withColumn("slice", F.pmod(rank, "slices"))
-    return sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+def _seats(guests: DataFrame, cores: DataFrame, slice_sets: int) -> DataFrame:
+    """For each class, every pair of slices in which it is compared, and its ``earlier`` neighbourhoods."""
+    visits = guests.withColumn("host", F.explode("hosts")).join(cores, ["class", "host"], "left")
+    in_core, rank = F.col("copies").isNotNull(), F.xxhash64("class")
+    places = F.least(F.ceil(F.col("n_shared") / _SHINGLES_PER_PLACE), F.lit(slice_sets))
+    n_slices = (F.ceil(F.sum(places * side.cast("int")) / slice_sets) for side in (~in_core, in_core))
+    sized = join_lookup(visits, visits.groupBy("host").agg(*n_slices).toDF("host", "outer", "inner"), ["host"])
+
+    # The core's slices are numbered after the others, and meet only those.
+    own_slice = F.when(in_core, F.col("outer") + F.pmod(rank, "inner")).otherwise(F.pmod(rank, "outer"))
+    n_met = F.col("outer") + F.when(in_core, 0).otherwise(F.col("inner"))
+    sliced = sized.where("outer > 0").withColumn("slice", own_slice)
+    return sliced.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1))).select(
         "host",
         F.least("slice", "other").alias("left"),
         F.greatest("slice", "other").alias("right"),
@@ -206,14 +159,8 @@ def _seats(profiles: DataFrame, slice_sets: int) -> DataFrame:
     )
 
 
-def _links(profiles: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
+def _compared_links(seats: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """For each class and pair of slices, its ``n_links`` to other documents there and a connected class, ``root``."""
-    classes = (
-        profiles.where(F.col("class").isNotNull())
-        .groupBy("class")
-        .agg(F.sum("repeats"), F.max("n_shingles"), F.first("shared", ignorenulls=True))
-        .toDF("class", "copies", "size", "shared")
-    )
     cell = ["host", "left", "right"]
     members = seats.join(classes, "class").select(*cell, "slice", "class", "earlier", "copies", "size", "shared")
     traverse = partial(_traverse_cells, percent)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lotloom.llm import signature_tree
+from lotloom.llm import jaccard_join, signature_tree
 from lotloom.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from tests.building import bag
@@ -57,6 +57,15 @@ def test_the_threshold_is_inclusive_and_very_long_texts_count_in_full(spark):
     assert {row[0]: row[2] for row in result} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6}
 
 
+def test_a_crowd_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
+    source, n_seats, seats = random.Random(4), [], jaccard_join._seats
+    original = prose(source, 250)
+    rows = list(enumerate(edited(source, original, n_edits) for n_edits in [2] * 300 + [4, 5, 6]))
+    monkeypatch.setattr(jaccard_join, "_seats", lambda *given: n_seats.append(seats(*given).count()) or seats(*given))
+    assert found(spark, rows, slice_sets=10) == by_comparing_all_pairs(rows)
+    assert n_seats[0] < 2 * len(rows)
+
+
 def test_the_traversal_prunes_unrelated_branches(monkeypatch):
     sets = [np.arange(20) + 100 * (n // 16) for n in range(256)]
     sizes, compared, may_link = np.full(256, 20), [], signature_tree._may_link
