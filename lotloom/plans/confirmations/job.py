@@ -16,6 +16,7 @@ from lotloom.plans.confirmations.postings import POSTING_SCHEMA, ConfirmationTab
 from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, unfinished_runs
 from lotloom.sources.parameters import CLIENT_PARAMETER, lookup_parameter, require
 from lotloom.sources.tables import SCHEMAS
+from lotloom.storage import materialize
 from lotloom.systems import System
 
 
@@ -104,8 +105,8 @@ class ConfirmationJob:
                 F.max(F.when(is_digits("batch_id", BATCH_ID_DIGITS, BATCH_ID_DIGITS), F.col("batch_id"))),
             ).first()
             due = ops.where(is_due(last_day) & parse_day("posting_date").isNotNull())
-            # Order numbers rise with time, so this bound lets the scans of the ledger skip the long finished ones.
-            history = ledger.where(F.col("order_no") >= due.agg(F.min("order_no")).scalar())
+            # Stored, the due orders have a true size: a night's few are broadcast, and thin the ledger at its scan.
+            history = ledger.join(materialize(due.select("order_no").distinct()), "order_no", "left_semi")
             self.postings.append(number_postings(due, history, client, run_ts, last_batch_id), run)
             self._finish(run)
         return run
