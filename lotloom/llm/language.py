@@ -6,7 +6,8 @@ fixed number of slots. One ridge regression per language separates it from the r
 texts (the Nyström method).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotloom.llm.arrays import binary_column, flat_bytes, ranges, words_at
+from lotloom.llm.arrays import binary_column, flat_bytes, words_at
 from lotloom.llm.frames import map_texts, uniform, with_fields
 from lotloom.storage import materialize
 
@@ -28,6 +29,7 @@ _MASKS = np.array([[0xFF], [0xFFFF], [0xFFFFFF], [0xFFFFFFFF]], np.uint32)
 _MULTIPLIERS = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D], [0x27D4EB2F]], np.uint32)
 
 _LETTER = r"\p{L}"
+_FITTING_TASKS = 8
 _TEXTS_PER_PRODUCT = 8
 _BYTES_PER_STEP = 1 << 15
 # Regression outputs lie near 1 for the right language and near 0 for the others; this spreads them for a softmax.
@@ -37,7 +39,8 @@ _SHARPNESS = 10.0
 class LanguageModel(NamedTuple):
     """A weight per slot and language: the landmarks' presence vectors, summed by their dual coefficients.
 
-    The kernel is an inner product, so a product with these equals one with the kernel values of all landmarks.
+    The kernel is an inner product, so a product with these equals one with the kernel values of all landmarks. They
+    travel to the tasks, at 256 kB a language.
     """
 
     languages: list[str]
@@ -60,28 +63,24 @@ def fit_languages(
     """
     label, draw = F.col(label_column).cast("string"), uniform(id_column, text_column)
     rows = labelled.select(label.alias("label"), F.col(text_column).alias("text"), draw.alias("draw"))
-    labels, bitmaps = _balanced_sample(rows.where(F.col("label").isNotNull()), max_examples)
-    languages, classes = np.unique(labels, return_inverse=True)
-    if not len(languages):
+    sample = materialize(_balanced_sample(rows.where(F.col("label").isNotNull()), max_examples))
+    sizes = dict(sorted(sample.groupBy("label").count().collect()))
+    if not sizes:
         return LanguageModel([], np.zeros((_SLOTS, 0), np.float32))
 
-    # The languages take turns in giving a landmark.
-    turns = ranges(0, np.bincount(classes))
-    landmarks = np.argsort(classes, kind="stable")[np.argsort(turns, kind="stable")[:n_landmarks]]
-    to_landmarks = kernel_matrix(bitmaps, bitmaps[landmarks])
-    strengths, axes = np.linalg.eigh(to_landmarks[landmarks])
+    landmarks = _bitmaps(sample.orderBy("turn", "label").limit(n_landmarks).toArrow()["bitmap"])
+    strengths, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks))
     whitening = axes[:, strengths > 1e-8] / np.sqrt(strengths[strengths > 1e-8])
-    features = to_landmarks @ whitening
-    weighted = features.T * (len(classes) / len(languages) / np.bincount(classes))[classes]
-    normal = weighted @ features + ridge * np.eye(len(weighted))
-    dual = whitening @ np.linalg.solve(normal, weighted @ np.eye(len(languages))[classes])
-
-    present = np.unpackbits(bitmaps[landmarks].view(np.uint8), axis=1)
-    scaled = (dual / np.sqrt(present.sum(axis=1, keepdims=True))).astype(np.float32)
-    weights = np.vstack([slots.T @ scaled for slots in np.hsplit(present, 16)])
+    squares, targets = np.hsplit(whitening.T @ _normal_equations(sample, landmarks, sizes), [len(landmarks)])
+    dual = whitening @ np.linalg.solve(squares @ whitening + ridge * np.eye(len(squares)), targets)
+
+    weights = np.zeros((_SLOTS, len(sizes)), np.float32)
+    for landmark, coefficients in zip(landmarks, dual):
+        slots = np.flatnonzero(np.unpackbits(landmark.view(np.uint8)))
+        weights[slots] += coefficients / np.sqrt(len(slots))
     # On this grid every partial sum is exact, so a text's score cannot depend on its place in a batch.
     step = np.exp2(np.ceil(np.log2(np.abs(weights).sum(axis=0).max())) - 23)
-    return LanguageModel(languages.tolist(), np.round(weights / step) * step)
+    return LanguageModel(list(sizes), np.round(weights / step) * step)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -91,12 +90,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     text unlike all the languages scores about one over their number. Ties go to the first language by name. The new
     columns replace any of the same names; all others, and repeated rows, pass through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        return lambda texts: _predict(shared.value, texts)
-
-    return with_fields(docs, map_texts(docs.sparkSession, text_column, "lang_pred string, score double", start))
+    predict = partial(_predict, model)
+    prediction = map_texts(docs.sparkSession, text_column, "lang_pred string, score double", lambda: predict)
+    return with_fields(docs, prediction)
 
 
 def presence_bitmaps(texts: pa.Array) -> np.ndarray:
@@ -109,7 +105,8 @@ def kernel_matrix(bitmaps: np.ndarray, others: np.ndarray) -> np.ndarray:
     return common / np.sqrt(np.outer(*(np.bitwise_count(side).sum(axis=1) for side in (bitmaps, others))))
 
 
-def _balanced_sample(rows: DataFrame, max_examples: int) -> tuple[list[str], np.ndarray]:
+def _balanced_sample(rows: DataFrame, max_examples: int) -> DataFrame:
+    """The ``label`` and ``bitmap`` of each example. In the order of ``turn``, the languages come equally often."""
     # No more languages than examples can be learned, which also bounds the broadcast.
     sizes = materialize(rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_examples))
     turn = F.col("draw") * F.col("count")
@@ -120,8 +117,27 @@ def _balanced_sample(rows: DataFrame, max_examples: int) -> tuple[list[str], np.
 
     bitmap = map_texts(rows.sparkSession, "text", "binary", lambda: to_bitmaps)
     sample = drawn.where(F.col("text").rlike(_LETTER)).select(turn.alias("turn"), "label", bitmap.alias("bitmap"))
-    sample = sample.orderBy("turn", "label").limit(max_examples).toArrow()
-    return sample["label"].to_pylist(), flat_bytes(sample["bitmap"])[0].view(np.uint64).reshape(-1, _SLOTS // 64)
+    return sample.orderBy("turn", "label").limit(max_examples)
+
+
+def _bitmaps(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return flat_bytes(column)[0].view(np.uint64).reshape(-1, _SLOTS // 64)
+
+
+def _normal_equations(sample: DataFrame, landmarks: np.ndarray, sizes: dict[str, int]) -> np.ndarray:
+    """``K'W[K Y]`` for the examples' kernel values ``K`` and labels ``Y``. ``W`` weighs all languages alike."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = np.array(list(sizes.values())), np.zeros((len(landmarks), len(landmarks) + len(sizes)))
+        for batch in batches:
+            kernel = kernel_matrix(_bitmaps(batch["bitmap"]), landmarks)
+            classes = pc.index_in(batch["label"], pa.array(list(sizes))).to_numpy()
+            targets = classes[:, None] == np.arange(len(sizes))
+            total += (kernel.T * counts.mean() / counts[classes]) @ np.hstack([kernel, targets])
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+    totals = sample.repartition(_FITTING_TASKS).mapInArrow(products, "total binary").collect()
+    return sum(np.frombuffer(row.total) for row in totals).reshape(len(landmarks), -1)
 
 
 def _over_presence(texts: pa.Array, reduce: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
