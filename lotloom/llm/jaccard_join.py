@@ -210,7 +210,7 @@ def _components(profiles: DataFrame, links: DataFrame, percent: int) -> DataFram
         .select("class", "first", "n_links", F.coalesce("component", "class").alias("component"))
     )
     firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
-    named = classed.join(linked.drop("first").join(firsts, "component"), "class", "left")
+    named = classed.join(join_lookup(linked.drop("first"), firsts, ["component"]), "class", "left")
     everyone = named.unionByName(profiles.where(F.col("class").isNull()), allowMissingColumns=True)
     return everyone.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
         "doc_id",
