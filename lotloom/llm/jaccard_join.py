@@ -76,11 +76,11 @@ def drop_near_duplicates(
 
     Of rows that agree in both id and text, one stays.
     """
-    name = unused_name(docs, "key")
     components = jaccard_components(docs, percent, width, id_column=id_column, text_column=text_column)
-    firsts = components.where("is_first").select(F.col("key").alias(name))
-    keyed = docs.withColumn(name, row_key(id_column, text_column))
-    return keyed.dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
+    # Joined as a struct, the key would be cast, and the texts would be shuffled a second time for the join.
+    parts = {unused_name(docs, part): row_key(id_column, text_column)[part] for part in ("number", "checksum")}
+    firsts = components.where("is_first").select("key.*").toDF(*parts).distinct()
+    return docs.withColumns(parts).dropDuplicates(list(parts)).join(firsts, list(parts)).drop(*parts)
 
 
 def _classes(profiles: DataFrame) -> DataFrame:
