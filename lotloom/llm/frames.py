@@ -75,10 +75,14 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def evenly_grouped(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
     """Group by an ``int`` column that numbers groups of like size. Tasks get them in turn; a hash would heap them."""
-    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(n_tasks, column).groupBy(column)
+    return rows.repartitionById(min(n_groups, shuffle_tasks(rows.sparkSession)), column).groupBy(column)
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -7,11 +7,13 @@ to neighbourhoods that between them hold every similar pair, and trees are built
 2. The classes whose prefixes hold a shingle join the *neighbourhood* of the lowest-ranked among them, its host.
 3. In a crowded neighbourhood, the classes close to its centre all link to each other, by the triangle inequality. This
    *core* is counted and not compared, so a huge family of close copies costs no more than its size.
-4. A neighbourhood is cut into slices of bounded size, and each pair of slices that are not both of the core is a dual
-   tree traversal. It returns each class's number of links and a spanning forest, never the pairs.
+4. A neighbourhood is cut into slices, small enough to fit a task and to give every task a share of a crowded one. Each
+   pair of slices that are not both of the core is a dual tree traversal. It returns each class's number of links and a
+   spanning forest, never the pairs.
 5. The forests are merged into connected components.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -19,11 +21,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import flat_bytes
-from lotloom.llm.frames import row_key, stored_result, uniform, unused_name
+from lotloom.llm.frames import row_key, shuffle_tasks, stored_result, uniform, unused_name
 from lotloom.llm.shingle_classes import profile_documents
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from lotloom.operators.graph import connected_components, lowest_connected
@@ -32,6 +34,8 @@ from lotloom.storage import materialize
 
 # A set with more shingles than this takes several of a slice's places.
 _SHINGLES_PER_PLACE = 512
+# Fewer sets than this are compared in less time than it takes to send them to more tasks.
+_SETS_WORTH_SHARING = 32
 _VOTERS_PER_CENTRE = 32
 
 
@@ -142,8 +146,13 @@ def _seats(guests: DataFrame, cores: DataFrame, slice_sets: int) -> DataFrame:
     visits = guests.withColumn("host", F.explode("hosts")).join(cores, ["class", "host"], "left")
     in_core, rank = F.col("copies").isNotNull(), F.xxhash64("class")
     places = F.least(F.ceil(F.col("n_shared") / _SHINGLES_PER_PLACE), F.lit(slice_sets))
-    n_slices = (F.ceil(F.sum(places * side.cast("int")) / slice_sets) for side in (~in_core, in_core))
-    sized = join_lookup(visits, visits.groupBy("host").agg(*n_slices).toDF("host", "outer", "inner"), ["host"])
+    fair_sets = _fair_slice(visits, in_core)
+
+    def n_slices(side: Column) -> Column:
+        return F.ceil(F.greatest(F.sum(places * side.cast("int")) / slice_sets, F.count_if(side) / fair_sets))
+
+    cuts = visits.groupBy("host").agg(n_slices(~in_core).alias("outer"), n_slices(in_core).alias("inner"))
+    sized = join_lookup(visits, cuts, ["host"])
 
     # The core's slices are numbered after the others, and meet only those.
     own_slice = F.when(in_core, F.col("outer") + F.pmod(rank, "inner")).otherwise(F.pmod(rank, "outer"))
@@ -159,6 +168,13 @@ def _seats(guests: DataFrame, cores: DataFrame, slice_sets: int) -> DataFrame:
     )
 
 
+def _fair_slice(visits: DataFrame, in_core: Column) -> float:
+    """The number of sets at which two slices hold one task's share of all the comparisons."""
+    sizes = visits.groupBy("host").agg(F.count_if(~in_core).alias("outer"), F.count_if(in_core).alias("inner"))
+    comparisons = sizes.agg(F.sum(F.col("outer") * (F.col("outer") / 2 + F.col("inner")))).first()[0] or 0
+    return max(_SETS_WORTH_SHARING, math.sqrt(comparisons / shuffle_tasks(visits.sparkSession)))
+
+
 def _compared_links(seats: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """For each class and pair of slices, its ``n_links`` to other documents there and a connected class, ``root``."""
     cell = ["host", "left", "right"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import list_column
-from lotloom.llm.frames import limit_batch_bytes
+from lotloom.llm.frames import limit_batch_bytes, shuffle_tasks
 from lotloom.llm.tokenizing import TextEncoder
 from lotloom.storage import materialize, qualified, task_filesystem
 
@@ -56,7 +56,7 @@ def count_tokens(
     block_schema = "path string, first bigint, size bigint"
     blocks = files.select("path").dropna().distinct().mapInArrow(list_blocks, block_schema)
     # A row stands for megabytes of reading, so adaptive execution must not merge the partitions by their size.
-    spread = blocks.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path", "first")
+    spread = blocks.repartition(shuffle_tasks(files.sparkSession), "path", "first")
     searched = materialize(spread.mapInArrow(search_blocks, f"{block_schema}, ends array<bigint>"))
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

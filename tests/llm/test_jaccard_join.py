@@ -66,6 +66,21 @@ def test_a_crowd_of_close_copies_is_counted_without_being_compared(spark, monkey
     assert n_seats[0] < 2 * len(rows)
 
 
+def test_a_family_that_fits_one_task_is_still_shared_among_all(spark, monkeypatch):
+    source, cells, seats = random.Random(5), Counter(), jaccard_join._seats
+
+    def counted_seats(*given):
+        cells.update(bag(seated := seats(*given), "host", "left", "right"))
+        return seated
+
+    original = prose(source, 200)
+    rows = [(at, edited(source, original, 4 + at % 3)) for at in range(400)]
+    monkeypatch.setattr(jaccard_join, "_seats", counted_seats)
+    monkeypatch.setattr(jaccard_join, "shuffle_tasks", lambda _: 100)
+    assert found(spark, rows) == by_comparing_all_pairs(rows)
+    assert len(cells) > 50 and max(cells.values()) < len(rows) / 4
+
+
 def test_the_traversal_prunes_unrelated_branches(monkeypatch):
     sets = [np.arange(20) + 100 * (n // 16) for n in range(256)]
     sizes, compared, may_link = np.full(256, 20), [], signature_tree._may_link
