@@ -2,7 +2,7 @@
 
 A task joins the words that it has not met before into one text and sorts that text's suffixes. A binary search for
 each piece of the vocabulary gives the range of its occurrences. These are the edges of a lattice, which are sorted by
-position and relaxed from left to right.
+position and relaxed from left to right. For a unigram model that is Viterbi's search for the path of the best score.
 
 A merge-based (BPE) model does not choose the path with the best score. Its result is the one path on which each two
 neighbouring pieces, if merged afresh from their characters, come out as the same two pieces. So an edge relaxes its
@@ -28,6 +28,8 @@ SPACE_MARK = "▁"
 # Two ranks and a position must fit one 64-bit sort key.
 _RANK_BITS = 21
 _WINDOW = 1 << 19
+# How far below its worst piece a unigram model scores a character that it does not know.
+_UNKNOWN_PENALTY = 10.0
 # A surrogate, which valid text never holds.
 _WORD_END = "\ud800"
 _PROBE = "  The ﬁrst Ｗords\tof 2024,\n unbelievably  straightforward 日本語 🜁 "
@@ -41,10 +43,11 @@ class Vocabulary(NamedTuple):
     spellings: list[bytes]
     byte_ids: list[int]
     unknown_id: int
+    is_unigram: bool
 
 
 def load_vocabulary(model_path: str | Path) -> Vocabulary:
-    """Read a BPE model with byte fallback that leaves text unnormalised. Other kinds of model are refused."""
+    """Read a BPE or unigram model with byte fallback that leaves text unnormalised. Other models are refused."""
     model = SentencePieceProcessor(model_file=str(model_path))
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     pieces, spellings = {}, []
@@ -57,9 +60,10 @@ def load_vocabulary(model_path: str | Path) -> Vocabulary:
             piece = model.id_to_piece(number).replace(SPACE_MARK, " ")
             pieces[piece] = number
             spellings.append(piece.encode())
-    vocabulary = Vocabulary(pieces, model.get_score(list(range(len(model)))), spellings, byte_ids, model.unk_id())
+    scores = model.get_score(list(range(len(model))))
+    vocabulary = Vocabulary(pieces, scores, spellings, byte_ids, model.unk_id(), _is_unigram(model))
     if PieceCodec(vocabulary).encode(pa.array([_PROBE])).to_pylist() != [model.encode(_PROBE)]:
-        raise ValueError(f"{model_path} is not a BPE model with byte fallback and without normalisation")
+        raise ValueError(f"{model_path} is not a BPE or unigram model with byte fallback and without normalisation")
     return vocabulary
 
 
@@ -194,8 +198,27 @@ class PieceCodec:
             for some in np.array_split(keys, len(keys) // 65_536 + 1):
                 yield (first + (some >> 2 * _RANK_BITS)).tolist(), (some & (1 << _RANK_BITS) - 1).tolist()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        text = _WORD_END.join(map(bytes.decode, words))
+    def _relax_by_score(self, text: str) -> list[int]:
+        """The last piece of the best path to each position. Of equally good ones, the longest wins.
+
+        Sums start afresh in each word. The library carries them through a text in single precision, so it may choose
+        otherwise between paths whose scores differ by less than its rounding.
+        """
+        lengths, scores = self._lengths.tolist(), self._vocabulary.scores
+        scores = [*scores, float(np.take(scores, self._ids).min()) - _UNKNOWN_PENALTY]
+        reached_by, best = [self._stray], [0.0]
+        for ends, pieces in self._edges(text):
+            for end, piece in zip(ends, pieces):
+                score = best[end - lengths[piece]] + scores[piece]
+                if end == len(best):
+                    reached_by.append(piece)
+                    best.append(0.0 if text[end - 1] == _WORD_END else score)
+                elif score > best[end]:
+                    reached_by[end], best[end] = piece, score
+        return reached_by
+
+    def _relax_by_succession(self, text: str) -> list[int]:
+        """The last piece that merging leaves of the text up to each position."""
         lengths, may_follow, stray = self._lengths.tolist(), self._may_follow, self._stray
         reached_by, reached, stride = [stray], 0, stray + 1
         for ends, pieces in self._edges(text):
@@ -203,8 +226,12 @@ class PieceCodec:
                 if end > reached and may_follow[reached_by[end - lengths[piece]] * stride + piece]:
                     reached_by.append(piece)
                     reached = end
+        return reached_by
 
-        backwards, word_ends = [], [0]
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        text, lengths, stray = _WORD_END.join(map(bytes.decode, words)), self._lengths.tolist(), self._stray
+        reached_by = self._relax_by_score(text) if self._vocabulary.is_unigram else self._relax_by_succession(text)
+        backwards, word_ends, reached = [], [0], len(text)
         while reached:
             piece = reached_by[reached]
             reached -= lengths[piece]
@@ -218,6 +245,14 @@ class PieceCodec:
         return binary_column(np.array(backwards, ID_TYPE)[::-1], offsets).to_numpy(zero_copy_only=False).tolist()
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several ways to cut a text."""
+    try:
+        return bool(model.nbest_encode_as_ids(_PROBE, 2))
+    except RuntimeError:
+        return False
+
+
 def _symbols(text: str) -> np.ndarray:
     """Code points plus one, which leaves zero to mark the end."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4") + 1

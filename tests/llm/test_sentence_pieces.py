@@ -1,6 +1,7 @@
 """Encoding and decoding against the SentencePiece library."""
 
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -25,6 +26,23 @@ def library():
     return SentencePieceProcessor(model_file=str(tokenizer_file("piece_bpe_32k.model")))
 
 
+def write_unigram_model(path, scores, keeps_spaces=True):
+    """A model file with byte fallback and the given pieces, spelt out in the protocol buffer wire format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, kind, score=0.0):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", unknown), *(piece(f"<0x{value:02X}>", byte) for value in range(256))]
+    pieces += [piece(text, normal, score) for text, score in scores.items()]
+    unigram_with_byte_fallback, trims_spaces = b"\x18\x01\x98\x02\x01", bytes([4 << 3, not keeps_spaces])
+    path.write_bytes(b"".join([*pieces, field(2, unigram_with_byte_fallback), field(3, trims_spaces)]))
+    return path
+
+
 def test_suffixes_are_sorted_to_the_given_depth():
     symbols = np.random.default_rng(0).integers(1, 3, 500)
     heads = [symbols[at : at + 16].tolist() for at in suffix_array(symbols, 16)]
@@ -41,6 +59,25 @@ def test_ids_equal_the_library_s(monkeypatch, vocabulary, library, window):
     assert PieceCodec(vocabulary).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("window", [1 << 19, 997])
+def test_a_unigram_model_takes_the_library_s_best_path(monkeypatch, tmp_path, window):
+    monkeypatch.setattr(sentence_pieces, "_WINDOW", window)
+    source = random.Random(4)
+    # The model is made up for the test. Its scores add up exactly, and many paths tie.
+    pieces = [*"▁abé", *("".join(source.choices("▁abcé", k=source.randint(2, 5))) for _ in range(150))]
+    path = write_unigram_model(tmp_path / "unigram.model", {piece: -source.randint(2, 24) / 2 for piece in pieces})
+    texts = ["".join(source.choices("  aabbcéz🜁", k=length)) for length in [*range(40)] * 50 + [20_000]]
+    codec = PieceCodec(load_vocabulary(path))
+    ids = codec.encode(pa.array([*texts, None]))
+    assert ids.to_pylist() == [*SentencePieceProcessor(model_file=str(path)).encode(texts), None]
+    assert codec.decode(ids).to_pylist() == [*texts, None]
+
+
+def test_a_model_that_normalises_text_is_refused(tmp_path):
+    with pytest.raises(ValueError, match="without normalisation"):
+        load_vocabulary(write_unigram_model(tmp_path / "trimming.model", {"▁": -1.0, "st": -2.0}, keeps_spaces=False))
+
+
 def test_decoding_equals_the_library_s(vocabulary, library):
     source, space = random.Random(2), vocabulary.pieces[" "]
     choices = [0, 1, 2, space, *vocabulary.byte_ids[30:34], *source.sample(range(259, 32_000), 20)]
