@@ -4,8 +4,9 @@ Each half of a vector is quantised by a codebook of its own, and the pair of cod
 visits cells in the order of their summed distance, and the entries it meets are reranked on their original vectors.
 The distance to a centroid is the negated inner product, which adds up over the halves.
 
-Cells are laid end to end and cut into shards of even size, so a crowded cell spans several. A task reranks one block
-of queries against one shard. Only the codebooks and the cells' sizes travel to every task, some 9 MB at most.
+Cells are laid end to end and cut into shards of even size, so a crowded cell spans several. A query sends a *probe* to
+each shard that it visits, and a task reranks one block of a shard's probes. A shard is therefore copied only as often
+as it is in demand. Only the codebooks and the cells' sizes travel to every task, some 9 MB at most.
 """
 
 import math
@@ -19,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from lotloom.llm.arrays import binary_column, flat_bytes, mix, offsets_of, ranges, row_numbers, run_offsets
-from lotloom.llm.frames import evenly_grouped, stored_result, uniform
+from lotloom.llm.arrays import flat_bytes, mix, offsets_of, ranges, run_offsets
+from lotloom.llm.frames import evenly_grouped, shuffle_tasks, stored_result, uniform
 from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 
@@ -29,7 +30,6 @@ NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 _MAX_CENTROIDS = 1024
 _ENTRIES_PER_CELL = 16
 _LLOYD_PASSES = 10
-_QUERIES_PER_BLOCK = 1024
 _QUERIES_PER_STEP = 256
 
 
@@ -48,6 +48,13 @@ class Layout(NamedTuple):
     def n_shards(self) -> int:
         return math.ceil(self.offsets[-1] / self.shard_rows)
 
+    def cell_ranges(self) -> list[tuple[int, int]]:
+        """For each shard, its first cell and the one after its last."""
+        starts = np.arange(0, self.offsets[-1], self.shard_rows)
+        firsts = np.searchsorted(self.offsets, starts, "right") - 1
+        stops = np.searchsorted(self.offsets, np.minimum(starts + self.shard_rows, self.offsets[-1]))
+        return list(zip(firsts.tolist(), stops.tolist()))
+
     def distances(self, query: np.ndarray) -> list[np.ndarray]:
         return [-(codebook @ half) for codebook, half in zip(self.codebooks, np.array_split(query, 2))]
 
@@ -140,9 +147,12 @@ def budget_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: flo
     return int(np.quantile(needed, share, method="higher"))
 
 
-def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) -> DataFrame:
-    """Each query's ``k`` best, with their ``cell``, among about ``budget`` entries. ``None`` compares all of them."""
-    layout, n_blocks = index.layout, max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
+def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None, block_probes: int = 8_192) -> DataFrame:
+    """Each query's ``k`` best, with their ``cell``, among about ``budget`` entries. ``None`` compares all of them.
+
+    ``block_probes`` sizes the reranking tasks and does not change the result.
+    """
+    layout, n_queries = index.layout, max(1, queries.count())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs, depth = layout.costs(k).tolist(), None if budget is None else max(budget, k + 1)
@@ -154,18 +164,21 @@ def search(index: MultiIndex, queries: DataFrame, k: int, budget: int | None) ->
         hits = [_hits(*np.zeros((3, 0), np.int64), np.zeros(0))]
         if len(entries):
             entries = entries.sort_by("cell")
-            steps = range(0, len(probes), _QUERIES_PER_STEP)
-            hits += [_rerank(probes.slice(at, _QUERIES_PER_STEP), entries, k) for at in steps]
+            vectors, steps = _matrix(entries["vector"]), range(0, len(probes), _QUERIES_PER_STEP)
+            hits += [_rerank(probes.slice(at, _QUERIES_PER_STEP), entries, vectors, k) for at in steps]
         return pa.concat_tables(hits)
 
+    n_probing = min(math.ceil(n_queries / _QUERIES_PER_STEP), shuffle_tasks(queries.sparkSession))
+    schema = f"{queries.schema.toDDL()}, shard bigint, first_cell bigint, cells binary"
+    probes = materialize(queries.repartition(n_probing, "vec_id").mapInArrow(probe, schema))
+    demand = probes.groupBy("shard").agg(F.ceil(F.count("*") / block_probes).alias("n_blocks"))
+
     def by_task(rows: DataFrame, block: Column) -> GroupedData:
-        task = (F.col("shard") * n_blocks + F.col("block")).cast("int")
-        n_tasks = layout.n_shards * n_blocks
-        return evenly_grouped(rows.withColumn("block", block).withColumn("task", task), "task", n_tasks)
+        task = (F.col("block") * layout.n_shards + F.col("shard")).cast("int")
+        dealt = rows.join(demand, "shard").withColumn("block", block).withColumn("task", task)
+        return evenly_grouped(dealt.drop("n_blocks"), "task", layout.n_shards * math.ceil(n_queries / block_probes))
 
-    spread = queries.repartition(4 * n_blocks, "vec_id")
-    probes = spread.mapInArrow(probe, f"{queries.schema.toDDL()}, shard bigint, cells binary")
-    own_block, every_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), F.sequence(F.lit(0), F.lit(n_blocks - 1))
+    own_block, every_block = F.pmod(F.xxhash64("vec_id"), "n_blocks"), F.sequence(F.lit(0), F.col("n_blocks") - 1)
     pairs = by_task(probes, own_block).cogroup(by_task(index.entries, F.explode(every_block)))
     hits = pairs.applyInArrow(rerank, "query_id bigint, vec_id bigint, cell bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -209,43 +222,40 @@ def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
 
 
 def _probes(layout: Layout, queries: pa.RecordBatch, costs: list[int], budget: int | None) -> pa.RecordBatch:
-    """A row for each query and each shard that holds cells which it visits, with those cells."""
-    shard_starts = np.arange(0, layout.offsets[-1], layout.shard_rows)
-    shards, counts, cells = [], [], []
-    for query in _matrix(queries["vector"]):
-        visited = np.flatnonzero(costs) if budget is None else _visited_cells(layout, query, costs, budget)
-        first = np.searchsorted(layout.offsets[visited + 1], shard_starts, "right")
-        count = np.searchsorted(layout.offsets[visited], shard_starts + layout.shard_rows) - first
-        shards.append(np.flatnonzero(count))
-        counts.append(count[count > 0])
-        cells.append(visited[ranges(first, count)].astype(np.int32))
-    rows = queries.take(row_numbers(offsets_of(list(map(len, shards)))))
-    listed = binary_column(np.concatenate(cells), offsets_of(np.concatenate(counts)))
-    return rows.append_column("shard", pa.array(np.concatenate(shards))).append_column("cells", listed)
-
-
-def _visited_cells(layout: Layout, query: np.ndarray, costs: list[int], budget: int) -> np.ndarray:
+    """A row for each query and each shard that it visits, with a bit for each of its ``cells`` from the first on."""
+    visits = np.full((len(queries), len(costs)), budget is None)
+    if budget is not None:
+        for visited, query in zip(visits, _matrix(queries["vector"])):
+            visited[_visited_cells(layout, query, costs, budget)] = True
+    probes = []
+    for shard, (first, stop) in enumerate(layout.cell_ranges()):
+        bitmaps = np.packbits(visits[:, first:stop], axis=1)
+        probes += [(asker, shard, first, bitmaps[asker].tobytes()) for asker in np.flatnonzero(bitmaps.any(axis=1))]
+    askers, *added = map(pa.array, zip(*probes))
+    names = [*queries.schema.names, "shard", "first_cell", "cells"]
+    return pa.record_batch([*queries.take(askers).columns, *added], names=names)
+
+
+def _visited_cells(layout: Layout, query: np.ndarray, costs: list[int], budget: int) -> list[int]:
     visited = []
     for cell in filter(costs.__getitem__, traverse(*layout.distances(query))):
         visited.append(cell)
         budget -= costs[cell]
         if budget <= 0:
             break
-    return np.sort(visited)
+    return visited
 
 
-def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each probe's ``k`` best among the entries of its cells. ``entries`` is sorted by cell."""
-    queries, vectors = _matrix(probes["vector"]), _matrix(entries["vector"])
+def _rerank(probes: pa.Table, entries: pa.Table, vectors: np.ndarray, k: int) -> pa.Table:
+    """Each probe's ``k`` best among the entries of its cells. ``entries`` and their ``vectors`` are sorted by cell."""
+    queries, first_cell = _matrix(probes["vector"]), probes["first_cell"][0].as_py()
     query_ids, ids, cells = probes["vec_id"].to_numpy(), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    listed, offsets = flat_bytes(probes["cells"])
-    by_cell = np.argsort(listed.view(np.int32), kind="stable")
-    wanted, askers = listed.view(np.int32)[by_cell], row_numbers(offsets // 4)[by_cell]
+    visits = np.unpackbits(flat_bytes(probes["cells"])[0].reshape(len(probes), -1), axis=1)
 
     rough, runs = np.full((len(queries), len(vectors)), -np.inf), run_offsets(cells)
-    firsts, lasts = (np.searchsorted(wanted, cells[runs[:-1]], side) for side in ("left", "right"))
-    for start, end, first, last in zip(runs, runs[1:], firsts, lasts):
-        rough[askers[first:last], start:end] = queries[askers[first:last]] @ vectors[start:end].T
+    for start, end in zip(runs, runs[1:]):
+        askers = np.flatnonzero(visits[:, cells[start] - first_cell])
+        rough[askers, start:end] = queries[askers] @ vectors[start:end].T
     rough[query_ids[:, None] == ids] = -np.inf
 
     # A matrix product rounds equal vectors differently, so all that come close are summed again in one fixed order.

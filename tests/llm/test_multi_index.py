@@ -48,6 +48,15 @@ def test_copies_of_one_vector_are_spread_over_shards_and_tie_by_id(spark):
     assert sorted(bag(found)) == sorted(by_brute_force(vectors, range(10), 20))
 
 
+def test_a_shard_in_demand_is_shared_among_tasks_with_the_same_result(spark):
+    vectors = np.random.default_rng(3).normal(size=(1_200, 6)).astype(np.float32)
+    vectors[:150] += 8
+    rows = usable_vectors(embeddings(spark, enumerate(vectors.tolist())))
+    index, queries = build_index(rows, shard_rows=100), rows.where("vec_id < 170")
+    whole, shared = (bag(search(index, queries, 5, budget=60, block_probes=size)) for size in (1_000, 16))
+    assert shared == whole and len(whole) == 170 * 5
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_found(spark):
     good = [(0, [1.0, 0.0]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, [-1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [9.0, 9.0, 9.0]]
