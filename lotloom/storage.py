@@ -120,9 +120,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{_single_machine_folder().name}"
 
 
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own subfolder of the shared folder. It is made on first use and removed at exit."""
+    folder = f"{_shared_folder(spark)}/{_SCRATCH_NAME}"
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location) and filesystem.mkdirs(location):
+        filesystem.deleteOnExit(location)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own subfolder of the cluster's checkpoint folder."""
-    parent = _current_scope.get() or f"{_shared_folder(spark)}/{_SCRATCH_NAME}"
+    """An unused path in the cluster's checkpoint folder. It lasts for the ``scratch_scope``, or the application."""
+    parent = _current_scope.get() or _application_folder(spark)
     return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 

@@ -32,6 +32,18 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_the_application_s_own_scratch_folder_goes_at_exit_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_shared_folder", lambda _: str(tmp_path))
+    # Hadoop closes its file systems at exit. This one is the test's own, so it can be closed early.
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    filesystem = hadoop.FileSystem.newInstanceLocal(spark._jsc.hadoopConfiguration())
+    monkeypatch.setattr(storage, "_locate", lambda _, path: (filesystem, hadoop.Path(path)))
+    (tmp_path / "foreign").mkdir()
+    assert storage.materialize(spark.range(3)).count() == 3
+    filesystem.close()
+    assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+
+
 def test_a_failed_write_leaves_nothing_and_a_published_folder_is_never_replaced(spark, tmp_path):
     target = tmp_path / "target"
     with pytest.raises(Crash), storage.publishing(spark, str(target)) as draft:
