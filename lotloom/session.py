@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
 SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Ten thousand rows, Spark's own batch, are too many for a Python task when they are long texts.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     **SPLIT_HOT_KEYS,
+    **SMALL_ARROW_BATCHES,
     # A stream runs the same few dozen stages in every batch; these keep their generated code from being compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
