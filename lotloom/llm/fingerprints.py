@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import list_column, mix, row_numbers, text_chunks
-from lotloom.llm.frames import limit_batch_bytes
 from lotloom.llm.shingles import shingle_hashes, word_hashes
 
 _CHUNK_BYTES = 512 << 10
@@ -34,8 +33,10 @@ class Sketch(NamedTuple):
 def add_fingerprints(
     docs: DataFrame, sketch: Sketch = Sketch(), text_column: str = "text", output_column: str = "fingerprint"
 ) -> DataFrame:
-    """Add each text's ``fingerprint`` in place of any column of that name. Other columns and repeated rows stay."""
-    limit_batch_bytes(docs.sparkSession)
+    """Add each text's ``fingerprint`` in place of any column of that name.
+
+    Other columns and repeated rows stay, and no rows give no rows.
+    """
     return docs.withColumn(output_column, fingerprint(text_column, sketch))
 
 

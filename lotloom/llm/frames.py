@@ -7,12 +7,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import text_chunks
-from lotloom.session import preferring
+from lotloom.session import SMALL_ARROW_BATCHES, preferring
 from lotloom.storage import scratch_folder, scratch_scope
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-
 # A step that has stored its result no longer needs its shuffle files, which are about as large as the corpus.
 _EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -20,33 +17,24 @@ _EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 Starter = Callable[[], Callable[[pa.Array], pa.Array]]
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size itself."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
-def map_batches(spark: SparkSession, column: Column | str, result_type: str, start: Starter) -> Column:
+def map_batches(column: Column | str, result_type: str, start: Starter) -> Column:
     """A column computed from Arrow batches of another. The row's other columns stay in the JVM."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(start(), batches)
 
-    limit_batch_bytes(spark)
     # The mark keeps the optimizer from copying the call into each filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
-def map_texts(
-    spark: SparkSession, text: Column | str, result_type: str, start: Starter, chunk_bytes: int = 1 << 20
-) -> Column:
+def map_texts(text: Column | str, result_type: str, start: Starter, chunk_bytes: int = 1 << 20) -> Column:
     """``map_batches`` over chunks of whole texts that hold about ``chunk_bytes`` together."""
 
     def start_chunked() -> Callable[[pa.Array], pa.Array]:
         compute = start()
         return lambda texts: pa.concat_arrays([compute(chunk) for chunk in text_chunks(texts, chunk_bytes)])
 
-    return map_batches(spark, text, result_type, start_chunked)
+    return map_batches(text, result_type, start_chunked)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -88,8 +76,7 @@ def evenly_grouped(rows: DataFrame, column: str, n_groups: int) -> GroupedData:
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns in the shared folder, and free the tables and shuffle files that led to it."""
     path = scratch_folder(spark, "result")
-    limit_batch_bytes(spark)
-    with scratch_scope(spark), preferring(spark, _EAGER_CLEANUP):
+    with scratch_scope(spark), preferring(spark, _EAGER_CLEANUP | SMALL_ARROW_BATCHES):
         rows = build()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

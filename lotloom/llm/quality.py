@@ -53,7 +53,7 @@ def fit_quality(
     rated = ratings.select(F.col(id_column).alias("id"), F.col(grade_column).cast("int").alias("grade")).dropna()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = rated.join(texts, "id", "left_semi").orderBy(uniform("id"), "grade").limit(max_examples)
-    slots = map_texts(docs.sparkSession, "text", "binary", lambda: lambda chunk: binary_column(*hashed_features(chunk)))
+    slots = map_texts("text", "binary", lambda: lambda chunk: binary_column(*hashed_features(chunk)))
     draw = uniform("id", "text").alias("draw")
     sample = materialize(texts.join(F.broadcast(chosen), "id").select(draw, "grade", slots.alias("slots")))
     n_features = sample.agg(F.sum(F.length("slots") / 4)).first()[0] or 1
@@ -71,12 +71,12 @@ def grade_quality(docs: DataFrame, model: QualityModel, min_grade: int, text_col
     """Add each text's ``expected_grade``, and its ``tail_probability``: the chance of ``min_grade`` or better.
 
     A null text is graded as an empty one. Both results are null if the model knows no grade. They replace columns of
-    the same names; all others, and repeated rows, pass through.
+    the same names; all others, and repeated rows, pass through. No rows give no rows.
     """
     if not len(model.grades):
         return docs.withColumns(dict.fromkeys(["expected_grade", "tail_probability"], F.lit(None).cast("double")))
     predict, result_type = partial(_predict, model, min_grade), "expected_grade double, tail_probability double"
-    return with_fields(docs, map_texts(docs.sparkSession, text_column, result_type, lambda: predict, _CHUNK_BYTES))
+    return with_fields(docs, map_texts(text_column, result_type, lambda: predict, _CHUNK_BYTES))
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

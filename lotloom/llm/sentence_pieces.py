@@ -72,6 +72,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False,
 
     Only a text with the model's own space mark fails to, since the mark decodes to a space. A null text gives nulls
     and an empty one no ids. The new columns replace any of the same names; all others, and repeated rows, pass through.
+    No rows give no rows.
     """
 
     def start() -> Callable[[pa.Array], pa.Array]:
@@ -86,7 +87,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False,
         return encode
 
     result_type = "ids array<int>" + ", round_trip boolean" * verify
-    return with_fields(docs, map_texts(docs.sparkSession, text_column, result_type, start, chunk_bytes=4 << 20))
+    return with_fields(docs, map_texts(text_column, result_type, start, chunk_bytes=4 << 20))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
@@ -95,7 +96,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     A null list gives null. Control ids spell nothing, ids that are null or out of range spell the unknown piece, and
     bytes that form no character become U+FFFD.
     """
-    decoded = map_batches(rows.sparkSession, ids_column, "string", lambda: PieceCodec(vocabulary).decode)
+    decoded = map_batches(ids_column, "string", lambda: PieceCodec(vocabulary).decode)
     return rows.withColumn("decoded", decoded)
 
 

@@ -87,7 +87,8 @@ def remove_repeats(
     ``whole_characters`` a character that loses one byte loses all, so that ``kept`` is valid text.
 
     A null text is empty. Each row is a document, whether or not its id is null or repeated, so repeated rows remove
-    each other. No rows give no rows. ``bucket_bytes`` sizes the sorting tasks and does not change the result.
+    each other. A very long text is judged whole, its suffixes spread over the buckets like any others. No rows give no
+    rows. ``bucket_bytes`` sizes the sorting tasks and does not change the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

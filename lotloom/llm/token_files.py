@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import list_column
-from lotloom.llm.frames import limit_batch_bytes, shuffle_tasks
+from lotloom.llm.frames import shuffle_tasks
 from lotloom.llm.tokenizing import TextEncoder
 from lotloom.storage import materialize, qualified, task_filesystem
 
@@ -29,7 +29,7 @@ def count_tokens(
     did. A document may span any number of blocks.
 
     Two separators in a row enclose an empty document. Empty files, null paths and other columns are ignored, and a
-    repeated path is read once. A missing file, or one that ends within a token, is an error.
+    repeated path is read once. A missing file, or one that ends within a token, is an error. No files give no rows.
     """
     width = np.dtype(token_type).itemsize
 
@@ -93,7 +93,6 @@ def write_token_files(
     token is ordinary text. It is an error if a text yields ``separator_id``, or an id too large for ``token_type``.
     """
     spark = docs.sparkSession
-    limit_batch_bytes(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     folder, application = qualified(spark, folder), spark.sparkContext.applicationId
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from lotloom.llm.arrays import sigmoid
 from lotloom.llm.quality import fit_quality, grade_quality
 from tests.building import bag, table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -44,6 +45,25 @@ def test_the_tails_add_up_to_the_expected_grade(spark, model):
     assert sum(tails) == pytest.approx(rows[0].expected_grade)
 
 
+def test_the_fit_is_nearly_as_likely_as_the_best_of_a_grid_of_all_parameters(spark):
+    counts = {"drivel": [300, 150, 50], "wisdom": [60, 140, 300]}
+    grades = [(text, grade) for text, own in counts.items() for grade, count in enumerate(own) for _ in range(count)]
+    rows = table(spark, RATED, [(at, *row) for at, row in enumerate(grades)])
+    fitted, docs = fit_quality(rows, rows, sparsity=0.5), documents(spark, enumerate(counts)).orderBy("doc_id")
+    tails = np.array([[row.tail_probability for row in grade_quality(docs, fitted, at).collect()] for at in (1, 2)])
+
+    def log_likelihood(over_0, over_1, own):
+        return sum(n * np.log(chance) for n, chance in zip(own, [1 - over_0, over_0 - over_1, over_1]))
+
+    score, low, gap = np.meshgrid(np.linspace(0, 4, 81), np.linspace(-2, 2, 81), np.linspace(0.05, 4, 80))
+    on_grid = sum(
+        log_likelihood(sigmoid(own_score - low), sigmoid(own_score - low - gap), own)
+        for own_score, own in zip([0, score], counts.values())
+    )
+    blind = on_grid[score == 0].max()
+    assert 0.9 < (sum(map(log_likelihood, *tails, counts.values())) - blind) / (on_grid.max() - blind) < 1.001
+
+
 def test_odd_texts_repeated_rows_and_clashing_names(spark, model):
     long = prose(random.Random(3), 80_000)
     rows = [(None, text) for text in [*ODD_TEXTS, long, f"{long} drivel"]] * 2
