@@ -19,7 +19,7 @@ _CACHED_WORDS = 500_000
 _CACHED_BYTES = 16 << 20
 
 # How byte-level BPE splits text before merging.
-_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_BREAK = 2**32 - 2
 # Beyond Cyrillic, libraries of different Unicode versions may disagree on what is a letter.
 _UNUSUAL_BYTES = rb"[\x00\xd4-\xff]"
@@ -81,7 +81,7 @@ class TextEncoder:
         """The ids of ``texts`` as a ragged array. Null is empty."""
         if self._cache:
             data, offsets = flat_bytes(texts)
-            return self._cache.encode(data, offsets, _word_cuts(data))
+            return self._cache.encode(data, offsets, word_cuts(data))
         ids, offsets = flat_bytes(pa.array(map(self._by_library, texts.fill_null("").to_pylist()), pa.large_binary()))
         return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
@@ -106,7 +106,7 @@ class TextEncoder:
 
 
 def _is_plain_byte_bpe(settings: dict) -> bool:
-    """Whether no token can cross ``_word_cuts``, and the tokens are numbered in the order of their merges."""
+    """Whether no token can cross ``word_cuts``, and the tokens are numbered in the order of their merges."""
     model, added = settings["model"], settings["added_tokens"]
     splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     return (
@@ -115,7 +115,7 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and settings["normalizer"] is None
         and splitter.items() <= (settings["pre_tokenizer"] or {}).items()
         and not any(token["rstrip"] or token["single_word"] for token in added)
-        and not any(_word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
+        and not any(word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
         and (np.diff([model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]) > 0).all()
     )
 
@@ -125,10 +125,10 @@ def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
     invisible = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     spelling = dict(enumerate(invisible, 0x100))
     ranks = {token.translate(spelling).encode("latin-1"): rank for token, rank in vocabulary.items()}
-    return tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={"\0": _WORD_BREAK})
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={"\0": _WORD_BREAK})
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
+def word_cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern surely splits: white space after other text, a stop after a letter."""
     before, here = data[:-1], data[1:]
     may_be_space = before <= 0x20
