@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tests.building import table
@@ -44,3 +46,16 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """``docs`` with extra columns under names that an operator uses itself."""
     return docs.withColumns({name: F.lit("mine") for name in names})
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple[int | None, list | None]]) -> DataFrame:
+    return table(spark, "vec_id bigint, embedding array<float>", rows).repartition(3)
+
+
+def ids_by_document(sequences: Iterable[Row]) -> dict[int | None, list[int]]:
+    """Each document's token ids, put together again from its pieces in packed sequences."""
+    pieces = defaultdict(list)
+    for row in sequences:
+        for doc_id, piece, (start, end) in zip(row.doc_ids, row.pieces, pairwise([*row.offsets, len(row.ids)])):
+            pieces[doc_id].append((piece, row.ids[start:end]))
+    return {doc_id: [token for _, ids in sorted(own) for token in ids] for doc_id, own in pieces.items()}
