@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import flat_bytes, mix, offsets_of, ranges, run_offsets
 from lotloom.llm.frames import evenly_grouped, shuffle_tasks, stored_result, uniform
+from lotloom.llm.vectors import is_complete, vector_lengths
+from lotloom.operators.bags import union_all
 from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 
@@ -78,15 +80,22 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20, recall:
     to the smaller id, a query never finds its own id, and with fewer than ``k`` candidates it finds them all. The
     search goes as deep as a sample of the queries needs to reach ``recall``.
 
-    ``usable_vectors`` tells which rows take part. Without any, the result is empty.
+    ``usable_vectors`` tells which rows take part. Without any, the result is empty. Vectors of different lengths have
+    no inner product, so each length gets an index of its own, and a query is answered from the rows of its length.
     """
 
+    def among_length(vectors: DataFrame, askers: DataFrame, length: int) -> DataFrame:
+        has_length = F.size("vector") == length
+        if (index := build_index(vectors.where(has_length))) is None:
+            return none
+        askers = askers.where(has_length)
+        return search(index, askers, k, budget_for_recall(index, askers, k, recall)).drop("cell")
+
     def build() -> DataFrame:
-        if (index := build_index(usable_vectors(rows))) is None:
-            return empty_table(rows.sparkSession, NEIGHBOURS)
-        usable = materialize(usable_vectors(queries).where(F.size("vector") == index.layout.dimension))
-        return search(index, usable, k, budget_for_recall(index, usable, k, recall)).drop("cell")
+        vectors, askers = materialize(usable_vectors(rows)), materialize(usable_vectors(queries))
+        return union_all(none, *(among_length(vectors, askers, length) for length in vector_lengths(askers, "vector")))
 
+    none = empty_table(rows.sparkSession, NEIGHBOURS)
     return stored_result(rows.sparkSession, build)
 
 
@@ -96,19 +105,18 @@ def usable_vectors(rows: DataFrame, id_column: str = "vec_id", vector_column: st
     Rows that share an id count once, with the greatest of their vectors. Other columns are ignored.
     """
     vector = F.col(vector_column)
-    is_usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
+    is_usable = is_complete(vector) & F.exists(vector, lambda value: value != 0)
     usable = rows.where(is_usable).select(F.col(id_column).cast("bigint").alias("vec_id"), vector.alias("vector"))
     return usable.dropna().groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 32_768, shard_rows: int = 8_192) -> MultiIndex | None:
-    """Index all ``usable_vectors`` of the most common length. The codebooks are fitted on at most ``sample_rows``."""
-    vectors = materialize(vectors)
-    lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    if (commonest := lengths.orderBy(F.desc("count"), "dimension").first()) is None:
+    """Index ``usable_vectors`` of one length, which are read several times. Codebooks see at most ``sample_rows``."""
+    n_rows, shortest, longest = vectors.agg(F.count("*"), F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if not n_rows:
         return None
-    dimension, n_rows = commonest
-    vectors = vectors.where(F.size("vector") == dimension)
+    if shortest != longest:
+        raise ValueError(f"one index cannot hold vectors of lengths {shortest} and {longest}")
     shard_rows = math.ceil(n_rows / math.ceil(n_rows / shard_rows))
     draw = uniform("vec_id")
     sample = vectors.where(draw < 1.1 * sample_rows / n_rows).orderBy(draw).limit(sample_rows).toArrow()["vector"]

@@ -3,14 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from lotloom.llm.multi_index import budget_for_recall, build_index, nearest_neighbours, search, traverse, usable_vectors
-from tests.building import bag, table
-from tests.llm.corpus import with_clashes
-
-
-def embeddings(spark, rows):
-    return table(spark, "vec_id bigint, embedding array<float>", rows).repartition(3)
+from tests.building import bag
+from tests.llm.corpus import embeddings, with_clashes
 
 
 def by_brute_force(vectors, query_ids, k):
@@ -59,12 +56,23 @@ def test_a_shard_in_demand_is_shared_among_tasks_with_the_same_result(spark):
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_found(spark):
     good = [(0, [1.0, 0.0]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, [-1.0, 0.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [9.0, 9.0, 9.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = with_clashes(embeddings(spark, [*good, *enumerate(odd, 3), (None, [1.0, 1.0])]), "vector", "cell", "score")
     found = nearest_neighbours(rows, rows.where("vec_id != 1"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 0.5), (0, 2, 2, -1.0), (2, 1, 1, -0.5), (2, 2, 0, -1.0)]
 
 
+def test_each_length_is_searched_by_itself(spark):
+    random = np.random.default_rng(4)
+    long, short = random.normal(size=(12, 8)).astype(np.float32), random.normal(size=(7, 1)).astype(np.float32)
+    rows = embeddings(spark, [*enumerate(long.tolist()), *enumerate(short.tolist(), 100), (200, [1.0, 2.0])])
+    expected = list(by_brute_force(long, [0, 5, 10], 20))
+    expected += [(100 + own, rank, 100 + other, score) for own, rank, other, score in by_brute_force(short, [0, 5], 20)]
+    assert sorted(bag(nearest_neighbours(rows, rows.where("vec_id % 5 = 0")))) == expected
+    with pytest.raises(ValueError, match="lengths 1 and 8"):
+        build_index(usable_vectors(rows))
+
+
 def test_no_rows_no_queries_or_no_other_row_give_no_neighbours(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(0, [1.0, 2.0])])
     for rows, queries in [(none, one), (one, none), (one, one)]:
