@@ -84,13 +84,13 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "
     wins an overlap, then the longer, then the earlier; but a span that wholly encloses others is taken as well.
 
     A null text has no spans and stays null. The new columns replace any of the same names; all others, and repeated
-    rows, pass through.
+    rows, pass through. No rows give no rows.
     """
 
     def start() -> Callable[[pa.Array], pa.Array]:
         return lambda texts: _redact_chunk(model, texts)
 
-    found = map_texts(docs.sparkSession, text_column, from_arrow_type(_RESULT).toDDL(), start, chunk_bytes=4 << 20)
+    found = map_texts(text_column, from_arrow_type(_RESULT).toDDL(), start, chunk_bytes=4 << 20)
     return with_fields(docs, found).withColumn("redacted", F.coalesce("redacted", text_column))
 
 

@@ -17,6 +17,7 @@ _ALPHABETS = {
     "%": "23456789",
     "&": "0123456789abcdef",
     "^": string.ascii_uppercase + "234567",
+    "§": string.ascii_uppercase,
     "*": string.ascii_letters + string.digits,
 }
 
@@ -42,10 +43,16 @@ _HARMLESS = [
     *("19## 19## 20## 20##", "%# %# %# %# %#", "https://~.org/~/~-####", "~_~_~_v#", "~: ~~", "~=~~", "~ = ~(~)"),
     *("~ at ~ dot ~~", "AB##############", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "~-~-~-20##", "~~~~", "~~~~~"),
 ]
+# What follows a secret's cue word in prose and in code without being a secret: words, names, calls and placeholders.
+_HARMLESS_AFTER_CUE = [
+    *("~~", "~~", "~~~", "~~~~", "~-~~", "§~~", "§~§~", "~§~", "~~)", "~~:", "~/~~", "/~/~.~", "``~~``"),
+    *("~_~", "~~_~", "~_~_~~", "_~_~)", "~.~~", "~.~_~", "~._~.~~", "§~.§~", "~(~)", "~~()", "~.~_~()", "~_~(~"),
+    *("~.~(", "~.~(#)", "~~[#]", "~[~]", "~.~[-#]", "~(~[#])", "${~_~}", "$~_~", "<~-~>", "{~~}", "xxxxxxxx"),
+]
 _SYLLABLES = "the an in er on re sch ung eau ment ción ado st ly nd ou qu tion ing es it ar th wh".split()
 
 
-def planted_examples(spark: SparkSession, count: int = 5_000, seed: int = 0) -> DataFrame:
+def planted_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """``count`` sentences as ``text``, each with its true ``spans``."""
     source = random.Random(seed)
     rows = [_sentence(source) for _ in range(count)]
@@ -74,6 +81,8 @@ def _item(source: random.Random) -> tuple[str | None, str, str]:
         kind, formats, cues = None, _AMBIGUOUS[kind], source.choice([HARMLESS_CUES, []])
     elif chance < 0.7:
         kind, formats, cues = None, [*_HARMLESS, *["#" * 16] * 8], HARMLESS_CUES
+    elif chance < 0.85:
+        kind, formats, cues = None, _HARMLESS_AFTER_CUE, CUES["secret"]
     else:
         kind, formats, cues = None, _HARMLESS, []
     lead = source.choice(cues) + source.choice([" ", ": ", "=", ' = "', " is ", " no. "]) if cues else ""

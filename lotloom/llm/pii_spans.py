@@ -117,7 +117,7 @@ def span_features(text: str, span: Span) -> list[float]:
         *(span.kind == kind for kind in KINDS),
         *map(len, (own, digits, groups, groups[0], groups[-1], max(groups, key=len))),
         *(classes.count(symbol) / len(own) for symbol in "aA9"),
-        *map(own.count, " .-(:/"),
+        *map(own.count, " .-(:/_["),
         sum(map(str.__ne__, classes, classes[1:])) / len(own),
         sum(map(own.lower().count, "aeiou")) / len(own),
         len((_WORDS.findall(own) or [""])[-1]),

@@ -3,18 +3,31 @@
 All names, numbers, addresses and keys here are made up for the tests.
 """
 
+import collections
+import configparser
+import getpass
+import heapq
+import inspect
+import netrc
 import random
 import re
+import secrets
+import shelve
+import shlex
 import time
+import tokenize
+import weakref
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
 
+from lotloom.llm import pii
 from lotloom.llm.arrays import sigmoid
 from lotloom.llm.boosting import fit_calibration, fit_forest
 from lotloom.llm.pii import fit_span_model, redact_personal_data
 from lotloom.llm.pii_examples import planted_examples
-from lotloom.llm.pii_spans import TRIGGER, candidate_spans, rule_spans
+from lotloom.llm.pii_spans import TRIGGER, Span, candidate_spans, rule_spans
 from tests.building import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -94,6 +107,37 @@ def test_personal_data_is_replaced_and_look_alikes_stay(spark, model):
     assert dict(redacted.select("text", "redacted").collect()) == expected
 
 
+def test_words_and_code_after_a_secret_s_cue_word_stay(spark, model):
+    harmless = ["The key: understanding matters most.", "Primary key: customer_id", "key=lambda x: x[0]"]
+    harmless += ["token = tokenizer.next_token()", "Password: required", "secret = os.environ[name]"]
+    expected = {text: text for text in harmless} | {"password: sunshine42": "password: [SECRET]"}
+    redacted = redact_personal_data(documents(spark, enumerate(expected)), model)
+    assert dict(redacted.select("text", "redacted").collect()) == expected
+
+
+def test_next_to_nothing_is_redacted_in_real_prose_and_code(spark, model):
+    modules = [collections, configparser, getpass, heapq, netrc, secrets, shelve, shlex, tokenize, weakref]
+    texts = [*map(inspect.getsource, modules), *topics.values()]
+    rows = redact_personal_data(documents(spark, enumerate(texts)), model).collect()
+    wrongly_redacted = [row.text[span.start : span.end] for row in rows for span in row.spans if not span.by_rule]
+    assert len(wrongly_redacted) <= 0.002 * sum(1 for text in texts for _ in candidate_spans(text)), wrongly_redacted
+
+
+@pytest.mark.parametrize(
+    ("offered", "chosen"),
+    [
+        ({(0, 6): 0.7, (4, 8): 0.9}, [(4, 8)]),
+        ({(0, 4): 0.9, (2, 8): 0.9}, [(2, 8)]),
+        ({(3, 8): 0.9, (0, 5): 0.9}, [(0, 5)]),
+        ({(2, 4): 0.9, (0, 8): 0.6}, [(0, 8), (2, 4)]),
+    ],
+    ids=["likelier", "longer", "earlier", "enclosing"],
+)
+def test_which_of_two_overlapping_spans_wins(offered, chosen):
+    accepted = {Span("secret", *place): chance for place, chance in offered.items()}
+    assert [span[1:3] for span in pii._chosen_spans("abcdefgh", accepted)] == chosen
+
+
 def test_odd_texts_repeated_rows_and_clashing_names(spark, model):
     long = prose(random.Random(2), 100_000)
     rows = [(None, text) for text in [*ODD_TEXTS, f"{long} jo@example.com"]] * 2
