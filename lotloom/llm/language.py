@@ -63,7 +63,8 @@ def fit_languages(
     """
     label, draw = F.col(label_column).cast("string"), uniform(id_column, text_column)
     rows = labelled.select(label.alias("label"), F.col(text_column).alias("text"), draw.alias("draw"))
-    sample = materialize(_balanced_sample(rows.where(F.col("label").isNotNull()), max_examples))
+    usable = rows.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
+    sample = materialize(_balanced_sample(usable, max_examples))
     sizes = dict(sorted(sample.groupBy("label").count().collect()))
     if not sizes:
         return LanguageModel([], np.zeros((_SLOTS, 0), np.float32))
@@ -88,10 +89,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. A
     text unlike all the languages scores about one over their number. Ties go to the first language by name. The new
-    columns replace any of the same names; all others, and repeated rows, pass through.
+    columns replace any of the same names; all others, and repeated rows, pass through. No rows give no rows.
     """
     predict = partial(_predict, model)
-    prediction = map_texts(docs.sparkSession, text_column, "lang_pred string, score double", lambda: predict)
+    prediction = map_texts(text_column, "lang_pred string, score double", lambda: predict)
     return with_fields(docs, prediction)
 
 
@@ -115,8 +116,8 @@ def _balanced_sample(rows: DataFrame, max_examples: int) -> DataFrame:
     def to_bitmaps(texts: pa.Array) -> pa.Array:
         return binary_column(presence_bitmaps(texts).ravel(), np.arange(len(texts) + 1) * (_SLOTS // 64))
 
-    bitmap = map_texts(rows.sparkSession, "text", "binary", lambda: to_bitmaps)
-    sample = drawn.where(F.col("text").rlike(_LETTER)).select(turn.alias("turn"), "label", bitmap.alias("bitmap"))
+    bitmap = map_texts("text", "binary", lambda: to_bitmaps)
+    sample = drawn.select(turn.alias("turn"), "label", bitmap.alias("bitmap"))
     return sample.orderBy("turn", "label").limit(max_examples)
 
 

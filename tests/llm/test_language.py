@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -40,6 +41,30 @@ def test_held_out_texts_get_their_language(spark, model):
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in predicted)
 
 
+def test_with_every_text_as_a_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
+    source, labels = random.Random(4), ["de"] * 12 + ["fr"] * 12
+    texts, probes = [prose(source, 30, lang) for lang in labels], [prose(source, 9, lang) for lang in SYLLABLES]
+    fitted = fit_languages(table(spark, LABELLED, zip(range(24), texts, labels)), n_landmarks=24, ridge=0.1)
+
+    known, asked = presence_bitmaps(pa.array(texts)), presence_bitmaps(pa.array(probes))
+    dual = np.linalg.solve(kernel_matrix(known, known) + 0.1 * np.eye(24), np.equal.outer(labels, ["de", "fr"]))
+    present = np.unpackbits(asked.view(np.uint8), axis=1)
+    outputs = present @ fitted.weights / np.sqrt(present.sum(axis=1, keepdims=True))
+    assert outputs == pytest.approx(kernel_matrix(asked, known) @ dual, abs=1e-3)
+
+
+def test_a_language_whose_texts_are_mostly_missing_is_still_learned(spark):
+    source = random.Random(5)
+    rows = [(at, None if at % 2 else "123", "fr") for at in range(2_000)]
+    rows += [(at, prose(source, 30, lang), lang) for at, lang in enumerate(["en"] * 40 + ["fr"] * 2)]
+    assert fit_languages(table(spark, LABELLED, rows), max_examples=20).languages == ["en", "fr"]
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    tied = model._replace(weights=model.weights[:, [0, 1, 1, 3]])
+    assert identify_languages(documents(spark, [(1, prose(random.Random(6), 40))]), tied).first().lang_pred == "en"
+
+
 def test_odd_texts_repeated_rows_and_clashing_names(spark, model):
     text = prose(random.Random(3), 4)
     rows = [(1, None), (1, ""), (1, "12 … 🙂"), (2, "日本語の文章です"), *[(None, text)] * 21]
