@@ -9,7 +9,7 @@ to neighbourhoods that between them hold every similar pair, and trees are built
    *core* is counted and not compared, so a huge family of close copies costs no more than its size.
 4. A neighbourhood is cut into slices, small enough to fit a task and to give every task a share of a crowded one. Each
    pair of slices that are not both of the core is a dual tree traversal. It returns each class's number of links and a
-   spanning forest, never the pairs.
+   spanning forest, never the pairs. Where there is a centre, a set travels to its slices as a difference from it.
 5. The forests are merged into connected components.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import flat_bytes
-from lotloom.llm.frames import row_key, shuffle_tasks, stored_result, uniform, unused_name
+from lotloom.llm.frames import row_key, shuffle_tasks, stored_result, uniform, unused_name, with_fields
 from lotloom.llm.shingle_classes import profile_documents
 from lotloom.llm.signature_tree import Nodes, shared_bitmaps, similar_pairs
 from lotloom.operators.graph import connected_components, lowest_connected
@@ -37,6 +37,7 @@ _SHINGLES_PER_PLACE = 512
 # Fewer sets than this are compared in less time than it takes to send them to more tasks.
 _SETS_WORTH_SHARING = 32
 _VOTERS_PER_CENTRE = 32
+_SHINGLE_BYTES = 8
 
 
 def jaccard_components(
@@ -56,7 +57,8 @@ def jaccard_components(
 
     A text with fewer words is one shingle. A null or wordless text has none and links to nothing. Each row is a
     document, so repeated rows link to each other. Null ids come last: they name a component only if it has no
-    other. No rows give no rows. ``block_bytes`` and ``slice_sets`` size the tasks and do not change the result.
+    other. A very long text counts with all its shingles, and takes more of a slice's room. No rows give no rows.
+    ``block_bytes`` and ``slice_sets`` size the tasks and do not change the result.
     """
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("percent must be from 1 to 100, and width positive")
@@ -66,8 +68,9 @@ def jaccard_components(
     def build() -> DataFrame:
         profiles = materialize(profile_documents(texts, percent, width, block_bytes))
         classes, guests = _classes(profiles), materialize(_neighbourhoods(profiles))
-        cores = materialize(_cores(guests, classes, percent, slice_sets))
-        links = _compared_links(_seats(guests, cores, slice_sets), classes, percent).unionByName(_core_links(cores))
+        visitors = materialize(_visitors(guests, classes, _centres(guests, classes, slice_sets), percent))
+        cores = visitors.where("in_core").select("class", "host", "copies")
+        links = _compared_links(_seats(guests, cores, slice_sets), visitors, percent).unionByName(_core_links(cores))
         return _components(profiles, materialize(links), percent)
 
     return stored_result(docs.sparkSession, build)
@@ -110,29 +113,44 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     return per_class(join_lookup(visits, homes, ["host"]), "home")
 
 
-def _cores(guests: DataFrame, classes: DataFrame, percent: int, slice_sets: int) -> DataFrame:
-    """The classes within half the allowed distance of the centre of their first neighbourhood, if that is crowded.
+def _centres(guests: DataFrame, classes: DataFrame, slice_sets: int) -> DataFrame:
+    """The ``centre`` of each neighbourhood that is the first of many classes.
 
     A centre is the shingles that most of a few members have. Any set gives right results; a central one saves work.
     """
     firsts = guests.select("class", F.array_min("hosts").alias("host"))
     crowded = firsts.groupBy("host").count().where(F.col("count") > slice_sets)
-    members = materialize(join_lookup(firsts, crowded, ["host"], "inner").join(classes, "class"))
+    members = join_lookup(firsts, crowded, ["host"], "inner")
 
     def elect(voters: pa.Table) -> pa.Table:
         shingles, votes = np.unique(flat_bytes(voters["shared"])[0].view(np.int64), return_counts=True)
         return pa.table({"host": voters["host"][:1], "centre": [shingles[2 * votes > len(voters)].tobytes()]})
 
-    @F.arrow_udf("boolean")
-    def is_close(sets: pa.Array, sizes: pa.Array, centres: pa.Array) -> pa.Array:
-        own, central = ([np.frombuffer(row, np.int64) for row in column.to_pylist()] for column in (sets, centres))
-        overlaps = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(own, central)])
-        unions = sizes.to_numpy() + list(map(len, central)) - overlaps
-        return pa.array(200 * overlaps >= (100 + percent) * unions)
+    voters = members.where(uniform("class") * F.col("count") < _VOTERS_PER_CENTRE).join(classes, "class")
+    return materialize(voters.groupBy("host").applyInArrow(elect, "host bigint, centre binary"))
 
-    voters = members.where(uniform("class") * F.col("count") < _VOTERS_PER_CENTRE)
-    centres = voters.groupBy("host").applyInArrow(elect, "host bigint, centre binary")
-    return members.join(centres, "host").where(is_close("shared", "size", "centre")).select("class", "host", "copies")
+
+def _visitors(guests: DataFrame, classes: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Each class in each of its neighbourhoods, with a bit for each shingle of the centre and the ``rest`` of its set.
+
+    It is ``in_core`` of its first neighbourhood if it lies within half the allowed distance of the centre there.
+    """
+
+    @F.arrow_udf("central binary, rest binary")
+    def against_centre(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        parts = []
+        for pair in zip(sets.to_pylist(), centres.to_pylist()):
+            own, centre = (np.frombuffer(shingles, np.int64) for shingles in pair)
+            parts.append((np.packbits(np.isin(centre, own)).tobytes(), own[~np.isin(own, centre)].tobytes()))
+        return pa.array(parts, pa.struct({"central": pa.binary(), "rest": pa.binary()}))
+
+    visits = guests.join(classes, "class").withColumn("host", F.explode("hosts")).join(centres, "host", "left")
+    centre = F.coalesce("centre", F.lit(b""))
+    overlap = (F.length("shared") - F.length("rest")) / _SHINGLE_BYTES
+    is_close = 200 * overlap >= (100 + percent) * (F.col("size") + F.length(centre) / _SHINGLE_BYTES - overlap)
+    in_core = (is_close & (F.col("host") == F.array_min("hosts"))).alias("in_core")
+    described = with_fields(visits, against_centre("shared", centre))
+    return described.select("host", "class", "copies", "size", "central", "rest", in_core)
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
@@ -175,10 +193,11 @@ def _fair_slice(visits: DataFrame, in_core: Column) -> float:
     return max(_SETS_WORTH_SHARING, math.sqrt(comparisons / shuffle_tasks(visits.sparkSession)))
 
 
-def _compared_links(seats: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _compared_links(seats: DataFrame, visitors: DataFrame, percent: int) -> DataFrame:
     """For each class and pair of slices, its ``n_links`` to other documents there and a connected class, ``root``."""
     cell = ["host", "left", "right"]
-    members = seats.join(classes, "class").select(*cell, "slice", "class", "earlier", "copies", "size", "shared")
+    seated = seats.join(visitors, ["class", "host"])
+    members = seated.select(*cell, "slice", "class", "earlier", "copies", "size", "central", "rest")
     traverse = partial(_traverse_cells, percent)
     cells = members.repartition(*cell).sortWithinPartitions(*cell)
     return cells.mapInArrow(traverse, "class binary, root binary, n_links bigint")
@@ -193,11 +212,11 @@ def _traverse_cells(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _traverse_cell(members: list[tuple], percent: int) -> Iterator[tuple[bytes, bytes, int]]:
     """Two classes may meet in several neighbourhoods. Their link counts in the first of these only."""
-    _, lefts, rights, slices, classes, earlier, copies, sizes, sets = zip(*members)
+    _, lefts, rights, slices, classes, earlier, copies, sizes, centrals, rests = zip(*members)
     left, right = np.flatnonzero(np.equal(slices, lefts)), np.flatnonzero(np.equal(slices, rights))
     if not (len(left) and len(right)):
         return
-    tokens = shared_bitmaps([np.frombuffer(shingles, np.int64) for shingles in sets])
+    tokens = shared_bitmaps(list(map(_token_set, centrals, rests)))
     settled = shared_bitmaps([np.array(hosts, np.int64) for hosts in earlier])
     ones, others = similar_pairs(Nodes(tokens, settled, np.array(sizes), np.array(sizes)), left, right, percent)
     n_links = np.bincount(np.append(ones, others), np.take(copies, np.append(others, ones)))
@@ -206,6 +225,11 @@ def _traverse_cell(members: list[tuple], percent: int) -> Iterator[tuple[bytes,
         yield classes[member], classes[roots[member]], int(n_links[member])
 
 
+def _token_set(central: bytes, rest: bytes) -> np.ndarray:
+    """All sets of a cell refer to one centre, so a shingle's place in the centre can stand in for its hash."""
+    return np.append(np.flatnonzero(np.unpackbits(np.frombuffer(central, np.uint8))), np.frombuffer(rest, np.int64))
+
+
 def _components(profiles: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     forest = links.where(F.col("class") != F.col("root")).select("class", "root").toDF("source", "target")
     merged = connected_components(forest).withColumnRenamed("node", "class")

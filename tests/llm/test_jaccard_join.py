@@ -81,6 +81,20 @@ def test_a_family_that_fits_one_task_is_still_shared_among_all(spark, monkeypatc
     assert len(cells) > 50 and max(cells.values()) < len(rows) / 4
 
 
+def test_the_sets_of_a_family_travel_as_small_differences_from_its_centre(spark, monkeypatch):
+    source, sent, compared_links = random.Random(6), [], jaccard_join._compared_links
+
+    def measured(seats, visitors, percent):
+        sent.extend(visitors.selectExpr("sum(length(central) + length(rest))", "sum(8 * size)").first())
+        return compared_links(seats, visitors, percent)
+
+    original = prose(source, 300)
+    rows = [(at, edited(source, original, 3 + at % 4)) for at in range(300)]
+    monkeypatch.setattr(jaccard_join, "_compared_links", measured)
+    assert found(spark, rows, slice_sets=40) == by_comparing_all_pairs(rows)
+    assert sent[0] < sent[1] / 10
+
+
 def test_the_traversal_prunes_unrelated_branches(monkeypatch):
     sets = [np.arange(20) + 100 * (n // 16) for n in range(256)]
     sizes, compared, may_link = np.full(256, 20), [], signature_tree._may_link
