@@ -1,7 +1,7 @@
 """Packs tokenized documents into training sequences of a fixed length, with little padding and no needless cuts."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lotloom.llm.arrays import binary_column, flat_bytes, offsets_of, ranges, row_numbers, slices_within
+from lotloom.llm.arrays import (
+    binary_column,
+    flat_bytes,
+    list_column,
+    offsets_of,
+    ranges,
+    row_numbers,
+    run_offsets,
+    slices_within,
+)
 from lotloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from lotloom.llm.frames import evenly_grouped, limit_batch_bytes, unused_name
-from lotloom.llm.tokenizing import TextEncoder
+from lotloom.llm.frames import evenly_grouped, unused_name
+from lotloom.llm.tokenizing import ID_TYPE, TextEncoder
 from lotloom.storage import materialize
 
+SEQUENCE_SCHEMA = """
+    sequence_id bigint, ids array<int>, doc_ids array<bigint>, pieces array<int>, offsets array<bigint>"""
+
 _CHUNK_BYTES = 8 << 20
 
 
@@ -33,7 +45,6 @@ def cut_into_pieces(
     pieces of a document but the first are full. A null or empty text is ``end_id`` alone. Each row is a document,
     whether or not its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    limit_batch_bytes(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,26 +71,52 @@ def pack_pieces(
     A null length counts as 0, and one outside 0 to ``capacity`` is an error. The two new columns replace any of
     the same names; all others pass through. No rows give no rows.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    return _pack_pools(pieces, capacity, keys, pool_pieces, lambda placed: placed, schema.toNullable())
+
+
+def pack_sequences(pieces: DataFrame, capacity: int = 1024, pool_tokens: int = 8 << 20) -> DataFrame:
+    """Pack what ``cut_into_pieces`` returns as ``pack_pieces`` does, and return the sequences, ready to train on.
+
+    Each has its ``sequence_id`` and its token ``ids``. For each piece in it, ``doc_ids``, ``pieces`` and ``offsets``
+    tell whose piece it is, which one, and where it starts. The ids are shuffled once, into pools of at most about
+    ``pool_tokens``. Other columns are ignored, and no rows give no rows.
+    """
+    own, pool_pieces = pieces.select("doc_id", "piece", "length", "ids"), max(1, pool_tokens // capacity)
+    return _pack_pools(own, capacity, ["doc_id", "piece", "ids"], pool_pieces, _sequences, SEQUENCE_SCHEMA)
+
+
+def _pack_pools(
+    pieces: DataFrame,
+    capacity: int,
+    keys: Sequence[str],
+    pool_pieces: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    stored = materialize(pieces)
     n_pools, pool = max(1, math.ceil(stored.count() / pool_pieces)), unused_name(stored, "pool")
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("length", "descending"), *((key, "ascending") for key in keys)])
         numbers, offsets = _places(rows["length"].fill_null(0).to_pylist(), capacity)
-        sequence_ids = numbers * n_pools + rows[pool][0].as_py()
-        return rows.drop_columns(pool).append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        numbered = rows.append_column("sequence_id", [numbers * n_pools + rows[pool][0].as_py()])
+        return finish(numbered.drop_columns(pool).append_column("offset", [offsets]))
 
-    schema = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     draw = F.xxhash64(*keys, stored.metadataColumn("_metadata")["row_index"])
     pooled = stored.withColumn(pool, F.pmod(draw, F.lit(n_pools)).cast("int"))
     return evenly_grouped(pooled, pool, n_pools).applyInArrow(pack, schema)
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per ``sequence_id``, with its ``ids`` and the ``offsets`` where pieces start."""
-    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
+def _sequences(placed: pa.Table) -> pa.Table:
+    (placed,) = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks().to_batches()
+    firsts, (ids, byte_offsets) = run_offsets(placed["sequence_id"].to_numpy()), flat_bytes(placed["ids"])
+    columns = {
+        "sequence_id": placed["sequence_id"].take(firsts[:-1]),
+        "ids": list_column(ids.view("<i4"), byte_offsets[firsts] // ID_TYPE.itemsize),
+    }
+    return pa.table(columns | {f"{name}s": list_column(placed[name], firsts) for name in ("doc_id", "piece", "offset")})
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -1,7 +1,7 @@
 """Tokenizing against the tokenizer library, and packing against its rules."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, permutations
 
 import numpy as np
@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 
 from lotloom.llm import bin_search
 from lotloom.llm.bin_search import best_fit_decreasing, fewest_bins, improve_by_swaps
-from lotloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from lotloom.llm.packing import cut_into_pieces, pack_pieces, pack_sequences
 from lotloom.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.building import bag, table
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, ids_by_document, prose, with_clashes
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -59,18 +59,36 @@ def test_documents_come_back_whole_from_their_sequences(spark):
     source = random.Random(2)
     texts = ODD_TEXTS + [prose(source, source.randrange(60)) for _ in range(300)] + [prose(source, 20_000), " a" * 63]
     pieces = cut_into_pieces(documents(spark, enumerate(texts)), tokenizer_file(VOCABULARY), end_id=2, capacity=64)
-    packed = pack_pieces(pieces, 64, pool_pieces=500)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
-
-    rebuilt = defaultdict(list)
-    for row in packed.orderBy("doc_id", "piece").collect():
-        assert row.start == len(rebuilt[row.doc_id]) and (row.piece == 0 or row.length == 64) and row.length > 0
-        rebuilt[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(VOCABULARY)))
+    sequences = pack_sequences(pieces, 64, pool_tokens=500 * 64).collect()
+    rebuilt, tokenizer = ids_by_document(sequences), Tokenizer.from_file(str(tokenizer_file(VOCABULARY)))
     assert rebuilt == {at: [*tokenizer.encode(text or "").ids, 2] for at, text in enumerate(texts)}
-    sizes = list(map(len, sequences.values()))
+    sizes = {row.sequence_id: len(row.ids) for row in sequences}.values()
     assert max(sizes) <= 64 and sum(sizes) == sum(map(len, rebuilt.values())) > 0.99 * 64 * len(sizes)
 
+    filled = Counter()
+    for row in pack_pieces(pieces, 64, pool_pieces=500).orderBy("offset").collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == rebuilt[row.doc_id][row.start : row.start + row.length]
+        assert row.offset == filled[row.sequence_id] and (row.piece == 0 or row.length == 64) and row.length > 0
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 64 and filled.total() == sum(sizes) > 0.99 * 64 * len(filled)
+
+
+def test_small_cases_are_packed_into_the_fewest_possible_bins_or_one_more():
+    def by_trying_every_order(lengths):
+        best = [(1, 0)]
+        for packed in range(1, 1 << len(lengths)):
+            before = ((*best[packed ^ 1 << at], length) for at, length in enumerate(lengths) if packed >> at & 1)
+            best.append(min((n, fill + last) if fill + last <= 50 else (n + 1, last) for n, fill, last in before))
+        return best[-1][0]
+
+    source, surplus, greedy_surplus = random.Random(3), Counter(), Counter()
+    for _ in range(300):
+        lengths = sorted((source.randint(8, 30) for _ in range(10)), reverse=True)
+        fewest, greedy = by_trying_every_order(lengths), best_fit_decreasing(lengths, 50)
+        greedy_surplus[len(greedy) - fewest] += 1
+        surplus[len(improve_by_swaps(greedy, 50)) - fewest] += 1
+    assert set(surplus) <= {0, 1} and surplus[1] <= 6 and surplus[1] < greedy_surplus[1] / 2
+
 
 def test_null_and_repeated_ids_clashing_names_and_no_rows(spark):
     def packed(rows):

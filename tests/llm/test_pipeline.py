@@ -3,11 +3,14 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lotloom.llm.queries import BYTE_VOCABULARY, SEQUENCE_END_ID
+from lotloom.llm.tokenizing import tokenizer_file
 from lotloom.storage import materialize
 from tests.building import bag, table
-from tests.llm.corpus import edited, prose, with_clashes
+from tests.llm.corpus import documents, edited, ids_by_document, prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -45,15 +48,23 @@ def test_each_stage_s_decisions_take_effect_and_clean_documents_come_through(spa
     expected = clean | {105: (f"{own[0]}<>", "en"), 106: (f"(){own[1]}", "en"), 108: (f"{own[2]} [EMAIL]", "en")}
     final = {(at, text, lang, None, len(text), *["mine"] * 5): 1 for at, (text, lang) in expected.items()}
     assert bag(results["pii"]) == final
-    assert bag(packed.where("piece = 0"), "doc_id") == {(at,): 1 for at in expected}
+    tokenizer, ids = Tokenizer.from_file(str(tokenizer_file(BYTE_VOCABULARY))), ids_by_document(packed.collect())
+    assert {own[-1] for own in ids.values()} == {SEQUENCE_END_ID}
+    assert {at: tokenizer.decode(own[:-1]) for at, own in ids.items()} == {at: row[0] for at, row in expected.items()}
 
 
 @pytest.mark.parametrize(("at", "n_kept"), list(enumerate([2, 3, 5, 5, 5])))
 def test_each_stage_takes_null_empty_and_repeated_rows_by_itself(spark, at, n_kept):
     docs = table(spark, DOCUMENTS, [(), (), (1, ""), (2, "unlabelled"), (2, "unlabelled")])
-    assert len(corpus_pipeline.STAGES[at][1](spark, docs, "unused").collect()) == n_kept
+    rows = corpus_pipeline.STAGES[at][1](spark, docs, "unused").collect()
+    assert sum(len(row.doc_ids) if "doc_ids" in row else 1 for row in rows) == n_kept
 
 
-def test_an_empty_table_gives_an_empty_plan(spark, tmp_path):
+def test_without_a_language_column_every_text_with_a_letter_stays(spark):
+    docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, "unused")) == {(1, "some words"): 1}
+
+
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
