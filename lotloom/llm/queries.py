@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, load_ranks
+from lotloom.llm.clustering import cluster_embeddings
 from lotloom.llm.jaccard_join import jaccard_components
 from lotloom.llm.language import fit_languages, identify_languages
 from lotloom.llm.multi_index import nearest_neighbours
@@ -14,29 +16,51 @@ from lotloom.llm.quality import fit_quality, grade_quality
 from lotloom.llm.sentence_pieces import encode_texts, load_vocabulary
 from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.llm.tokenizing import tokenizer_file
-from lotloom.sources.tables import table_path
+from lotloom.llm.vectors import fixed_point, is_complete, vector_lengths
+from lotloom.llm.whitening import fit_whitening, identity_error, whiten
+from lotloom.operators.bags import union_all
+from lotloom.session import SMALL_ARROW_BATCHES
+from lotloom.sources.tables import empty_table, table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+RANKED_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 
 TOXIC, JUNK, CLEAN = range(3)
 
+_WHITENED_SCHEMA = """
+    vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double,
+    identity_error double"""
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session that ``build_session`` did not make its small Arrow batches, unless it has chosen a size."""
+    for name, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    prepare_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes or more, and a digest of what it keeps."""
+    """What each document loses to repeats of 400 bytes or more, and what it keeps.
+
+    The digest is that of the remaining bytes. In ``text``, a character that a cut went through is U+FFFD.
+    """
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    n_removed = n_bytes - F.length("kept")
     return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=400).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept")).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (n_removed / F.greatest(n_bytes, F.lit(1))).alias("removed_share"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
@@ -46,15 +70,15 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of ``docs``, cut to fit the training sequences."""
+    return cut_into_pieces(docs, tokenizer_file(BYTE_VOCABULARY), SEQUENCE_END_ID, SEQUENCE_TOKENS)
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_corpus_table(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(read_corpus_table(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def multi_index_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +88,7 @@ def multi_index_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All of each document's spans of personal data, with counts and a digest of those that the rules found."""
+    """Each document's spans of personal data, counts and a digest of those found by rule, and its redacted text."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -74,8 +98,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_rule = F.filter("spans", lambda span: span.by_rule)
     found = redact_personal_data(read_corpus_table(spark, data_dir), fit_span_model(planted_examples(spark)))
-    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, RULE_KINDS), digest, listed(F.col("spans")).alias("spans"))
+    return found.select(
+        "doc_id",
+        *map(count, RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.col("redacted").alias("text"),
+    )
 
 
 def is_held_out() -> Column:
@@ -114,3 +144,60 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = load_vocabulary(tokenizer_file(PIECE_VOCABULARY))
     encoded = encode_texts(read_corpus_table(spark, data_dir).select("doc_id", "text"), vocabulary, verify=True)
     return encoded.select("doc_id", F.array_size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
+
+
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of its ids and of what they decode to."""
+    vocabulary = load_ranks(tokenizer_file(RANKED_VOCABULARY))
+    encoded = encode_byte_pairs(read_corpus_table(spark, data_dir), vocabulary).select("doc_id", "ids")
+    return decode_byte_pairs(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _digest_of_numbers("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-dimensional embedding's place among eight clusters, with the inertia of its cluster and of all."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    members, clusters = cluster_embeddings(embeddings, k=8, dimension=64, rounds=10, seed=3, scale=1024)
+    inertia = F.lit(clusters.agg(F.sum("cluster_inertia")).first()[0]).cast("bigint").alias("inertia")
+    digest = _digest_of_numbers("centroid").alias("centroid_sha256")
+    described = clusters.select("cluster", "cluster_inertia", inertia, digest)
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened value on each of the eight leading components, and how well these whiten.
+
+    Embeddings are taken in fixed point, far from the origin. ``deviation`` is a vector's exact squared distance from
+    the mean, times ``n`` squared; it is null where that does not fit 64 bits. If lengths differ, each is fitted apart.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
+    vectors = embeddings.select("vec_id", fixed_point("embedding", scale=1024, offset=100_000).alias("embedding"))
+    by_length = (vectors.where(F.size("embedding") == length) for length in vector_lengths(embeddings, "embedding"))
+    return union_all(empty_table(spark, _WHITENED_SCHEMA), *map(_whitening_report, by_length))
+
+
+def _whitening_report(vectors: DataFrame) -> DataFrame:
+    model = fit_whitening(vectors, n_components=8)
+    if not len(model.components):
+        return empty_table(vectors.sparkSession, _WHITENED_SCHEMA)
+    whitened, n = whiten(vectors, model), F.lit(model.moments.count).cast("bigint")
+    gaps = F.zip_with("embedding", F.lit(model.moments.sums), lambda value, total: n * value - total)
+    deviation = F.aggregate(F.transform(gaps, lambda gap: F.try_multiply(gap, gap)), F.lit(0).cast("bigint"), F.try_add)
+    per_component = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return per_component.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _digest_of_numbers(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
