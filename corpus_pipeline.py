@@ -1,7 +1,8 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given, extra ones included, and no rows give no rows. Null and repeated ids are allowed.
+columns that they were given, extra ones included, and no rows give no rows. Null and repeated ids are allowed, and
+every stage takes each text whole, however long it is.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from lotloom.llm.frames import stored_result
 from lotloom.llm.jaccard_join import drop_near_duplicates
 from lotloom.llm.language import fit_languages, identify_languages
+from lotloom.llm.packing import pack_sequences
 from lotloom.llm.pii import fit_span_model, redact_personal_data
 from lotloom.llm.pii_examples import planted_examples
-from lotloom.llm.queries import packing_plan, read_corpus_table
+from lotloom.llm.queries import SEQUENCE_TOKENS, prepare_session, read_corpus_table, training_pieces
 from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.storage import materialize
 
@@ -24,11 +26,11 @@ MIN_PASSAGE_BYTES = 250
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's labelled languages, or have no letter.
 
-    A kept document without a ``lang`` gets the predicted one. If no document has a label, none can be judged and
-    all that have a letter stay.
+    A kept document without a ``lang`` gets the predicted one. If no document has a label, or there is no such column,
+    none can be judged and all that have a letter stay.
     """
-    model = fit_languages(docs)
-    if not model.languages:
+    prepare_session(spark)
+    if "lang" not in docs.columns or not (model := fit_languages(docs)).languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = identify_languages(_boxed(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unboxed(known, lang=F.coalesce("document.lang", "lang_pred"))
@@ -41,6 +43,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice. A document that loses all its text goes; an empty one stays."""
+    prepare_session(spark)
     cut = remove_repeats(_boxed(docs), MIN_PASSAGE_BYTES, whole_characters=True)
     left = cut.where((F.length("kept") > 0) | (F.size("removed") == 0))
     return _with_text(left, F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
@@ -48,13 +51,15 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a tag such as ``[EMAIL]`` in place of each piece of personal data. Every document stays."""
+    prepare_session(spark)
     redacted = redact_personal_data(_boxed(docs), fit_span_model(planted_examples(spark)))
     return _with_text(redacted, F.col("redacted"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences, one row per piece. A null text is the end token alone."""
-    return packing_plan(docs)
+    """One row per training sequence, with its token ids and its documents. A null text is the end token alone."""
+    prepare_session(spark)
+    return pack_sequences(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
