@@ -5,19 +5,21 @@ place, so readers never see half a write, and a run that is repeated finds its f
 A table takes one writer at a time.
 """
 
+import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom import storage
 from lotloom.operators.bags import union_aligned, union_all
-from lotloom.operators.joins import drop_keys
+from lotloom.operators.joins import drop_keys, keep_keys
 from lotloom.operators.picking import keep_last, keep_max_ties
+from lotloom.operators.pruning import key_filter, write_skippable
 from lotloom.sources.tables import column_types, empty_table
 
 _RUN_TIME_PATTERN = "%Y%m%dT%H%M%S%f"
@@ -25,10 +27,13 @@ _RUN_TIME_PATTERN = "%Y%m%dT%H%M%S%f"
 _FULL = "full"
 _ADDITION = "addition"
 _AMENDMENT = "amendment"
-# All changes since the full version in one, in the columns of an amendment. Added rows have a null ``is_row``.
+# Several changes in one, in the columns of an amendment. Added rows have a null ``is_row``. In a folder's name, the
+# number of the first version that it takes in follows this word.
 _GATHERED = "gathered"
 
 _REWRITE_SHARE = 0.25
+_SMALL_CHANGE_BYTES = 1 << 20
+_MEASURES_FILE = "_measures.json"
 
 
 def run_name(job: str, run_ts: datetime) -> str:
@@ -67,14 +72,21 @@ class AppendTable:
     def has(self, run: str) -> bool:
         return storage.exists(self.spark, self._folder(run))
 
-    def append(self, rows: DataFrame, run: str) -> None:
-        """Store the table's columns of ``rows``, unless ``run`` has appended before."""
+    def append(self, rows: DataFrame, run: str, **measures: Column) -> None:
+        """Store the table's columns of ``rows``, unless ``run`` has appended before.
+
+        ``measures`` are aggregates of ``rows``. They are taken while the rows are written, and published with them.
+        """
         if not self.has(run):
-            self._publish(rows, run, replaced=[])
+            self._publish(rows, run, [], measures)
+
+    def measures(self, run: str) -> dict[str, Any]:
+        """What was measured when ``run`` appended, without reading a row. Decimals and times come as text."""
+        return json.loads(storage.read_text(self.spark, f"{self._folder(run)}/{_MEASURES_FILE}"))
 
     def restate(self, rows: DataFrame, run: str) -> None:
         """Store ``rows`` in place of whatever ``run`` has appended before."""
-        self._publish(rows, run, replaced=[self._folder(run)] if self.has(run) else [])
+        self._publish(rows, run, [self._folder(run)] if self.has(run) else [], measures={})
 
     def read(self, run: str | None = None) -> DataFrame:
         """The rows of one run, or all rows stored so far."""
@@ -85,9 +97,14 @@ class AppendTable:
     def read_runs(self, runs: Iterable[str]) -> DataFrame:
         return self._read([self._folder(run) for run in runs])
 
-    def _publish(self, rows: DataFrame, run: str, replaced: list[str]) -> None:
+    def _publish(self, rows: DataFrame, run: str, replaced: list[str], measures: Mapping[str, Column]) -> None:
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         with storage.publishing(self.spark, self._folder(run), replaced) as draft:
             conform(rows, self.schema).write.partitionBy(*self.partition_by).parquet(draft)
+            if measures:
+                storage.write_text(self.spark, f"{draft}/{_MEASURES_FILE}", json.dumps(observation.get, default=str))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -104,6 +121,7 @@ class _Version(NamedTuple):
     kind: str
     run: str
     folder: str
+    replaces_from: int
 
 
 @dataclass(frozen=True)
@@ -111,8 +129,9 @@ class VersionedTable:
     """A table whose rows change. It holds ``initial`` until its first write.
 
     A version is the full table, or only added or amended rows, so a small change to a large table is a small
-    write. To keep reading cheap, every ``max_changes`` such versions are gathered into one. The table is written in
-    full again only once its changes have grown to a quarter of its size.
+    write. To keep reading cheap, no more than ``max_changes`` such versions are live: the latest are gathered into
+    one, with the earlier ones that are not much larger. The table is written in full again only once its changes have
+    grown to a quarter of its size. Files are sorted by ``keys`` and carry Bloom filters, for ``read_keys`` to skip by.
 
     An amendment's rows replace all rows with the same ``keys``. With ``newest_by``, each key instead keeps the one
     row that is greatest in that column, whichever version brought it.
@@ -142,11 +161,16 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them even if the table changes afterwards."""
-        live = self._live_versions()
-        if not live:
-            return empty_table(self.spark, self.schema) if self.initial is None else conform(self.initial, self.schema)
-        rows, amendments = self._parts(live)
-        return self._merge(rows, amendments) if amendments else rows
+        return self._read(F.lit(True))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``. Row groups and pages that hold none are not read."""
+        return keep_keys(self._read(key_filter(wanted, self.keys[0])), wanted, self.keys)
+
+    def written_by(self, runs: Collection[str]) -> DataFrame:
+        """The rows that these runs have stored. A run that has gathered or rewritten others stands in for them."""
+        rows, amendments = self._parts([version for version in self._live_versions() if version.run in runs])
+        return union_all(rows, *(amendment.where("is_row").drop("is_row") for amendment in amendments))
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the whole table, unless ``run`` has written before."""
@@ -189,6 +213,14 @@ class VersionedTable:
     def _amendment_schema(self) -> str:
         return f"{self.schema}, is_row boolean"
 
+    def _read(self, on_keys: Column) -> DataFrame:
+        live = self._live_versions()
+        if not live and self.initial is not None:
+            return conform(self.initial, self.schema).where(on_keys)
+        rows, amendments = self._parts(live)
+        rows, amendments = rows.where(on_keys), [amendment.where(on_keys) for amendment in amendments]
+        return self._merge(rows, amendments) if amendments else rows
+
     def _parts(self, versions: Sequence[_Version]) -> tuple[DataFrame, list[DataFrame]]:
         """The plain rows of ``versions``, and their amendments in order."""
         plain = [version.folder for version in versions if version.kind in (_FULL, _ADDITION)]
@@ -218,35 +250,51 @@ class VersionedTable:
     def _write_change(self, change: DataFrame, kind: str, run: str) -> None:
         earlier = self._live_versions()[1:]
         if len(earlier) >= self.max_changes:
+            earlier = self._worth_gathering(earlier)
             added, amendments = self._parts(earlier)
             if kind == _ADDITION:
                 added = added.union(change)
             else:
                 amendments.append(storage.materialize(change))
-            change, kind = added.withColumn("is_row", F.lit(None).cast("boolean")), _GATHERED
+            change, kind = added.withColumn("is_row", F.lit(None).cast("boolean")), f"{_GATHERED}{earlier[0].number}"
             if amendments:
                 change = change.unionByName(self._net(amendments))
         self._write(change, kind, run)
 
+    def _worth_gathering(self, changes: list[_Version]) -> list[_Version]:
+        """The latest changes, up to one that dwarfs them. A row is thus gathered only a logarithmic number of times."""
+        total = 0
+        for n_taken, version in enumerate(reversed(changes)):
+            size = storage.total_bytes(self.spark, version.folder)
+            if n_taken and size > max(2 * total, _SMALL_CHANGE_BYTES):
+                return changes[-n_taken:]
+            total += size
+        return changes
+
     def _write(self, rows: DataFrame, kind: str, run: str) -> None:
         versions = self._versions()
         if all(version.run != run for version in versions):
             number = versions[-1].number + 1 if versions else 1
             with storage.publishing(self.spark, f"{self.root}/{number:010d}-{kind}-{checked_run(run)}") as draft:
-                rows.write.parquet(draft)
+                if self.keys:
+                    write_skippable(rows, self.keys, draft)
+                else:
+                    rows.write.parquet(draft)
 
     def _versions(self) -> list[_Version]:
         versions = []
         for name in storage.child_names(self.spark, self.root):
-            number, kind, run = name.split("-", 2)
-            versions.append(_Version(int(number), kind, run, f"{self.root}/{name}"))
+            number, kind, first, run = re.fullmatch(r"(\d+)-([a-z]+)(\d*)-(.+)", name).groups()
+            replaces_from = int(first or 0) if kind in (_FULL, _GATHERED) else int(number)
+            versions.append(_Version(int(number), kind, run, f"{self.root}/{name}", replaces_from))
         return versions
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
-        last = {version.kind: index for index, version in enumerate(versions)}
-        full = last.get(_FULL, 0)
-        return versions[full : full + 1] + versions[max(full + 1, last.get(_GATHERED, 0)) :]
+        live = []
+        for version in self._versions():
+            changes = [earlier for earlier in live[1:] if earlier.number < version.replaces_from]
+            live = [version] if version.kind == _FULL else [*live[:1], *changes, version]
+        return live
 
 
 def unfinished_runs(first: AppendTable, last: AppendTable | VersionedTable) -> list[str]:

@@ -7,7 +7,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from lotloom import storage
-from lotloom.operators.joins import drop_keys, keep_keys
+from lotloom.operators.joins import drop_keys
 from lotloom.sinks.database import delete_and_insert
 from lotloom.sinks.tables import AppendTable, VersionedTable, conform
 from lotloom.sources.database import Database, quoted, whole_table_slices
@@ -84,7 +84,7 @@ class FolderSystem:
 
     def merge(self, table: Table, removed: DataFrame, added: DataFrame, batch: str) -> None:
         stored = self._versioned(table)
-        siblings = drop_keys(keep_keys(stored.read(), added, table.keys), removed, table.keys)
+        siblings = stored.read_keys(storage.materialize(drop_keys(added.select(*table.keys), removed, table.keys)))
         stored.amend(siblings.unionByName(conform(added, table.schema)), batch, cleared=removed)
 
     def _initial(self, table: Table) -> DataFrame | None:
