@@ -36,6 +36,7 @@ from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
 from lotloom.streaming.orders import CompletionStream
 from lotloom.streaming.replicas import ReplicaStream
 from lotloom.streaming.runner import read_stream
+from lotloom.streaming.state import Chain
 from lotloom.streaming.stock import MovementStream, ReceiptBoxStream, StockSyncStream
 from lotloom.systems import DatabaseSystem, FolderSystem, System, read_input
 
@@ -122,7 +123,7 @@ class _Run:
         return SensorArchive(self.spark, f"{self.options.store}/sensor_archive")
 
 
-_Job = Callable[[_Run, Namespace], StreamingQuery | None]
+_Job = Callable[[_Run, Namespace], StreamingQuery | Chain | None]
 _JOBS: dict[str, tuple[_Job, list[str]]] = {}
 
 
@@ -271,14 +272,14 @@ def _stream_replica(run: _Run, options: Namespace):
 def _stream_stock_feed(run: _Run, options: Namespace):
     """Keep the netted stock feed current."""
     job = MovementStream(run.spark, options.store, run.table, run.scope(), run.cursors())
-    return job.start(run.stream("stock_docs"), options.every)
+    return job.start(run.stream("stock_docs"), run.stream("pack_lines"), options.every)
 
 
 @_job("stream-stock-sync", f"{_STREAM} --url --sender --since {_SCOPE}")
 def _stream_stock_sync(run: _Run, options: Namespace):
     """Send stock movements to the MES as their documents arrive."""
     job = StockSyncStream(run.stock_sync(), run.table, run.scope(), run.cursors())
-    return job.start(run.stream("stock_docs"), options.every)
+    return job.start(run.stream("stock_docs"), run.stream("pack_lines"), options.every)
 
 
 @_job("stream-boxes", f"{_STREAM} {_SCOPE}")

@@ -8,21 +8,19 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from lotloom import storage
-from lotloom.sinks.buckets import INDEX_FILE, BucketedTable
 from lotloom.sinks.reports import DatedReport
 from lotloom.sinks.tables import VersionedTable
+from lotloom.streaming.state import consumed_relay_files
 
 PATH_SCHEMA = "path string, is_live boolean"
 
 
 def superseded_table_files(spark: SparkSession, store: str) -> list[str]:
-    """Patterns for the replaced files of every versioned or bucketed table directly under ``store``."""
-    patterns = []
+    """Patterns for the replaced files of every versioned table directly under ``store``, and for its spent relays."""
+    patterns = consumed_relay_files(spark, store)
     for root in (f"{store}/{name}" for name in storage.child_names(spark, store)):
         writes = storage.child_names(spark, root)
-        if writes and storage.exists(spark, f"{root}/{writes[-1]}/{INDEX_FILE}"):
-            patterns += BucketedTable(spark, root, schema="", key="").superseded_files()
-        elif writes and all(re.match(r"\d{10}-\w+-", name) for name in writes):
+        if writes and all(re.match(r"\d{10}-\w+-", name) for name in writes):
             patterns += VersionedTable(spark, root, schema="").superseded_files()
     return patterns
 

@@ -4,28 +4,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.functions.text import equals
-from lotloom.operators.joins import keep_keys
+from lotloom.operators.bags import union_aligned
 from lotloom.plans.confirmations import ledger as rules
-from lotloom.plans.confirmations.ledger import ACCEPTED, LEDGER_KEY, PENDING, RESULT_ERROR, RESULT_FINE
+from lotloom.plans.confirmations.ledger import ACCEPTED, LEDGER_KEY, PENDING, REJECTED, RESULT_ERROR
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.parameters import Scope
-from lotloom.streaming import runner
+from lotloom.sources.tables import empty_table
+from lotloom.streaming.state import Chain, Relay, start_chain
 
-VERDICT_SCHEMA = """
-    batch_id string, order_no string, counter bigint, posting_date string, client string, exec_type string,
-    erp_result string, line_count bigint, is_followed boolean, run string"""
+_KEY_SCHEMA = "batch_id string, order_no string, counter bigint, posting_date string, client string, exec_type string"
+_NEWS_SCHEMA = f"""
+    {_KEY_SCHEMA}, line_count bigint, is_bad boolean, is_pending boolean, original_posting_date string, turn string"""
+
+_OWN_RUN = "settlement-"
+_LEDGER_RUN = "ledger-"
 
 
 @dataclass(frozen=True)
 class SettlementStream:
     """Settles the pending rows of the ledger under ``store``, the one that the confirmation job posts from.
 
-    Each batch looks at the rows that are pending by then. Lines that match none are remembered, so a row is settled
-    even if its lines came first. A late bad line rejects a row that this stream had accepted. The ledger takes one
-    writer at a time, so batches and confirmation runs must not overlap. ``initial_ledger`` seeds an empty store.
+    Result lines and pending rows meet in streaming state, a few numbers per ledger key, so a row is settled even if
+    its lines came first, and a late bad line rejects a row that had been accepted. The ledger is read once at the
+    start. After that a batch reads only what other jobs have written to it since the batch before, however long a row
+    stays pending. The ledger takes one writer at a time, so batches and confirmation runs must not overlap.
+    ``initial_ledger`` seeds an empty store.
     """
 
     spark: SparkSession
@@ -38,41 +42,57 @@ class SettlementStream:
         return rules.ledger_table(self.spark, self.store, self.initial_ledger)
 
     @property
-    def verdicts(self) -> VersionedTable:
-        """What all lines so far say of each key, whether it has been seen pending, and the batch that last did so."""
-        return VersionedTable(self.spark, f"{self.store}/erp_verdicts", VERDICT_SCHEMA, keys=LEDGER_KEY)
+    def line_counts(self) -> VersionedTable:
+        """The number of result lines of each row that this stream has settled."""
+        schema = f"{_KEY_SCHEMA}, line_count bigint"
+        return VersionedTable(self.spark, f"{self.store}/settled_line_counts", schema, keys=LEDGER_KEY)
 
-    def start(self, results: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, results: DataFrame, every: str | None = None) -> Chain:
         own = results.where((F.col("client") == self.scope.client) & (F.col("plant") == self.scope.plant))
-        return runner.start(own, f"{self.store}/checkpoints/settlement", self.apply, every)
-
-    def apply(self, results: DataFrame, run: str) -> None:
-        ledger = self.ledger.read().where(F.col("client") == self.scope.client)
-        self.verdicts.amend(self._new_verdicts(results, ledger).withColumn("run", F.lit(run)), run)
-        verdicts = self.verdicts.read().where((F.col("run") == run) & F.col("is_followed"))
-        open_rows = ledger.where(F.col("status").isin(PENDING, ACCEPTED) & _is_as_recent_as(verdicts))
-        changed = open_rows.join(verdicts, LEDGER_KEY).where(F.col("status") != rules.settled_status())
-        self.ledger.amend(changed.withColumn("status", rules.settled_status()), f"settlement-{run}")
+        steps = {"prepare": self._relay_news, "follow": _verdicts, "finish": self._store}
+        return start_chain(own, self.store, "settlement", every, relay_schema=_NEWS_SCHEMA, **steps)
 
     def followed_rows(self) -> DataFrame:
         """The ledger rows that are pending or that this stream has settled, each with its ``line_count``."""
-        counts = self.verdicts.read().where("is_followed").select(*LEDGER_KEY, "line_count")
-        own = self.ledger.read().where(F.col("client") == self.scope.client).join(counts, LEDGER_KEY, "left")
-        return own.where((F.col("status") == PENDING) | F.col("line_count").isNotNull()).fillna({"line_count": 0})
-
-    def _new_verdicts(self, results: DataFrame, ledger: DataFrame) -> DataFrame:
-        pending = rules.pending_rows(ledger, self.scope.client).select(*LEDGER_KEY, F.lit(True).alias("is_followed"))
-        news = rules.roll_up_results(results).unionByName(pending, allowMissingColumns=True)
-        known = keep_keys(self.verdicts.read().where(_is_as_recent_as(news)), news, LEDGER_KEY).drop("run")
-        verdict = F.when(F.bool_or(equals("erp_result", RESULT_ERROR)), RESULT_ERROR).otherwise(RESULT_FINE)
-        merged = known.unionByName(news).groupBy(*LEDGER_KEY)
-        return merged.agg(
-            verdict.alias("erp_result"),
-            F.sum("line_count").alias("line_count"),
-            F.bool_or(equals("is_followed", True)).alias("is_followed"),
-        ).dropna(subset="line_count")
-
-
-def _is_as_recent_as(rows: DataFrame) -> Column:
-    """Batch ids rise with time, so this bound lets a scan skip the settled past."""
-    return F.col("batch_id") >= F.lit(rows.agg(F.min("batch_id")).first()[0]).cast("string")
+        own = self.ledger.read().where(F.col("client") == self.scope.client)
+        counted = own.join(self.line_counts.read(), LEDGER_KEY, "left")
+        return counted.where((F.col("status") == PENDING) | F.col("line_count").isNotNull()).fillna({"line_count": 0})
+
+    def _relay_news(self, results: DataFrame, run: str, relay: Relay) -> None:
+        def send(news: DataFrame, name: str) -> None:
+            relay.send(union_aligned(empty_table(self.spark, _NEWS_SCHEMA), news.withColumn("turn", F.lit(run))), name)
+
+        # What is sent of the ledger is named for the number of writes that the ledger had by then.
+        writes = self.ledger.runs()
+        heard = [int(name.removeprefix(_LEDGER_RUN)) for name in relay.table.runs() if name.startswith(_LEDGER_RUN)]
+        unheard = [name for name in writes[max(heard, default=0) :] if not name.startswith(_OWN_RUN)]
+        if unheard or not heard:
+            written, status = self.ledger.written_by(unheard) if heard else self.ledger.read(), F.col("status")
+            telling = written.where((F.col("client") == self.scope.client) & status.isin(PENDING, REJECTED))
+            flags = {"is_pending": status == PENDING, "is_bad": status == REJECTED}
+            send(telling.withColumns(flags), f"{_LEDGER_RUN}{len(writes):010d}")
+        send(rules.roll_up_results(results).withColumn("is_bad", F.col("erp_result") == RESULT_ERROR), run)
+
+    def _store(self, verdicts: DataFrame, run: str) -> None:
+        n_settled, n_changed = verdicts.agg(F.count("*"), F.count_if("is_changed")).first()
+        if n_settled:
+            self.line_counts.amend(verdicts, run)
+        if n_changed:
+            self.ledger.amend(verdicts.where("is_changed"), _OWN_RUN + run)
+
+
+def _verdicts(news: DataFrame) -> DataFrame:
+    """The rows that a batch has news of, if they have been pending and have lines, with the status that these give."""
+
+    def first_turn(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("turn")))
+
+    pending, answered, spoilt = map(first_turn, [F.col("is_pending"), F.col("line_count") > 0, F.col("is_bad")])
+    known = news.groupBy(*LEDGER_KEY).agg(
+        F.when(spoilt.isNull(), ACCEPTED).otherwise(REJECTED).alias("status"),
+        F.max("original_posting_date").alias("original_posting_date"),
+        F.sum("line_count").alias("line_count"),
+        (pending.isNotNull() & answered.isNotNull()).alias("is_settled"),
+        (F.greatest(pending, answered, spoilt) == F.max("turn")).alias("is_changed"),
+    )
+    return known.where("is_settled")

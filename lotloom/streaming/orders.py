@@ -1,21 +1,32 @@
 """Tracking how far each work order is filled as its lots arrive."""
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
+from itertools import accumulate
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lotloom.operators.joins import join_lookup
+from lotloom.operators.joins import join_lookup, keep_keys
 from lotloom.operators.ordered import running_sum, scan_ordered
+from lotloom.operators.pruning import key_filter
 from lotloom.plans.closing.selection import received_lots
-from lotloom.sinks.buckets import BucketedTable
+from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.storage import materialize
 from lotloom.streaming import runner
+from lotloom.streaming.state import Chain, Relay, fold_by_key, start_chain
 
 RECEIPT_SCHEMA = "mo_no string, received_ts timestamp_ntz, qty decimal(18,3)"
 COMPLETION_SCHEMA = "mo_no string, ordered_qty decimal(18,3), received_qty decimal(28,3), filled_ts timestamp_ntz"
 
+_SUMMARY_SCHEMA = """
+    mo_no string, ordered_qty decimal(18,3), received_qty decimal(28,3), gained_qty decimal(28,3),
+    earliest array<struct<received_ts: timestamp_ntz, qty: decimal(28,3)>>"""
+
 
 def completion(receipts: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Per work order with ``receipts``, their sum and the first time at which it reached the ordered quantity."""
@@ -31,25 +42,74 @@ def completion(receipts: DataFrame, work_orders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CompletionStream:
-    """A late lot can move the time at which its order was filled, so each batch works its orders out afresh."""
+    """Keeps each work order's ``completion`` current. A late lot can move the time at which its order was filled.
+
+    An order's state holds its totals and the quantities of its ``kept_times`` earliest times, and a batch is cut down
+    to the same before it gets there, so both are bounded however hot the order is. Stored receipts are read again only
+    for an order that takes more times than that to fill.
+    """
 
     spark: SparkSession
     store: str
     lookup: runner.TableReader
+    kept_times: int = 1_000
 
     @property
-    def receipts(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.store}/order_receipts", RECEIPT_SCHEMA, "mo_no")
+    def receipts(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.store}/order_receipts", RECEIPT_SCHEMA)
 
     @property
-    def orders(self) -> BucketedTable:
-        root = f"{self.store}/order_completion"
-        return BucketedTable(self.spark, root, COMPLETION_SCHEMA, "mo_no", replaces_keys=True)
+    def orders(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.store}/order_completion", COMPLETION_SCHEMA, keys=["mo_no"])
 
-    def start(self, wip_lots: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, wip_lots: DataFrame, every: str | None = None) -> Chain:
         receipts = received_lots(wip_lots).select("mo_no", "received_ts", "qty").dropna()
-        return runner.start(receipts, f"{self.store}/checkpoints/order_completion", self.apply, every)
+        steps = {"prepare": self._summarise, "follow": self._track, "finish": self._store}
+        return start_chain(receipts, self.store, "order_completion", every, relay_schema=_SUMMARY_SCHEMA, **steps)
+
+    def _summarise(self, receipts: DataFrame, run: str, relay: Relay) -> None:
+        self.receipts.append(receipts.sortWithinPartitions("mo_no"), run)
+        per_time = receipts.groupBy("mo_no", "received_ts").agg(F.sum("qty").alias("qty"))
+        place = F.row_number().over(Window.partitionBy("mo_no").orderBy("received_ts"))
+        first_times = per_time.withColumn("place", place).where(F.col("place") <= self.kept_times)
+        earliest = first_times.groupBy("mo_no").agg(F.collect_list(F.struct("received_ts", "qty")).alias("earliest"))
+        totals = receipts.groupBy("mo_no").agg(
+            F.sum("qty").alias("received_qty"), F.sum(F.greatest("qty", F.lit(0))).alias("gained_qty")
+        )
+        ordered = self._work_orders(receipts).select("mo_no", F.col("order_qty").alias("ordered_qty"))
+        relay.send(totals.join(earliest, "mo_no").join(ordered, "mo_no"), run)
+
+    def _track(self, summaries: DataFrame) -> DataFrame:
+        schema = f"{COMPLETION_SCHEMA}, is_undecided boolean"
+        return fold_by_key(summaries, ["mo_no"], partial(_track_order, self.kept_times), schema)
+
+    def _store(self, tracked: DataFrame, run: str) -> None:
+        rows, undecided = tracked.where(~F.col("is_undecided")).drop("is_undecided"), tracked.where("is_undecided")
+        if not undecided.isEmpty():
+            history = keep_keys(self.receipts.read().where(key_filter(undecided, "mo_no")), undecided, ["mo_no"])
+            rows = rows.unionByName(completion(history, self._work_orders(undecided)))
+        self.orders.amend(rows, run)
+
+    def _work_orders(self, wanted: DataFrame) -> DataFrame:
+        return self.lookup("work_orders").where(key_filter(wanted, "mo_no"))
+
+
+def _track_order(kept_times: int, state: dict[str, Any], rows: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    per_time = Counter({time: Decimal(qty) for time, qty in state.get("earliest", [])})
+    for row in rows:
+        per_time.update({receipt["received_ts"]: receipt["qty"] for receipt in row["earliest"]})
+        state.update({name: Decimal(state.get(name, 0)) + row[name] for name in ("received_qty", "gained_qty")})
+        ordered = row["ordered_qty"]
+    state["earliest"] = sorted(per_time.items())[:kept_times]
 
-    def apply(self, receipts: DataFrame, run: str) -> None:
-        self.receipts.write(receipts, run)
-        self.orders.write(completion(self.receipts.read_keys(receipts), self.lookup("work_orders")), run)
+    # No running sum exceeds that of the positive quantities alone.
+    may_be_filled = ordered is not None and state["gained_qty"] >= ordered
+    times, quantities = zip(*state["earliest"])
+    reached = (time for time, so_far in zip(times, accumulate(quantities)) if so_far >= ordered)
+    filled_ts = next(reached, None) if may_be_filled else None
+    yield {
+        "ordered_qty": ordered,
+        "received_qty": state["received_qty"],
+        "filled_ts": filled_ts,
+        "is_undecided": may_be_filled and filled_ts is None and len(times) == kept_times,
+    }

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.session import preferring
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
-from lotloom.storage import scratch_scope
+from lotloom.storage import scratch_folder, scratch_scope
 
 BatchHandler = Callable[[DataFrame, str], None]
 """Stores one batch under its run name. After a crash it gets the same rows under the same name again."""
@@ -32,7 +32,11 @@ _STATE_ON_DISK = {
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in the folder ``path``, or that one file, with ``table``'s declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILES_OF_ANY_AGE, recursiveFileLookup="true")
+    return read_files(spark, path, SCHEMAS[table], files_per_batch)
+
+
+def read_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE, recursiveFileLookup="true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if it is named by a pattern.
@@ -57,6 +61,23 @@ def start(
     return writer.foreachBatch(run_batch).start()
 
 
+def start_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+    """``start`` for a stream that keeps state. ``handle`` gets the rows that each batch has added or changed.
+
+    They are stored first, so the state advances exactly once, whether ``handle`` reads them often or not at all.
+    """
+    spark = stream.sparkSession
+
+    def store_and_handle(batch: DataFrame, run: str) -> None:
+        path = scratch_folder(spark, "batch")
+        batch.write.parquet(path)
+        # The batch's own session has adaptive execution turned off, and could not split a hot key.
+        handle(spark.read.schema(batch.schema).parquet(path), run)
+
+    with preferring(spark, _STATE_ON_DISK):
+        return start(stream, checkpoint, store_and_handle, every, output_mode="update")
+
+
 def start_upserts(aggregate: DataFrame, checkpoint: str, table: VersionedTable, every: str | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by amending it with the groups that each batch changes."""
 

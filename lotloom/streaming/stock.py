@@ -1,59 +1,43 @@
-"""The stock jobs on a stream of ERP documents.
-
-A document can be matched by one that arrives any time later, so none may ever be forgotten. They are kept in
-Parquet tables rather than in streaming state: tables cost no executor memory, and joins with them can be split
-when a key is hot. A batch reads only the buckets of that history which hold its own orders and documents.
-"""
+"""The stock jobs on streams of ERP documents and pack lines. Any row may come any time after the rows it belongs to."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.functions.text import non_empty
-from lotloom.operators.bags import union_aligned, union_all
-from lotloom.operators.joins import drop_keys, flag_exists
+from lotloom.operators.bags import union_aligned
 from lotloom.plans.stock.messages import expand_commands
-from lotloom.plans.stock.movements import (
-    RECEIPT_KEY,
-    Cursors,
-    StockTables,
-    is_after,
-    is_finished_receipt,
-    is_return_header,
-    is_return_line,
-    net_movements,
-)
+from lotloom.plans.stock.movements import FEED_COLUMNS, IN_OUT, OUT, RECEIPT_KEY, Cursors, is_finished_receipt
 from lotloom.plans.stock.sync import StockSync, take_backs_among
-from lotloom.sinks.buckets import BucketedTable
 from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.sources.parameters import Scope
-from lotloom.sources.tables import SCHEMAS
+from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
-from lotloom.streaming import runner
+from lotloom.streaming import netting, runner
+from lotloom.streaming.netting import DEFAULT_SLICES, RETURN_SCHEMA
+from lotloom.streaming.state import Chain, Relay, start_chain
 
-FEED_SCHEMA = "order_no string, box_no string, event_ts timestamp_ntz, direction string"
-COMMAND_SCHEMA = f"{FEED_SCHEMA}, customer_lot string, movement string"
+MOVEMENT_SCHEMA = f"{RETURN_SCHEMA}, direction string, box_no string, customer_lot string"
+COMMAND_SCHEMA = f"{MOVEMENT_SCHEMA}, movement string, step int, is_sent boolean"
 BOX_SCHEMA = """
     batch_id string, order_no string, material string, receipt_no string, event_ts timestamp_ntz, box_no string,
     customer_lot string"""
 
-
-def _matters(scope: Scope, cursors: Cursors) -> Column:
-    """Whether a document can have any effect on the feed."""
-    is_new_receipt = is_finished_receipt(scope) & is_after(cursors.receipts)
-    return is_new_receipt | (is_return_line(scope) & is_after(cursors.returns)) | is_return_header(scope)
+_COMMAND_KEY = ["order_no", "event_ts", "box_no", "customer_lot", "direction"]
+_OWN_RUN = "stock_stream-"
 
 
 @dataclass(frozen=True)
 class MovementStream:
-    """Keeps a stored feed equal to the netted movements of all documents so far.
+    """Keeps a stored feed equal to the netted movements of all documents and pack lines so far.
 
-    Netting never looks beyond an order, so each batch replaces the rows of just the orders that it touches. Pack
-    lines and work orders must be there before their documents.
+    Each batch replaces the boxes of the documents that it touches, and adds, moves or removes single returns. All that
+    it needs of earlier batches is in keyed state. Work orders must be there before their documents, and ``slices``,
+    the number of tasks that share one order's returns, must stay the same for the life of the store.
     """
 
     spark: SparkSession
@@ -61,48 +45,50 @@ class MovementStream:
     lookup: runner.TableReader
     scope: Scope
     cursors: Cursors
+    slices: int = DEFAULT_SLICES
 
     @property
-    def by_order(self) -> BucketedTable:
-        """The receipts and return lines so far."""
-        return BucketedTable(self.spark, f"{self.store}/feed_lines", SCHEMAS["stock_docs"], "order_no")
+    def boxes(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.store}/stock_feed_boxes", MOVEMENT_SCHEMA, keys=["batch_id"])
 
     @property
-    def by_document(self) -> BucketedTable:
-        """The receipts and return headers so far. A header names no order, so it finds its receipt here."""
-        return BucketedTable(self.spark, f"{self.store}/feed_documents", SCHEMAS["stock_docs"], "batch_id")
+    def returns(self) -> VersionedTable:
+        keys = ["batch_id", "order_no"]
+        return VersionedTable(self.spark, f"{self.store}/stock_feed_returns", RETURN_SCHEMA, keys=keys)
 
-    @property
-    def feed(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.store}/stock_feed", FEED_SCHEMA, "order_no", replaces_keys=True)
-
-    def start(self, docs: DataFrame, every: str | None = None) -> StreamingQuery:
-        relevant = docs.where(_matters(self.scope, self.cursors))
-        return runner.start(relevant, f"{self.store}/checkpoints/stock_feed", self.apply, every)
-
-    def apply(self, docs: DataFrame, run: str) -> None:
-        is_header = is_return_header(self.scope)
-        self.by_order.write(docs.where(~is_header), run)
-        self.by_document.write(docs.where(~is_return_line(self.scope)), run)
-        taken_back = self.by_document.read_keys(docs.where(is_header))
-        touched = materialize(docs.unionByName(taken_back).select("order_no").dropna().distinct())
-        lines = self.by_order.read_keys(touched)
-        tables = StockTables(
-            materialize(lines.unionByName(self.by_document.read_keys(lines).where(is_header))),
-            self.lookup("pack_lines"),
-            self.lookup("work_orders").join(touched, "order_no", "left_semi"),
-        )
-        self.feed.write(net_movements(tables, self.scope, self.cursors), run, cleared=touched)
+    def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.cursors)
+        steps = {"prepare": self._store_boxes, "follow": self._net, "finish": self._store_returns}
+        schema = f"{RETURN_SCHEMA}, direction string"
+        return start_chain(movements, self.store, "stock_feed", every, relay_schema=schema, **steps)
+
+    def read(self) -> DataFrame:
+        """The feed as it stands. A movement that several documents state counts once."""
+        stored = union_aligned(self.boxes.read(), self.returns.read().withColumn("direction", F.lit(OUT)))
+        return stored.drop("batch_id").distinct().select(*FEED_COLUMNS)
+
+    def _store_boxes(self, touched: DataFrame, run: str, relay: Relay) -> None:
+        movements = materialize(netting.within_scope(touched, self.lookup("work_orders"), self.scope))
+        self.boxes.amend(movements.where(F.col("direction") != OUT), run)
+        lines = movements.where(F.col("direction") == OUT).groupBy("batch_id", "order_no", "direction")
+        take_backs = netting.first_take_backs(movements.where(F.col("direction") == IN_OUT))
+        relay.send(union_aligned(lines.agg(F.max("event_ts").alias("event_ts")), take_backs), run)
+
+    def _net(self, relayed: DataFrame) -> DataFrame:
+        return netting.net_returns(relayed, self.slices, revises=True)
+
+    def _store_returns(self, changes: DataFrame, run: str) -> None:
+        self.returns.amend(changes.dropna(subset="event_ts"), run, cleared=changes.where(F.isnull("event_ts")))
 
 
 @dataclass(frozen=True)
 class StockSyncStream:
     """Nets each batch of documents after the ``initial`` cursors and sends its commands through ``sync``.
 
-    The stream's own progress decides what is new, so unlike the scheduled job it also sends late documents. A
-    command that an earlier batch has sent is not sent again, a return is sent with the first of its lines only, and
-    earlier take-backs still cancel later returns. A receipt without pack lines waits, and goes with the first batch
-    after they have come. Work orders must be there before their documents.
+    The stream's own progress decides what is new, so unlike the scheduled job it also sends late documents. Each box
+    goes as soon as both its receipt and its own pack line are there. No command is sent again, whichever job sent it;
+    a return is sent with the first of its lines only; and earlier take-backs still cancel later returns. All of this
+    is kept in keyed state. Work orders must be there before their documents, and ``slices`` must never change.
     """
 
     sync: StockSync
@@ -110,53 +96,44 @@ class StockSyncStream:
     scope: Scope
     initial: Cursors
     clock: Callable[[], datetime] = datetime.now
+    slices: int = DEFAULT_SLICES
+
+    def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.initial)
+        steps = {"prepare": self._relay_commands, "follow": self._unsent, "finish": self._send}
+        return start_chain(movements, self.sync.store, "stock_sync", every, relay_schema=COMMAND_SCHEMA, **steps)
+
+    def _relay_commands(self, touched: DataFrame, run: str, relay: Relay) -> None:
+        requests = self.sync.outbox.requests
+        if foreign := {name for name in requests.runs() if not name.startswith(_OWN_RUN)}:
+            for name in foreign - set(relay.table.runs()):
+                relay.table.append(self._with_take_backs(requests.read(name), is_sent=True), name)
+            # What other jobs have sent must be in the state before this batch's commands meet it.
+            relay.follower.processAllAvailable()
+
+        movements = materialize(netting.within_scope(touched, self.lookup("work_orders"), self.scope))
+        lines = movements.where(F.col("direction") == OUT).groupBy("batch_id", "order_no", "direction")
+        first_time = F.max_by("event_ts", F.struct(-F.col("arrival"), "event_ts")).alias("event_ts")
+        due = union_aligned(movements.where(F.col("direction") != OUT), lines.agg(first_time))
+        relay.send(self._with_take_backs(expand_commands(due), is_sent=False), run)
+
+    def _with_take_backs(self, commands: DataFrame, is_sent: bool) -> DataFrame:
+        take_backs = netting.first_take_backs(take_backs_among(commands))
+        marked = commands.withColumn("is_sent", F.lit(is_sent))
+        return union_aligned(empty_table(self.sync.spark, COMMAND_SCHEMA), marked, take_backs)
+
+    def _unsent(self, relayed: DataFrame) -> DataFrame:
+        boxes, returns = (
+            relayed.where(kind).dropDuplicates(_COMMAND_KEY).where(~F.col("is_sent"))
+            for kind in (F.col("movement") != OUT, F.col("movement") == OUT)
+        )
+        take_backs = relayed.where(F.col("direction") == IN_OUT)
+        netted = netting.net_returns(returns.union(take_backs), self.slices, revises=False)
+        return union_aligned(boxes, expand_commands(netted.withColumn("direction", F.lit(OUT))))
 
-    @property
-    def returns(self) -> BucketedTable:
-        """The return headers and lines so far, each with the batch that brought it."""
-        schema = f"{SCHEMAS['stock_docs']}, arrival string"
-        return BucketedTable(self.sync.spark, f"{self.sync.store}/synced_returns", schema, "batch_id")
-
-    @property
-    def receipts(self) -> VersionedTable:
-        """The receipts that the last batch considered. Those not yet packed are considered again."""
-        schema = f"{SCHEMAS['stock_docs']}, is_packed boolean"
-        return VersionedTable(self.sync.spark, f"{self.sync.store}/due_receipts", schema)
-
-    @property
-    def sent(self) -> BucketedTable:
-        """The commands in the outbox, whichever job put them there."""
-        return BucketedTable(self.sync.spark, f"{self.sync.store}/sent_commands", COMMAND_SCHEMA, "order_no")
-
-    def start(self, docs: DataFrame, every: str | None = None) -> StreamingQuery:
-        relevant = docs.where(_matters(self.scope, self.initial))
-        return runner.start(relevant, f"{self.sync.store}/checkpoints/stock_sync", self.apply, every)
-
-    def apply(self, docs: DataFrame, run: str) -> None:
-        is_receipt, requests = is_finished_receipt(self.scope), self.sync.outbox.requests
-        for earlier in sorted(set(requests.runs()) - set(self.sent.runs())):
-            self.sent.write(requests.read(earlier), earlier)
-        self.returns.write(docs.where(~is_receipt).withColumn("arrival", F.lit(run)), run)
-        waiting = self.receipts.read().where(~F.col("is_packed")).drop("is_packed")
-        self.receipts.replace(self._flag_packed(docs.where(is_receipt).unionByName(waiting)), run)
-        self.sync.send(f"stock_stream-{run}", self.clock(), lambda: self._unsent_commands(docs, run))
-
-    def _flag_packed(self, receipts: DataFrame) -> DataFrame:
-        is_recent = F.col("batch_id") >= receipts.agg(F.min("batch_id")).scalar()
-        lines = self.lookup("pack_lines").where(non_empty("box_no") & is_recent)
-        return flag_exists(receipts, lines, RECEIPT_KEY, "is_packed")
-
-    def _unsent_commands(self, docs: DataFrame, run: str) -> DataFrame:
-        is_line, is_header = is_return_line(self.scope), is_return_header(self.scope)
-        receipts, lines = self.receipts.read().where("is_packed").drop("is_packed"), docs.where(is_line)
-        known = self.returns.read_keys(receipts.unionByName(lines))
-        first_lines = drop_keys(lines, known.where(is_line & (F.col("arrival") < run)), ["batch_id", "order_no"])
-        due = materialize(union_all(receipts, first_lines, known.where(is_header).drop("arrival")))
-        sent = self.sent.read_keys(due.where(~is_header))
-        tables = StockTables(due, self.lookup("pack_lines"), self.lookup("work_orders"))
-        feed = net_movements(tables, self.scope, self.initial, take_backs_among(sent))
-        command_key = ["event_ts", "order_no", "box_no", "customer_lot", "direction"]
-        return drop_keys(expand_commands(feed), sent, command_key, nulls_match=True)
+    def _send(self, commands: DataFrame, run: str) -> None:
+        if not commands.isEmpty():
+            self.sync.send(_OWN_RUN + run, self.clock(), lambda: commands)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,20 @@
 """Each stream ends where the batch calculation does, whatever arrives first and wherever it crashes."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from lotloom.operators.bags import union_all
 from lotloom.operators.changes import BASE, has_op
 from lotloom.plans.confirmations.job import ConfirmationJob
 from lotloom.plans.replicas.layouts import HOLDS, LABELS
 from lotloom.plans.replicas.sql import CURRENT_HOLDS, CURRENT_LABELS
+from lotloom.plans.stock.movements import FEED_COLUMNS, StockTables, net_movements
+from lotloom.plans.stock.queries import CURSORS as FEBRUARY
 from lotloom.plans.stock.sync import StockSync
 from lotloom.sources.parameters import LIVE_SCOPE
 from lotloom.sources.tables import read_table
@@ -64,28 +68,37 @@ def test_a_replica_does_not_depend_on_the_order_of_arrival(spark, store, deliver
 
 
 def test_later_documents_correct_the_stored_feed(spark, store, deliver):
-    job = MovementStream(spark, store, vars(stock_tables(spark)).get, LIVE_SCOPE, CURSORS)
+    tables = stock_tables(spark)
+    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, CURSORS)
     untouched = ("O4", "B5", at(34), "IN")
 
     first = [receipt("R2", "O2", 32), receipt("R5", "O4", 34), return_line("T2", "O2", 44), return_line("T3", "O1", 41)]
-    deliver(job, stock_docs=documents(spark, first))
+    deliver(job, stock_docs=documents(spark, first), pack_lines=tables.pack_lines)
     expected = [untouched, ("O2", "B2", at(32), "IN"), ("O2", None, at(44), "OUT"), ("O1", None, at(41), "OUT")]
-    assert bag(job.feed.read()) == Counter(expected)
+    assert bag(job.read()) == Counter(expected)
 
     second = [return_header("R2"), return_line("T3", "O1", 45), return_line("T3", "O1", 41)]
-    deliver(job, crashing=True, stock_docs=documents(spark, second))
-    assert bag(job.feed.read()) == Counter([untouched, ("O2", "B2", at(32), "IN_OUT"), ("O1", None, at(45), "OUT")])
+    deliver(job, crashing=True, stock_docs=documents(spark, second), pack_lines=tables.pack_lines.limit(0))
+    assert bag(job.read()) == Counter([untouched, ("O2", "B2", at(32), "IN_OUT"), ("O1", None, at(45), "OUT")])
+
+
+def test_the_feed_equals_the_batch_job_s_after_each_of_several_shuffled_batches(spark, store, deliver, rough_dir):
+    tables = StockTables.read(spark, rough_dir)
+    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, FEBRUARY)
+    docs, lines = (rows.randomSplit([1.0] * 3, seed=5) for rows in (tables.docs, tables.pack_lines))
+    for n in (1, 2, 3):
+        deliver(job, stock_docs=docs[n - 1], pack_lines=lines[n - 1])
+        so_far = StockTables(union_all(*docs[:n]), union_all(*lines[:n]), tables.work_orders)
+        assert bag(job.read()) == bag(net_movements(so_far, LIVE_SCOPE, FEBRUARY), *FEED_COLUMNS) != {}
 
 
 def test_the_continuous_sync_sends_late_documents_and_nothing_twice(spark, store, deliver):
     tables, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=2)
-    lookups = {"work_orders": tables.work_orders, "pack_lines": tables.pack_lines.where("batch_id <> 'R1'")}
-    job = StockSyncStream(sync, lookups.get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
+    job = StockSyncStream(sync, vars(tables).get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
     first = [receipt("R2", "O2", 32), return_header("R2"), receipt("R5", "O4", 34)]
     later = [receipt("R5", "O4", 34), receipt("R1", "O1", 31), return_line("R2", "O2", 40), return_line("T3", "O1", 41)]
-    deliver(job, stock_docs=documents(spark, first))
-    lookups["pack_lines"] = tables.pack_lines
-    deliver(job, crashing=True, stock_docs=documents(spark, later))
+    deliver(job, stock_docs=documents(spark, first), pack_lines=tables.pack_lines.where("batch_id <> 'R1'"))
+    deliver(job, crashing=True, stock_docs=documents(spark, later), pack_lines=tables.pack_lines)
 
     calls = sync.outbox.answers.read()
     sent = [("O2", "B2", "IN"), ("O2", "B2", "OUT"), ("O4", "B5", "IN"), ("O1", "B1", "IN"), ("O1", None, "OUT")]
@@ -94,15 +107,27 @@ def test_the_continuous_sync_sends_late_documents_and_nothing_twice(spark, store
     assert sync.cursors() == (at(34), at(41))
 
 
-def test_a_split_return_is_sent_once_and_a_receipt_waits_for_its_pack_lines(spark, store, deliver):
+def test_a_split_return_is_sent_once_and_each_box_goes_when_its_pack_line_has_come(spark, store, deliver):
+    tables, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=1)
+    job = StockSyncStream(sync, vars(tables).get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
+    first = documents(spark, [receipt("R5", "O4", 34), receipt("R8", "O1", 37), return_line("T3", "O1", 41)])
+    late_lines = tables.pack_lines.where("batch_id = 'R5' OR customer_lot = 'L2'")
+    deliver(job, stock_docs=first, pack_lines=tables.pack_lines.exceptAll(late_lines))
+    deliver(job, crashing=True, stock_docs=documents(spark, [return_line("T3", "O1", 45)]), pack_lines=late_lines)
+    sent = [("O1", None, None), ("O1", "B8", "L1"), ("O1", "B8", "L2"), ("O4", "B5", "L1")]
+    assert bag(sync.outbox.requests.read(), "order_no", "box_no", "customer_lot") == Counter(sent)
+    assert sync.outbox.answers.read().count() == len(sent)
+
+
+def test_the_continuous_sync_takes_over_from_the_scheduled_one(spark, store, deliver):
     tables, sync = stock_tables(spark), StockSync(spark, store, mes(), senders=1)
-    lookups = {"work_orders": tables.work_orders, "pack_lines": tables.pack_lines.where("batch_id <> 'R5'")}
-    job = StockSyncStream(sync, lookups.get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 2))
-    deliver(job, stock_docs=documents(spark, [receipt("R5", "O4", 34), return_line("T3", "O1", 41)]))
-    lookups["pack_lines"] = tables.pack_lines
-    deliver(job, crashing=True, stock_docs=documents(spark, [return_line("T3", "O1", 45)]))
-    sent = [("O1", None, "OUT"), ("O4", "B5", "IN")]
-    assert bag(sync.outbox.answers.read(), "order_no", "box_no", "direction") == Counter(sent)
+    known = [receipt("R2", "O2", 32), return_header("R2"), receipt("R5", "O4", 34), return_line("T3", "O1", 41)]
+    sync.run(replace(tables, docs=documents(spark, known)), LIVE_SCOPE, datetime(2024, 2, 2), CURSORS)
+
+    job = StockSyncStream(sync, vars(tables).get, LIVE_SCOPE, CURSORS, lambda: datetime(2024, 2, 3))
+    arriving = [*known[2:], return_line("T2", "O2", 44), receipt("R1", "O1", 31)]
+    deliver(job, stock_docs=documents(spark, arriving), pack_lines=tables.pack_lines)
+    assert bag(sync.outbox.answers.read().where("day(run_ts) = 3"), "order_no", "box_no") == {("O1", "B1"): 1}
 
 
 def test_a_box_is_emitted_once_whichever_half_comes_first(spark, store, deliver):
@@ -146,9 +171,18 @@ def test_rows_posted_later_are_settled_and_a_rejected_day_can_be_posted_again(sp
     assert bag(confirmations.outputs.headers.read(run), "order_no") == {("later",): 1}
 
 
-def test_a_late_lot_moves_the_time_at_which_an_order_was_filled(spark, store, deliver):
+def test_a_row_that_the_nightly_job_has_rejected_is_not_accepted_on_its_good_lines(spark, store, deliver):
+    job = SettlementStream(spark, store, ledger(spark, [{"order_no": "mixed", "status": "001"}]), LIVE_SCOPE)
+    deliver(job, erp_results=results(spark, [{"order_no": "other", "status": "F"}]))
+    job.ledger.amend(ledger(spark, [{"order_no": "mixed", "status": "002"}]), "nightly")
+    deliver(job, erp_results=results(spark, [{"order_no": "mixed", "status": "F"}]))
+    assert bag(job.ledger.read(), "order_no", "status") == {("mixed", "002"): 1}
+
+
+@pytest.mark.parametrize("kept_times", [1, 1_000], ids=["from stored receipts", "from state"])
+def test_a_late_lot_moves_the_time_at_which_an_order_was_filled(spark, store, deliver, kept_times):
     orders = table(spark, "work_orders", [{"mo_no": "MO-000000001", "order_qty": Decimal(10)}])
-    job = CompletionStream(spark, store, {"work_orders": orders}.get)
+    job = CompletionStream(spark, store, {"work_orders": orders}.get, kept_times)
     steps = [([(20, 6), (30, 4)], 10, at(30)), ([(10, 5)], 15, at(20)), ([(20, -9)], 6, None)]
     for receipts, received_qty, filled_ts in steps:
         rows = [{"received_ts": at(minute), "qty": Decimal(qty)} for minute, qty in receipts]

@@ -32,11 +32,11 @@ SCRIPTS = {
     f"archive-sensors {_STORED}; load-sensors --store {{folder}}; "
     "compact-sensors --store {folder}": "sensor_readings/*/day=2024-02-25/*.parquet",
     f"stream-replica labels {_STORED}": "labels_latest_changes/*/*.parquet",
-    f"stream-stock-feed {_STORED} --since 2024-02-01": "stock_feed/*/*/*.parquet",
+    f"stream-stock-feed {_STORED} --since 2024-02-01": "stock_feed_boxes/*/*.parquet",
     f"stream-stock-sync {_STORED} {_MES} --since 2024-02-01": "outcome_log/*/*.parquet",
     f"stream-boxes {_STORED}": "received_boxes/*/*.parquet",
     f"stream-settlement {_STORED}": "posting_ledger/*/*.parquet",
-    f"stream-completion {_STORED}": "order_completion/*/*/*.parquet",
+    f"stream-completion {_STORED}": "order_completion/*/*.parquet",
     f"stream-call-health {_STORED}": "call_health/*/*.parquet",
     f"stream-sensor-hours {_STORED}": "sensor_hours/*/*.parquet",
     "report extracts.orders.order_book --tables {tables} --out {folder}/book": "book/*.parquet",
