@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, load_ranks
 from lotloom.llm.clustering import cluster_embeddings
+from lotloom.llm.frames import stored_result
 from lotloom.llm.jaccard_join import jaccard_components
 from lotloom.llm.language import fit_languages, identify_languages
 from lotloom.llm.multi_index import nearest_neighbours
@@ -18,13 +19,16 @@ from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.llm.tokenizing import tokenizer_file
 from lotloom.llm.vectors import fixed_point, is_complete, vector_lengths
 from lotloom.llm.whitening import fit_whitening, identity_error, whiten
-from lotloom.operators.bags import union_all
+from lotloom.operators.bags import union_aligned, union_all
 from lotloom.session import SMALL_ARROW_BATCHES
 from lotloom.sources.tables import empty_table, table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 RANKED_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+MIN_REPEAT_BYTES = 400
+# Fifty words of five bytes each, so that a repeated passage of more than fifty words counts even if they are short.
+MIN_PASSAGE_BYTES = 250
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
 
@@ -47,18 +51,29 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes or more, and what it keeps.
+    """What each document loses to repeats of ``MIN_REPEAT_BYTES`` or more, and what it keeps.
 
-    The digest is that of the remaining bytes. In ``text``, a character that a cut went through is U+FFFD.
+    The digest is that of the remaining bytes. In ``text``, a character that a cut went through is U+FFFD. A passage of
+    over fifty words can be too short to go, so ``n_passage_bytes`` also counts the repeats from ``MIN_PASSAGE_BYTES``
+    on. Every long repeat consists of such short ones, so only the documents that have them are searched again.
     """
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
     n_removed = n_bytes - F.length("kept")
-    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=400).select(
+
+    def count_passages() -> DataFrame:
+        return remove_repeats(docs, MIN_PASSAGE_BYTES).select(*docs.columns, n_removed.alias("n_passage_bytes"))
+
+    counted, may_lose = stored_result(spark, count_passages), F.col("n_passage_bytes") >= MIN_REPEAT_BYTES
+    whole = counted.where(~may_lose).withColumn("kept", F.coalesce("text", F.lit("")).cast("binary"))
+    return union_aligned(remove_repeats(counted.where(may_lose), MIN_REPEAT_BYTES), whole).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         n_removed.alias("n_removed"),
-        F.size("removed").cast("bigint").alias("n_spans"),
+        F.zeroifnull(F.array_size("removed")).cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage_bytes",
+        (F.col("n_passage_bytes") > 0).alias("has_repeated_passage"),
         (n_removed / F.greatest(n_bytes, F.lit(1))).alias("removed_share"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

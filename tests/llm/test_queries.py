@@ -34,7 +34,8 @@ def _documents():
     passage, long = prose(source, 90, "fr"), prose(source, 1_500)
     # The addresses and numbers are made up for the test.
     personal = "é jo@example.com 192.0.2.1 300.1.1.1, 4242 4242 4242 4242 +1 (202) 555-0143 or (202) 555-0144"
-    others = [long, edited(source, long, 3), f"{passage}à one", f"two {passage}â", personal, *ODD_TEXTS]
+    others = [long, edited(source, long, 3), f"{passage}à one", f"two {passage}â", passage[:280], personal]
+    others += ODD_TEXTS
     return [(at, *row) for at, row in enumerate([*texts, *((text, None) for text in others)])]
 
 
@@ -67,17 +68,23 @@ def is_held_out(doc_id):
 
 
 def test_suffix_array_dedup(spark, folder):
-    encoded, expected = {doc_id: text.encode() for doc_id, text in TEXTS.items()}, Counter()
-    windows = Counter(data[at : at + 400] for data in encoded.values() for at in range(len(data) - 399))
-    for doc_id, data in encoded.items():
-        is_cut = np.zeros(len(data), bool)
-        for at in range(len(data) - 399):
-            is_cut[at : at + 400] |= windows[data[at : at + 400]] > 1
+    encoded, expected = [text.encode() for text in TEXTS.values()], Counter()
+
+    def covered_by_repeats(width):
+        windows = Counter(data[at : at + width] for data in encoded for at in range(len(data) - width + 1))
+        for data in encoded:
+            is_covered = np.zeros(len(data), bool)
+            for at in range(len(data) - width + 1):
+                is_covered[at : at + width] |= windows[data[at : at + width]] > 1
+            yield is_covered
+
+    for doc_id, data, is_cut, in_passage in zip(TEXTS, encoded, covered_by_repeats(400), covered_by_repeats(250)):
         kept, n_spans = np.frombuffer(data, np.uint8)[~is_cut].tobytes(), (np.diff(is_cut, prepend=0) == 1).sum()
-        share = is_cut.sum() / max(len(data), 1)
-        expected[doc_id, len(data), is_cut.sum(), n_spans, digest(kept), share, kept.decode(errors="replace")] += 1
-    assert bag(queries.suffix_array_dedup(spark, folder)) == expected
-    assert any("\ufffd" in row[-1] for row in expected)
+        more = in_passage.sum(), in_passage.any(), is_cut.sum() / max(len(data), 1), kept.decode(errors="replace")
+        expected[doc_id, len(data), is_cut.sum(), n_spans, digest(kept), *more] += 1
+    found = queries.suffix_array_dedup(spark, folder).collect()
+    assert Counter(map(tuple, found)) == expected
+    assert any("\ufffd" in row.text for row in found) and any(row.n_passage_bytes > row.n_removed == 0 for row in found)
 
 
 def test_multi_index_neighbours(spark, folder):
