@@ -14,13 +14,11 @@ from lotloom.llm.language import fit_languages, identify_languages
 from lotloom.llm.packing import pack_sequences
 from lotloom.llm.pii import fit_span_model, redact_personal_data
 from lotloom.llm.pii_examples import planted_examples
-from lotloom.llm.queries import SEQUENCE_TOKENS, prepare_session, read_corpus_table, training_pieces
+from lotloom.llm.queries import MIN_PASSAGE_BYTES, SEQUENCE_TOKENS, prepare_session, read_corpus_table, training_pieces
 from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.storage import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
-# Fifty words of five bytes each, so that a repeated passage of more than fifty words goes even if they are short.
-MIN_PASSAGE_BYTES = 250
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
