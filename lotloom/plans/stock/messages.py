@@ -49,6 +49,11 @@ def expand_commands(movements: DataFrame) -> DataFrame:
     )
 
 
+def takes_box_back(command: Mapping[str, object]) -> bool:
+    """Whether the command is a stock-out that follows its own stock-in, which the MES needs a moment to book."""
+    return command["direction"] == OUT and command["box_no"] is not None
+
+
 def render_requests(
     commands: DataFrame, run_ts: datetime, sender: Sender = Sender(), last_issued: str | None = None
 ) -> DataFrame:

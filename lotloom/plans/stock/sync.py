@@ -13,6 +13,7 @@ from lotloom.plans.stock.messages import Sender, expand_commands, render_request
 from lotloom.plans.stock.movements import IN_OUT, Cursors, StockTables, net_movements, received_boxes
 from lotloom.plans.stock.outcomes import SYNC_JOB, call_outcomes, outcome_log, read_cursors, rows_to_log
 from lotloom.sinks.dispatch import DEFAULT_CONNECTIONS, Answer, Outbox, Transport
+from lotloom.sinks.pacing import Pacing
 from lotloom.sinks.tables import AppendTable, run_name, unfinished_runs
 from lotloom.sources.parameters import Scope
 from lotloom.storage import materialize, scratch_scope
@@ -25,6 +26,10 @@ _CALL_COLUMNS = """
 _PAYLOAD_COLUMNS = "customer_lot string, movement string, function_id string, request_xml string"
 
 
+class RequestsWaitingError(ConnectionError):
+    """The MES is down, and a run's requests have been held back for the next run to send."""
+
+
 def stock_outbox(spark: SparkSession, store: str) -> Outbox:
     return Outbox(spark, f"{store}/stock_outbox", "order_no", ["transaction_id"], _CALL_COLUMNS, _PAYLOAD_COLUMNS)
 
@@ -54,7 +59,8 @@ class StockSync:
     """Sends stock commands through ``transport`` and keeps requests, answers and the outcome log under ``store``.
 
     Requests are stored before they are sent, and answers before they are logged. After a crash the next run,
-    whatever its time, first finishes the interrupted one under the same transaction ids.
+    whatever its time, first finishes the interrupted one under the same transaction ids. It does the same for a run
+    that has ended in ``RequestsWaitingError`` because its ``pacing`` held requests back.
     """
 
     spark: SparkSession
@@ -63,6 +69,7 @@ class StockSync:
     sender: Sender = Sender()
     senders: int | None = None
     connections: int = DEFAULT_CONNECTIONS
+    pacing: Pacing = Pacing()
 
     @property
     def outbox(self) -> Outbox:
@@ -124,7 +131,10 @@ class StockSync:
         return self.log.read(run)
 
     def _finish(self, run: str) -> None:
-        calls = self.outbox.dispatch(run, partial(_send_if_rendered, self.transport), self.senders, self.connections)
+        transport = partial(_send_if_rendered, self.transport)
+        calls = self.outbox.dispatch(run, transport, self.senders, self.connections, self.pacing)
+        if n_waiting := self.outbox.count_waiting(run):
+            raise RequestsWaitingError(f"{n_waiting} requests of {run} wait for the MES to answer again")
         if run.startswith(REPLAY_JOB):
             # A replay expects refusals, so it does not read what the MES says.
             outcomes = call_outcomes(calls.withColumn("body", F.lit("")), "ok_replay")

@@ -2,14 +2,16 @@
 
 import copy
 import threading
+import time
 import urllib.error
 import urllib.request
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import AbstractContextManager, closing, nullcontext
 from dataclasses import dataclass
-from functools import partial
+from http import HTTPStatus
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
@@ -27,6 +29,7 @@ from lotloom import storage
 from lotloom.functions.times import slot_number
 from lotloom.operators.joins import drop_keys
 from lotloom.operators.ordered import row_number, scan_ordered
+from lotloom.sinks.pacing import CircuitBreaker, Pacing, TokenBucket, share_out, sleep_until
 from lotloom.sinks.tables import AppendTable
 from lotloom.sources.tables import empty_table
 from lotloom.storage import task_filesystem
@@ -35,6 +38,11 @@ DEFAULT_WAVE_SIZE = 50_000
 DEFAULT_CONNECTIONS = 4
 ANSWERS_PER_SAVE = 50
 
+_ANSWERS = "answers"
+_JOURNALS = "journals"
+_CALL_SCHEMA = """
+    http_code int, body string, error string, turn bigint, dispatch_no int, attempt_no int, is_final boolean"""
+
 
 class Answer(NamedTuple):
     http_code: int
@@ -73,7 +81,9 @@ class Outbox:
 
     A task saves its answers to a journal after every ``ANSWERS_PER_SAVE``. When it is lost, or the whole job is, only
     the fewer that it had not saved and the calls under way are sent again. Delivery is therefore at least once, and a
-    request should carry an id by which the receiver recognises a repeat.
+    request should carry an id by which the receiver recognises a repeat. The journal goes once its wave is stored.
+
+    Every call has a row in ``answers``. The one that ends its request ``is_final``; a request without one is waiting.
     """
 
     spark: SparkSession
@@ -91,8 +101,7 @@ class Outbox:
 
     @property
     def answers(self) -> AppendTable:
-        schema = f"{self.columns}, http_code int, body string, error string"
-        return AppendTable(self.spark, f"{self.root}/answers", schema)
+        return AppendTable(self.spark, f"{self.root}/{_ANSWERS}", f"{self.columns}, {_CALL_SCHEMA}")
 
     def enqueue(self, requests: DataFrame, run: str, place: str | None = None) -> None:
         """Store the requests of ``run``.
@@ -103,42 +112,86 @@ class Outbox:
         if place is None:
             requests, place = scan_ordered(requests, [self.key], self.order_by, _place=row_number()), "_place"
         turns = {"turn": F.col(place), "wave": slot_number(F.col(place) - 1, self.wave_size)}
-        self.requests.append(requests.withColumns(turns), run)
+        self.requests.append(requests.withColumns(turns), run, n_requests=F.count("*"), n_waves=F.max("wave") + 1)
 
     def dispatch(
-        self, run: str, transport: Transport, senders: int | None = None, connections: int = DEFAULT_CONNECTIONS
+        self,
+        run: str,
+        transport: Transport,
+        senders: int | None = None,
+        connections: int = DEFAULT_CONNECTIONS,
+        pacing: Pacing = Pacing(),
     ) -> DataFrame:
-        """Send those requests of ``run`` that have no saved answer, and return all of the run's answers.
+        """Send those requests of ``run`` that are waiting, and return all of the run's final answers.
 
         ``senders`` tasks send at once, each for ``connections`` keys at a time, so a slow key holds up no other. An
-        exception from the transport is stored in ``error``, and later requests still go out.
+        exception from the transport is stored in ``error``. Unless ``pacing`` holds them back for a later dispatch,
+        the requests after a failed one still go out.
         """
-        requests = self.requests.read(run)
-        last_wave = requests.agg(F.max("wave")).first()[0]
-        waves = [] if last_wave is None else [f"{run}-wave-{number}" for number in range(last_wave + 1)]
-        schema = f"{self.answers.schema}, turn bigint"
-        identity, journal_schema = [self.key, "turn"], to_arrow_schema(StructType.fromDDL(schema))
-        for number, wave in enumerate(waves):
-            if self.answers.has(wave):
+        senders = senders or self.spark.sparkContext.defaultParallelism
+        senders = min(senders, pacing.rate or senders)
+        for wave in range(self.requests.measures(run)["n_waves"] or 0):
+            due, n_earlier = self._waiting(run, wave), len(self._dispatches(run, wave))
+            if n_earlier and due.isEmpty():
                 continue
-            journals = storage.qualified(self.spark, f"{self.root}/journals/{wave}")
-            unsent, saved = requests.where(F.col("wave") == number), empty_table(self.spark, schema)
-            if storage.exists(self.spark, journals):
-                saved = self.spark.read.schema(schema).parquet(journals, recursiveFileLookup=True)
-                unsent = drop_keys(unsent, saved, identity, nulls_match=True)
-            send = partial(_send, transport, connections, self.key, f"{journals}/{uuid.uuid4().hex}", journal_schema)
-            queues = unsent.repartition(senders or self.spark.sparkContext.defaultParallelism, self.key)
-            answers = queues.sortWithinPartitions(*identity).mapInArrow(send, schema)
-            self.answers.append(answers.unionByName(saved.dropDuplicates(identity)), wave)
-        return self.answers.read_runs(waves)
+            if wave and pacing.may_leave_requests:
+                due = drop_keys(due, self._waiting(run, wave - 1), [self.key], nulls_match=True)
+            sender = _Sender(transport, self.key, connections, pacing, dispatch_no=n_earlier + 1)
+            self._send_wave(due, f"{run}-wave-{wave}-{sender.dispatch_no}", sender, senders)
+        return self.answers.read_runs(self._dispatches(run)).where("is_final")
+
+    def count_waiting(self, run: str) -> int:
+        """The number of requests of ``run`` that have no final answer yet. No row is read for it."""
+        n_final = sum(self.answers.measures(name)["n_final"] for name in self._dispatches(run))
+        return self.requests.measures(run)["n_requests"] - n_final
+
+    def _dispatches(self, run: str, wave: int | None = None) -> list[str]:
+        prefix = f"{run}-wave-" if wave is None else f"{run}-wave-{wave}-"
+        return [name for name in self.answers.runs() if name.startswith(prefix)]
+
+    def _waiting(self, run: str, wave: int) -> DataFrame:
+        requests, dispatches = self.requests.read(run).where(F.col("wave") == wave), self._dispatches(run, wave)
+        return self._without_answered(requests, self.answers.read_runs(dispatches)) if dispatches else requests
+
+    def _without_answered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
+        return drop_keys(requests, answers.where("is_final"), [self.key, "turn"], nulls_match=True)
+
+    def _send_wave(self, due: DataFrame, name: str, sender: "_Sender", n_tasks: int) -> None:
+        schema, journals = self.answers.schema, f"{self.root}/{_JOURNALS}"
+        saved = empty_table(self.spark, schema)
+        if crashed := [own for own in storage.child_names(self.spark, journals) if own.startswith(f"{name}.")]:
+            folders = (f"{journals}/{own}" for own in crashed)
+            saved = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+            saved = saved.where("NOT is_final").union(saved.where("is_final").dropDuplicates([self.key, "turn"]))
+            due = self._without_answered(due, saved)
+
+        task, tokens = F.pmod(F.hash(self.key), F.lit(n_tasks)), {}
+        if sender.pacing.rate:
+            loads = dict(due.groupBy(task).count().collect())
+            tokens = share_out(min(sender.pacing.rate, sum(loads.values()) * sender.pacing.tries), loads)
+        queues = due.repartitionById(n_tasks, task).sortWithinPartitions(self.key, "turn")
+        journal_schema = to_arrow_schema(StructType.fromDDL(schema))
+        with storage.kept_until_done(self.spark, f"{journals}/{name}.") as folder:
+            answers = queues.mapInArrow(lambda batches: sender.run(batches, folder, journal_schema, tokens), schema)
+            self.answers.append(answers.unionByName(saved), name, n_final=F.count_if("is_final"))
+
+
+def spent_journals(spark: SparkSession, root: str) -> list[str]:
+    """The journal folders that crashed runs have left in the outbox ``root``, and whose waves are stored by now."""
+    names, answers = storage.child_names(spark, f"{root}/{_JOURNALS}"), AppendTable(spark, f"{root}/{_ANSWERS}", "")
+    return [f"{root}/{_JOURNALS}/{name}" for name in names if answers.has(name.rpartition(".")[0])]
 
 
 class _Journal:
-    """The answers of one task, in small Parquet files that outlive it. Any thread may add to it."""
+    """The answers of one task, in small Parquet files that outlive it. Any thread may add to it.
+
+    One thread of its own writes the files, in the order in which they filled up. So what is saved of a key is always
+    its first answers, and only the sender that filled a file waits for it.
+    """
 
     def __init__(self, folder: str, schema: pa.Schema) -> None:
         (self._filesystem, self._folder), self._schema = task_filesystem(folder), schema
-        self._unsaved, self._saved, self._lock = [], deque(), threading.RLock()
+        self._unsaved, self._saved, self._lock, self._writer = [], deque(), threading.Lock(), ThreadPoolExecutor(1)
         self._filesystem.create_dir(self._folder)
 
     def earlier_answers(self) -> Iterator[dict[str, Any]]:
@@ -151,58 +204,102 @@ class _Journal:
     def add(self, answer: Mapping[str, Any]) -> None:
         with self._lock:
             self._unsaved.append(answer)
-            if len(self._unsaved) >= ANSWERS_PER_SAVE:
-                self.save()
+            if len(self._unsaved) < ANSWERS_PER_SAVE:
+                return
+            writing, self._unsaved = self._writer.submit(self._write, self._unsaved), []
+        writing.result()
 
-    def save(self) -> None:
-        with self._lock:
-            if self._unsaved:
-                unit, name = pa.RecordBatch.from_pylist(self._unsaved, self._schema), f"{uuid.uuid4().hex}.parquet"
-                with self._filesystem.open_output_stream(f"{self._folder}/.{name}", buffer_size=1 << 16) as file:
-                    pq.write_table(pa.table(unit), file, use_dictionary=False, write_statistics=False)
-                self._filesystem.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")
-                self._saved.append(unit)
-                self._unsaved = []
+    def close(self) -> None:
+        self._writer.shutdown()
+        if self._unsaved:
+            self._write(self._unsaved)
 
     def take_saved(self) -> Iterator[pa.RecordBatch]:
         while self._saved:
             yield self._saved.popleft()
 
+    def _write(self, answers: list[Mapping[str, Any]]) -> None:
+        unit, name = pa.RecordBatch.from_pylist(answers, self._schema), f"{uuid.uuid4().hex}.parquet"
+        with self._filesystem.open_output_stream(f"{self._folder}/.{name}", buffer_size=1 << 16) as file:
+            pq.write_table(pa.table(unit), file, use_dictionary=False, write_statistics=False)
+        self._filesystem.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")
+        self._saved.append(unit)
 
-def _send(
-    transport: Transport, connections: int, key: str, folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send one task's requests, which come sorted by key and turn. A thread takes one key's requests at a time."""
-    journal, identity = _Journal(f"{folder}/{TaskContext.get().partitionId()}", schema), itemgetter(key, "turn")
-    answered = {identity(answer): answer for answer in journal.earlier_answers()}
-    yield pa.RecordBatch.from_pylist(list(answered.values()), schema)
-    thread = threading.local()
 
-    def connect() -> None:
-        thread.transport = copy.deepcopy(transport)
+@dataclass(frozen=True)
+class _Sender:
+    """What each task of one wave does."""
 
-    def send_in_order(queue: list[dict[str, Any]]) -> None:
+    transport: Transport
+    key: str
+    connections: int
+    pacing: Pacing = Pacing()
+    dispatch_no: int = 1
+
+    def run(
+        self, batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema, tokens: Mapping[int, int]
+    ) -> Iterator[pa.RecordBatch]:
+        """Send one task's requests, which come sorted by key and turn. A thread takes one key's requests at a time."""
+        task, identity = TaskContext.get().partitionId(), itemgetter(self.key, "turn")
+        journal, breaker = _Journal(f"{folder}/{task}", schema), CircuitBreaker(self.pacing.breaks_after)
+        earlier = list(journal.earlier_answers())
+        answered = {identity(answer): answer for answer in earlier if answer["is_final"]}
+        yield pa.RecordBatch.from_pylist([*answered.values(), *(own for own in earlier if not own["is_final"])], schema)
+        token, thread = TokenBucket(tokens.get(task, 1)).token if self.pacing.rate else nullcontext, threading.local()
+
+        def connect() -> None:
+            thread.transport = copy.deepcopy(self.transport)
+
+        def send_in_order(queue: list[dict[str, Any]]) -> None:
+            for answer in self._calls(queue, thread.transport, token, breaker):
+                journal.add(answer)
+
+        unsent = (request for batch in batches for request in _as_mappings(batch) if identity(request) not in answered)
+        with closing(journal), ThreadPoolExecutor(self.connections, initializer=connect) as pool:
+            running = set()
+            for _, queue in groupby(unsent, itemgetter(self.key)):
+                running.add(pool.submit(send_in_order, list(queue)))
+                if len(running) > self.connections:
+                    finished, running = wait(running, return_when=FIRST_COMPLETED)
+                    for sending in finished:
+                        sending.result()
+                    yield from journal.take_saved()
+            for sending in running:
+                sending.result()
+        yield from journal.take_saved()
+
+    def _calls(
+        self,
+        queue: list[dict[str, Any]],
+        transport: Transport,
+        token: Callable[[], AbstractContextManager],
+        breaker: CircuitBreaker,
+    ) -> Iterator[dict[str, Any]]:
+        """Make the calls for one key's requests, until one of them has to wait, and yield what came of each."""
+        # The key's previous call may have been made by another task just now.
+        pacing, last_call = self.pacing, time.monotonic()
         for request in queue:
-            try:
-                answer = Answer(*thread.transport(request))._asdict()
-            except Exception as error:
-                answer = {"error": f"{type(error).__name__}: {error}"}
-            journal.add(request | answer)
-
-    unsent = (request for batch in batches for request in _as_mappings(batch) if identity(request) not in answered)
-    with ThreadPoolExecutor(connections, initializer=connect) as pool:
-        running = set()
-        for _, queue in groupby(unsent, itemgetter(key)):
-            running.add(pool.submit(send_in_order, list(queue)))
-            if len(running) > connections:
-                finished, running = wait(running, return_when=FIRST_COMPLETED)
-                for sending in finished:
-                    sending.result()
-                yield from journal.take_saved()
-        for sending in running:
-            sending.result()
-    journal.save()
-    yield from journal.take_saved()
+            for attempt_no in range(1, pacing.tries + 1):
+                if breaker.is_open:
+                    return
+                sleep_until(last_call + pacing.pause_for(request, attempt_no))
+                with token():
+                    answer = _answer(transport, request)
+                has_failed, last_call = answer.get("http_code") != HTTPStatus.OK, time.monotonic()
+                breaker.record(has_failed)
+                is_final = not has_failed or (attempt_no == pacing.tries and not (pacing.holds_keys or breaker.is_open))
+                yield dict(request, **answer, dispatch_no=self.dispatch_no, attempt_no=attempt_no, is_final=is_final)
+                if is_final:
+                    break
+            else:
+                return
+
+
+def _answer(transport: Transport, request: Mapping[str, Any]) -> dict[str, Any]:
+    try:
+        return Answer(*transport(request))._asdict()
+    except Exception as error:
+        return {"error": f"{type(error).__name__}: {error}"}
 
 
 def _as_mappings(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:

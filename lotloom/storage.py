@@ -85,27 +85,40 @@ def set_aside(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def publishing(spark: SparkSession, target: str, replaced: Sequence[str] = ()) -> Iterator[str]:
+def publishing(
+    spark: SparkSession, target: str, replaced: Sequence[str] = (), tentative: bool = False
+) -> Iterator[str]:
     """Yield a hidden folder to write into, and rename it to ``target`` if the block succeeds.
 
     Readers see all of ``target`` or none of it, so its existence also tells a restarted job that the write is done.
-    The folders in ``replaced`` are ``set_aside`` just before, so that no reader sees both old and new.
+    The folders in ``replaced`` are ``set_aside`` just before, so that no reader sees both old and new. A ``tentative``
+    draft lies in the scratch area if that is on the same file system, so giving it up leaves not even an empty folder.
     """
+    filesystem, target_location = _locate(spark, target)
     draft = f"{posixpath.dirname(target)}/_drafts/{uuid.uuid4().hex}"
-    filesystem, draft_location = _locate(spark, draft)
-    _, target_location = _locate(spark, target)
+    if tentative and _locate(spark, _shared_folder(spark))[0].getUri() == filesystem.getUri():
+        draft = scratch_folder(spark, "draft")
+    _, draft_location = _locate(spark, draft)
     try:
         yield draft
         for folder in replaced:
             set_aside(spark, folder)
         if filesystem.exists(target_location):
             raise FileExistsError(f"another writer has published {target}")
-        if not filesystem.rename(draft_location, target_location):
+        if not (filesystem.mkdirs(target_location.getParent()) and filesystem.rename(draft_location, target_location)):
             raise OSError(f"could not publish {target}")
     finally:
         filesystem.delete(draft_location, True)
 
 
+@contextmanager
+def kept_until_done(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Yield a new folder whose path starts with ``prefix``. It outlives a failure of the block, but not its success."""
+    filesystem, location = _locate(spark, f"{prefix}{uuid.uuid4().hex}")
+    yield filesystem.makeQualified(location).toString()
+    filesystem.delete(location, True)
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="lotloom-", ignore_cleanup_errors=True)

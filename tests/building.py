@@ -38,8 +38,8 @@ def crashing_after(writes: int) -> Iterator[None]:
     publishing, allowance = storage.publishing, iter(range(writes))
 
     @contextmanager
-    def fragile(spark: SparkSession, target: str, replaced: Sequence[str] = ()) -> Iterator[str]:
-        with publishing(spark, target, replaced) as draft:
+    def fragile(spark: SparkSession, target: str, replaced: Sequence[str] = (), **options: bool) -> Iterator[str]:
+        with publishing(spark, target, replaced, **options) as draft:
             yield draft
             if "/alerts/" not in target and next(allowance, None) is None:
                 raise Crash(target)

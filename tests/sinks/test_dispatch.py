@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 
 from lotloom.sinks import dispatch
 from lotloom.sinks.dispatch import ANSWERS_PER_SAVE, Answer, HttpTransport, Outbox
+from lotloom.sinks.retention import superseded_table_files
 from tests.building import Crash, bag, crashing_after, table
 
 COLUMNS = "key string, place int"
@@ -50,6 +51,7 @@ def test_a_failure_neither_stops_nor_reorders_later_requests(outbox, tmp_path):
     assert arrivals(tmp_path, "cold") == list(range(5))
     assert bag(answers, "http_code", "error") == {(200, None): 103, (None, "TimeoutError: no answer"): 2}
     assert ("hot", 99, "h99") in bag(answers, "key", "place", "body")
+    assert os.listdir(f"{outbox.root}/journals") == [] and outbox.count_waiting("run") == 0
 
 
 def test_a_restart_sends_nothing_again_when_only_a_wave_s_table_was_lost(outbox, tmp_path):
@@ -60,6 +62,8 @@ def test_a_restart_sends_nothing_again_when_only_a_wave_s_table_was_lost(outbox,
     assert arrivals(tmp_path, "hot") == list(range(100))
     assert arrivals(tmp_path, "cold") == list(range(5))
     assert Counter(bag(answers, "key", "place").values()) == {1: 105}
+    (left_by_the_crash,) = Path(outbox.root, "journals").iterdir()
+    assert superseded_table_files(outbox.spark, str(tmp_path)) == [str(left_by_the_crash)]
 
 
 def test_a_crash_near_the_end_sends_only_the_unsaved_tail_again(spark, store, tmp_path):
@@ -79,10 +83,11 @@ def test_a_crash_near_the_end_sends_only_the_unsaved_tail_again(spark, store, tm
 
 def test_a_retried_task_takes_over_what_its_lost_attempt_saved(tmp_path):
     requests = pa.record_batch({"key": ["k"] * 120, "turn": range(120), "place": range(120), "text": ["t"] * 120})
-    schema = pa.schema({"key": pa.string(), "turn": pa.int64(), "body": pa.string()})
+    schema = pa.schema({"key": pa.string(), "turn": pa.int64(), "body": pa.string(), "is_final": pa.bool_()})
+    sender = dispatch._Sender(recording_transport(tmp_path), "key", connections=2)
     with mock.patch.object(dispatch.TaskContext, "get", return_value=mock.Mock(partitionId=lambda: 0)):
         for batch in (requests[:70], requests):
-            answers = list(dispatch._send(recording_transport(tmp_path), 2, "key", f"file:{tmp_path}", schema, [batch]))
+            answers = list(sender.run([batch], f"file:{tmp_path}", schema, tokens={}))
     assert arrivals(tmp_path, "k") == sorted(pa.Table.from_batches(answers)["turn"].to_pylist()) == list(range(120))
 
 
