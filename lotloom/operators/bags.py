@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_CHUNK = 1 << 16
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -34,3 +36,18 @@ def except_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that occur exactly once in ``rows`` and never in ``others``."""
     counted = count_occurrences(_own=rows, _other=others)
     return counted.where((F.col("_own") == 1) & (F.col("_other") == 0)).select(*rows.columns)
+
+
+def subtract_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows`` with as many copies of each row taken out as ``others`` has. NaN equals NaN.
+
+    Copies are counted before they are shuffled. Unlike ``exceptAll``, this also spreads the copies that are left of one
+    row over many tasks.
+    """
+    left = count_occurrences(_own=rows, _other=others).withColumn("_left", F.col("_own") - F.col("_other"))
+    still_to_come = F.sequence("_left", F.lit(1), F.lit(-_COPIES_PER_CHUNK))
+    chunks = left.where("_left > 0").withColumn("_left", F.explode(still_to_come))
+    # A chunk is one small row here, so adaptive execution must not be left to merge the partitions.
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_left")
+    copies = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_CHUNK)))
+    return spread.withColumn("_left", F.explode(copies)).select(*rows.columns)

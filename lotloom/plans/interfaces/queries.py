@@ -1,13 +1,18 @@
-"""The interface load, ready to run on a folder of tables. It delivers into a scratch folder."""
+"""The interface load and the table import, ready to run on a folder of tables. They write to a scratch folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotloom.operators.bags import union_all
+from lotloom.plans.interfaces.imports import TableImport
 from lotloom.plans.interfaces.load import arrivals, load_interfaces
 from lotloom.sources.parameters import LIVE_SCOPE, Scope
 from lotloom.storage import scratch_folder
-from lotloom.systems import FolderSystem
+from lotloom.systems import FolderSystem, input_table
+
+UNTIMED_TABLES = {"posting_ledger": "batch_id", "erp_results": "posting_date", "time_settings": "process_no"}
+"""The tables that have no time column to be sliced by, each with the column that serves instead."""
 
 
 def load_interface_tables(
@@ -17,3 +22,12 @@ def load_interface_tables(
     target = FolderSystem(spark, scratch_folder(spark, "interfaces"))
     load_interfaces(spark, FolderSystem(spark, data_dir), target, scratch_folder(spark, "load"), scope, run_date)
     return arrivals(target)
+
+
+def import_source_tables(spark: SparkSession, data_dir: str, slices: int = 16) -> DataFrame:
+    """Copy the ``UNTIMED_TABLES`` in even slices, and describe each slice of the stored copies."""
+    source, store = FolderSystem(spark, data_dir), scratch_folder(spark, "imports")
+    imports = [TableImport(spark, store, input_table(name), column) for name, column in UNTIMED_TABLES.items()]
+    for table_import in imports:
+        table_import.run(source, slices)
+    return union_all(*(table_import.summary() for table_import in imports))

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from lotloom import storage
+from lotloom.sinks.buffers import BufferTable
+from lotloom.sinks.dispatch import spent_journals
 from lotloom.sinks.reports import DatedReport
 from lotloom.sinks.tables import VersionedTable
 from lotloom.streaming.state import consumed_relay_files
@@ -16,10 +18,11 @@ PATH_SCHEMA = "path string, is_live boolean"
 
 
 def superseded_table_files(spark: SparkSession, store: str) -> list[str]:
-    """Patterns for the replaced files of every versioned table directly under ``store``, and for its spent relays."""
+    """Patterns for what the tables, buffers, outboxes and relays directly under ``store`` have no more use for."""
     patterns = consumed_relay_files(spark, store)
     for root in (f"{store}/{name}" for name in storage.child_names(spark, store)):
         writes = storage.child_names(spark, root)
+        patterns += spent_journals(spark, root) + BufferTable(spark, root, schema="").superseded_files()
         if writes and all(re.match(r"\d{10}-\w+-", name) for name in writes):
             patterns += VersionedTable(spark, root, schema="").superseded_files()
     return patterns

@@ -132,6 +132,7 @@ class VersionedTable:
     write. To keep reading cheap, no more than ``max_changes`` such versions are live: the latest are gathered into
     one, with the earlier ones that are not much larger. The table is written in full again only once its changes have
     grown to a quarter of its size. Files are sorted by ``keys`` and carry Bloom filters, for ``read_keys`` to skip by.
+    With ``by_range``, a full version is also shuffled so that its files do not overlap, and a key costs one page.
 
     An amendment's rows replace all rows with the same ``keys``. With ``newest_by``, each key instead keeps the one
     row that is greatest in that column, whichever version brought it.
@@ -144,6 +145,7 @@ class VersionedTable:
     keys: Sequence[str] = ()
     newest_by: str | None = None
     max_changes: int = 16
+    by_range: bool = False
 
     def runs(self) -> list[str]:
         return [version.run for version in self._versions()]
@@ -174,7 +176,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the whole table, unless ``run`` has written before."""
-        self._write(conform(rows, self.schema), _FULL, run)
+        rows = conform(rows, self.schema)
+        if self.by_range:
+            # The hash lets a range end within a hot key.
+            rows = rows.repartitionByRange(*self.keys, F.xxhash64(*rows.columns))
+        self._write(rows, _FULL, run)
 
     def extend(self, rows: DataFrame, run: str) -> None:
         """Add rows whose keys the table has never had, unless ``run`` has written before."""

@@ -1,15 +1,26 @@
 """Reading relational databases through JDBC."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TRANSFER_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
+# How the databases that do not call it RAND() draw a new number between 0 and 1 for each row.
+_RANDOM_NUMBER = {
+    "derby": "RANDOM()",
+    "oracle": "DBMS_RANDOM.VALUE",
+    "postgresql": "RANDOM()",
+    "sqlserver": "RAND(CHECKSUM(NEWID()))",
+}
+_LARGE_OBJECT_TYPES = ("BLOB", "CLOB", "NCLOB", "LONGVARBINARY", "LONGVARCHAR", "LONGNVARCHAR")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -29,6 +40,28 @@ class Database:
         rows = self.spark.read.jdbc(self.url, source, predicates=slices and list(slices), properties=options)
         return _move_times(rows, "UTC", self._machine_zone())
 
+    def sample(self, table: str, column: str, kind: str, n_values: int) -> DataFrame:
+        """About ``n_values`` of the column's non-null values, as type ``kind``. No others leave the database."""
+        present = f"FROM {table} WHERE {quoted(column)} IS NOT NULL"
+        (count,) = self.read(f'(SELECT COUNT(*) AS "n" {present}) counted', "n bigint").first()
+        draw = f"{_RANDOM_NUMBER.get(self.url.split(':')[1], 'RAND()')} < {n_values / max(count, 1):E}"
+        return self.read(f"(SELECT {quoted(column)} {present} AND {draw}) drawn", f"{column} {kind}")
+
+    def sortable_columns(self, table: str) -> list[str]:
+        """The table's columns, without the large objects that a database may refuse to compare."""
+        large = {getattr(self.spark._jvm.java.sql.Types, name) for name in _LARGE_OBJECT_TYPES}
+        with closing(self.connect()) as connection:
+            columns = connection.prepareStatement(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            numbers = range(1, columns.getColumnCount() + 1)
+            return [columns.getColumnLabel(number) for number in numbers if columns.getColumnType(number) not in large]
+
+    def connect(self) -> JavaObject:
+        """A JDBC connection from this process, for statements that carry no rows."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
     def for_writing(self, rows: DataFrame) -> DataFrame:
         """``rows`` prepared so that the database stores their wall-clock times as they are."""
         return _move_times(rows, self._machine_zone(), "UTC")

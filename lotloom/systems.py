@@ -5,48 +5,73 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotloom import storage
 from lotloom.operators.joins import drop_keys
-from lotloom.sinks.database import delete_and_insert
-from lotloom.sinks.tables import AppendTable, VersionedTable, conform
-from lotloom.sources.database import Database, quoted, whole_table_slices
-from lotloom.sources.tables import SCHEMAS, column_types, table_path
+from lotloom.sinks.buffers import BufferTable
+from lotloom.sinks.database import delete_and_insert, delete_copies
+from lotloom.sinks.tables import VersionedTable, conform
+from lotloom.sources.database import Database
+from lotloom.sources.slices import SAMPLES_PER_SLICE, Slicing
+from lotloom.sources.tables import SCHEMAS, column_names, column_types, table_path
+
+# The tables whose first column has too few values, or too hot a one, to cut them evenly.
+_SLICE_COLUMNS = {"production_ops": "event_ts", "wip_lots": "received_ts", "sensor_readings": "read_time"}
 
 
 class Table(NamedTuple):
-    """A table of another system. Rows are removed by its never-null ``keys``; without any, it only grows."""
+    """A table of another system. Rows are removed by its never-null ``keys`` or, without any, copy by copy."""
 
     name: str
     schema: str
     keys: Sequence[str] = ()
+    slice_by: str | None = None
+    """The column by which a database should read it in parallel, if not by its first."""
 
 
 class System(Protocol):
     """Every change is made wholly or not at all, and only once for each table and ``batch`` name."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table, slicing: Slicing | None = None) -> DataFrame:
+        """All rows, in parallel. A database reads each slice over a connection of its own; files need no slices."""
+
+    def slicing(self, table: Table, column: str, count: int) -> Slicing:
+        """At most ``count`` ranges of ``column`` with about as many rows each."""
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None: ...
 
     def merge(self, table: Table, removed: DataFrame, added: DataFrame, batch: str) -> None:
         """Delete the rows whose keys are in ``removed``, then add ``added``."""
 
+    def remove(self, table: Table, rows: DataFrame, batch: str) -> None:
+        """Delete from a table without keys as many copies of each row as ``rows`` has. Any further copies stay."""
 
-def read_input(system: System, name: str) -> DataFrame:
+
+def input_table(name: str) -> Table:
     """One of the factory's tables, with its declared schema."""
-    return system.read(Table(name, SCHEMAS[name]))
+    return Table(name, SCHEMAS[name], slice_by=_SLICE_COLUMNS.get(name))
+
+
+def read_input(system: System, name: str) -> DataFrame:
+    return system.read(input_table(name))
 
 
 @dataclass(frozen=True)
 class DatabaseSystem:
-    """Tables that exist in a database. One with a time column is read over ``slices`` connections at once."""
+    """Tables that exist in a database. Each is read in ``slices`` even slices at once, and one more for nulls."""
 
     database: Database
     slices: int = 8
 
-    def read(self, table: Table) -> DataFrame:
-        return conform(self.database.read(table.name, table.schema, self._slices(table)), table.schema)
+    def read(self, table: Table, slicing: Slicing | None = None) -> DataFrame:
+        if slicing is None and (column := self._slice_column(table)):
+            slicing = self.slicing(table, column, self.slices)
+        return conform(self.database.read(table.name, table.schema, slicing and slicing.conditions()), table.schema)
+
+    def slicing(self, table: Table, column: str, count: int) -> Slicing:
+        kind = column_types(table.schema)[column]
+        return Slicing.from_sample(self.database.sample(table.name, column, kind, count * SAMPLES_PER_SLICE), count)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
         delete_and_insert(self.database, table.name, None, conform(rows, table.schema), batch)
@@ -54,13 +79,13 @@ class DatabaseSystem:
     def merge(self, table: Table, removed: DataFrame, added: DataFrame, batch: str) -> None:
         delete_and_insert(self.database, table.name, removed.select(*table.keys), conform(added, table.schema), batch)
 
-    def _slices(self, table: Table) -> list[str] | None:
-        times = [name for name, kind in column_types(table.schema).items() if kind == "timestamp_ntz"]
-        if not times:
-            return None
-        span = f'(SELECT MIN({quoted(times[0])}) AS "low", MAX({quoted(times[0])}) AS "high" FROM {table.name}) span'
-        low, high = self.database.read(span, "low timestamp_ntz, high timestamp_ntz").first()
-        return low and whole_table_slices(times[0], low, high, self.slices)
+    def remove(self, table: Table, rows: DataFrame, batch: str) -> None:
+        delete_copies(self.database, table.name, conform(rows, table.schema), batch)
+
+    def _slice_column(self, table: Table) -> str | None:
+        sortable = self.database.sortable_columns(table.name)
+        preferred = [table.slice_by, *table.keys, *column_names(table.schema)]
+        return next((column for column in preferred if column in sortable), None)
 
 
 @dataclass(frozen=True)
@@ -70,29 +95,38 @@ class FolderSystem:
     spark: SparkSession
     root: str
 
-    def read(self, table: Table) -> DataFrame:
-        if table.keys:
-            return self._versioned(table).read()
-        appended, initial = self._appended(table).read(), self._initial(table)
-        return appended if initial is None else initial.unionByName(appended)
+    def read(self, table: Table, slicing: Slicing | None = None) -> DataFrame:
+        return (self._versioned(table) if table.keys else self._buffer(table)).read()
+
+    def slicing(self, table: Table, column: str, count: int) -> Slicing:
+        values = self.read(table).select(column).where(F.col(column).isNotNull())
+        share = max(count, 1) * SAMPLES_PER_SLICE / max(values.count(), 1)
+        return Slicing.from_sample(values.sample(min(share, 1.0), seed=0), count)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
         if table.keys:
             self.merge(table, rows.limit(0), rows, batch)
         else:
-            self._appended(table).append(rows, batch)
+            self._buffer(table).arrivals.append(rows, batch)
 
     def merge(self, table: Table, removed: DataFrame, added: DataFrame, batch: str) -> None:
-        stored = self._versioned(table)
-        siblings = stored.read_keys(storage.materialize(drop_keys(added.select(*table.keys), removed, table.keys)))
-        stored.amend(siblings.unionByName(conform(added, table.schema)), batch, cleared=removed)
+        """Of the stored rows, only those that share a key with an added row and are not removed are read."""
+        stored, added = self._versioned(table), storage.materialize(conform(added, table.schema))
+        siblings = stored.read_keys(drop_keys(added, removed, table.keys))
+        stored.amend(siblings.unionByName(added), batch, cleared=removed)
+
+    def remove(self, table: Table, rows: DataFrame, batch: str) -> None:
+        if table.keys:
+            raise ValueError(f"{table.name} has keys, so its rows are removed by merging")
+        self._buffer(table).remove(rows, batch)
 
     def _initial(self, table: Table) -> DataFrame | None:
         path = table_path(self.root, table.name)
         return self.spark.read.schema(table.schema).parquet(path) if storage.exists(self.spark, path) else None
 
-    def _appended(self, table: Table) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/{table.name}", table.schema)
+    def _buffer(self, table: Table) -> BufferTable:
+        return BufferTable(self.spark, f"{self.root}/{table.name}", table.schema, self._initial(table))
 
     def _versioned(self, table: Table) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{table.name}", table.schema, self._initial(table), table.keys)
+        root, initial = f"{self.root}/{table.name}", self._initial(table)
+        return VersionedTable(self.spark, root, table.schema, initial, table.keys, by_range=True)

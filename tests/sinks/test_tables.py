@@ -8,6 +8,7 @@ from itertools import chain
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from lotloom.sinks.reports import DatedReport
 from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, run_time
@@ -26,6 +27,13 @@ def test_each_run_appends_once(spark, store):
     assert bag(journal.read("second")) == {("007", 2): 1}
 
 
+def test_measures_are_taken_in_the_write_and_outlive_a_repeated_run(spark, store):
+    journal, measures = AppendTable(spark, store, SCHEMA), {"n": F.count("*"), "top": F.max("value")}
+    for run, values in [("first", [3, 5]), ("empty", []), ("first", [9])]:
+        journal.append(table(spark, SCHEMA, [("k", value) for value in values]).distinct(), run, **measures)
+    assert [journal.measures(run) for run in ("first", "empty")] == [{"n": 2, "top": 5}, {"n": 0, "top": None}]
+
+
 def test_a_missing_column_or_an_unsafe_run_name_is_refused(spark, store):
     journal = AppendTable(spark, store, SCHEMA)
     with pytest.raises(AnalysisException):
@@ -81,6 +89,21 @@ def test_small_changes_to_a_large_table_are_gathered_without_rewriting_it(spark,
     assert loaded < files and len(set(map(os.path.dirname, files - loaded))) == stored.max_changes
 
 
+def test_a_large_change_is_not_gathered_again_with_every_few_small_ones(spark, store):
+    def coded(first, stop, n):
+        return spark.range(first, stop, 1, 1).selectExpr("md5(string(id)) AS code", f"{n} AS n")
+
+    stored = VersionedTable(spark, store, "code string, n int", keys=["code"], max_changes=2)
+    stored.replace(coded(0, 300_000, 0), "load")
+    stored.amend(coded(0, 40_000, 1), "large")
+    files = set(stored.read().inputFiles())
+    for n in (2, 3, 4):
+        stored.amend(coded(n, 5, n), f"small-{n}")
+    assert files < set(stored.read().inputFiles())
+    assert dict(stored.read().groupBy("n").count().collect()) == {0: 260_000, 1: 39_997, 2: 1, 3: 1, 4: 1}
+    assert bag(stored.written_by(["small-2", "small-4"]), "n") == Counter([(2,), (3,), (4,)])
+
+
 def test_a_crash_leaves_the_old_version_readable(spark, store):
     versioned = VersionedTable(spark, store, SCHEMA)
     versioned.replace(table(spark, SCHEMA, [("old", 1)]), "first")

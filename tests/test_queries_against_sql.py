@@ -28,6 +28,7 @@ OTHER_SQL = {"frequent_components_approx": production_sql.FREQUENT_COMPONENTS}
 BEYOND_SQL = {
     "earned_standard_time",
     "evaluate_formulas",
+    "import_source_tables",
     "load_interface_tables",
     "lot_reject_model",
     "order_day_batch_ids",
