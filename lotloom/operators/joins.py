@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotloom.operators.skew import SALT, salt_heavy_keys
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -35,14 +37,18 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], nulls_m
 
 
 def lookup_with_default(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, object]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, object], salted: bool = False
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key, using ``defaults`` where it has no value."""
+    """Add the columns of ``lookup``, which has one row per key, using ``defaults`` where it has no value.
+
+    With ``salted``, the heavy keys of ``rows`` are looked for first, and spread over all tasks whatever their size.
+    """
     filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
-    return join_lookup(rows, lookup, keys).withColumns(filled)
+    joined = join_lookup(*salt_heavy_keys(rows, lookup, keys)).drop(SALT) if salted else join_lookup(rows, lookup, keys)
+    return joined.withColumns(filled)
 
 
-def flag_exists(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_exists(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str, salted: bool = False) -> DataFrame:
     """Add a boolean column ``flag``: does ``other`` have the row's key? Rows are never multiplied."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_with_default(rows, present, keys, {flag: False})
+    return lookup_with_default(rows, present, keys, {flag: False}, salted)

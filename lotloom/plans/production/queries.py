@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotloom.plans.production import usage
+from lotloom.plans.production import flow, usage
 from lotloom.sources.tables import read_table, read_tables
 
 
@@ -24,3 +24,13 @@ def rolling_activity_approx(spark: SparkSession, data_dir: str, days: int = 7) -
 def frequent_components_approx(spark: SparkSession, data_dir: str, least_share: float = 0.002) -> DataFrame:
     """The materials and lots that go into the largest share of production."""
     return usage.frequent_components(read_table(spark, data_dir, "production_ops"), least_share)
+
+
+def component_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every consumed component, whether its lot was made here or bought, and how often that lot was held."""
+    return usage.component_origins(*read_tables(spark, data_dir, "production_ops", "wip_lots", "hold_log"))
+
+
+def operation_flow_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each product's orders take from one operation to the next, and which of these moves is the slowest."""
+    return flow.flow_times(*read_tables(spark, data_dir, "production_ops", "work_orders"))

@@ -24,3 +24,25 @@ named AS (
     UNION ALL SELECT 'LOT', material_lot FROM uses)
 SELECT kind, component_value, count(*) AS use_estimate, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS total_uses
 FROM named WHERE component_value IS NOT NULL GROUP BY kind, component_value QUALIFY 500 * use_estimate >= total_uses"""
+
+COMPONENT_ORIGINS = f"""
+WITH {COMPONENT_USES}
+SELECT *, material_lot IN (SELECT lot_no FROM wip_lots) AS is_own_lot,
+    (SELECT count(DISTINCT hold_no) FROM hold_log WHERE lot_no = material_lot) AS hold_count
+FROM uses WHERE material_lot IS NOT NULL"""
+
+OPERATION_FLOW_TIMES = """
+WITH products AS (SELECT order_no, first(product_no ORDER BY mo_no) AS product_no FROM work_orders GROUP BY ALL),
+finishes AS (
+    SELECT order_no, op_no, epoch_us(max(event_ts)) AS finish FROM production_ops
+    WHERE op_no IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL),
+moves AS (
+    SELECT order_no, lag(op_no) OVER route AS from_op, op_no AS to_op,
+        (finish - lag(finish) OVER route) // 1000000 AS seconds
+    FROM finishes WINDOW route AS (PARTITION BY order_no ORDER BY finish, op_no) QUALIFY from_op IS NOT NULL),
+timed AS (
+    SELECT product_no, from_op, to_op, count(*) AS move_count, sum(seconds)::BIGINT AS total_seconds,
+        list(seconds ORDER BY seconds)[(count(*) + 1) // 2] AS median_seconds,
+        list(seconds ORDER BY seconds)[(9 * count(*) + 9) // 10] AS p90_seconds
+    FROM moves LEFT JOIN products USING (order_no) GROUP BY product_no, from_op, to_op)
+SELECT *, median_seconds = max(median_seconds) OVER (PARTITION BY product_no) AS is_slowest FROM timed"""

@@ -7,8 +7,9 @@ from lotloom.functions.numbers import total_count, total_quantity
 from lotloom.functions.text import work_order_of
 from lotloom.functions.times import parse_day
 from lotloom.operators.bags import union_aligned
-from lotloom.operators.joins import join_lookup
+from lotloom.operators.joins import flag_exists, join_lookup, lookup_with_default
 from lotloom.operators.picking import keep_first
+from lotloom.storage import materialize
 
 REWORK = "Y"
 
@@ -27,6 +28,17 @@ def component_uses(ops: DataFrame) -> DataFrame:
     return ops.select("order_no", "event_ts", F.inline("components")).dropna(subset="material_lot")
 
 
+def component_origins(ops: DataFrame, wip_lots: DataFrame, hold_log: DataFrame) -> DataFrame:
+    """Each of the ``component_uses``, whether the plant made its lot itself, and how many holds that lot has had.
+
+    A bulk lot goes into a large share of all production, so both lookups are salted.
+    """
+    holds = hold_log.groupBy(F.col("lot_no").alias("material_lot")).agg(F.count_distinct("hold_no").alias("hold_count"))
+    own_lots, lot = wip_lots.select(F.col("lot_no").alias("material_lot")), ["material_lot"]
+    flagged = flag_exists(materialize(component_uses(ops)), own_lots, lot, "is_own_lot", salted=True)
+    return lookup_with_default(materialize(flagged), holds, lot, {"hold_count": 0}, salted=True)
+
+
 def scrap_summary(ops: DataFrame, work_orders: DataFrame) -> DataFrame:
     """Good quantity, scrap and rework per product and operation, per product, and in total."""
     totals = [total_count(name).alias(name) for name in ("op_rows", "rework_rows")]

@@ -1,9 +1,11 @@
 """Estimated and subtotalled production reports."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from lotloom.functions.sql import day_sql
-from lotloom.plans.production import queries, usage
+from lotloom.plans.production import flow, queries, usage
 from tests.building import bag, table
 from tests.comparing import connect
 
@@ -35,3 +37,23 @@ def test_empty_text_is_a_value_and_a_missing_lot_is_none(spark):
 def test_the_scrap_report_has_a_total_even_without_production(spark):
     report = usage.scrap_summary(table(spark, "production_ops", []), table(spark, "work_orders", []))
     assert bag(report) == {("TOTAL", None, None, 0, 0, 0, 0, None): 1}
+
+
+def test_flow_times_by_hand(spark):
+    finishes = {
+        "A": [("10", 0), ("20", 10.9), ("30", 30.9), ("30", 30.9), (None, 99)],
+        "B": [("10", 0), ("20", 20), ("30", 40)],
+        "C": [("10", 0), ("20", 5), ("20", 70)],
+        "unknown": [("20", 1), ("10", 1)],
+    }
+    rows = [
+        {"order_no": order, "op_no": op_no, "event_ts": datetime(2024, 2, 1) + timedelta(seconds=second)}
+        for order, own in finishes.items()
+        for op_no, second in own
+    ]
+    orders = table(spark, "work_orders", [{"order_no": order} for order in "ABC"], mo_no="M", product_no="P")
+    assert set(bag(flow.flow_times(table(spark, "production_ops", rows), orders))) == {
+        ("P", "10", "20", 3, 100, 20, 70, True),
+        ("P", "20", "30", 2, 40, 20, 20, True),
+        (None, "10", "20", 1, 0, 0, 0, True),
+    }
