@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotloom.operators.joins import keep_keys
+
 # Bounds what is collected. More keys than this are gathered into ever wider cells.
 MAX_CELLS = 16_384
 
@@ -27,8 +29,8 @@ _Key = bytes | int
 def write_skippable(rows: DataFrame, keys: Sequence[str], path: str, row_group_bytes: int = 16 << 20) -> None:
     """Write files that are each sorted by ``keys``, with short pages and a Bloom filter on the first key.
 
-    Nothing is shuffled, so the files' key ranges overlap. The Bloom filters rule out the files that lack a key, and
-    the sort order finds its page in the others.
+    Nothing is shuffled here, so the files' key ranges may overlap. The Bloom filters rule out the row groups that lack
+    the wanted keys, and the sort order finds their pages in the others.
     """
     options = {
         "parquet.block.size": row_group_bytes,
@@ -61,6 +63,11 @@ def key_filter(wanted: DataFrame, key: str) -> Column:
     return in_ranges
 
 
+def scan_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keep_keys`` for stored ``rows``, skipping what cannot hold the first key. ``wanted`` is read twice."""
+    return keep_keys(rows.where(key_filter(wanted, keys[0])), wanted, keys)
+
+
 def _occupied_cells(keys: DataFrame, key: str) -> list[tuple[_Key, _Key]]:
     """The least and greatest key, in order, of the narrowest cells of which at most ``MAX_CELLS`` hold any."""
     is_text = dict(keys.dtypes)[key] == "string"

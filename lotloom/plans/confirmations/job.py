@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotloom.functions.text import is_digits
 from lotloom.functions.times import parse_day
 from lotloom.operators.identifiers import BATCH_ID_DIGITS
-from lotloom.operators.joins import keep_keys
+from lotloom.operators.pruning import scan_keys
 from lotloom.plans.confirmations import ledger as rules
 from lotloom.plans.confirmations.postings import POSTING_SCHEMA, ConfirmationTables, new_ledger_rows, number_postings
 from lotloom.sinks.tables import AppendTable, VersionedTable, run_name, unfinished_runs
@@ -90,7 +90,7 @@ class ConfirmationJob:
 
     def repost(self, ops: DataFrame, client: str, orders: DataFrame, run_ts: datetime) -> str:
         """Post the days of ``orders`` that the nightly run has passed but the ERP lacks, and return the run's name."""
-        listed = keep_keys(ops, orders, ["order_no"])
+        listed = scan_keys(ops, orders, ["order_no"])
         return self._post("repost", listed, client, run_ts, lambda last: F.col("posting_date") <= _day_text(last))
 
     def _post(

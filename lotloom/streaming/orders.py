@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotloom.operators.joins import join_lookup, keep_keys
+from lotloom.operators.joins import join_lookup
 from lotloom.operators.ordered import running_sum, scan_ordered
-from lotloom.operators.pruning import key_filter
+from lotloom.operators.pruning import key_filter, scan_keys
 from lotloom.plans.closing.selection import received_lots
 from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.storage import materialize
@@ -86,7 +86,7 @@ class CompletionStream:
     def _store(self, tracked: DataFrame, run: str) -> None:
         rows, undecided = tracked.where(~F.col("is_undecided")).drop("is_undecided"), tracked.where("is_undecided")
         if not undecided.isEmpty():
-            history = keep_keys(self.receipts.read().where(key_filter(undecided, "mo_no")), undecided, ["mo_no"])
+            history = scan_keys(self.receipts.read(), undecided, ["mo_no"])
             rows = rows.unionByName(completion(history, self._work_orders(undecided)))
         self.orders.amend(rows, run)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.functions.text import non_empty
 from lotloom.operators.bags import union_aligned
+from lotloom.operators.pruning import key_filter
 from lotloom.plans.stock.messages import expand_commands
 from lotloom.plans.stock.movements import FEED_COLUMNS, IN_OUT, OUT, RECEIPT_KEY, Cursors, is_finished_receipt
 from lotloom.plans.stock.sync import StockSync, take_backs_among
@@ -161,10 +162,9 @@ class ReceiptBoxStream:
         return runner.start(halves, f"{self.store}/checkpoints/received_boxes", self.apply, every)
 
     def apply(self, halves: DataFrame, run: str) -> None:
-        # Document numbers rise with time, so this bound lets the scans skip all but the last few batches.
-        oldest = halves.agg(F.min("batch_id")).first()[0]
+        # Document numbers rise with time, so the filter lets the scans skip all but a few batches.
         earlier_runs = (name for name in self.halves.runs() if name < run)
-        earlier = self.halves.read_runs(earlier_runs).where(F.col("batch_id") >= oldest)
+        earlier = self.halves.read_runs(earlier_runs).where(key_filter(halves, "batch_id"))
         self.halves.append(halves.subtract(earlier), run)
         new, is_line = self.halves.read(run), F.col("box_no").isNotNull()
 

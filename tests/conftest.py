@@ -18,12 +18,15 @@ _QUICK_START = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.ui.explainMode": "simple",
 }
+# Vectored reads bypass the file system's statistics, by which some tests measure how much a job reads.
+_COUNTED_READS = {"spark.hadoop.parquet.hadoop.vectored.io.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = {SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("checkpoints"))}
-    session = build_session("lotloom tests", "local[*]", _QUICK_START | shared)
+    shared["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("lotloom tests", "local[*]", _QUICK_START | _COUNTED_READS | shared)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
