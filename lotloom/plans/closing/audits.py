@@ -11,8 +11,7 @@ from lotloom.functions.times import Period, days_from_to, reporting_window, repo
 from lotloom.operators.bags import union_aligned
 from lotloom.plans.closing.selection import COMPLETED, completed_orders, received_lots
 from lotloom.plans.confirmations.ledger import pending_rows
-from lotloom.sinks.reports import DatedReport, alert_if_rows, alert_table
-from lotloom.storage import materialize
+from lotloom.sinks.reports import DatedReport, alert_if_counted, alert_table
 
 MISMATCH_SCHEMA = """
     mo_no string, order_no string, mo_state string, received_qty decimal(28,3), ordered_qty decimal(18,3)"""
@@ -32,16 +31,16 @@ def mismatch_report(spark: SparkSession, store: str) -> DatedReport:
 def check_quantities(wip_lots: DataFrame, work_orders: DataFrame, store: str, run_date: date) -> DataFrame:
     """Save the mismatches as the report of ``run_date``, raise that day's one alert, and return them.
 
-    A day without mismatches gets neither. A rerun replaces both, and empties them if nothing differs any more.
+    The tables are compared once, while the report is written and its rows are counted. A day without mismatches gets
+    neither report nor alert. A rerun replaces both, and empties them if nothing differs any more.
     """
     spark = wip_lots.sparkSession
-    report = mismatch_report(spark, store)
-    mismatches = materialize(quantity_mismatches(wip_lots, work_orders))
-    if report.has(run_date) or not mismatches.isEmpty():
-        report.save(mismatches, run_date)
-        alert = alert_if_rows(mismatches, "check_quantities", f"received and ordered quantities differ on {run_date}")
+    report, detail = mismatch_report(spark, store), f"received and ordered quantities differ on {run_date}"
+    n_mismatches = report.save(quantity_mismatches(wip_lots, work_orders), run_date, report.has(run_date))
+    if report.has(run_date):
+        alert = alert_if_counted(spark, n_mismatches, "check_quantities", detail)
         alert_table(spark, store).restate(alert, f"check_quantities-{run_date}")
-    return mismatches
+    return report.read(run_date)
 
 
 def window_plan(wip_lots: DataFrame, work_orders: DataFrame, first_run: date, last_run: date) -> DataFrame:

@@ -12,6 +12,7 @@ from lotloom.functions.times import parse_day
 from lotloom.operators.identifiers import assign_batch_ids
 from lotloom.operators.joins import join_lookup
 from lotloom.plans.confirmations.ledger import ADD, ORDER_DAY, PENDING, WRITE_FAILED, gate
+from lotloom.sinks.reports import alert_if_counted, alert_table
 from lotloom.sinks.tables import AppendTable
 from lotloom.systems import System, Table
 
@@ -97,13 +98,14 @@ def new_ledger_rows(postings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConfirmationTables:
-    """The three tables that the ERP reads, and the two that take what was withheld from it."""
+    """The three tables that the ERP reads, the two that take what was withheld from it, and the alerts about that."""
 
     headers: AppendTable
     components: AppendTable
     control: AppendTable
     quarantine: AppendTable
     dead_letters: AppendTable
+    alerts: AppendTable
 
     @classmethod
     def under(cls, spark: SparkSession, store: str) -> "ConfirmationTables":
@@ -113,18 +115,29 @@ class ConfirmationTables:
             AppendTable(spark, f"{store}/confirmation_control", CONTROL_SCHEMA),
             AppendTable(spark, f"{store}/confirmation_quarantine", POSTING_SCHEMA),
             AppendTable(spark, f"{store}/confirmation_dead_letters", DEAD_LETTER_SCHEMA),
+            alert_table(spark, store),
         )
 
     def write(self, postings: DataFrame, run: str) -> None:
-        """Write sound order-days whole and faulty ones not at all. Control rows release a batch, so they go last."""
-        sound, faulty = postings.where(F.col("is_sound")), postings.where(~F.col("is_sound"))
-        self.quarantine.append(faulty, run)
-        self.dead_letters.append(check_order_days(self.quarantine.read(run), "source_counter"), run)
-        self.headers.append(sound, run)
-        self.components.append(sound.select("*", F.inline("components")), run)
+        """Write sound order-days whole and faulty ones not at all. Control rows release a batch, so they go last.
+
+        Each table's rows are counted as they are written. Any dead letters raise one alert with their number.
+        """
+        sound, faulty, n_rows = postings.where(F.col("is_sound")), postings.where(~F.col("is_sound")), F.count("*")
+        self.quarantine.append(faulty, run, n_rows=n_rows)
+        self.dead_letters.append(check_order_days(self.quarantine.read(run), "source_counter"), run, n_rows=n_rows)
+        if n_withheld := self.dead_letters.measures(run)["n_rows"]:
+            detail = f"order-days were withheld from the ERP by {run}"
+            self.alerts.append(alert_if_counted(postings.sparkSession, n_withheld, "confirmations", detail), run)
+        self.headers.append(sound, run, n_rows=n_rows)
+        self.components.append(sound.select("*", F.inline("components")), run, n_rows=n_rows)
         # Rework repeats an operation, and the ERP refuses a control row that it gets twice.
         control = sound.select("batch_id", "plant", "order_no", "op_no", "counter", "event_ts", "client").distinct()
-        self.control.append(control.withColumn("exec_type", F.lit(ADD)), run)
+        self.control.append(control.withColumn("exec_type", F.lit(ADD)), run, n_rows=n_rows)
+
+    def row_counts(self, run: str) -> dict[str, int]:
+        """How many rows ``run`` has written to each table, without reading any of them."""
+        return {name: table.measures(run)["n_rows"] for name, table in vars(self).items() if table is not self.alerts}
 
     def deliver(self, target: System, run: str) -> None:
         """Append what ``run`` has written to the ERP's own tables, again with the control rows last."""

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lotloom.plans.closing.selection import completed_orders
@@ -40,6 +41,15 @@ def post_confirmations(
     return job.outputs.headers.read(run)
 
 
+def confirmation_run_counts(
+    spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE, run_ts: datetime = RUN_TS
+) -> DataFrame:
+    """How many rows a posting run has written to each of its tables, as counted during those writes."""
+    job = trial_job(spark, data_dir)
+    counts = job.outputs.row_counts(job.post(read_table(spark, data_dir, "production_ops"), scope.client, run_ts))
+    return spark.createDataFrame(pa.table({"table_name": list(counts), "row_count": list(counts.values())}))
+
+
 def repost_confirmations(
     spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE, run_ts: datetime = RUN_TS
 ) -> DataFrame:

@@ -65,6 +65,16 @@ POSTED_HEADERS_WITHOUT_IDS = f"WITH {postings_sql('posting_ledger', IS_OUTSTANDI
 
 REPOSTED_HEADERS_WITHOUT_IDS = f"WITH {postings_sql('posting_ledger', _IS_PASSED_AND_LISTED)} {_HEADERS}"
 
+CONFIRMATION_RUN_COUNTS = f"""
+WITH {postings_sql("posting_ledger", IS_OUTSTANDING)},
+counts AS (
+    SELECT count(*) FILTER (is_sound) AS headers, count(*) FILTER (NOT is_sound) AS quarantine,
+        coalesce(sum(len(components)) FILTER (is_sound), 0)::BIGINT AS components,
+        count(DISTINCT (order_no, posting_date, plant, op_no, counter, event_ts)) FILTER (is_sound) AS control,
+        count(DISTINCT (order_no, posting_date)) FILTER (NOT is_sound) AS dead_letters
+    FROM postings)
+UNPIVOT counts ON COLUMNS(*) INTO NAME table_name VALUE row_count"""
+
 RECONCILE_STATUS = f"""
 SELECT {_KEY},
     CASE WHEN client <> '500' OR status <> '001' OR erp_result IS NULL THEN status

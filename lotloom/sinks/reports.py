@@ -1,9 +1,12 @@
 """Output for people: dated CSV reports, and alert rows for a mailer or dashboard to pick up."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotloom import storage
@@ -14,6 +17,10 @@ from lotloom.sources.tables import column_names, empty_table
 ALERT_SCHEMA = "job string, detail string, row_count bigint"
 
 
+class _NothingToReportError(Exception):
+    """Discards the draft of a report that has turned out empty."""
+
+
 @dataclass(frozen=True)
 class DatedReport:
     """A CSV report per run date. Saving a date again sets its earlier edition aside, so any reader sees only one."""
@@ -25,11 +32,18 @@ class DatedReport:
     def has(self, run_date: date) -> bool:
         return bool(self._editions(run_date))
 
-    def save(self, rows: DataFrame, run_date: date) -> None:
-        editions = self._editions(run_date)
+    def save(self, rows: DataFrame, run_date: date, even_if_empty: bool = True) -> int:
+        """Write ``rows``, and return their number as counted on the way, so that they are computed only once."""
+        editions, counted = self._editions(run_date), Observation()
         earlier = [self._folder(run_date, edition) for edition in editions]
-        with storage.publishing(self.spark, self._folder(run_date, max(editions, default=0) + 1), earlier) as draft:
-            rows.select(*column_names(self.schema)).write.options(**CSV_OPTIONS).csv(draft)
+        folder = self._folder(run_date, max(editions, default=0) + 1)
+        publishing = storage.publishing(self.spark, folder, earlier, tentative=not even_if_empty)
+        with suppress(_NothingToReportError), publishing as draft:
+            observed = rows.observe(counted, F.count("*").alias("n_rows"))
+            observed.select(*column_names(self.schema)).write.options(**CSV_OPTIONS).csv(draft)
+            if not (counted.get["n_rows"] or even_if_empty):
+                raise _NothingToReportError
+        return counted.get["n_rows"]
 
     def read(self, run_date: date) -> DataFrame:
         """The date's latest edition; no rows if it has none."""
@@ -58,9 +72,23 @@ def alert_if_rows(rows: DataFrame, job: str, detail: str) -> DataFrame:
     return counted.select(F.lit(job).alias("job"), F.lit(detail).alias("detail"), "row_count")
 
 
-def failure_alert(spark: SparkSession, job: str, error: Exception) -> DataFrame:
-    """One alert row for a run that stopped with ``error``."""
-    detail = f"{type(error).__name__}: {error}"
+def alert_if_counted(spark: SparkSession, row_count: int, job: str, detail: str) -> DataFrame:
+    """``alert_if_rows`` for rows that were counted while they were written."""
+    return _alert(spark, job, detail, row_count).where(F.col("row_count") > 0)
+
+
+@contextmanager
+def alerting(spark: SparkSession, store: str, job: str) -> Iterator[None]:
+    """Leave an alert in ``store`` if the block fails. The error is raised again."""
+    try:
+        yield
+    except Exception as error:
+        alert = _alert(spark, job, f"{type(error).__name__}: {error}", row_count=None)
+        alert_table(spark, store).append(alert, f"{job}-{uuid.uuid4()}")
+        raise
+
+
+def _alert(spark: SparkSession, job: str, detail: str, row_count: int | None) -> DataFrame:
     return spark.range(1, numPartitions=1).select(
-        F.lit(job).alias("job"), F.lit(detail).alias("detail"), F.lit(None).cast("bigint").alias("row_count")
+        F.lit(job).alias("job"), F.lit(detail).alias("detail"), F.lit(row_count).cast("bigint").alias("row_count")
     )

@@ -104,6 +104,17 @@ def test_only_a_day_with_mismatches_gets_a_report_and_one_alert(spark, store):
     assert report.read(next_day).isEmpty()
 
 
+def test_report_alert_and_count_come_from_one_pass_over_the_lots(spark, store):
+    n_read, strays = spark.sparkContext.accumulator(0), lots(spark, [{"lot_no": f"stray {n}"} for n in range(7)])
+    counted = strays.mapInArrow(lambda batches: (n_read.add(len(own)) or own for own in batches), strays.schema)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", store)
+    check_quantities(counted, work_orders(spark, []), store, RUN_DATE)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert n_read.value == 7 and bag(alert_table(spark, store).read(), "row_count") == {(7,): 1}
+    # Summing the lots, writing the report and writing the alert's one row.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(store)) == 3
+
+
 def test_the_alert_and_a_plain_read_of_the_report_follow_each_rerun(spark, store):
     for count in (3, 1, 0):
         strays = lots(spark, [{"lot_no": f"stray {n}"} for n in range(count)])
