@@ -22,6 +22,7 @@ from lotloom.operators.changes import (
     has_op,
     winning_images,
 )
+from lotloom.operators.digests import narrow_to_differences
 from lotloom.operators.joins import join_lookup
 from lotloom.operators.ordered import next_row, nulls_last, previous_row, row_number, running_sum, scan_ordered
 from lotloom.operators.temporal import join_as_of
@@ -100,6 +101,11 @@ def capture_label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return diff_snapshots(old.dropna(subset="qty"), new.dropna(subset="qty"), ["lot_no"], _LABEL_CONTENT)
 
 
+def capture_few_label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``capture_label_changes`` for stored snapshots that mostly agree. Only key ranges that differ are shuffled."""
+    return capture_label_changes(*narrow_to_differences(old, new, ["lot_no"], _LABEL_CONTENT))
+
+
 def replay_daily_syncs(label_log: DataFrame) -> DataFrame:
     """The replica rows that one three-phase sync per day would have left, worked out in a single pass.
 

@@ -47,8 +47,11 @@ WHERE op <> 'BASE' AND NOT ({_IS_KNOWN} AND modify_ts < TIMESTAMP '2024-02-15')"
 
 _LABEL_CONTENT = "qty, product_no, datecode, mfg_date, label_text"
 
-DIFF_LABEL_SNAPSHOTS = f"""
-WITH base AS (FROM label_log WHERE op = 'BASE'),
+
+def label_changes_sql(is_earlier: str) -> str:
+    """The change rows from the labels of the log rows that satisfy ``is_earlier`` to those of the whole log."""
+    return f"""
+WITH base AS (FROM label_log WHERE {is_earlier}),
 earlier AS (SELECT lot_no, {_LABEL_CONTENT} FROM ({in_order_sql("base", "lot_no")}) WHERE qty IS NOT NULL),
 later AS (SELECT lot_no, {_LABEL_CONTENT} FROM ({in_order_sql("label_log", "lot_no")}) WHERE qty IS NOT NULL)
 SELECT lot_no, if(lot_no IN (SELECT lot_no FROM later), 'UPDATE-DEL', 'DELETE') AS op, {_LABEL_CONTENT}
@@ -57,6 +60,9 @@ UNION ALL
 SELECT lot_no, if(lot_no IN (SELECT lot_no FROM earlier), 'UPDATE-INS', 'INSERT'), {_LABEL_CONTENT}
 FROM (FROM later EXCEPT FROM earlier)"""
 
+
+DIFF_LABEL_SNAPSHOTS = label_changes_sql("op = 'BASE'")
+
 LABEL_HISTORY = f"""
 SELECT seq, lot_no, count(*) FILTER ({_IS_IMAGE}) OVER lot AS version_no, qty, modify_ts AS valid_from,
     lead(modify_ts) OVER lot AS valid_to, lead(seq) OVER lot AS end_seq, end_seq IS NULL AS is_current
