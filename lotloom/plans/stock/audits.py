@@ -41,19 +41,22 @@ def missed_receipts(tables: StockTables, calls: DataFrame, scope: Scope) -> Data
 def stock_differences(tables: StockTables, calls: DataFrame, scope: Scope) -> DataFrame:
     """The boxes that the MES holds but should not, or should hold but does not, as of the last run in ``calls``.
 
-    A box should be there if it was received after its order was last emptied by a return or a take-back. As in the
-    feed, a receipt or return without a time moves nothing.
+    A box should be there if it was received after its order was last emptied by a return or a take-back. A box
+    received without a time should be there only if its order was never emptied, and a return without a time empties
+    its order of no other boxes than those.
     """
     last_run, is_dated = calls.agg(F.max("run_ts")).first()[0], F.col("event_ts").isNotNull()
-    tables = replace(tables, docs=tables.docs.where(~is_dated | (F.col("event_ts") < moment(last_run))))
+    is_due = (F.col("event_ts") < moment(last_run)) | (~is_dated & F.lit(last_run is not None))
+    tables = replace(tables, docs=tables.docs.where(is_due))
     planned = movements.planned_orders(tables.work_orders, scope)
-    boxes = materialize(movements.boxes_by_document(tables, scope, planned, is_dated))
+    boxes = materialize(movements.boxes_by_document(tables, scope, planned, F.lit(True)))
     take_backs = boxes.where(F.col("direction") == IN_OUT)
     returns = keep_keys(movements.dated_returns(tables.docs, scope), planned, ["order_no"])
     emptyings = union_aligned(take_backs, drop_keys(returns, take_backs, ["batch_id", "order_no"]))
-    emptied = emptyings.groupBy("order_no").agg(F.max("event_ts").alias("emptied_ts"))
+    emptied = emptyings.groupBy("order_no").agg(F.max("event_ts").alias("emptied_ts"), F.lit(True).alias("was_emptied"))
 
-    is_expected = (F.col("direction") == IN) & F.coalesce(F.col("event_ts") > F.col("emptied_ts"), F.lit(True))
+    is_later = F.coalesce(F.col("event_ts") > F.col("emptied_ts"), is_dated | F.isnull("was_emptied"))
+    is_expected = (F.col("direction") == IN) & is_later
     both = union_aligned(join_lookup(boxes, emptied, ["order_no"]), accepted_commands(calls).dropna(subset="box_no"))
     per_box = both.groupBy("order_no", "box_no").agg(
         (F.count_if(is_expected) > 0).alias("is_expected"),

@@ -14,7 +14,8 @@ from lotloom.plans.stock.messages import Sender, expand_commands, judge_answers,
 from lotloom.plans.stock.movements import FEED_COLUMNS, Cursors, net_movements
 from lotloom.plans.stock.outcomes import LOG_SCHEMA, read_cursors
 from lotloom.plans.stock.sql import STOCK_COMMANDS
-from lotloom.plans.stock.sync import StockSync
+from lotloom.plans.stock.sync import RequestsWaitingError, StockSync
+from lotloom.sinks.pacing import Pacing
 from lotloom.sources.parameters import LIVE_SCOPE
 from tests.building import Crash, bag, crashing_after, table
 from tests.comparing import connect
@@ -181,3 +182,24 @@ def test_boxes_are_reconciled_with_what_the_mes_accepted(spark, tables):
         ("O4", "B5", "REMOVED", at(34), "2"),
         ("O9", "B0", "SURPLUS", None, "4"),
     }
+
+
+def test_an_undated_box_is_expected_only_if_its_order_was_never_emptied(spark, tables):
+    undated = [receipt(*names, 31) | {"event_ts": None} for names in [("R1", "O1"), ("R5", "O4")]]
+    own = replace(tables, docs=documents(spark, [*undated, return_line("T3", "O1", 41)]))
+    calls = table(spark, "mes_calls", [{"transaction_id": "1", "order_no": "O9", "direction": "IN"}], run_ts=RUN_TS)
+    assert bag(stock_differences(own, calls, LIVE_SCOPE)) == {("O4", "B5", "NEVER_ACCEPTED", None, None): 1}
+    assert stock_differences(own, calls.limit(0), LIVE_SCOPE).isEmpty()
+
+
+def test_after_an_outage_the_next_run_first_sends_what_was_held_back(spark, store, tables):
+    pacing = Pacing(tries=2, pause_seconds=0, breaks_after=2)
+    down = StockSync(spark, store, mes(unreachable=["O1", "O2", "O3", "O4"]), senders=1, connections=1, pacing=pacing)
+    with pytest.raises(RequestsWaitingError, match="9 requests"):
+        down.run(tables, LIVE_SCOPE, RUN_TS, CURSORS)
+    assert down.outbox.answers.read().count() == 2 and down.cursors(CURSORS) == CURSORS
+
+    replace(down, transport=mes()).run(tables, LIVE_SCOPE, LATER_RUN_TS, CURSORS, net_across_runs=True)
+    accepted = down.outbox.answers.read().where("http_code = 200")
+    assert bag(accepted, "transaction_id") == bag(down.outbox.requests.read(), "transaction_id")
+    assert bag(accepted, "run_ts") == {(RUN_TS,): 9} and set(bag(down.log.read(), "status")) == {("SUCCESS",)}
