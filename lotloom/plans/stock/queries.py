@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotloom.operators.pruning import scan_keys
 from lotloom.plans.stock import audits, calls, outcomes
 from lotloom.plans.stock.messages import expand_commands, judge_answers
-from lotloom.plans.stock.movements import FEED_COLUMNS, Cursors, StockTables, net_movements
+from lotloom.plans.stock.movements import FEED_COLUMNS, Cursors, StockTables, is_return_header, net_movements
+from lotloom.plans.stock.packing import PackedReceipts
 from lotloom.plans.stock.sync import save_requests, stock_outbox
 from lotloom.sinks.tables import run_name
 from lotloom.sources.parameters import LIVE_SCOPE, Scope
@@ -110,3 +112,26 @@ def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_failure_messages(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """The most frequent causes of failed calls on each day."""
     return calls.top_failure_causes(read_table(spark, data_dir, "mes_calls"), places)
+
+
+def taken_back_pack_lines(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE) -> DataFrame:
+    """The pack lines of the documents that a return has cancelled. The scan skips what lies between their numbers."""
+    docs, pack_lines = read_tables(spark, data_dir, "stock_docs", "pack_lines")
+    return scan_keys(pack_lines, docs.where(is_return_header(scope)), ["batch_id"])
+
+
+def trial_packed_receipts(spark: SparkSession, data_dir: str) -> PackedReceipts:
+    """The folder's receipts and pack lines in a fresh scratch store, with two buckets for each core."""
+    packed = PackedReceipts(spark, scratch_folder(spark, "packed"))
+    packed.load(*read_tables(spark, data_dir, "stock_docs", "pack_lines"), 2 * spark.sparkContext.defaultParallelism)
+    return packed
+
+
+def bucketed_receipt_boxes(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE) -> DataFrame:
+    """Every received box with its pieces, joined bucket by bucket."""
+    return trial_packed_receipts(spark, data_dir).boxes(scope)
+
+
+def bucketed_receipt_totals(spark: SparkSession, data_dir: str, scope: Scope = LIVE_SCOPE) -> DataFrame:
+    """Every finished receipt with its boxes and pieces, packed or not, joined bucket by bucket."""
+    return trial_packed_receipts(spark, data_dir).totals(scope)

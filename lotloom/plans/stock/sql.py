@@ -152,20 +152,19 @@ SELECT order_no, count(DISTINCT box_no) FILTER (direction = 'IN') AS boxes_recei
     count(*) FILTER (direction = 'OUT') AS stock_outs, max(transaction_id) AS last_transaction_id
 FROM accepted GROUP BY ALL"""
 
-_IS_DUE = f"{_IS_PLANNED} AND d.event_ts < (SELECT max(run_ts) FROM mes_calls)"
-
 RECONCILE_STOCK = f"""
 WITH {JUDGED_CALLS},
-stock_docs AS (FROM main.stock_docs WHERE coalesce(event_ts < (SELECT max(run_ts) FROM mes_calls), event_ts IS NULL)),
-boxes AS ({received_boxes_sql(_IS_DUE, "d.batch_id,")}),
+stock_docs AS (FROM main.stock_docs WHERE coalesce(event_ts, '-infinity') < (SELECT max(run_ts) FROM mes_calls)),
+boxes AS ({received_boxes_sql(_IS_PLANNED, "d.batch_id,")}),
 take_backs AS (SELECT batch_id, order_no, event_ts FROM boxes WHERE direction = 'IN_OUT'),
 emptyings AS (
     FROM take_backs UNION ALL
     SELECT batch_id, order_no, event_ts FROM stock_docs d ANTI JOIN take_backs USING (batch_id, order_no)
-    WHERE doc_type = 'RETURN_LINE' AND client = '500' AND plant = '1031' AND {_IS_DUE}),
+    WHERE doc_type = 'RETURN_LINE' AND client = '500' AND plant = '1031' AND {_IS_PLANNED}),
 expected AS (
     SELECT order_no, box_no, max(event_ts) AS receipt_ts, bool_or(direction = 'IN' AND NOT EXISTS (
-        FROM emptyings e WHERE e.order_no = b.order_no AND e.event_ts >= b.event_ts)) AS is_expected
+        FROM emptyings e WHERE e.order_no = b.order_no
+            AND (e.event_ts >= b.event_ts OR b.event_ts IS NULL))) AS is_expected
     FROM boxes b GROUP BY order_no, box_no),
 held AS (
     SELECT order_no, box_no, max(transaction_id) AS last_transaction_id, bool_or(NOT EXISTS (
@@ -186,3 +185,22 @@ causes AS (
 SELECT run_day, (row_number() OVER (PARTITION BY run_day ORDER BY failures DESC, cause))::INT AS place, cause,
     failures, order_count
 FROM causes QUALIFY place <= 5"""
+
+_BOOKED_RECEIPTS = """(
+    SELECT batch_id, order_no, material, receipt_no, min(event_ts) AS booked_ts FROM stock_docs
+    WHERE doc_type = 'RECEIPT' AND status = 'F' AND client = '500' AND plant = '1031' GROUP BY ALL)"""
+
+BUCKETED_RECEIPT_BOXES = f"""
+FROM {_BOOKED_RECEIPTS} JOIN (
+    SELECT batch_id, order_no, material, receipt_no, box_no, sum(box_qty)::DECIMAL(28,3) AS box_qty,
+        count(DISTINCT customer_lot) AS lot_count
+    FROM pack_lines WHERE box_no <> '' GROUP BY ALL) USING (batch_id, order_no, material, receipt_no)"""
+
+BUCKETED_RECEIPT_TOTALS = f"""
+SELECT * REPLACE (coalesce(box_count, 0) AS box_count) FROM {_BOOKED_RECEIPTS} LEFT JOIN (
+    SELECT batch_id, order_no, material, receipt_no, count(DISTINCT box_no) AS box_count,
+        sum(box_qty)::DECIMAL(28,3) AS packed_qty
+    FROM pack_lines WHERE box_no <> '' GROUP BY ALL) USING (batch_id, order_no, material, receipt_no)"""
+
+TAKEN_BACK_PACK_LINES = """
+FROM pack_lines WHERE batch_id IN (SELECT batch_id FROM stock_docs WHERE doc_type = 'RETURN_HEAD' AND plant = '1031')"""
