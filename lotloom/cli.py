@@ -14,23 +14,28 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.plans.closing.audits import check_quantities
 from lotloom.plans.closing.job import ClosingJob
 from lotloom.plans.confirmations.job import ConfirmationJob
+from lotloom.plans.interfaces.imports import TableImport
 from lotloom.plans.interfaces.load import load_interfaces
 from lotloom.plans.replicas.layouts import HOLDS, LABELS
+from lotloom.plans.replicas.repair import repair_labels
 from lotloom.plans.replicas.sync import ChangeDrain, ReplicaSync
 from lotloom.plans.sensors.archive import SensorArchive
+from lotloom.plans.sensors.buffers import BufferDrain
 from lotloom.plans.sensors.loading import SensorLoader
 from lotloom.plans.standards.times import publish_standard_times
-from lotloom.plans.stock.messages import Sender
+from lotloom.plans.stock.messages import Sender, takes_box_back
 from lotloom.plans.stock.movements import Cursors, StockTables
+from lotloom.plans.stock.packing import PackedReceipts
 from lotloom.plans.stock.sync import StockSync
 from lotloom.plans.yields.export import deliver_files, export_day
 from lotloom.session import build_session
 from lotloom.sinks.dispatch import HttpTransport
+from lotloom.sinks.pacing import Pacing
 from lotloom.sinks.retention import report_paths, superseded_table_files
 from lotloom.sources.database import Database
 from lotloom.sources.parameters import CLIENT_PARAMETER, LIVE_SCOPE, Scope, lookup_parameter
 from lotloom.sources.tables import SCHEMAS, table_path
-from lotloom.storage import scratch_scope
+from lotloom.storage import materialize, scratch_scope
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
 from lotloom.streaming.orders import CompletionStream
@@ -38,7 +43,7 @@ from lotloom.streaming.replicas import ReplicaStream
 from lotloom.streaming.runner import read_stream
 from lotloom.streaming.state import Chain
 from lotloom.streaming.stock import MovementStream, ReceiptBoxStream, StockSyncStream
-from lotloom.systems import DatabaseSystem, FolderSystem, System, read_input
+from lotloom.systems import DatabaseSystem, FolderSystem, System, Table, input_table, read_input
 
 _LAYOUTS = {layout.name: layout for layout in (LABELS, HOLDS)}
 
@@ -54,6 +59,10 @@ _OPTIONS = {
     "--planner": {"default": LIVE_SCOPE.planner},
     "--url": {"required": True, "help": "address of the MES's SOAP service"},
     "--sender": {"type": Path, "help": "JSON file with the site's request header fields"},
+    "--rate": {"type": int, "help": "the most calls to the MES in any second; by default there is no limit"},
+    "--tries": {"type": int, "default": 1, "help": "the most calls for one request"},
+    "--pause": {"type": float, "help": "seconds before a first retry (default 1) and, if given, before a take-back"},
+    "--break-after": {"type": int, "help": "failed calls in a row after which the rest waits for the next run"},
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "where to start if the store is empty"},
     "--last-day": {"type": date.fromisoformat, "help": "the last posted day, for a client without ledger rows"},
     "--orders": {"required": True, "help": "text file with one order number per line"},
@@ -65,11 +74,17 @@ _OPTIONS = {
     "--net-across-runs": {"action": "store_true", "help": "let earlier runs' take-backs cancel later returns"},
     "--skip-closed": {"action": "store_true", "help": "leave out the orders that an earlier run has closed"},
     "--out": {"help": "new folder to write the rows to as Parquet; else print the first of them"},
+    "--by": {"required": True, "help": "the column to cut the table by"},
+    "--slices": {"type": int, "default": 16, "help": "how many ranges to read at once"},
+    "--buckets": {"type": int, "required": True, "help": "number of buckets, each of which is one task of a join"},
+    "--labels": {"default": "labels", "help": "name of the source's label table, which has the replica's columns"},
+    "table": {"choices": list(SCHEMAS)},
     "replica": {"choices": list(_LAYOUTS)},
     "query": {"help": "a query under lotloom.plans, such as stock.queries.missed_receipts"},
 }
 _BATCH = "--tables --connections --store --at"
 _STREAM = "--tables --store --every --files-per-batch"
+_MES = "--url --sender --rate --tries --pause --break-after"
 _SCOPE = "--client --parameters --plant --planner"
 
 
@@ -109,8 +124,11 @@ class _Run:
         return Cursors(self.options.since, self.options.since)
 
     def stock_sync(self) -> StockSync:
-        sender = Sender(**json.loads(self.options.sender.read_text())) if self.options.sender else Sender()
-        return StockSync(self.spark, self.options.store, HttpTransport(self.options.url), sender)
+        options = self.options
+        sender = Sender(**json.loads(options.sender.read_text())) if options.sender else Sender()
+        pauses = {} if options.pause is None else {"pause_seconds": options.pause, "pauses_before": takes_box_back}
+        pacing = Pacing(options.rate, options.tries, breaks_after=options.break_after, **pauses)
+        return StockSync(self.spark, options.store, HttpTransport(options.url), sender, pacing=pacing)
 
     def confirmations(self) -> ConfirmationJob:
         return ConfirmationJob(self.spark, self.options.store, self.table("posting_ledger"), self.target())
@@ -135,19 +153,25 @@ def _job(name: str, options: str) -> Callable[[_Job], _Job]:
     return register
 
 
-@_job("stock-sync", f"{_BATCH} --url --sender --since --net-across-runs {_SCOPE}")
+@_job("stock-sync", f"{_BATCH} {_MES} --since --net-across-runs {_SCOPE}")
 def _stock_sync(run: _Run, options: Namespace):
     """Send new stock movements to the MES."""
     tables = run.stock_tables()
     run.stock_sync().run(tables, run.scope(), options.at, run.cursors(), options.net_across_runs)
 
 
-@_job("stock-replay", f"{_BATCH} --url --sender --orders {_SCOPE}")
+@_job("stock-replay", f"{_BATCH} {_MES} --orders {_SCOPE}")
 def _stock_replay(run: _Run, options: Namespace):
     """Send all receipts of the listed orders again."""
     run.stock_sync().replay(run.stock_tables(), run.scope(), run.orders(), options.at)
 
 
+@_job("bucket-receipts", "--tables --connections --store --buckets")
+def _bucket_receipts(run: _Run, options: Namespace):
+    """Store receipts and pack lines in the same buckets, so that reports join them without a shuffle."""
+    PackedReceipts(run.spark, options.store).load(run.table("stock_docs"), run.table("pack_lines"), options.buckets)
+
+
 @_job("confirm", f"{_BATCH} --target --last-day {_SCOPE}")
 def _confirm(run: _Run, options: Namespace):
     """Settle the posting ledger and post the outstanding days."""
@@ -209,6 +233,20 @@ def _drain_log(run: _Run, options: Namespace):
     ChangeDrain(run.spark, options.store, _LAYOUTS[options.replica], source, target).run()
 
 
+@_job("repair-labels", "--tables --connections --store --target --labels")
+def _repair_labels(run: _Run, options: Namespace):
+    """Bring the label replica, by default in the store, back in line with the source's label table."""
+    labels = materialize(run.system(options.tables).read(Table(options.labels, LABELS.schema, LABELS.keys)))
+    repair_labels(labels, run.system(options.target or options.store), options.store)
+
+
+@_job("import-table", "table --tables --connections --store --by --slices")
+def _import_table(run: _Run, options: Namespace):
+    """Copy a whole table into the store, reading it in even parallel slices."""
+    table_import = TableImport(run.spark, options.store, input_table(options.table), options.by)
+    table_import.run(run.system(options.tables), options.slices)
+
+
 @_job("standard-times", f"{_BATCH} --target")
 def _standard_times(run: _Run, options: Namespace):
     """Compute and publish the standard times."""
@@ -240,6 +278,14 @@ def _archive_sensors(run: _Run, options: Namespace):
     return run.archive().drain(run.stream("sensor_readings"), options.every)
 
 
+@_job("drain-sensor-tables", _BATCH)
+def _drain_sensor_tables(run: _Run, options: Namespace):
+    """Move the rows of the tables FEED_buffer into the CSV archive, and report the spent copies of what was read."""
+    drain, report = BufferDrain(run.system(options.tables), run.archive()), f"{options.store}/reports/drained_copies"
+    drain.run()
+    report_paths(run.spark, report, options.at.date(), drain.superseded_files())
+
+
 @_job("compact-sensors", "--store --at")
 def _compact_sensors(run: _Run, options: Namespace):
     """Merge the archive's files into one per device and day, and report its live and its superseded folders."""
@@ -275,7 +321,7 @@ def _stream_stock_feed(run: _Run, options: Namespace):
     return job.start(run.stream("stock_docs"), run.stream("pack_lines"), options.every)
 
 
-@_job("stream-stock-sync", f"{_STREAM} --url --sender --since {_SCOPE}")
+@_job("stream-stock-sync", f"{_STREAM} {_MES} --since {_SCOPE}")
 def _stream_stock_sync(run: _Run, options: Namespace):
     """Send stock movements to the MES as their documents arrive."""
     job = StockSyncStream(run.stock_sync(), run.table, run.scope(), run.cursors())

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from lotloom import cli
+from lotloom.plans.replicas.sql import CURRENT_LABELS
 from tests.comparing import connect, running_ahead
 from tests.plans.samples import mes
 
@@ -14,7 +15,8 @@ _STORED = "--tables {tables} --store {folder}"
 # Commands to run in turn, and a pattern for the files in which they must leave rows.
 SCRIPTS = {
     f"stock-sync {_STORED} {_MES} --since 2024-02-01": "outcome_log/*/*.parquet",
-    f"stock-replay {_STORED} {_MES} --orders {{folder}}/orders.txt": "stock_outbox/answers/*/*.parquet",
+    f"stock-replay {_STORED} {_MES} --orders {{folder}}/orders.txt "
+    "--rate 5000 --tries 2 --pause 0.001 --break-after 9": "stock_outbox/answers/*/*.parquet",
     f"confirm {_STORED} --at 2024-02-29 --parameters {{folder}}/parameters.parquet": "confirmation_control/*/*.parquet",
     f"repost {_STORED} --orders {{folder}}/orders.txt": "posting_ledger/*/*.parquet",
     f"close-day {_STORED} --at 2024-02-29; close-month {_STORED} --at 2024-02-29": "closing_items/*month*/*.parquet",
@@ -24,6 +26,10 @@ SCRIPTS = {
     f"sync-replica labels {_STORED} --changes {{tables}}/label_log.parquet; "
     "list-superseded --store {folder}": "reports/superseded_files/*/*/*.csv",
     "drain-log holds --tables {folder} --store {folder}": "holds_replica/*/*.parquet",
+    "repair-labels --tables {folder} --store {folder}": "labels_replica/*/*.parquet",
+    f"import-table time_settings {_STORED} --by mmr --slices 4": "imported_time_settings/*/*.parquet",
+    f"bucket-receipts {_STORED} --buckets 4": "packed_receipts/*/lines/*.parquet",
+    "drain-sensor-tables --tables {folder} --store {folder}": "sensor_archive/drained/*/*/*/feed=liq/*/*.csv",
     f"load-interfaces {_STORED} --at 2024-02-29 --target {{folder}}/erp": "erp/CLOSING_ITEM/*/*.parquet",
     f"archive-sensors {_STORED}; compact-sensors --store {{folder}}": "reports/sensor_archive_folders/*/*/*.csv",
     f"standard-times {_STORED}": "reports/standard_times/*/*/*.csv",
@@ -52,6 +58,8 @@ def finished_scripts(request, spark, small_dir, tmp_path_factory):
         tables.sql("SELECT order_no FROM work_orders").write_csv(f"{folder}/orders.txt", header=False)
         tables.sql("SELECT 'ERP_CLIENT' AS name, '500' AS value").write_parquet(f"{folder}/parameters.parquet")
         tables.table("hold_log").write_parquet(f"{folder}/hold_log.parquet")
+        tables.sql(CURRENT_LABELS).write_parquet(f"{folder}/labels.parquet")
+        tables.sql("FROM sensor_readings WHERE feed = 'liq'").write_parquet(f"{folder}/liq_buffer.parquet")
         Path(folder, "sender.json").write_text('{"computer": "test"}')
         for command in script.split(";"):
             arguments = [word.format(tables=small_dir, folder=folder) for word in command.split()]
