@@ -63,9 +63,15 @@ def key_filter(wanted: DataFrame, key: str) -> Column:
     return in_ranges
 
 
+def pruned(rows: DataFrame, may_match: Column) -> DataFrame:
+    """Apply a ``key_filter``, unless ``rows`` come from a database, which may sort text in another order."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().toString()
+    return rows if "JDBCRelation" in sources else rows.where(may_match)
+
+
 def scan_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keep_keys`` for stored ``rows``, skipping what cannot hold the first key. ``wanted`` is read twice."""
-    return keep_keys(rows.where(key_filter(wanted, keys[0])), wanted, keys)
+    return keep_keys(pruned(rows, key_filter(wanted, keys[0])), wanted, keys)
 
 
 def _occupied_cells(keys: DataFrame, key: str) -> list[tuple[_Key, _Key]]:

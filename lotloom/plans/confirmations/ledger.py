@@ -7,6 +7,7 @@ from lotloom.functions.text import equals, map_codes, whole_number
 from lotloom.functions.times import parse_day
 from lotloom.operators.joins import lookup_with_default
 from lotloom.operators.picking import keep_last
+from lotloom.operators.pruning import key_filter, pruned
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.tables import SCHEMAS
 
@@ -99,8 +100,8 @@ def settled_status() -> Column:
 
 def settle(pending: DataFrame, results: DataFrame) -> DataFrame:
     """The ``pending`` ledger rows with the status that their result lines give them."""
-    # Pending rows are the recent few, so this bound lets the scan skip most of the ERP's history.
-    recent = results.where(F.col("posting_date") >= pending.agg(F.min("posting_date")).scalar())
+    # Pending rows lie on a few days, so the scan skips most of the ERP's history, even past an unanswered row.
+    recent = pruned(results, key_filter(pending, "posting_date"))
     matched = pending.join(roll_up_results(recent), LEDGER_KEY, "left")
     return matched.withColumn("status", settled_status()).select(*pending.columns)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotloom.operators.bags import union_aligned
 from lotloom.operators.digests import narrow_to_differences
+from lotloom.operators.pruning import scan_keys
 from lotloom.plans.replicas.layouts import LABELS
 from lotloom.sinks.reports import alerting
 from lotloom.sinks.tables import AppendTable
@@ -75,7 +76,7 @@ class ReplicaRepair:
             found = self.findings.read(run)
             if self.findings.measures(run)["n_keys"]:
                 self.target.merge(self.replica, found, found.where(F.col("finding") != SURPLUS), run)
-        repaired = self.target.read(self.replica).join(found, keys, "left_semi")
+        repaired = scan_keys(self.target.read(self.replica), found, keys)
         return found.select(*keys, "finding", "rows_before").join(repaired, keys, "left")
 
 

@@ -11,7 +11,7 @@ from lotloom.functions.text import equals, non_empty
 from lotloom.functions.times import moment
 from lotloom.operators.bags import union_aligned
 from lotloom.operators.joins import drop_keys, flag_exists, join_lookup, keep_keys
-from lotloom.operators.pruning import key_filter
+from lotloom.operators.pruning import key_filter, pruned
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import read_tables
 from lotloom.storage import materialize
@@ -93,8 +93,9 @@ def boxes_by_document(tables: StockTables, scope: Scope, orders: DataFrame, when
     receipts = materialize(keep_keys(documents, live_orders, ["order_no"]).distinct())
     # Document numbers rise with time, so these ranges let the scans skip the history, even past a few old documents.
     may_match = key_filter(receipts, "batch_id")
-    headers = tables.docs.where(is_return_header(scope) & may_match)
-    lines = tables.pack_lines.where(non_empty("box_no") & may_match).select(*RECEIPT_KEY, "box_no", "customer_lot")
+    headers = pruned(tables.docs, may_match).where(is_return_header(scope))
+    packed = pruned(tables.pack_lines, may_match).where(non_empty("box_no"))
+    lines = packed.select(*RECEIPT_KEY, "box_no", "customer_lot")
     direction = F.when(F.col("taken_back"), IN_OUT).otherwise(IN).alias("direction")
     # Copies of a line must go before they can multiply with a receipt's times. All three steps share one shuffle.
     return (

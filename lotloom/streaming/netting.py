@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotloom.functions.text import non_empty
 from lotloom.operators.bags import union_aligned
 from lotloom.operators.joins import flag_exists, keep_keys
-from lotloom.operators.pruning import key_filter
+from lotloom.operators.pruning import key_filter, pruned
 from lotloom.plans.stock import movements as rules
 from lotloom.plans.stock.movements import IN, IN_OUT, OUT, RECEIPT_KEY, Cursors
 from lotloom.sources.parameters import Scope
@@ -58,7 +58,7 @@ def document_movements(docs: DataFrame, pack_lines: DataFrame, scope: Scope, cur
 
 def within_scope(movements: DataFrame, work_orders: DataFrame, scope: Scope) -> DataFrame:
     """One batch's movements of planned orders, without the boxes of deleted ones. Only its own orders are looked up."""
-    orders = work_orders.where(key_filter(movements, "order_no"))
+    orders = pruned(work_orders, key_filter(movements, "order_no"))
     planned = keep_keys(movements, rules.planned_orders(orders, scope), ["order_no"])
     flagged = flag_exists(planned, rules.deleted_orders(orders, scope), ["order_no"], "is_deleted")
     return flagged.where((F.col("direction") == OUT) | ~F.col("is_deleted")).drop("is_deleted")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotloom.operators.joins import join_lookup
 from lotloom.operators.ordered import running_sum, scan_ordered
-from lotloom.operators.pruning import key_filter, scan_keys
+from lotloom.operators.pruning import key_filter, pruned, scan_keys
 from lotloom.plans.closing.selection import received_lots
 from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.storage import materialize
@@ -91,7 +91,7 @@ class CompletionStream:
         self.orders.amend(rows, run)
 
     def _work_orders(self, wanted: DataFrame) -> DataFrame:
-        return self.lookup("work_orders").where(key_filter(wanted, "mo_no"))
+        return pruned(self.lookup("work_orders"), key_filter(wanted, "mo_no"))
 
 
 def _track_order(kept_times: int, state: dict[str, Any], rows: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:

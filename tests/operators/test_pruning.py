@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotloom.operators import pruning
 from lotloom.operators.pruning import key_filter, scan_keys, write_skippable
 from lotloom.plans.stock.movements import StockTables, boxes_by_document
+from lotloom.sinks.database import append_rows
 from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.parameters import LIVE_SCOPE
 from lotloom.systems import FolderSystem, Table
@@ -38,6 +39,12 @@ def test_hostile_text_nulls_no_keys_and_other_types(spark):
     assert bag(scan_keys(rows, rows, ["day"])) == bag(rows)
 
 
+def test_a_database_is_not_asked_to_compare_text(spark, database):
+    # Text is stored as a large object here, so the database would refuse any comparison.
+    append_rows(database, rows := table(spark, SCHEMA, [("a", 1), ("B", 2)]), "coded")
+    assert bag(scan_keys(database.read("coded", SCHEMA), rows.where("n = 2"), ["code"])) == {("B", 2): 1}
+
+
 def test_bloom_filters_rule_out_the_files_whose_range_holds_a_key_that_they_lack(spark, store):
     write_skippable(spark.range(40_000, numPartitions=20).selectExpr("md5(string(id)) AS code"), ["code"], store)
     found = scan_keys(spark.read.parquet(store), spark.sql("SELECT md5('123') AS code"), ["code"])
