@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from lotloom.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, slices_within
-from lotloom.llm.frames import map_batches, map_texts
+from lotloom.llm.frames import map_batches, map_texts, with_fields
 from lotloom.llm.merge_tree import MergeTree, concatenate_up
 from lotloom.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, WordCache, word_cuts
 
@@ -44,27 +44,34 @@ def load_ranks(path: str | Path, pattern: str = SPLIT_PATTERN) -> RankedVocabula
     return RankedVocabulary(ranks, pattern)
 
 
-def encode_byte_pairs(docs: DataFrame, vocabulary: RankedVocabulary, text_column: str = "text") -> DataFrame:
-    """Add the ``ids`` of each whole text, however long. The spelling of a special token is ordinary text.
+def encode_byte_pairs(
+    docs: DataFrame, vocabulary: RankedVocabulary, round_trip: bool = False, text_column: str = "text"
+) -> DataFrame:
+    """Add the ``ids`` of each whole text, however long, and with ``round_trip`` also what they are ``decoded`` to.
 
-    Of two merges with equal rank the left one goes first. A null or empty text has no ids, and bytes that are not
-    valid UTF-8 are encoded like punctuation. ``ids`` replaces any column of that name; all others, and repeated rows,
-    pass through. No rows give no rows.
+    The spelling of a special token is ordinary text, and of two merges with equal rank the left one goes first. A null
+    or empty text has no ids, and bytes that are not valid UTF-8 are encoded like punctuation. The new columns replace
+    any of the same names; all others, and repeated rows, pass through. No rows give no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast((vocabulary.ranks, _with_fixed_classes(vocabulary.pattern)))
     has_known_cuts = vocabulary.pattern == SPLIT_PATTERN
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        words = WordCache(_word_encoder(*shipped.value))
+        ranks, pattern = shipped.value
+        words, decode = WordCache(_word_encoder(ranks, pattern)), _decoder(ranks)
 
         def encode(texts: pa.Array) -> pa.Array:
             data, offsets = flat_bytes(texts)
             ids, ends = words.encode(data, offsets, word_cuts(data) & has_known_cuts)
-            return list_column(ids.view(np.int32), ends)
+            fields = {"ids": list_column(ids.view(np.int32), ends)}
+            if round_trip:
+                fields["decoded"] = decode(fields["ids"])
+            return pa.StructArray.from_arrays(fields.values(), list(fields))
 
         return encode
 
-    return docs.withColumn("ids", map_texts(text_column, "array<int>", start))
+    result_type = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return with_fields(docs, map_texts(text_column, result_type, start))
 
 
 def decode_byte_pairs(rows: DataFrame, vocabulary: RankedVocabulary, ids_column: str = "ids") -> DataFrame:
@@ -74,18 +81,7 @@ def decode_byte_pairs(rows: DataFrame, vocabulary: RankedVocabulary, ids_column:
     column of that name; all others, and repeated rows, pass through. No rows give no rows.
     """
     shipped = rows.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-
-    def start() -> Callable[[pa.Array], pa.Array]:
-        by_rank = {rank: token for token, rank in shipped.value.items()}
-        tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-
-        def decode(lists: pa.Array) -> pa.Array:
-            steps = slices_within(_offsets(lists), _IDS_PER_STEP)
-            return pa.concat_arrays([_decode(tokens, lists[step]) for step in steps])
-
-        return decode
-
-    return rows.withColumn("decoded", map_batches(ids_column, "binary", start))
+    return rows.withColumn("decoded", map_batches(ids_column, "binary", lambda: _decoder(shipped.value)))
 
 
 def _word_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[list[bytes]], list[bytes]]:
@@ -104,14 +100,23 @@ def _word_encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[list[bytes
     return encode_words
 
 
-def _offsets(lists: pa.Array) -> np.ndarray:
-    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+    def decode(lists: pa.Array) -> pa.Array:
+        ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
+        leaves = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+        return pc.if_else(lists.is_valid(), concatenate_up(leaves, _offsets(lists)), None)
+
+    def decode_in_steps(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([decode(lists[step]) for step in slices_within(_offsets(lists), _IDS_PER_STEP)])
 
+    return decode_in_steps
 
-def _decode(tokens: pa.Array, lists: pa.Array) -> pa.Array:
-    ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
-    leaves = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-    return pc.if_else(lists.is_valid(), concatenate_up(leaves, _offsets(lists)), None)
+
+def _offsets(lists: pa.Array) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
 def _with_fixed_classes(pattern: str) -> str:

@@ -9,6 +9,7 @@ A join therefore re-encodes only a window around the seam. Once the pairs at the
 token outside it is proved to stay.
 """
 
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -33,6 +34,7 @@ class MergeTree:
         self._ranks, self._tokens = ranks, {token: token for token in ranks}
         self._short_half = lru_cache(_REMEMBERED_STRINGS)(self.encode)
         self._short_window = lru_cache(_REMEMBERED_STRINGS)(self.merge)
+        self._is_stable = lru_cache(_REMEMBERED_STRINGS)(lambda *pair: self._window(b"".join(pair)) == pair)
 
     def encode(self, data: bytes) -> Tokens:
         """Encode each half, down to single bytes, and join the two."""
@@ -58,28 +60,28 @@ class MergeTree:
 
     def merge(self, data: bytes) -> Tokens:
         """Encode a window: merge the neighbours that make the lowest rank, the leftmost first, until none do."""
+        size, offers = len(data), []
         # For the part that starts at each byte: where it ends (0 once it is merged away), and where the last began.
-        ends, earlier, offers = list(range(1, len(data) + 1)), list(range(-1, len(data))), []
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < len(data):
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(data[start:end])) is not None:
-                    heappush(offers, (rank, start, ends[start], end))
-
-        for start in range(len(data) - 1):
-            offer(start)
-        while offers:
-            _, start, middle, end = heappop(offers)
-            if ends[start] == middle and ends[middle] == end:
-                ends[start], ends[middle], earlier[end] = end, 0, start
-                offer(earlier[start])
-                offer(start)
+        ends, earlier = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+        def offer_at(start: int) -> int | None:
+            """The rank of merging the part at ``start`` with the next, and that place, as one sortable number."""
+            rank = self._ranks.get(data[start : ends[ends[start]]]) if start >= 0 and 0 < ends[start] < size else None
+            return None if rank is None else rank * size + start
+
+        changed = range(size - 1)
+        while changed or offers:
+            for offer in map(offer_at, changed):
+                if offer is not None:
+                    heappush(offers, offer)
+            changed = ()
+            # An offer has lapsed if one of its parts has been merged since.
+            if offers and (best := heappop(offers)) == offer_at(start := best % size):
+                middle = ends[start]
+                ends[start], ends[middle] = ends[middle], 0
+                earlier[ends[start]], changed = start, (earlier[start], start)
         return tuple([self._tokens[data[start:end]] for start, end in enumerate(ends) if end])
 
-    def _is_stable(self, first: bytes, second: bytes) -> bool:
-        return self._window(first + second) == (first, second)
-
     def _window(self, data: bytes) -> Tokens:
         return self._short_window(data) if len(data) <= _REMEMBERED_BYTES else self.merge(data)
 

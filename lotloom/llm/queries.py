@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs, load_ranks
+from lotloom.llm.byte_pairs import encode_byte_pairs, load_ranks
 from lotloom.llm.clustering import cluster_embeddings
 from lotloom.llm.frames import stored_result
 from lotloom.llm.jaccard_join import jaccard_components
@@ -164,8 +164,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, and digests of its ids and of what they decode to."""
     vocabulary = load_ranks(tokenizer_file(RANKED_VOCABULARY))
-    encoded = encode_byte_pairs(read_corpus_table(spark, data_dir), vocabulary).select("doc_id", "ids")
-    return decode_byte_pairs(encoded, vocabulary).select(
+    return encode_byte_pairs(read_corpus_table(spark, data_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest_of_numbers("ids").alias("ids_sha256"),

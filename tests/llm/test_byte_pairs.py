@@ -95,7 +95,7 @@ def test_another_pattern_and_a_token_that_no_merge_reaches(spark):
 
 def test_bytes_that_are_not_text_come_back_unchanged(spark, vocabulary):
     broken = table(spark, "raw binary", [(b"ab\xff\xc3 cd\xe2\x82",)]).selectExpr("raw", "string(raw) AS text")
-    row = decode_byte_pairs(encode_byte_pairs(broken, vocabulary), vocabulary).select("raw", "decoded").first()
+    row = encode_byte_pairs(broken, vocabulary, round_trip=True).select("raw", "decoded").first()
     assert row.decoded == row.raw
 
 
