@@ -22,6 +22,7 @@ from lotloom.llm.whitening import fit_whitening, identity_error, whiten
 from lotloom.operators.bags import union_aligned, union_all
 from lotloom.session import SMALL_ARROW_BATCHES
 from lotloom.sources.tables import empty_table, table_path
+from lotloom.storage import materialize
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -198,11 +199,11 @@ def _whitening_report(vectors: DataFrame) -> DataFrame:
     model = fit_whitening(vectors, n_components=8)
     if not len(model.components):
         return empty_table(vectors.sparkSession, _WHITENED_SCHEMA)
-    whitened, n = whiten(vectors, model), F.lit(model.moments.count).cast("bigint")
+    n = F.lit(model.moments.count).cast("bigint")
     gaps = F.zip_with("embedding", F.lit(model.moments.sums), lambda value, total: n * value - total)
     deviation = F.aggregate(F.transform(gaps, lambda gap: F.try_multiply(gap, gap)), F.lit(0).cast("bigint"), F.try_add)
-    per_component = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
-    return per_component.select(
+    whitened = materialize(whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),
