@@ -6,7 +6,7 @@ and by slice of an order, never by whole order: one order may hold a third of al
 
 from collections.abc import Iterator
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,22 @@ from lotloom.plans.stock.movements import IN, IN_OUT, OUT, RECEIPT_KEY, Cursors
 from lotloom.sources.parameters import Scope
 from lotloom.streaming.state import fold_by_key
 
-DEFAULT_SLICES = 4
 RETURN_SCHEMA = "batch_id string, order_no string, event_ts timestamp_ntz"
 
 
-def document_movements(docs: DataFrame, pack_lines: DataFrame, scope: Scope, cursors: Cursors) -> DataFrame:
-    """For each document that a batch adds a row or a pack line to, all of its boxes and return lines so far.
+class Slices(NamedTuple):
+    """Over how many keys of the state, and so tasks, a hot group is dealt. They must never change for a store."""
+
+    per_order: int = 4
+    """An order's returns are dealt over these, and each of them hears of its take-backs."""
+    per_document: int = 1
+    """A document's boxes are dealt over these, and each of them keeps a copy of its receipts."""
+
+
+def document_movements(
+    docs: DataFrame, pack_lines: DataFrame, scope: Scope, cursors: Cursors, slices: Slices
+) -> DataFrame:
+    """For each slice of a document that a batch adds a row or a pack line to, all its boxes and return lines so far.
 
     Columns are ``batch_id``, ``order_no``, ``event_ts``, ``direction``, ``box_no``, ``customer_lot`` and, for a return
     line, ``arrival``, which rises from batch to batch. Repeated rows shrink to one before they are shuffled.
@@ -43,7 +53,9 @@ def document_movements(docs: DataFrame, pack_lines: DataFrame, scope: Scope, cur
     )
     packed = pack_lines.dropna(subset=RECEIPT_KEY).where(non_empty("box_no"))
     parts = union_aligned(rows, packed.select("batch_id", F.struct(item, "box_no", "customer_lot").alias("line")))
-    documents = parts.groupBy("batch_id").agg(
+    is_dealt, dealt_by = F.isnotnull("line") | F.isnotnull("return"), F.hash("line.box_no", "return.item.order_no")
+    dealt = parts.withColumn("slice", _own_or_every_slice(is_dealt, dealt_by, slices.per_document))
+    documents = dealt.groupBy("batch_id", "slice").agg(
         *(F.collect_set(name).alias(f"{name}s") for name in ("receipt", "return", "line")),
         F.when(F.bool_or("is_header"), IN_OUT).otherwise(IN).alias("direction"),
     )
@@ -69,16 +81,13 @@ def first_take_backs(take_backs: DataFrame) -> DataFrame:
     return take_backs.groupBy("order_no").agg(F.min("event_ts").alias("event_ts"), F.lit(IN_OUT).alias("direction"))
 
 
-def net_returns(rows: DataFrame, slices: int, revises: bool) -> DataFrame:
+def net_returns(rows: DataFrame, slices: Slices, revises: bool) -> DataFrame:
     """From a stream of ``OUT`` and ``IN_OUT`` rows, the returns that no earlier take-back of their order cancels.
 
-    With ``revises``, a return is emitted again when its time moves, and with a null time when it is cancelled after
-    all. An order's returns are dealt over ``slices``, and each slice hears of its take-backs.
+    With ``revises``, a return is emitted again when its time moves, and with a null time if it is cancelled after all.
     """
-    own_slice, every_slice = F.array(F.pmod(F.hash("batch_id"), F.lit(slices))), F.lit(list(range(slices)))
-    dealt = rows.select("batch_id", "order_no", "event_ts", "direction").withColumn(
-        "slice", F.explode(F.when(F.col("direction") == OUT, own_slice).otherwise(every_slice))
-    )
+    own_slices = _own_or_every_slice(F.col("direction") == OUT, F.hash("batch_id"), slices.per_order)
+    dealt = rows.select("batch_id", "order_no", "event_ts", "direction", own_slices.alias("slice"))
     return fold_by_key(dealt, ["order_no", "slice"], partial(_net, revises), RETURN_SCHEMA)
 
 
@@ -99,6 +108,11 @@ def _net(revises: bool, state: dict[str, Any], rows: Iterator[dict[str, Any]]) -
             yield {"batch_id": batch_id, "event_ts": standing.get(batch_id)}
 
 
+def _own_or_every_slice(is_dealt: Column, dealt_by: Column, n_slices: int) -> Column:
+    own, every = F.array(F.pmod(dealt_by, F.lit(n_slices))), F.sequence(F.lit(0), F.lit(n_slices - 1))
+    return F.explode(F.when(is_dealt, own).otherwise(every))
+
+
 def _movement(
     row: Column,
     direction: Column | str,

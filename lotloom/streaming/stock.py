@@ -19,7 +19,7 @@ from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 from lotloom.streaming import netting, runner
-from lotloom.streaming.netting import DEFAULT_SLICES, RETURN_SCHEMA
+from lotloom.streaming.netting import RETURN_SCHEMA, Slices
 from lotloom.streaming.state import Chain, Relay, start_chain
 
 MOVEMENT_SCHEMA = f"{RETURN_SCHEMA}, direction string, box_no string, customer_lot string"
@@ -37,8 +37,7 @@ class MovementStream:
     """Keeps a stored feed equal to the netted movements of all documents and pack lines so far.
 
     Each batch replaces the boxes of the documents that it touches, and adds, moves or removes single returns. All that
-    it needs of earlier batches is in keyed state. Work orders must be there before their documents, and ``slices``,
-    the number of tasks that share one order's returns, must stay the same for the life of the store.
+    it needs of earlier batches is in keyed state. Work orders must be there before their documents.
     """
 
     spark: SparkSession
@@ -46,11 +45,12 @@ class MovementStream:
     lookup: runner.TableReader
     scope: Scope
     cursors: Cursors
-    slices: int = DEFAULT_SLICES
+    slices: Slices = Slices()
 
     @property
     def boxes(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.store}/stock_feed_boxes", MOVEMENT_SCHEMA, keys=["batch_id"])
+        keys = ["batch_id", "box_no"]
+        return VersionedTable(self.spark, f"{self.store}/stock_feed_boxes", MOVEMENT_SCHEMA, keys=keys)
 
     @property
     def returns(self) -> VersionedTable:
@@ -58,7 +58,7 @@ class MovementStream:
         return VersionedTable(self.spark, f"{self.store}/stock_feed_returns", RETURN_SCHEMA, keys=keys)
 
     def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
-        movements = netting.document_movements(docs, pack_lines, self.scope, self.cursors)
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.cursors, self.slices)
         steps = {"prepare": self._store_boxes, "follow": self._net, "finish": self._store_returns}
         schema = f"{RETURN_SCHEMA}, direction string"
         return start_chain(movements, self.store, "stock_feed", every, relay_schema=schema, **steps)
@@ -89,7 +89,7 @@ class StockSyncStream:
     The stream's own progress decides what is new, so unlike the scheduled job it also sends late documents. Each box
     goes as soon as both its receipt and its own pack line are there. No command is sent again, whichever job sent it;
     a return is sent with the first of its lines only; and earlier take-backs still cancel later returns. All of this
-    is kept in keyed state. Work orders must be there before their documents, and ``slices`` must never change.
+    is kept in keyed state. Work orders must be there before their documents.
     """
 
     sync: StockSync
@@ -97,10 +97,10 @@ class StockSyncStream:
     scope: Scope
     initial: Cursors
     clock: Callable[[], datetime] = datetime.now
-    slices: int = DEFAULT_SLICES
+    slices: Slices = Slices()
 
     def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
-        movements = netting.document_movements(docs, pack_lines, self.scope, self.initial)
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.initial, self.slices)
         steps = {"prepare": self._relay_commands, "follow": self._unsent, "finish": self._send}
         return start_chain(movements, self.sync.store, "stock_sync", every, relay_schema=COMMAND_SCHEMA, **steps)
 

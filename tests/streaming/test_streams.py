@@ -20,6 +20,7 @@ from lotloom.sources.parameters import LIVE_SCOPE
 from lotloom.sources.tables import read_table
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
+from lotloom.streaming.netting import Slices
 from lotloom.streaming.orders import CompletionStream
 from lotloom.streaming.replicas import ReplicaStream
 from lotloom.streaming.runner import read_stream
@@ -84,7 +85,7 @@ def test_later_documents_correct_the_stored_feed(spark, store, deliver):
 
 def test_the_feed_equals_the_batch_job_s_after_each_of_several_shuffled_batches(spark, store, deliver, rough_dir):
     tables = StockTables.read(spark, rough_dir)
-    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, FEBRUARY)
+    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, FEBRUARY, Slices(per_order=5, per_document=3))
     docs, lines = (rows.randomSplit([1.0] * 3, seed=5) for rows in (tables.docs, tables.pack_lines))
     for n in (1, 2, 3):
         deliver(job, stock_docs=docs[n - 1], pack_lines=lines[n - 1])
