@@ -12,6 +12,7 @@ from lotloom.functions.times import parse_day
 from lotloom.operators.identifiers import assign_batch_ids
 from lotloom.operators.joins import join_lookup
 from lotloom.plans.confirmations.ledger import ADD, ORDER_DAY, PENDING, WRITE_FAILED, gate
+from lotloom.session import run_side_by_side
 from lotloom.sinks.reports import alert_if_counted, alert_table
 from lotloom.sinks.tables import AppendTable
 from lotloom.systems import System, Table
@@ -123,14 +124,13 @@ class ConfirmationTables:
 
         Each table's rows are counted as they are written. Any dead letters raise one alert with their number.
         """
-        sound, faulty, n_rows = postings.where(F.col("is_sound")), postings.where(~F.col("is_sound")), F.count("*")
-        self.quarantine.append(faulty, run, n_rows=n_rows)
-        self.dead_letters.append(check_order_days(self.quarantine.read(run), "source_counter"), run, n_rows=n_rows)
-        if n_withheld := self.dead_letters.measures(run)["n_rows"]:
-            detail = f"order-days were withheld from the ERP by {run}"
-            self.alerts.append(alert_if_counted(postings.sparkSession, n_withheld, "confirmations", detail), run)
-        self.headers.append(sound, run, n_rows=n_rows)
-        self.components.append(sound.select("*", F.inline("components")), run, n_rows=n_rows)
+        sound, n_rows = postings.where(F.col("is_sound")), F.count("*")
+        run_side_by_side(
+            postings.sparkSession,
+            lambda: self._withhold(postings.where(~F.col("is_sound")), run),
+            lambda: self.headers.append(sound, run, n_rows=n_rows),
+            lambda: self.components.append(sound.select("*", F.inline("components")), run, n_rows=n_rows),
+        )
         # Rework repeats an operation, and the ERP refuses a control row that it gets twice.
         control = sound.select("batch_id", "plant", "order_no", "op_no", "counter", "event_ts", "client").distinct()
         self.control.append(control.withColumn("exec_type", F.lit(ADD)), run, n_rows=n_rows)
@@ -144,6 +144,14 @@ class ConfirmationTables:
         for table, written in ((CONFIRMATION, self.headers), (COMPONENT, self.components), (CONTROL, self.control)):
             target.append(table, written.read(run), run)
 
+    def _withhold(self, faulty: DataFrame, run: str) -> None:
+        self.quarantine.append(faulty, run, n_rows=F.count("*"))
+        dead_letters = check_order_days(self.quarantine.read(run), "source_counter")
+        self.dead_letters.append(dead_letters, run, n_rows=F.count("*"))
+        if n_withheld := self.dead_letters.measures(run)["n_rows"]:
+            detail = f"order-days were withheld from the ERP by {run}"
+            self.alerts.append(alert_if_counted(faulty.sparkSession, n_withheld, "confirmations", detail), run)
+
 
 def _day_counter(name: str) -> Column:
     return whole_number(name, _COUNTER_DIGITS)

@@ -1,8 +1,10 @@
 """The Spark session that the jobs are tuned for."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # One order, lot or device can hold a third of a table: split its join partition even if that costs a shuffle.
@@ -49,3 +51,14 @@ def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
     finally:
         for name in unchosen:
             spark.conf.unset(name)
+
+
+def run_side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run jobs that do not depend on each other at once, so that none waits for another's last tasks.
+
+    All of them run to their end, and the first error is raised after that.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in started:
+        job.result()
