@@ -16,7 +16,7 @@ from lotloom.sinks.dispatch import DEFAULT_CONNECTIONS, Answer, Outbox, Transpor
 from lotloom.sinks.pacing import Pacing
 from lotloom.sinks.tables import AppendTable, run_name, unfinished_runs
 from lotloom.sources.parameters import Scope
-from lotloom.storage import materialize, scratch_scope
+from lotloom.storage import child_names, materialize, scratch_scope, write_text
 
 REPLAY_JOB = "stock_replay"
 
@@ -40,14 +40,24 @@ def take_backs_among(requests: DataFrame) -> DataFrame:
 
 def save_requests(commands: DataFrame, outbox: Outbox, run: str, run_ts: datetime, sender: Sender = Sender()) -> None:
     """Render the commands with ids beyond all that ``outbox`` holds, and store them there as ``run``."""
-    overlapping = outbox.requests.read().where(F.col("transaction_id") >= f"{run_ts:%Y%m%d%H%M%S}")
-    last_issued = overlapping.agg(F.max("transaction_id")).first()[0]
     commands = materialize(commands)
     place = "place_in_lane" if commands.count() <= outbox.wave_size else None
-    requests = render_requests(commands, run_ts, sender, last_issued)
+    requests = render_requests(commands, run_ts, sender, _last_issued(outbox))
     outbox.enqueue(requests if place else materialize(requests), run, place)
 
 
+def _last_issued(outbox: Outbox) -> str | None:
+    """The greatest id in ``outbox``. Each run's requests are read for it once; the name of an empty file remembers."""
+    folder = f"{outbox.root}/issued_ids"
+    noted = dict(name.split("@") for name in child_names(outbox.spark, folder))
+    if unread := set(outbox.requests.runs()) - set(noted):
+        last = outbox.requests.read_runs(unread).agg(F.max("transaction_id")).first()[0] or ""
+        for run in unread:
+            write_text(outbox.spark, f"{folder}/{run}@{last}", "")
+            noted[run] = last
+    return max(noted.values(), default="") or None
+
+
 def _send_if_rendered(transport: Transport, request: Mapping[str, Any]) -> Answer:
     if request["request_xml"] is None:
         raise ValueError("the command has a character that XML cannot carry, and was not sent")
