@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +54,12 @@ def score_rejection_risk(ops: DataFrame, ledger: DataFrame, client: str, learn_b
     outcomes = (F.count_if(F.col("rejected") == label) + _PRIOR_WEIGHT for label in (False, True))
     patterns = lessons.groupBy("signs").agg(F.array(*outcomes).alias("weights"))
     features = array_to_vector(F.col("signs")).alias("features")
-    later = order_days.where(~F.col("is_earlier")).select(*ORDER_DAY, "rejected", features)
+    later = order_days.where(~F.col("is_earlier"))
     if lessons.isEmpty():
-        return later.drop("features").withColumn("risk", F.lit(0.5))
+        return later.select(*ORDER_DAY, "rejected", F.lit(0.5).alias("risk"))
     model = LogisticRegression(weightCol="weight").fit(
         patterns.select(features, F.posexplode("weights").alias("label", "weight"))
     )
-    return model.transform(later).select(*ORDER_DAY, "rejected", vector_to_array(F.col("probability"))[1].alias("risk"))
+    # Only the weights go to the tasks. The model holds its session, which cannot be sent once it has observed a write.
+    terms = (F.col("signs")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+    return later.select(*ORDER_DAY, "rejected", (1 / (1 + F.exp(-sum(terms, model.intercept)))).alias("risk"))
