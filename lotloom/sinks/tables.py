@@ -170,8 +170,10 @@ class VersionedTable:
         return keep_keys(self._read(key_filter(wanted, self.keys[0])), wanted, self.keys)
 
     def written_by(self, runs: Collection[str]) -> DataFrame:
-        """The rows that these runs have stored. A run that has gathered or rewritten others stands in for them."""
-        rows, amendments = self._parts([version for version in self._live_versions() if version.run in runs])
+        """The rows that these runs have stored or, where they have been gathered since, all gathered with them."""
+        live, numbers = self._live_versions(), [version.number for version in self._versions() if version.run in runs]
+        holders = {next(version for version in live if version.number >= number) for number in numbers}
+        rows, amendments = self._parts(sorted(holders))
         return union_all(rows, *(amendment.where("is_row").drop("is_row") for amendment in amendments))
 
     def replace(self, rows: DataFrame, run: str) -> None:

@@ -101,7 +101,7 @@ def test_a_large_change_is_not_gathered_again_with_every_few_small_ones(spark, s
         stored.amend(coded(n, 5, n), f"small-{n}")
     assert files < set(stored.read().inputFiles())
     assert dict(stored.read().groupBy("n").count().collect()) == {0: 260_000, 1: 39_997, 2: 1, 3: 1, 4: 1}
-    assert bag(stored.written_by(["small-2", "small-4"]), "n") == Counter([(2,), (3,), (4,)])
+    assert bag(stored.written_by(["small-2"]), "n") == Counter([(2,), (3,), (4,)])
 
 
 def test_a_crash_leaves_the_old_version_readable(spark, store):
