@@ -5,6 +5,7 @@ The orders here are made up. Their numbers are hashes, so no range of keys could
 
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ from lotloom.streaming.stock import MovementStream, StockSyncStream
 from tests.measuring import bytes_read_by
 from tests.plans.samples import CURSORS, mes
 
-# The third batch stands for twenty-five of the others.
-BATCHES = [(0, 200), (200, 400), (400, 5_400), (5_400, 5_600)]
+# The fourth batch stands for twenty-five of the others.
+BATCHES = list(pairwise([0, 200, 400, 600, 5_600, 5_800, 6_000]))
 N_ORDERS = BATCHES[-1][1]
 
 _COMMON = [
@@ -70,18 +71,12 @@ def bytes_per_batch(spark, folder, job, make_batch):
         query.stop()
 
 
-@pytest.fixture(scope="module")
-def spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
-
-
 @pytest.fixture
 def assert_level(spark, tmp_path):
     def check(job, make_batch):
-        _, early, long_history, late = bytes_per_batch(spark, str(tmp_path / "arrivals"), job, make_batch)
-        assert late < 1.2 * early < long_history / 3
+        read = bytes_per_batch(spark, str(tmp_path / "arrivals"), job, make_batch)
+        # Once a minute Spark copies state to the checkpoint, which counts as reading. It spoils one of two at most.
+        assert min(read[4:]) < 1.2 * min(read[1:3]) < read[3] / 3
 
     return check
 
