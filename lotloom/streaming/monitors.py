@@ -1,9 +1,7 @@
 """Hourly figures kept current by Spark's own streaming aggregation."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from lotloom.plans.sensors.series import SERIES, hourly_statistics, usable_readi
 from lotloom.plans.stock.messages import judge_answers
 from lotloom.sinks.tables import VersionedTable
 from lotloom.streaming import runner
+from lotloom.streaming.state import first_arrivals
 
 MIN_CALLS_FOR_OUTAGE = 5
 
@@ -38,10 +37,8 @@ class CallHealthMonitor:
 
     def start(self, calls: DataFrame, every: str | None = None) -> StreamingQuery:
         judged = judge_answers(calls).select("transaction_id", "run_ts", "event_ts", "direction", "ok_strict")
-        # A stream's dropDuplicates shuffles every copy, so each task first thins out its own.
         hours = (
-            judged.mapInArrow(_distinct_per_batch, judged.schema)
-            .dropDuplicates(["transaction_id"])
+            first_arrivals(judged, ["transaction_id"])
             .groupBy(floor_time("run_ts", HOUR).alias("hour_start"), "direction")
             .agg(
                 F.count("*").alias("calls"),
@@ -69,8 +66,3 @@ class SensorHourMonitor:
     def start(self, readings: DataFrame, every: str | None = None) -> StreamingQuery:
         hours = hourly_statistics(usable_readings(readings))
         return runner.start_upserts(hours, f"{self.store}/checkpoints/sensor_hours", self.hours, every)
-
-
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

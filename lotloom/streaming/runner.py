@@ -29,6 +29,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise each partition of each operator claims megabytes of disk before it holds a row.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # A join of two streams then opens one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -63,7 +65,9 @@ def start(
     return writer.foreachBatch(run_batch).start()
 
 
-def start_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+def start_stateful(
+    stream: DataFrame, checkpoint: str, handle: BatchHandler, every: str | None, output_mode: str = "update"
+) -> StreamingQuery:
     """``start`` for a stream that keeps state. ``handle`` gets the rows that each batch has added or changed.
 
     They are stored first, so the state advances exactly once, whether ``handle`` reads them often or not at all.
@@ -77,7 +81,7 @@ def start_stateful(stream: DataFrame, checkpoint: str, handle: BatchHandler, eve
         handle(spark.read.schema(batch.schema).parquet(path), run)
 
     with preferring(spark, _STATE_ON_DISK):
-        return start(stream, checkpoint, store_and_handle, every, output_mode="update")
+        return start(stream, checkpoint, store_and_handle, every, output_mode)
 
 
 def start_upserts(aggregate: DataFrame, checkpoint: str, table: VersionedTable, every: str | None) -> StreamingQuery:

@@ -11,6 +11,7 @@ from decimal import Decimal
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,6 +53,17 @@ def fold_by_key(rows: DataFrame, keys: Sequence[str], step: Step, schema: str) -
     return folded.select(F.inline(F.array(F.from_json("row", schema, _JSON_OPTIONS | {"mode": "FAILFAST"}))))
 
 
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each value of ``keys``, however late the others come."""
+    # A stream's dropDuplicates shuffles every copy, so each task first thins out its own.
+    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates(list(keys))
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 @dataclass(frozen=True)
 class Relay:
     """The table that a chain's first query writes, and the ``follower`` that streams it."""

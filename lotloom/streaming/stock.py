@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotloom.functions.text import non_empty
 from lotloom.operators.bags import union_aligned
-from lotloom.operators.pruning import key_filter
 from lotloom.plans.stock.messages import expand_commands
 from lotloom.plans.stock.movements import FEED_COLUMNS, IN_OUT, OUT, RECEIPT_KEY, Cursors, is_finished_receipt
 from lotloom.plans.stock.sync import StockSync, take_backs_among
@@ -20,7 +19,7 @@ from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 from lotloom.streaming import netting, runner
 from lotloom.streaming.netting import RETURN_SCHEMA, Slices
-from lotloom.streaming.state import Chain, Relay, start_chain
+from lotloom.streaming.state import Chain, Relay, first_arrivals, start_chain
 
 MOVEMENT_SCHEMA = f"{RETURN_SCHEMA}, direction string, box_no string, customer_lot string"
 COMMAND_SCHEMA = f"{MOVEMENT_SCHEMA}, movement string, step int, is_sent boolean"
@@ -139,38 +138,33 @@ class StockSyncStream:
 
 @dataclass(frozen=True)
 class ReceiptBoxStream:
-    """Matches receipts with pack lines, whichever comes first, and appends each received box once."""
+    """Matches receipts with pack lines, whichever comes first, and appends each received box once.
+
+    Each distinct receipt and pack line is a row of its own in the state of a streaming join, so a batch reads no
+    history and no receipt has to fit in memory. A receipt's lines are dealt over ``n_slices`` keys, and so tasks; that
+    number must never change for a store.
+    """
 
     spark: SparkSession
     store: str
     scope: Scope
-
-    @property
-    def halves(self) -> AppendTable:
-        """Each distinct receipt (without a box) and pack line (without a time), under the batch that brought it."""
-        return AppendTable(self.spark, f"{self.store}/receipt_halves", BOX_SCHEMA)
+    n_slices: int = 4
 
     @property
     def boxes(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.store}/received_boxes", BOX_SCHEMA)
 
     def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        halves = union_aligned(
-            docs.where(is_finished_receipt(self.scope)).select(*RECEIPT_KEY, "event_ts").dropna(),
-            pack_lines.where(non_empty("box_no")).select(*RECEIPT_KEY, "box_no", "customer_lot"),
+        receipts = docs.where(is_finished_receipt(self.scope)).select(*RECEIPT_KEY, "event_ts").dropna()
+        packed = pack_lines.dropna(subset=RECEIPT_KEY).where(non_empty("box_no"))
+        lines = packed.select(*RECEIPT_KEY, "box_no", "customer_lot")
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(self.n_slices - 1)))
+        own_slice = F.pmod(F.hash("box_no", "customer_lot"), F.lit(self.n_slices))
+        # Each half arrives at the join once, so each match leaves it once.
+        boxes = (
+            first_arrivals(lines, lines.columns)
+            .withColumn("slice", own_slice)
+            .join(first_arrivals(receipts, receipts.columns).withColumn("slice", every_slice), [*RECEIPT_KEY, "slice"])
         )
-        return runner.start(halves, f"{self.store}/checkpoints/received_boxes", self.apply, every)
-
-    def apply(self, halves: DataFrame, run: str) -> None:
-        # Document numbers rise with time, so the filter lets the scans skip all but a few batches.
-        earlier_runs = (name for name in self.halves.runs() if name < run)
-        earlier = self.halves.read_runs(earlier_runs).where(key_filter(halves, "batch_id"))
-        self.halves.append(halves.subtract(earlier), run)
-        new, is_line = self.halves.read(run), F.col("box_no").isNotNull()
-
-        def match(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-            times = receipts.where(~is_line).select(*RECEIPT_KEY, "event_ts")
-            return lines.where(is_line).drop("event_ts").join(times, RECEIPT_KEY)
-
-        # Halves are distinct, so a match is new exactly if at least one of its halves is.
-        self.boxes.append(match(new, new.unionByName(earlier)).unionByName(match(earlier, new)), run)
+        checkpoint = f"{self.store}/checkpoints/received_boxes"
+        return runner.start_stateful(boxes, checkpoint, self.boxes.append, every, output_mode="append")

@@ -19,7 +19,7 @@ from lotloom.sources.tables import SCHEMAS, empty_table
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.orders import CompletionStream
 from lotloom.streaming.runner import read_files
-from lotloom.streaming.stock import MovementStream, StockSyncStream
+from lotloom.streaming.stock import MovementStream, ReceiptBoxStream, StockSyncStream
 from tests.measuring import bytes_read_by
 from tests.plans.samples import CURSORS, mes
 
@@ -98,6 +98,11 @@ def test_the_stock_sync(spark, store, lookup, assert_level):
     assert sync.outbox.answers.read().count() == N_ORDERS - 1 + N_ORDERS // 10 + N_ORDERS // 50 - 1
 
 
+def test_the_received_boxes(spark, store, assert_level):
+    assert_level(job := ReceiptBoxStream(spark, store, LIVE_SCOPE), partial(stock_batch, spark))
+    assert job.boxes.read().count() == N_ORDERS - 1
+
+
 def test_the_settlement(spark, store, assert_level):
     job = SettlementStream(spark, store, rows_of(spark, "posting_ledger", -1, N_ORDERS, status="001"), LIVE_SCOPE)
     assert_level(job, lambda *batch: {"erp_results": rows_of(spark, "erp_results", *batch)})

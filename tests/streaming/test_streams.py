@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotloom.operators.bags import union_all
 from lotloom.operators.changes import BASE, has_op
@@ -143,6 +144,20 @@ def test_a_box_is_emitted_once_whichever_half_comes_first(spark, store, deliver)
     assert bag(job.boxes.read(), "box_no", "customer_lot") == Counter(expected)
 
 
+def test_a_very_large_receipt_gets_each_box_once_for_each_of_its_times(spark, store, deliver):
+    job, line = ReceiptBoxStream(spark, store, LIVE_SCOPE), stock_tables(spark).pack_lines.where("box_no = 'B1'")
+
+    def lines(first, last):
+        numbers = F.flatten(F.array_repeat(F.sequence(F.lit(first), F.lit(last)), 3)).cast("array<string>")
+        return line.withColumn("box_no", F.explode(numbers)).withColumn("customer_lot", F.lit(None).cast("string"))
+
+    deliver(job, stock_docs=documents(spark, [receipt("R1", "O1", 31)] * 2), pack_lines=lines(0, 1_999))
+    again = documents(spark, [receipt("R1", "O1", 31), receipt("R1", "O1", 33)])
+    deliver(job, stock_docs=again, pack_lines=lines(1_000, 2_999))
+    expected = Counter((str(box), None, at(time)) for box in range(3_000) for time in (31, 33))
+    assert bag(job.boxes.read(), "box_no", "customer_lot", "event_ts") == expected
+
+
 def test_a_bad_line_rejects_for_good(spark, store, deliver):
     states = {"fine": "001", "sours": "001", "stays bad": "001", "silent": "001", "not pending": "003"}
     rows = ledger(spark, [{"order_no": order, "status": status} for order, status in states.items()])
