@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,11 @@ from lotloom.plans.sensors.archive import SensorArchive
 from lotloom.plans.sensors.buffers import BufferDrain
 from lotloom.plans.sensors.loading import SensorLoader
 from lotloom.plans.standards.times import publish_standard_times
+from lotloom.plans.stock.backlog import CommandBacklog
 from lotloom.plans.stock.messages import Sender, takes_box_back
 from lotloom.plans.stock.movements import Cursors, StockTables
 from lotloom.plans.stock.packing import PackedReceipts
-from lotloom.plans.stock.sync import StockSync
+from lotloom.plans.stock.sync import RequestsWaitingError, StockSync, send_if_rendered
 from lotloom.plans.yields.export import deliver_files, export_day
 from lotloom.session import build_session
 from lotloom.sinks.dispatch import HttpTransport
@@ -66,6 +68,7 @@ _OPTIONS = {
     "--since": {"type": datetime.fromisoformat, "required": True, "help": "where to start if the store is empty"},
     "--last-day": {"type": date.fromisoformat, "help": "the last posted day, for a client without ledger rows"},
     "--orders": {"required": True, "help": "text file with one order number per line"},
+    "--commands": {"help": "Parquet files of commands (order_no, event_ts, box_no, direction) to add first"},
     "--changes": {"help": "Parquet files of changes to add to the log first"},
     "--outbox": {"required": True, "help": "folder of the files for the customer"},
     "--to": {"required": True, "help": "folder to deliver to"},
@@ -123,12 +126,14 @@ class _Run:
     def cursors(self) -> Cursors:
         return Cursors(self.options.since, self.options.since)
 
+    def sender(self) -> Sender:
+        return Sender(**json.loads(self.options.sender.read_text())) if self.options.sender else Sender()
+
     def stock_sync(self) -> StockSync:
         options = self.options
-        sender = Sender(**json.loads(options.sender.read_text())) if options.sender else Sender()
         pauses = {} if options.pause is None else {"pause_seconds": options.pause, "pauses_before": takes_box_back}
         pacing = Pacing(options.rate, options.tries, breaks_after=options.break_after, **pauses)
-        return StockSync(self.spark, options.store, HttpTransport(options.url), sender, pacing=pacing)
+        return StockSync(self.spark, options.store, HttpTransport(options.url), self.sender(), pacing=pacing)
 
     def confirmations(self) -> ConfirmationJob:
         return ConfirmationJob(self.spark, self.options.store, self.table("posting_ledger"), self.target())
@@ -166,6 +171,18 @@ def _stock_replay(run: _Run, options: Namespace):
     run.stock_sync().replay(run.stock_tables(), run.scope(), run.orders(), options.at)
 
 
+@_job("stock-backlog", f"--store --at --commands {_MES}")
+def _stock_backlog(run: _Run, options: Namespace):
+    """Work off the stored stock commands. The job fails if an order is held back, and its next run goes on there."""
+    backlog = CommandBacklog(run.spark, options.store, sender=run.sender())
+    if options.commands:
+        backlog.load(run.spark.read.parquet(options.commands), options.at)
+    transport = partial(send_if_rendered, HttpTransport(options.url))
+    pause = Pacing.pause_seconds if options.pause is None else options.pause
+    if n_waiting := backlog.work_off(transport, options.rate, options.tries, pause, options.break_after):
+        raise RequestsWaitingError(f"{n_waiting} requests of the backlog wait for the next run")
+
+
 @_job("bucket-receipts", "--tables --connections --store --buckets")
 def _bucket_receipts(run: _Run, options: Namespace):
     """Store receipts and pack lines in the same buckets, so that reports join them without a shuffle."""

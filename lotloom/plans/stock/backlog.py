@@ -1,53 +1,78 @@
 """Working off a backlog of stock commands without flooding the MES."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotloom.operators.identifiers import content_id
-from lotloom.plans.stock.messages import takes_box_back
+from lotloom.operators.joins import drop_keys
+from lotloom.plans.stock.messages import Sender, takes_box_back
+from lotloom.plans.stock.sync import BACKLOG_OUTBOX, save_requests, stock_outbox
 from lotloom.sinks.dispatch import DEFAULT_WAVE_SIZE, Outbox, Transport
 from lotloom.sinks.pacing import Pacing
-from lotloom.storage import materialize
+from lotloom.sinks.tables import run_name
+from lotloom.storage import scratch_scope
 
 COMMAND_COLUMNS = ["order_no", "event_ts", "box_no", "direction"]
 
-_SCHEMA = "request_id string, order_no string, event_ts timestamp_ntz, box_no string, direction string"
-_RUN = "backlog"
+_JOB = "backlog"
 
 
 @dataclass(frozen=True)
 class CommandBacklog:
-    """One backlog of commands under ``store``, each with an id that stays the same over all tries and runs."""
+    """The commands that wait under ``store``, each with a transaction id that stays the same over all tries and runs.
+
+    Commands can be added at any time. An order's commands go out load by load, and within a load by time, box and
+    direction.
+    """
 
     spark: SparkSession
     store: str
     wave_size: int = DEFAULT_WAVE_SIZE
+    sender: Sender = Sender()
 
     @property
     def outbox(self) -> Outbox:
-        key, *send_order = COMMAND_COLUMNS
-        return Outbox(self.spark, f"{self.store}/backlog_outbox", key, send_order, _SCHEMA, wave_size=self.wave_size)
+        return replace(stock_outbox(self.spark, self.store, BACKLOG_OUTBOX), wave_size=self.wave_size)
 
-    def load(self, commands: DataFrame) -> None:
-        """Store each distinct command as a request, unless the backlog has been loaded before."""
-        if not self.outbox.requests.has(_RUN):
-            distinct = materialize(commands.select(*COMMAND_COLUMNS).distinct())
-            self.outbox.enqueue(distinct.withColumn("request_id", content_id(*COMMAND_COLUMNS)), _RUN)
+    def load(self, commands: DataFrame, run_ts: datetime) -> None:
+        """Store each command that the backlog has never held as a request, unless ``run_ts`` has loaded before."""
+        run, requests = run_name(_JOB, run_ts), self.outbox.requests
+        if requests.has(run):
+            return
+        distinct = commands.select(*COMMAND_COLUMNS).distinct()
+        new = drop_keys(distinct, requests.read(), COMMAND_COLUMNS, nulls_match=True)
+        # A bare command names no movement or customer lot, so its direction alone follows the box in the send order.
+        unknown = F.lit(None).cast("string")
+        completed = new.withColumns({"movement": unknown, "customer_lot": unknown, "step": F.col("direction")})
+        with scratch_scope(self.spark):
+            save_requests(completed, self.outbox, run, run_ts, self.sender)
 
-    def work_off(self, transport: Transport, rate: int, tries: int = 3, pause_seconds: float = 1.0) -> int:
+    def work_off(
+        self,
+        transport: Transport,
+        rate: int | None,
+        tries: int = 3,
+        pause_seconds: float = 1.0,
+        breaks_after: int | None = None,
+    ) -> int:
         """Send what has not been accepted yet, at most ``rate`` calls a second, and return how many requests remain.
 
-        A request that fails all its ``tries`` holds back the later ones of its order until the next run. Other orders
-        go on. A retry, and the stock-out of a box, keep at least a pause from their order's previous call.
+        A request that fails all its ``tries`` holds back the later ones of its order until the next run, those of later
+        loads too. Other orders go on, until a task has seen ``breaks_after`` failures in a row. A retry, and the
+        stock-out of a box, keep at least a pause from their order's previous call.
         """
-        pacing = Pacing(rate, tries, pause_seconds, pauses_before=takes_box_back, holds_keys=True)
-        self.outbox.dispatch(_RUN, transport, pacing=pacing)
-        return self.count_waiting()
+        holding = {"pauses_before": takes_box_back, "holds_keys": True, "breaks_after": breaks_after}
+        pacing, outbox = Pacing(rate, tries, pause_seconds, **holding), self.outbox
+        unfinished = [run for run in outbox.requests.runs() if outbox.count_waiting(run)]
+        for number, run in enumerate(unfinished):
+            outbox.dispatch(run, transport, pacing=pacing, behind=unfinished[:number])
+        return sum(map(outbox.count_waiting, unfinished))
 
     def count_waiting(self) -> int:
-        return self.outbox.count_waiting(_RUN)
+        return sum(map(self.outbox.count_waiting, self.outbox.requests.runs()))
 
     def calls(self) -> DataFrame:
-        """Every call so far, with its ``run_no``, its ``attempt_no`` within that run, and what came of it."""
+        """Every call so far, with its load's ``run_no``, its ``attempt_no`` within that run, and what came of it."""
         return self.outbox.answers.read().withColumnRenamed("dispatch_no", "run_no")

@@ -1,5 +1,6 @@
 """The stock job: build the feed, send its commands to the MES and log what came of them."""
 
+import posixpath
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -19,6 +20,8 @@ from lotloom.sources.parameters import Scope
 from lotloom.storage import child_names, materialize, scratch_scope, write_text
 
 REPLAY_JOB = "stock_replay"
+SYNC_OUTBOX = "stock_outbox"
+BACKLOG_OUTBOX = "backlog_outbox"
 
 _CALL_COLUMNS = """
     transaction_id string, run_ts timestamp_ntz, direction string, order_no string, box_no string,
@@ -30,8 +33,8 @@ class RequestsWaitingError(ConnectionError):
     """The MES is down, and a run's requests have been held back for the next run to send."""
 
 
-def stock_outbox(spark: SparkSession, store: str) -> Outbox:
-    return Outbox(spark, f"{store}/stock_outbox", "order_no", ["transaction_id"], _CALL_COLUMNS, _PAYLOAD_COLUMNS)
+def stock_outbox(spark: SparkSession, store: str, name: str = SYNC_OUTBOX) -> Outbox:
+    return Outbox(spark, f"{store}/{name}", "order_no", ["transaction_id"], _CALL_COLUMNS, _PAYLOAD_COLUMNS)
 
 
 def take_backs_among(requests: DataFrame) -> DataFrame:
@@ -39,14 +42,16 @@ def take_backs_among(requests: DataFrame) -> DataFrame:
 
 
 def save_requests(commands: DataFrame, outbox: Outbox, run: str, run_ts: datetime, sender: Sender = Sender()) -> None:
-    """Render the commands with ids beyond all that ``outbox`` holds, and store them there as ``run``."""
+    """Render the commands with ids beyond all that the store has issued, and put them in ``outbox`` as ``run``."""
     commands = materialize(commands)
     place = "place_in_lane" if commands.count() <= outbox.wave_size else None
-    requests = render_requests(commands, run_ts, sender, _last_issued(outbox))
+    store = posixpath.dirname(outbox.root)
+    last_issued = max(_last_issued(stock_outbox(outbox.spark, store, name)) for name in (SYNC_OUTBOX, BACKLOG_OUTBOX))
+    requests = render_requests(commands, run_ts, sender, last_issued)
     outbox.enqueue(requests if place else materialize(requests), run, place)
 
 
-def _last_issued(outbox: Outbox) -> str | None:
+def _last_issued(outbox: Outbox) -> str:
     """The greatest id in ``outbox``. Each run's requests are read for it once; the name of an empty file remembers."""
     folder = f"{outbox.root}/issued_ids"
     noted = dict(name.split("@") for name in child_names(outbox.spark, folder))
@@ -55,10 +60,10 @@ def _last_issued(outbox: Outbox) -> str | None:
         for run in unread:
             write_text(outbox.spark, f"{folder}/{run}@{last}", "")
             noted[run] = last
-    return max(noted.values(), default="") or None
+    return max(noted.values(), default="")
 
 
-def _send_if_rendered(transport: Transport, request: Mapping[str, Any]) -> Answer:
+def send_if_rendered(transport: Transport, request: Mapping[str, Any]) -> Answer:
     if request["request_xml"] is None:
         raise ValueError("the command has a character that XML cannot carry, and was not sent")
     return transport(request)
@@ -141,7 +146,7 @@ class StockSync:
         return self.log.read(run)
 
     def _finish(self, run: str) -> None:
-        transport = partial(_send_if_rendered, self.transport)
+        transport = partial(send_if_rendered, self.transport)
         calls = self.outbox.dispatch(run, transport, self.senders, self.connections, self.pacing)
         if n_waiting := self.outbox.count_waiting(run):
             raise RequestsWaitingError(f"{n_waiting} requests of {run} wait for the MES to answer again")

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from lotloom import storage
 from lotloom.functions.times import slot_number
+from lotloom.operators.bags import union_all
 from lotloom.operators.joins import drop_keys
 from lotloom.operators.ordered import row_number, scan_ordered
 from lotloom.sinks.pacing import CircuitBreaker, Pacing, TokenBucket, share_out, sleep_until
@@ -121,25 +122,34 @@ class Outbox:
         senders: int | None = None,
         connections: int = DEFAULT_CONNECTIONS,
         pacing: Pacing = Pacing(),
+        behind: Sequence[str] = (),
     ) -> DataFrame:
         """Send those requests of ``run`` that are waiting, and return all of the run's final answers.
 
         ``senders`` tasks send at once, each for ``connections`` keys at a time, so a slow key holds up no other. An
         exception from the transport is stored in ``error``. Unless ``pacing`` holds them back for a later dispatch,
-        the requests after a failed one still go out.
+        the requests after a failed one still go out. A key that still waits in one of the runs ``behind`` which this
+        one queues waits here too.
         """
         senders = senders or self.spark.sparkContext.defaultParallelism
         senders = min(senders, pacing.rate or senders)
+        ahead = [self.waiting(name) for name in behind if self.count_waiting(name)]
         for wave in range(self.requests.measures(run)["n_waves"] or 0):
             due, n_earlier = self._waiting(run, wave), len(self._dispatches(run, wave))
             if n_earlier and due.isEmpty():
                 continue
             if wave and pacing.may_leave_requests:
                 due = drop_keys(due, self._waiting(run, wave - 1), [self.key], nulls_match=True)
+            if ahead:
+                due = drop_keys(due, union_all(*ahead), [self.key], nulls_match=True)
             sender = _Sender(transport, self.key, connections, pacing, dispatch_no=n_earlier + 1)
             self._send_wave(due, f"{run}-wave-{wave}-{sender.dispatch_no}", sender, senders)
         return self.answers.read_runs(self._dispatches(run)).where("is_final")
 
+    def waiting(self, run: str) -> DataFrame:
+        """The requests of ``run`` that have no final answer yet."""
+        return self._without_answered(self.requests.read(run), self.answers.read_runs(self._dispatches(run)))
+
     def count_waiting(self, run: str) -> int:
         """The number of requests of ``run`` that have no final answer yet. No row is read for it."""
         n_final = sum(self.answers.measures(name)["n_final"] for name in self._dispatches(run))

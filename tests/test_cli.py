@@ -17,6 +17,8 @@ SCRIPTS = {
     f"stock-sync {_STORED} {_MES} --since 2024-02-01": "outcome_log/*/*.parquet",
     f"stock-replay {_STORED} {_MES} --orders {{folder}}/orders.txt "
     "--rate 5000 --tries 2 --pause 0.001 --break-after 9": "stock_outbox/answers/*/*.parquet",
+    f"stock-backlog --store {{folder}} {_MES} --commands {{tables}}/mes_calls.parquet "
+    "--rate 5000 --pause 0": "backlog_outbox/answers/*/*.parquet",
     f"confirm {_STORED} --at 2024-02-29 --parameters {{folder}}/parameters.parquet": "confirmation_control/*/*.parquet",
     f"repost {_STORED} --orders {{folder}}/orders.txt": "posting_ledger/*/*.parquet",
     f"close-day {_STORED} --at 2024-02-29; close-month {_STORED} --at 2024-02-29": "closing_items/*month*/*.parquet",
