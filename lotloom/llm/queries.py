@@ -18,7 +18,7 @@ from lotloom.llm.sentence_pieces import encode_texts, load_vocabulary
 from lotloom.llm.suffix_dedup import remove_repeats
 from lotloom.llm.tokenizing import tokenizer_file
 from lotloom.llm.vectors import fixed_point, is_complete, vector_lengths
-from lotloom.llm.whitening import fit_whitening, identity_error, whiten
+from lotloom.llm.whitening import exact_deviation, fit_whitening, identity_error, whiten
 from lotloom.operators.bags import union_aligned, union_all
 from lotloom.session import SMALL_ARROW_BATCHES
 from lotloom.sources.tables import empty_table, table_path
@@ -37,7 +37,7 @@ TOXIC, JUNK, CLEAN = range(3)
 
 _WHITENED_SCHEMA = """
     vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double,
-    identity_error double"""
+    identity_error double, exact_deviation decimal(38,0)"""
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -187,7 +187,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's whitened value on each of the eight leading components, and how well these whiten.
 
     Embeddings are taken in fixed point, far from the origin. ``deviation`` is a vector's exact squared distance from
-    the mean, times ``n`` squared; it is null where that does not fit 64 bits. If lengths differ, each is fitted apart.
+    the mean, times ``n`` squared. Where that does not fit 64 bits it is null, and only ``exact_deviation`` has it. If
+    lengths differ, each is fitted apart.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
     vectors = embeddings.select("vec_id", fixed_point("embedding", scale=1024, offset=100_000).alias("embedding"))
@@ -200,17 +201,17 @@ def _whitening_report(vectors: DataFrame) -> DataFrame:
     if not len(model.components):
         return empty_table(vectors.sparkSession, _WHITENED_SCHEMA)
     n = F.lit(model.moments.count).cast("bigint")
-    gaps = F.zip_with("embedding", F.lit(model.moments.sums), lambda value, total: n * value - total)
-    deviation = F.aggregate(F.transform(gaps, lambda gap: F.try_multiply(gap, gap)), F.lit(0).cast("bigint"), F.try_add)
-    whitened = materialize(whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened"))
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    deviation = exact_deviation("embedding", model.moments).alias("exact_deviation")
+    whitened = materialize(whiten(vectors, model).select("vec_id", deviation, "whitened"))
+    return whitened.select("vec_id", "exact_deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),
-        "deviation",
+        F.col("exact_deviation").try_cast("bigint").alias("deviation"),
         F.col("col").alias("whitened"),
         F.lit(model.explained)[F.col("pos")].alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
+        "exact_deviation",
     )
 
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotloom.llm.arrays import list_column, offsets_of
@@ -18,6 +18,8 @@ from lotloom.llm.frames import map_batches
 from lotloom.llm.spectrum import leading_eigenpairs
 from lotloom.llm.vectors import as_matrix, is_complete
 
+_EXACT_DIGITS = 38
+
 
 class Moments(NamedTuple):
     """The number of vectors, their ``sums`` (exact for integers), their mean, and their covariance over that number."""
@@ -97,6 +99,27 @@ def whiten(rows: DataFrame, model: Whitening, vector_column: str = "embedding")
     return rows.withColumn("whitened", map_batches(fitting, "array<double>", lambda: project))
 
 
+def exact_deviation(vector: Column | str, moments: Moments) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over a complete integer vector: its squared distance from the mean, times ``n²``.
+
+    That outgrows 64 bits at a few million vectors, so it is a decimal, and null only beyond 38 digits. With ``S`` split
+    into ``n * centre + rest``, all that is summed per component are small products of the gaps from the centre.
+    """
+    n, (centre, rest) = moments.count, np.divmod(moments.sums, max(moments.count, 1))
+    rest_squared = sum(part * part for part in rest.tolist())
+
+    def measure(vectors: pa.Array) -> pa.Array:
+        gaps = as_matrix(vectors, len(centre)) - centre
+        reach = int(np.abs(gaps).max(initial=0))
+        if len(centre) * reach * max(reach, n) >= 1 << 63:
+            gaps = gaps.astype(object)
+        squares, mixed = (gaps * gaps).sum(axis=1).astype(object), (gaps @ rest).astype(object)
+        exact = n * n * squares - 2 * n * mixed + rest_squared
+        return pa.array(np.where(exact < 10**_EXACT_DIGITS, exact, None).tolist(), pa.decimal128(_EXACT_DIGITS))
+
+    return map_batches(vector, f"decimal({_EXACT_DIGITS},0)", lambda: measure)
+
+
 def identity_error(whitened: DataFrame) -> float:
     """How far the measured covariance of the column ``whitened`` is from the identity, in its worst entry."""
     covariance = measure_moments(whitened, "whitened").covariance

@@ -164,14 +164,20 @@ def test_whitened_embeddings(spark, folder):
     deviations = np.square(120 * points - points.sum(axis=0)).sum(axis=1)
     rows = sorted(queries.whitened_embeddings(spark, folder).collect())
     assert [row[:4] for row in rows] == [(at, n, 120, deviations[at]) for at in range(120) for n in range(1, 9)]
+    assert all(row.exact_deviation == row.deviation for row in rows)
 
-    whitened, explained, errors = np.array([row[4:] for row in rows]).T.reshape(3, 120, 8)
+    whitened, explained, errors = np.array([row[4:7] for row in rows]).T.reshape(3, 120, 8)
     expected = (points - points.mean(axis=0)) @ vectors / np.sqrt(values)
     assert whitened == pytest.approx(expected * np.sign((expected * whitened).sum(axis=0)), abs=1e-9)
     assert explained == pytest.approx(np.tile(values / points.var(axis=0).sum(), (120, 1)), rel=1e-12)
     assert errors.min() == errors.max() < 1e-12
 
 
+def test_a_deviation_beyond_64_bits_is_still_given_exactly(spark, tmp_path):
+    far_apart = write_folder(spark, tmp_path, [], [[0.0], [2.0**30]])
+    assert bag(queries.whitened_embeddings(spark, far_apart), "deviation", "exact_deviation") == {(None, 2**80): 2}
+
+
 def test_embeddings_of_each_length_are_whitened_apart(spark, tmp_path):
     mixed = write_folder(spark, tmp_path, [], [[0.0], [1.0], [], [0.0, 1.0], [0.0, 1.0], [0.0, 2.0]])
     rows = bag(queries.whitened_embeddings(spark, mixed), "vec_id", "component", "n")
@@ -189,7 +195,7 @@ def test_embeddings_of_each_length_are_whitened_apart(spark, tmp_path):
         (
             queries.whitened_embeddings,
             "vec_id:bigint,component:int,n:bigint,deviation:bigint,whitened:double,explained:double,"
-            "identity_error:double",
+            "identity_error:double,exact_deviation:decimal(38,0)",
         ),
     ],
 )

@@ -7,7 +7,7 @@ import pytest
 
 from lotloom.llm import spectrum
 from lotloom.llm.spectrum import Inertia, leading_eigenpairs
-from lotloom.llm.whitening import fit_whitening, identity_error, measure_moments, whiten
+from lotloom.llm.whitening import Moments, exact_deviation, fit_whitening, identity_error, measure_moments, whiten
 from tests.building import bag, table
 from tests.llm.corpus import embeddings, with_clashes
 
@@ -93,3 +93,13 @@ def test_vectors_without_variance_have_no_components(spark, vectors):
 def test_vectors_of_different_lengths_are_refused(spark, other):
     with pytest.raises(ValueError, match="different lengths"):
         measure_moments(embeddings(spark, [(1, [1.0, 2.0]), (2, other)]))
+
+
+@pytest.mark.parametrize(("n", "reach"), [(7, 500), (10**12, 500), (10**12, 10**6), (5, 10**15), (10**12, 10**9)])
+def test_deviations_equal_those_of_unbounded_integers_up_to_38_digits(spark, n, reach):
+    source = np.random.default_rng(n % 100)
+    points, sums = 100_000 + source.integers(-reach, reach, (30, 16)), 100_000 * n + source.integers(-9 * n, 9 * n, 16)
+    plain = [sum((n * x - total) ** 2 for x, total in zip(point, sums.tolist())) for point in points.tolist()]
+    rows = table(spark, "id int, vector array<bigint>", list(enumerate(points.tolist())))
+    found = rows.select("id", exact_deviation("vector", Moments(n, sums, sums / n, np.eye(16))))
+    assert dict(found.collect()) == {at: exact if exact < 10**38 else None for at, exact in enumerate(plain)}
