@@ -165,9 +165,12 @@ class VersionedTable:
         """The current rows. The frame keeps showing them even if the table changes afterwards."""
         return self._read(F.lit(True))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. Row groups and pages that hold none are not read."""
-        return keep_keys(self._read(key_filter(wanted, self.keys[0])), wanted, self.keys)
+    def read_keys(self, wanted: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """The current rows whose keys, or the first ``n_keys`` of them, occur in ``wanted``.
+
+        Row groups and pages that hold none are not read.
+        """
+        return keep_keys(self._read(key_filter(wanted, self.keys[0])), wanted, self.keys[:n_keys])
 
     def written_by(self, runs: Collection[str]) -> DataFrame:
         """The rows that these runs have stored or, where they have been gathered since, all gathered with them."""

@@ -1,13 +1,9 @@
 """The two steps with state behind the stock streams: putting documents together, and netting their returns.
 
-A document can be completed by a row that arrives any time later, so nothing is ever evicted. State is kept by document
-and by slice of an order, never by whole order: one order may hold a third of all rows.
+A document can be completed by a row that arrives any time later, so nothing is ever evicted. Rows are kept by document.
+Of an order, which may hold a third of all rows, only a few times are kept, and each task reduces its share to these.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from typing import Any, NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,27 +14,18 @@ from lotloom.operators.pruning import key_filter, pruned
 from lotloom.plans.stock import movements as rules
 from lotloom.plans.stock.movements import IN, IN_OUT, OUT, RECEIPT_KEY, Cursors
 from lotloom.sources.parameters import Scope
-from lotloom.streaming.state import fold_by_key
 
 RETURN_SCHEMA = "batch_id string, order_no string, event_ts timestamp_ntz"
 
 
-class Slices(NamedTuple):
-    """Over how many keys of the state, and so tasks, a hot group is dealt. They must never change for a store."""
-
-    per_order: int = 4
-    """An order's returns are dealt over these, and each of them hears of its take-backs."""
-    per_document: int = 1
-    """A document's boxes are dealt over these, and each of them keeps a copy of its receipts."""
-
-
 def document_movements(
-    docs: DataFrame, pack_lines: DataFrame, scope: Scope, cursors: Cursors, slices: Slices
+    docs: DataFrame, pack_lines: DataFrame, scope: Scope, cursors: Cursors, n_slices: int
 ) -> DataFrame:
     """For each slice of a document that a batch adds a row or a pack line to, all its boxes and return lines so far.
 
     Columns are ``batch_id``, ``order_no``, ``event_ts``, ``direction``, ``box_no``, ``customer_lot`` and, for a return
-    line, ``arrival``, which rises from batch to batch. Repeated rows shrink to one before they are shuffled.
+    line, ``arrival``, which rises from batch to batch. Repeated rows shrink to one before they are shuffled. A
+    document's boxes are dealt over ``n_slices`` keys of the state, a number that must never change for a store.
     """
     item = F.struct(*RECEIPT_KEY[1:]).alias("item")
     is_receipt = rules.is_finished_receipt(scope) & rules.is_after(cursors.receipts)
@@ -54,7 +41,7 @@ def document_movements(
     packed = pack_lines.dropna(subset=RECEIPT_KEY).where(non_empty("box_no"))
     parts = union_aligned(rows, packed.select("batch_id", F.struct(item, "box_no", "customer_lot").alias("line")))
     is_dealt, dealt_by = F.isnotnull("line") | F.isnotnull("return"), F.hash("line.box_no", "return.item.order_no")
-    dealt = parts.withColumn("slice", _own_or_every_slice(is_dealt, dealt_by, slices.per_document))
+    dealt = parts.withColumn("slice", _own_or_every_slice(is_dealt, dealt_by, n_slices))
     documents = dealt.groupBy("batch_id", "slice").agg(
         *(F.collect_set(name).alias(f"{name}s") for name in ("receipt", "return", "line")),
         F.when(F.bool_or("is_header"), IN_OUT).otherwise(IN).alias("direction"),
@@ -81,31 +68,20 @@ def first_take_backs(take_backs: DataFrame) -> DataFrame:
     return take_backs.groupBy("order_no").agg(F.min("event_ts").alias("event_ts"), F.lit(IN_OUT).alias("direction"))
 
 
-def net_returns(rows: DataFrame, slices: Slices, revises: bool) -> DataFrame:
-    """From a stream of ``OUT`` and ``IN_OUT`` rows, the returns that no earlier take-back of their order cancels.
+def first_take_backs_so_far(rows: DataFrame, *measures: Column) -> DataFrame:
+    """``first_take_backs`` of a whole stream, for each order that a batch has a row of, whatever its direction."""
+    first = F.min(F.when(F.col("direction") == IN_OUT, F.col("event_ts"))).alias("event_ts")
+    orders = rows.groupBy("order_no").agg(first, *measures).dropna(subset="event_ts")
+    return orders.withColumn("direction", F.lit(IN_OUT))
 
-    With ``revises``, a return is emitted again when its time moves, and with a null time if it is cancelled after all.
-    """
-    own_slices = _own_or_every_slice(F.col("direction") == OUT, F.hash("batch_id"), slices.per_order)
-    dealt = rows.select("batch_id", "order_no", "event_ts", "direction", own_slices.alias("slice"))
-    return fold_by_key(dealt, ["order_no", "slice"], partial(_net, revises), RETURN_SCHEMA)
-
-
-def _net(revises: bool, state: dict[str, Any], rows: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
-    """A return's time only rises and the first take-back's only falls, so a cancelled return can be forgotten."""
-    before = state.get("standing", {})
-    times = dict(before)
-    for row in rows:
-        if row["direction"] == OUT:
-            times[row["batch_id"]] = max(row["event_ts"], times.get(row["batch_id"], ""))
-        else:
-            state["emptied"] = min(row["event_ts"], state.get("emptied", row["event_ts"]))
-    standing = {batch_id: time for batch_id, time in times.items() if time <= state.get("emptied", time)}
-    if revises:
-        state["standing"] = standing
-    for batch_id in times:
-        if standing.get(batch_id) != before.get(batch_id):
-            yield {"batch_id": batch_id, "event_ts": standing.get(batch_id)}
+
+def may_cancel_earlier_returns() -> Column:
+    """Whether an order's first take-back came in its latest ``turn``, and may lie before an earlier turn's return."""
+    is_return, is_take_back = F.col("direction") == OUT, F.col("direction") == IN_OUT
+    first, latest_turn = F.min(F.when(is_take_back, F.struct("event_ts", "turn"))), F.max("turn")
+    had_returns = F.min(F.when(is_return, F.col("turn"))) < latest_turn
+    last_return = F.max(F.when(is_return, F.col("event_ts")))
+    return (first["turn"] == latest_turn) & had_returns & (first["event_ts"] < last_return)
 
 
 def _own_or_every_slice(is_dealt: Column, dealt_by: Column, n_slices: int) -> Column:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotloom.operators.bags import union_aligned
 from lotloom.operators.joins import join_lookup
 from lotloom.operators.ordered import running_sum, scan_ordered
 from lotloom.operators.pruning import key_filter, pruned, scan_keys
@@ -46,7 +47,7 @@ class CompletionStream:
 
     An order's state holds its totals and the quantities of its ``kept_times`` earliest times, and a batch is cut down
     to the same before it gets there, so both are bounded however hot the order is. Stored receipts are read again only
-    for an order that takes more times than that to fill.
+    for an order that takes more times than that to fill: when it is filled, and when a lot from before that comes late.
     """
 
     spark: SparkSession
@@ -80,26 +81,37 @@ class CompletionStream:
         relay.send(totals.join(earliest, "mo_no").join(ordered, "mo_no"), run)
 
     def _track(self, summaries: DataFrame) -> DataFrame:
-        schema = f"{COMPLETION_SCHEMA}, is_undecided boolean"
+        schema = f"{COMPLETION_SCHEMA}, is_undecided boolean, first_new_ts timestamp_ntz"
         return fold_by_key(summaries, ["mo_no"], partial(_track_order, self.kept_times), schema)
 
     def _store(self, tracked: DataFrame, run: str) -> None:
-        rows, undecided = tracked.where(~F.col("is_undecided")).drop("is_undecided"), tracked.where("is_undecided")
+        rows, undecided = tracked.where(~F.col("is_undecided")), tracked.where("is_undecided").drop("filled_ts")
         if not undecided.isEmpty():
-            history = scan_keys(self.receipts.read(), undecided, ["mo_no"])
-            rows = rows.unionByName(completion(history, self._work_orders(undecided)))
+            rows = union_aligned(rows, self._decide(undecided))
         self.orders.amend(rows, run)
 
+    def _decide(self, undecided: DataFrame) -> DataFrame:
+        """Lots that all come after an order was filled cannot move that time. Other orders need their history."""
+        stored = self.orders.read_keys(undecided).select("mo_no", "filled_ts")
+        orders = materialize(undecided.join(stored, "mo_no", "left"))
+        stands = (F.col("filled_ts") < F.col("first_new_ts")).eqNullSafe(True)
+        if (unknown := orders.where(~stands)).isEmpty():
+            return orders
+        history = scan_keys(self.receipts.read(), unknown, ["mo_no"])
+        return union_aligned(orders.where(stands), completion(history, self._work_orders(unknown)))
+
     def _work_orders(self, wanted: DataFrame) -> DataFrame:
         return pruned(self.lookup("work_orders"), key_filter(wanted, "mo_no"))
 
 
 def _track_order(kept_times: int, state: dict[str, Any], rows: Iterator[dict[str, Any]]) -> Iterator[dict[str, Any]]:
-    per_time = Counter({time: Decimal(qty) for time, qty in state.get("earliest", [])})
+    per_time = Counter()
     for row in rows:
         per_time.update({receipt["received_ts"]: receipt["qty"] for receipt in row["earliest"]})
         state.update({name: Decimal(state.get(name, 0)) + row[name] for name in ("received_qty", "gained_qty")})
         ordered = row["ordered_qty"]
+    first_new_ts = min(per_time)
+    per_time.update({time: Decimal(qty) for time, qty in state.get("earliest", [])})
     state["earliest"] = sorted(per_time.items())[:kept_times]
 
     # No running sum exceeds that of the positive quantities alone.
@@ -112,4 +124,5 @@ def _track_order(kept_times: int, state: dict[str, Any], rows: Iterator[dict[str
         "received_qty": state["received_qty"],
         "filled_ts": filled_ts,
         "is_undecided": may_be_filled and filled_ts is None and len(times) == kept_times,
+        "first_new_ts": first_new_ts,
     }

@@ -11,14 +11,22 @@ from pyspark.sql.streaming import StreamingQuery
 from lotloom.functions.text import non_empty
 from lotloom.operators.bags import union_aligned
 from lotloom.plans.stock.messages import expand_commands
-from lotloom.plans.stock.movements import FEED_COLUMNS, IN_OUT, OUT, RECEIPT_KEY, Cursors, is_finished_receipt
+from lotloom.plans.stock.movements import (
+    FEED_COLUMNS,
+    IN_OUT,
+    OUT,
+    RECEIPT_KEY,
+    Cursors,
+    flag_duplicate_returns,
+    is_finished_receipt,
+)
 from lotloom.plans.stock.sync import StockSync, take_backs_among
 from lotloom.sinks.tables import AppendTable, VersionedTable
 from lotloom.sources.parameters import Scope
 from lotloom.sources.tables import empty_table
 from lotloom.storage import materialize
 from lotloom.streaming import netting, runner
-from lotloom.streaming.netting import RETURN_SCHEMA, Slices
+from lotloom.streaming.netting import RETURN_SCHEMA
 from lotloom.streaming.state import Chain, Relay, first_arrivals, start_chain
 
 MOVEMENT_SCHEMA = f"{RETURN_SCHEMA}, direction string, box_no string, customer_lot string"
@@ -35,8 +43,9 @@ _OWN_RUN = "stock_stream-"
 class MovementStream:
     """Keeps a stored feed equal to the netted movements of all documents and pack lines so far.
 
-    Each batch replaces the boxes of the documents that it touches, and adds, moves or removes single returns. All that
-    it needs of earlier batches is in keyed state. Work orders must be there before their documents.
+    Each batch replaces the boxes of the documents that it touches, and adds, moves or removes single returns. What it
+    needs of earlier batches is in keyed state. Only when an order's first take-back arrives after some of its returns
+    are these looked up in the feed, by key. Work orders must be there before their documents.
     """
 
     spark: SparkSession
@@ -44,7 +53,7 @@ class MovementStream:
     lookup: runner.TableReader
     scope: Scope
     cursors: Cursors
-    slices: Slices = Slices()
+    n_slices: int = 1
 
     @property
     def boxes(self) -> VersionedTable:
@@ -53,13 +62,13 @@ class MovementStream:
 
     @property
     def returns(self) -> VersionedTable:
-        keys = ["batch_id", "order_no"]
+        keys = ["order_no", "batch_id"]
         return VersionedTable(self.spark, f"{self.store}/stock_feed_returns", RETURN_SCHEMA, keys=keys)
 
     def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
-        movements = netting.document_movements(docs, pack_lines, self.scope, self.cursors, self.slices)
-        steps = {"prepare": self._store_boxes, "follow": self._net, "finish": self._store_returns}
-        schema = f"{RETURN_SCHEMA}, direction string"
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.cursors, self.n_slices)
+        steps = {"prepare": self._store_boxes, "follow": self._recall_take_backs, "finish": self._store_returns}
+        schema = f"{RETURN_SCHEMA}, direction string, turn string"
         return start_chain(movements, self.store, "stock_feed", every, relay_schema=schema, **steps)
 
     def read(self) -> DataFrame:
@@ -72,13 +81,21 @@ class MovementStream:
         self.boxes.amend(movements.where(F.col("direction") != OUT), run)
         lines = movements.where(F.col("direction") == OUT).groupBy("batch_id", "order_no", "direction")
         take_backs = netting.first_take_backs(movements.where(F.col("direction") == IN_OUT))
-        relay.send(union_aligned(lines.agg(F.max("event_ts").alias("event_ts")), take_backs), run)
+        news = union_aligned(lines.agg(F.max("event_ts").alias("event_ts")), take_backs)
+        relay.send(news.withColumn("turn", F.lit(run)), run)
 
-    def _net(self, relayed: DataFrame) -> DataFrame:
-        return netting.net_returns(relayed, self.slices, revises=True)
+    def _recall_take_backs(self, relayed: DataFrame) -> DataFrame:
+        take_backs = netting.first_take_backs_so_far(relayed, netting.may_cancel_earlier_returns().alias("is_late"))
+        return union_aligned(relayed.where(F.col("direction") == OUT), take_backs)
 
-    def _store_returns(self, changes: DataFrame, run: str) -> None:
-        self.returns.amend(changes.dropna(subset="event_ts"), run, cleared=changes.where(F.isnull("event_ts")))
+    def _store_returns(self, news: DataFrame, run: str) -> None:
+        take_backs, late = news.where(F.col("direction") == IN_OUT), news.where("is_late")
+        returns = flag_duplicate_returns(news.where(F.col("direction") == OUT), take_backs)
+        cancelled = returns.where("is_duplicate")
+        if not late.isEmpty():
+            stored = flag_duplicate_returns(self.returns.read_keys(late, n_keys=1), late)
+            cancelled = union_aligned(cancelled, stored.where("is_duplicate"))
+        self.returns.amend(returns.where(~F.col("is_duplicate")), run, cleared=cancelled)
 
 
 @dataclass(frozen=True)
@@ -96,10 +113,10 @@ class StockSyncStream:
     scope: Scope
     initial: Cursors
     clock: Callable[[], datetime] = datetime.now
-    slices: Slices = Slices()
+    n_slices: int = 1
 
     def start(self, docs: DataFrame, pack_lines: DataFrame, every: str | None = None) -> Chain:
-        movements = netting.document_movements(docs, pack_lines, self.scope, self.initial, self.slices)
+        movements = netting.document_movements(docs, pack_lines, self.scope, self.initial, self.n_slices)
         steps = {"prepare": self._relay_commands, "follow": self._unsent, "finish": self._send}
         return start_chain(movements, self.sync.store, "stock_sync", every, relay_schema=COMMAND_SCHEMA, **steps)
 
@@ -123,15 +140,15 @@ class StockSyncStream:
         return union_aligned(empty_table(self.sync.spark, COMMAND_SCHEMA), marked, take_backs)
 
     def _unsent(self, relayed: DataFrame) -> DataFrame:
-        boxes, returns = (
-            relayed.where(kind).dropDuplicates(_COMMAND_KEY).where(~F.col("is_sent"))
-            for kind in (F.col("movement") != OUT, F.col("movement") == OUT)
-        )
-        take_backs = relayed.where(F.col("direction") == IN_OUT)
-        netted = netting.net_returns(returns.union(take_backs), self.slices, revises=False)
-        return union_aligned(boxes, expand_commands(netted.withColumn("direction", F.lit(OUT))))
-
-    def _send(self, commands: DataFrame, run: str) -> None:
+        is_take_back = F.col("direction") == IN_OUT
+        commands = relayed.where(~is_take_back).dropDuplicates(_COMMAND_KEY).where(~F.col("is_sent"))
+        take_backs = netting.first_take_backs_so_far(relayed.where(is_take_back | (F.col("movement") == OUT)))
+        return union_aligned(commands, take_backs)
+
+    def _send(self, news: DataFrame, run: str) -> None:
+        is_return = F.col("movement") == OUT
+        returns = flag_duplicate_returns(news.where(is_return), news.where(F.col("direction") == IN_OUT))
+        commands = news.where(~is_return).union(returns.where(~F.col("is_duplicate")).select(*news.columns))
         if not commands.isEmpty():
             self.sync.send(_OWN_RUN + run, self.clock(), lambda: commands)
 

@@ -17,12 +17,12 @@ from lotloom.plans.replicas.sql import CURRENT_HOLDS, CURRENT_LABELS
 from lotloom.plans.stock.movements import FEED_COLUMNS, StockTables, net_movements
 from lotloom.plans.stock.queries import CURSORS as FEBRUARY
 from lotloom.plans.stock.sync import StockSync
+from lotloom.sinks.tables import VersionedTable
 from lotloom.sources.parameters import LIVE_SCOPE
 from lotloom.sources.tables import read_table
 from lotloom.streaming.ledger import SettlementStream
 from lotloom.streaming.monitors import CallHealthMonitor, SensorHourMonitor
-from lotloom.streaming.netting import Slices
-from lotloom.streaming.orders import CompletionStream
+from lotloom.streaming.orders import CompletionStream, completion
 from lotloom.streaming.replicas import ReplicaStream
 from lotloom.streaming.runner import read_stream
 from lotloom.streaming.stock import MovementStream, ReceiptBoxStream, StockSyncStream
@@ -84,9 +84,26 @@ def test_later_documents_correct_the_stored_feed(spark, store, deliver):
     assert bag(job.read()) == Counter([untouched, ("O2", "B2", at(32), "IN_OUT"), ("O1", None, at(45), "OUT")])
 
 
+def test_stored_returns_are_looked_up_only_when_the_first_take_back_moves(spark, store, deliver, monkeypatch):
+    tables, lookups, read_keys = stock_tables(spark), [], VersionedTable.read_keys
+    monkeypatch.setattr(VersionedTable, "read_keys", lambda *args, **kw: lookups.append(1) or read_keys(*args, **kw))
+    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, CURSORS)
+    many = [return_line(f"T{n}", "O1", 31 + n % 10) for n in range(500)]
+    steps = [
+        (many, range(31, 41), 0),
+        ([receipt("R8", "O1", 37), return_header("R8")], range(31, 38), 1),
+        ([return_header("R8"), return_line("late", "O1", 50)], range(31, 38), 1),
+        ([receipt("R1", "O1", 31), return_header("R1")], [31], 2),
+    ]
+    for docs, standing, n_lookups in steps:
+        deliver(job, stock_docs=documents(spark, docs), pack_lines=tables.pack_lines)
+        assert bag(job.read().where("direction = 'OUT'"), "event_ts") == Counter((at(minute),) for minute in standing)
+        assert len(lookups) == n_lookups
+
+
 def test_the_feed_equals_the_batch_job_s_after_each_of_several_shuffled_batches(spark, store, deliver, rough_dir):
     tables = StockTables.read(spark, rough_dir)
-    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, FEBRUARY, Slices(per_order=5, per_document=3))
+    job = MovementStream(spark, store, vars(tables).get, LIVE_SCOPE, FEBRUARY, n_slices=3)
     docs, lines = (rows.randomSplit([1.0] * 3, seed=5) for rows in (tables.docs, tables.pack_lines))
     for n in (1, 2, 3):
         deliver(job, stock_docs=docs[n - 1], pack_lines=lines[n - 1])
@@ -206,6 +223,18 @@ def test_a_late_lot_moves_the_time_at_which_an_order_was_filled(spark, store, de
         assert bag(job.orders.read(), "received_qty", "filled_ts") == {(received_qty, filled_ts): 1}
 
 
+def test_a_large_filled_order_is_read_again_only_for_a_lot_that_is_no_later(spark, store, deliver, monkeypatch):
+    orders = table(spark, "work_orders", [{"mo_no": "MO-000000001", "order_qty": Decimal(5)}])
+    job, rereads = CompletionStream(spark, store, {"work_orders": orders}.get, kept_times=2), []
+    monkeypatch.setattr("lotloom.streaming.orders.completion", lambda *given: rereads.append(1) or completion(*given))
+    steps = [(range(1, 8), 1, 7, 5, 1), ([6, 30], 1, 9, 5, 1), ([5], -1, 8, 6, 2)]
+    for minutes, qty, received_qty, filled, n_rereads in steps:
+        rows = [{"received_ts": at(minute), "qty": Decimal(qty)} for minute in minutes]
+        deliver(job, wip_lots=table(spark, "wip_lots", rows, lot_no="MO-000000001-1", status="02"))
+        assert bag(job.orders.read(), "received_qty", "filled_ts") == {(received_qty, at(filled)): 1}
+        assert len(rereads) == n_rereads
+
+
 def test_a_call_that_comes_again_counts_once_towards_an_outage(spark, store, deliver):
     job = CallHealthMonitor(spark, store)
     for ids, expected in [("1234", (4, 4, False, 60)), ("45", (5, 5, True, 60))]:
