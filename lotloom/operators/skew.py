@@ -18,14 +18,19 @@ SALT = "_salt"
 # No key below this share counts as heavy, which bounds how many are collected.
 MIN_HEAVY_SHARE = 1 / 4096
 
+ROWS_PER_TASK = 500_000
+
 _SAMPLES_PER_HEAVY_KEY = 200
 # Salts fall on tasks by a hash, so it takes several per task to load these evenly.
 _SALTS_PER_TASK = 16
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], least_share: float) -> dict[int, float]:
-    """The ``xxhash64`` of each key that holds about ``least_share`` of the rows or more, with its estimated share."""
-    least_share, n_rows = max(least_share, MIN_HEAVY_SHARE), max(rows.count(), 1)
+def heavy_keys(rows: DataFrame, keys: Sequence[str], least_share: float, n_rows: int | None = None) -> dict[int, float]:
+    """The ``xxhash64`` of each key that holds about ``least_share`` of the rows or more, with its estimated share.
+
+    Giving ``n_rows``, where it is known, saves counting them.
+    """
+    least_share, n_rows = max(least_share, MIN_HEAVY_SHARE), max(rows.count() if n_rows is None else n_rows, 1)
     n_sampled = min(n_rows, _SAMPLES_PER_HEAVY_KEY / least_share)
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(n_sampled / n_rows, seed=0)
     heavy = sample.groupBy("key").count().where(F.col("count") >= max(least_share * n_sampled, 2))
@@ -36,6 +41,27 @@ def has_key_among(keys: Sequence[ColumnLike], hashes: Sequence[int]) -> Column:
     return F.xxhash64(*keys).isin(list(hashes)) if hashes else F.lit(False)
 
 
+def tasks_for(rows: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks for ``n_rows``. Narrow rows compress so well that a task sized by bytes would hold many millions."""
+    return max(math.ceil(n_rows / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def aggregate_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregate: Column, n_rows: int, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``groupBy(*keys).agg(aggregate)`` in tasks of bounded size, for ``n_rows`` of which most have a key of their own.
+
+    Grouping those ahead of the shuffle would save nothing and hold a whole input split in memory. Only the keys that
+    would fill a task are grouped there. ``rows`` is read more than once.
+    """
+    heavy = heavy_keys(rows, keys, rows_per_task / n_rows, n_rows) if n_rows > rows_per_task else {}
+    is_heavy = has_key_among(keys, list(heavy))
+    light = rows.where(~is_heavy).withColumn("_key_hash", F.xxhash64(*keys))
+    spread = light.repartition(tasks_for(rows, n_rows, rows_per_task), "_key_hash")
+    grouped = spread.groupBy("_key_hash", *keys).agg(aggregate).drop("_key_hash")
+    return grouped.unionByName(rows.where(is_heavy).groupBy(*keys).agg(aggregate))
+
+
 def salt_heavy_keys(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:

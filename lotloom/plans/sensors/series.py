@@ -22,6 +22,7 @@ from lotloom.functions.times import (
     to_seconds_rounded_up,
 )
 from lotloom.operators.ranges import summarise_ranges
+from lotloom.operators.skew import ROWS_PER_TASK, aggregate_small_groups, tasks_for
 from lotloom.plans.closing.selection import received_lots
 
 SERIES = ["feed", "device_no"]
@@ -123,17 +124,24 @@ def excursions(usable: DataFrame, baseline_hours: int, min_readings: int, sigmas
     )
 
 
-def flatlines(usable: DataFrame, min_points: int) -> DataFrame:
+def flatlines(usable: DataFrame, min_points: int, readings_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The runs of at least ``min_points`` consecutive times with one value. A time's greatest reading is its value.
 
-    Runs are found within each day, and those that touch a day's edge are then joined to their neighbours.
+    Runs are found within each day, and those that touch a day's edge are then joined to their neighbours. The number of
+    tasks follows the number of readings, for which ``usable`` is read more than once.
     """
-    points = usable.groupBy("second", *SERIES).agg(F.max("reading").alias("reading"))
-    day = Window.partitionBy("day", *SERIES).orderBy("second")
+    n_readings, greatest = usable.count(), F.max("reading").alias("reading")
+    points = aggregate_small_groups(usable, ["second", *SERIES], greatest, n_readings, readings_per_task)
+    # The leading hash spares the sort most comparisons of text.
+    day = Window.partitionBy(F.xxhash64("day", *SERIES), "day", *SERIES).orderBy("second")
     before, after = F.lag("reading").over(day), F.lead("reading").over(day)
+    starts, at_edge = ~before.eqNullSafe(F.col("reading")), before.isNull() | after.isNull()
+    stands_alone = starts & ~after.eqNullSafe(F.col("reading"))
     pieces = (
         points.withColumn("day", slot_number("second", DAY))
-        .withColumns({"starts": ~before.eqNullSafe(F.col("reading")), "at_edge": before.isNull() | after.isNull()})
+        .repartition(tasks_for(usable, n_readings, readings_per_task), "day", *SERIES)
+        .withColumns({"starts": starts, "at_edge": at_edge, "may_count": at_edge | ~stands_alone | (min_points <= 1)})
+        .where("may_count")
         .withColumn("first", F.max(F.when(F.col("starts"), F.col("second"))).over(day))
         .groupBy("day", *SERIES, "first", "reading")
         .agg(F.max("second").alias("last"), F.count("*").alias("points"), F.bool_or("at_edge").alias("at_edge"))
