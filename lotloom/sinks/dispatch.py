@@ -139,9 +139,9 @@ class Outbox:
             if n_earlier and due.isEmpty():
                 continue
             if wave and pacing.may_leave_requests:
-                due = drop_keys(due, self._waiting(run, wave - 1), [self.key], nulls_match=True)
+                due = _without(due, self._waiting(run, wave - 1), [self.key])
             if ahead:
-                due = drop_keys(due, union_all(*ahead), [self.key], nulls_match=True)
+                due = _without(due, union_all(*ahead), [self.key])
             sender = _Sender(transport, self.key, connections, pacing, dispatch_no=n_earlier + 1)
             self._send_wave(due, f"{run}-wave-{wave}-{sender.dispatch_no}", sender, senders)
         return self.answers.read_runs(self._dispatches(run)).where("is_final")
@@ -164,7 +164,7 @@ class Outbox:
         return self._without_answered(requests, self.answers.read_runs(dispatches)) if dispatches else requests
 
     def _without_answered(self, requests: DataFrame, answers: DataFrame) -> DataFrame:
-        return drop_keys(requests, answers.where("is_final"), [self.key, "turn"], nulls_match=True)
+        return _without(requests, answers.where("is_final"), [self.key, "turn"])
 
     def _send_wave(self, due: DataFrame, name: str, sender: "_Sender", n_tasks: int) -> None:
         schema, journals = self.answers.schema, f"{self.root}/{_JOURNALS}"
@@ -192,6 +192,15 @@ def spent_journals(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{_JOURNALS}/{name}" for name in names if answers.has(name.rpartition(".")[0])]
 
 
+def _without(requests: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The requests whose ``keys`` are not in ``others``.
+
+    Those grow with the outbox, but take so little room on disk that Spark would broadcast millions of them through the
+    driver. Hashing them partition by partition avoids that, and needs no sort of the payloads.
+    """
+    return drop_keys(requests, others.hint("shuffle_hash"), keys, nulls_match=True)
+
+
 class _Journal:
     """The answers of one task, in small Parquet files that outlive it. Any thread may add to it.
 

@@ -111,3 +111,13 @@ def test_an_http_refusal_is_an_answer_not_an_error():
         assert HttpTransport("http://mes.invalid")({"request_xml": "<箱/>"}) == Answer(503, "忙")
     (post,) = urlopen.call_args.args
     assert (post.get_method(), post.data) == ("POST", "<箱/>".encode())
+
+
+def test_the_answered_requests_are_not_broadcast_to_find_the_waiting_ones(outbox, tmp_path, capsys):
+    with pytest.raises(Crash), crashing_after(1):
+        outbox.dispatch("run", recording_transport(tmp_path), senders=2)
+    waiting = outbox.waiting("run")
+    assert sorted((row.key, row.place) for row in waiting.collect()) == [("hot", place) for place in range(40, 100)]
+    waiting.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
