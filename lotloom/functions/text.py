@@ -1,6 +1,8 @@
 """Codes and identifiers held as text."""
 
 from collections.abc import Mapping
+from hashlib import sha256
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ WORK_ORDER_LENGTH = 12
 
 # Encoding can triple a text, and file systems allow names of 255 bytes.
 _MAX_FOLDER_BYTES = 75
+_FOLDER_OF_NOTHING = "__HIVE_DEFAULT_PARTITION__"
 
 
 def work_order_of(lot_no: ColumnLike) -> Column:
@@ -73,6 +76,15 @@ def to_folder_name(text: ColumnLike, shorten: bool = False) -> Column:
     return F.when(F.octet_length(text) > _MAX_FOLDER_BYTES, F.sha2(text, 256)).otherwise(name) if shorten else name
 
 
+def folder_name(text: bytes | None, shorten: bool = False) -> str:
+    """What Spark's writer would call the folder of ``to_folder_name``, for a task that makes the folder itself."""
+    if not text:
+        return _FOLDER_OF_NOTHING
+    if shorten and len(text) > _MAX_FOLDER_BYTES:
+        return sha256(text).hexdigest()
+    return quote_plus(text).replace("~", "%7E").replace("%", "~")
+
+
 def from_folder_name(name: ColumnLike) -> Column:
     """The inverse of ``to_folder_name``. Spark reads the folder of an empty text as null."""
     return F.coalesce(F.url_decode(F.replace(name, F.lit("~"), F.lit("%"))), F.lit(""))

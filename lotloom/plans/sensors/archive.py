@@ -1,9 +1,11 @@
 """The sensor archive: CSV files with header ``no,value,time``, kept apart by month, day, feed and device."""
 
 import json
+import operator
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotloom import storage
 from lotloom.functions.numbers import is_finite
-from lotloom.functions.text import from_folder_name, is_digits, map_codes, non_empty, to_folder_name
+from lotloom.functions.text import folder_name, from_folder_name, map_codes, non_empty
 from lotloom.operators.bags import union_all
-from lotloom.sinks.files import assemble_files_or_fail
+from lotloom.session import preferring, run_side_by_side
+from lotloom.sinks.files import assemble_files_or_fail, write_parts
 from lotloom.sinks.tables import AppendTable
-from lotloom.sources.files import CSV_OPTIONS, batched_listing, list_data_files
+from lotloom.sources.files import CSV_OPTIONS, batched_listing
 from lotloom.sources.tables import SCHEMAS, empty_table
 from lotloom.streaming import runner
 
@@ -30,9 +33,12 @@ _DRAINED = "drained"
 _COMPACTED = "compacted"
 _INDEX = "_live_folders.json"
 _FOLDER_LEVELS = ["month", "day", "feed", "device"]
+_FILE_KEYS = ["day_key", "feed", "device_no"]
 
-# On a mounted folder, Hadoop would put a checksum file beside each of the many small files.
-_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# For every file, the parser would otherwise set aside room for a million characters and twenty thousand columns.
+_SMALL_FILE_OPTIONS = {"inputBufferSize": "32768", "maxColumns": "256"}
+# One job lists all days. Otherwise the driver would start one for each feed of each day, one after another.
+_DAYS_LISTED_AT_ONCE = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 1}
 
 
 def day_key(read_time: str = "read_time") -> Column:
@@ -41,7 +47,9 @@ def day_key(read_time: str = "read_time") -> Column:
 
 
 def is_fileable() -> Column:
-    return non_empty("device_no") & F.coalesce(is_digits(day_key(), 8, 8), F.lit(False))
+    """Whether a reading has a device, and a ``day_key`` of eight digits."""
+    has_day = F.col("read_time").rlike(r"\A" + 8 * "-*+[0-9]")
+    return non_empty("device_no") & F.coalesce(has_day, F.lit(False))
 
 
 def logical_name() -> Column:
@@ -104,11 +112,12 @@ class SensorArchive:
             return
         if archived and name < archived[-1]:
             raise ValueError(f"{name} sorts before {archived[-1]}, so a compaction could hide its rows")
-        self.quarantine.append(readings.where(~is_fileable()), run)
         with self._publishing(_DRAINED, name) as draft:
-            # Adaptive execution gathers quiet devices into one task, and spreads a busy one over several.
-            records = _as_records(readings.where(is_fileable()).withColumn("day_key", day_key()))
-            _write_parts(records.hint("rebalance", *_FOLDER_LEVELS), draft)
+            run_side_by_side(
+                self.spark,
+                lambda: self.quarantine.append(readings.where(~is_fileable()), run),
+                lambda: _write_drained_files(readings.where(is_fileable()).withColumn("day_key", day_key()), draft),
+            )
 
     def read(self) -> DataFrame:
         """All archived rows: ``feed``, ``device_no``, ``day_key``, ``reading`` and ``read_time``."""
@@ -174,8 +183,9 @@ class SensorArchive:
         schema = ", ".join([FILE_SCHEMA, *(f"{level} string" for level in ["run", *_FOLDER_LEVELS])])
         areas = [empty_table(self.spark, f"{schema}, file string")]
         for area in sorted({folder.area for folder in folders}):
-            reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, basePath=f"{self.root}/{area}")
-            with batched_listing(self.spark):
+            options = {**CSV_OPTIONS, **_SMALL_FILE_OPTIONS, "basePath": f"{self.root}/{area}"}
+            reader = self.spark.read.schema(schema).options(**options)
+            with batched_listing(self.spark), preferring(self.spark, _DAYS_LISTED_AT_ONCE):
                 records = reader.csv(["/".join([self.root, *folder]) for folder in folders if folder.area == area])
             areas.append(records.withColumn("file", F.col("_metadata.file_name")))
         return union_all(*areas).select(
@@ -199,31 +209,42 @@ def _live(folders: list[_DayFolder]) -> list[_DayFolder]:
     return [*compactions.values(), *later_drains]
 
 
+def _write_drained_files(readings: DataFrame, folder: str) -> None:
+    """Write each device's day. Adaptive execution gathers quiet devices into one task, and spreads a busy one."""
+    gathered = _with_file_hash(readings).hint("rebalance", "file_hash").sortWithinPartitions("file_hash")
+    path_of = partial(_file_path, storage.qualified(readings.sparkSession, folder))
+    write_parts(gathered, _FILE_KEYS, _record(), path_of, FILE_HEADER).count()
+
+
 def _write_single_files(readings: DataFrame, folder: str) -> None:
     """Write each device's day as one file in time order. Its parts are sorted in parallel and then joined up."""
-    spark = readings.sparkSession
-    scratch = storage.scratch_folder(spark, "sorted_readings")
-    records, order = _as_records(storage.materialize(readings)), [*_FOLDER_LEVELS, "time"]
-    _write_parts(records.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order), scratch)
-    subfolder = F.regexp_extract("relative_path", "(.*)/", 1)
-    target = F.concat(F.lit(f"{storage.qualified(spark, folder)}/"), subfolder, F.lit("/readings.csv"))
-    numbered_part = F.struct(F.regexp_extract("file_name", r"\d+", 0).cast("int"), "path")
-    sources = F.sort_array(F.collect_list(numbered_part))["path"]
-    plan = list_data_files(spark, scratch).groupBy(target.alias("target")).agg(sources.alias("sources"))
-    assemble_files_or_fail(plan, FILE_HEADER)
-
-
-def _as_records(readings: DataFrame) -> DataFrame:
-    return readings.select(
-        F.substring("day_key", 1, 6).alias("month"),
-        F.col("day_key").alias("day"),
-        to_folder_name("feed").alias("feed"),
-        to_folder_name("device_no", shorten=True).alias("device"),
-        F.col("device_no").alias("no"),
-        F.col("reading").alias("value"),
-        F.col("read_time").alias("time"),
-    )
+    spark, order = readings.sparkSession, ["file_hash", *_FILE_KEYS, "read_time"]
+    scratch = storage.qualified(spark, storage.scratch_folder(spark, "sorted_readings"))
+    ranges = _with_file_hash(storage.materialize(readings)).repartitionByRange(*order, F.spark_partition_id())
+    in_order, root = ranges.sortWithinPartitions(*order), storage.qualified(spark, folder)
+    parts = write_parts(in_order, _FILE_KEYS, _record(), lambda name, *_: f"{scratch}/{name}")
+    target = F.udf(lambda *keys: _file_path(root, "readings", *keys), useArrow=False)(*_FILE_KEYS)
+    files = parts.groupBy(*_FILE_KEYS).agg(F.sort_array(F.collect_list(F.struct("task", "path"))).alias("parts"))
+    assemble_files_or_fail(files.select(target.alias("target"), F.col("parts.path").alias("sources")), FILE_HEADER)
+
+
+def _with_file_hash(readings: DataFrame) -> DataFrame:
+    """Sorting by one number brings a file's rows together much faster than sorting by three texts."""
+    return readings.select(F.xxhash64(*_FILE_KEYS).alias("file_hash"), *_FILE_KEYS, "reading", "read_time")
+
+
+def _file_path(folder: str, name: str, day: bytes, feed: bytes | None, device_no: bytes) -> str:
+    names = day[:6].decode(), day.decode(), folder_name(feed), folder_name(device_no, shorten=True)
+    return "/".join([folder, *map("=".join, zip(_FOLDER_LEVELS, names)), f"{name}.csv"])
+
+
+def _record() -> Column:
+    """A fileable reading as a line in the dialect of ``CSV_OPTIONS``."""
+    value = F.coalesce(F.col("reading").cast("string"), F.lit(""))
+    return F.concat_ws(",", _field(F.col("device_no")), value, _field(F.col("read_time")))
 
 
-def _write_parts(records: DataFrame, folder: str) -> None:
-    records.write.options(**CSV_OPTIONS, **_WITHOUT_SIDE_FILES).partitionBy(*_FOLDER_LEVELS).csv(folder)
+def _field(text: Column) -> Column:
+    needs_quotes = reduce(operator.or_, map(text.contains, ',"\n\r'), text.startswith("#"))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, quoted).otherwise(text)

@@ -6,10 +6,14 @@ Spark formats and sorts the content in parallel. What is left for one task per f
 import posixpath
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +47,37 @@ def write_text_files(
     assemble_files_or_fail(plan, header.encode())
 
 
+def write_parts(
+    rows: DataFrame, keys: Sequence[str], line: Column, path_of: Callable[..., str], header: bytes = b""
+) -> DataFrame:
+    """Write each stretch of consecutive rows with equal ``keys`` as one file: ``header``, then each row's ``line``.
+
+    ``path_of`` gets a unique name for the part and its keys as bytes, and returns a ``qualified`` path. A retried task
+    replaces its own parts. The writing happens when the result is computed. That has each part's ``keys``, as bytes,
+    its ``task`` and its ``path``.
+
+    This is for very many small files. For each file and each folder, Spark's own writer starts a process if Hadoop's
+    native library is missing, and then has the driver move it into place.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        schema = pa.schema([*((name, pa.binary()) for name in keys), ("task", pa.int32()), ("path", pa.string())])
+        written = []
+        for key, stretches in groupby(_stretches(batches), itemgetter(0)):
+            path = path_of(f"part-{task:05d}-{len(written):05d}", *key)
+            with _whole_file(path) as output:
+                output.write(header)
+                for _, text in stretches:
+                    output.write(text)
+            written.append(dict(zip(schema.names, (*key, task, path))))
+        yield pa.RecordBatch.from_pylist(written, schema)
+
+    ended = F.concat(line, F.lit("\n")).cast("binary").alias("_line")
+    lines = rows.select(*(F.col(name).cast("binary") for name in keys), ended)
+    return lines.mapInArrow(write, ", ".join([*(f"{name} binary" for name in keys), "task int, path string"]))
+
+
 def assemble_files(plan: DataFrame, header: bytes = b"") -> DataFrame:
     """Write each row's ``target`` as ``header`` followed by the files in ``sources``, in that order.
 
@@ -67,19 +102,39 @@ def assemble_files_or_fail(plan: DataFrame, header: bytes = b"") -> None:
         raise OSError(error)
 
 
-def _try_to_assemble(target: str, sources: Sequence[str], header: bytes) -> str | None:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """The keys and the joined lines of each stretch of equal keys in each batch, whose last column has the lines."""
+    for batch in batches:
+        *keys, lines = batch.columns
+        edges = sorted({0, *(end for key in keys for end in pc.run_end_encode(key).run_ends.to_pylist())})
+        texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines), b"")
+        for start, text in zip(edges, texts):
+            yield tuple(key[start].as_py() for key in keys), text.as_buffer()
+
+
+@contextmanager
+def _whole_file(target: str) -> Iterator[pa.NativeFile]:
+    """Yield a hidden file to write, which becomes ``target`` if the block succeeds."""
     filesystem, path = task_filesystem(target)
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     try:
         filesystem.create_dir(posixpath.dirname(path))
         with filesystem.open_output_stream(draft, compression=None) as output:
+            yield output
+        filesystem.move(draft, path)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft)
+        raise
+
+
+def _try_to_assemble(target: str, sources: Sequence[str], header: bytes) -> str | None:
+    try:
+        with _whole_file(target) as output:
             output.write(header)
             for source in sources:
                 _copy_after_header(source, header, output)
-        filesystem.move(draft, path)
     except OSError as error:
-        with suppress(OSError):
-            filesystem.delete_file(draft)
         return f"{target}: {error}"
     return None
 
