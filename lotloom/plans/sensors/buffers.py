@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from lotloom.functions.numbers import is_finite
 from lotloom.operators.bags import union_aligned, union_all
 from lotloom.plans.sensors.archive import SensorArchive
+from lotloom.session import run_side_by_side
 from lotloom.sinks.tables import AppendTable, unfinished_runs
 from lotloom.sources.tables import SCHEMAS, empty_table
-from lotloom.systems import System, Table
+from lotloom.systems import FolderSystem, System, Table
 
 FEEDS = ("ads", "dscw", "liq")
 
@@ -77,6 +79,17 @@ class BufferDrain:
         for run in unfinished_runs(self.taken, self.acknowledged):
             readings = self.taken.read(run)
             self.archive.append(readings, run)
-            for feed, table in self.buffers.items():
-                self.source.remove(table, readings.where(F.col("feed") == feed), run)
+            self._remove(readings, run)
             self.acknowledged.append(readings.groupBy("feed").agg(F.count("*").alias("row_count")), run)
+
+    def _remove(self, readings: DataFrame, run: str) -> None:
+        """Stored tables share nothing, so they are emptied at once. A database gets one transaction at a time."""
+        removals = [
+            partial(self.source.remove, table, readings.where(F.col("feed") == feed), run)
+            for feed, table in self.buffers.items()
+        ]
+        if removals and isinstance(self.source, FolderSystem):
+            run_side_by_side(self.archive.spark, *removals)
+        else:
+            for remove in removals:
+                remove()

@@ -1,6 +1,7 @@
 """Keyless buffers lose exactly the copies that were archived, in a database as in a folder."""
 
 import os
+import threading
 from collections import Counter
 from glob import glob
 
@@ -120,3 +121,20 @@ def test_the_copies_left_of_a_stuck_reading_are_spread_over_several_tasks(spark)
     stuck = spark.range(600_001).selectExpr("double('nan') AS reading")
     per_task = subtract_copies(stuck, stuck.limit(1_000)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 599_001 and len(per_task) > 1
+
+
+def test_stored_buffers_are_emptied_at_once_but_only_after_archiving(spark, store, tmp_path):
+    archive, both_started = SensorArchive(spark, store), threading.Barrier(2, timeout=60)
+
+    class Watched(FolderSystem):
+        def remove(self, *arguments):
+            both_started.wait()
+            assert archive.live_folders()
+            super().remove(*arguments)
+
+    system, buffers = Watched(spark, str(tmp_path / "sensors")), {"ads": BUFFER, "liq": buffer_table("liq_buffer")}
+    for buffer in buffers.values():
+        system.append(buffer, table(spark, BUFFER.schema, [READING] * 2), "first")
+    drain = BufferDrain(system, archive, buffers)
+    drain.run()
+    assert bag(drain.stocktaking(), "place", "feed", "row_count") == {("ARCHIVE", feed, 2): 1 for feed in buffers}
